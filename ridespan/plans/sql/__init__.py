@@ -12,12 +12,11 @@ from importlib.resources import files
 _FOLDER = files(__name__)
 
 
-def names() -> list[str]:
-    """The names of all statements."""
-    return sorted(file.name[:-4] for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
+def expand(text: str) -> str:
+    """SQL with its shared steps written out."""
+    return re.sub(r"\{(\w+)\}", lambda step: statement(f"shared/{step[1]}"), text)
 
 
 def statement(name: str) -> str:
-    """A statement with its shared steps written out."""
-    text = _FOLDER.joinpath(f"{name}.sql").read_text().strip()
-    return re.sub(r"\{(\w+)\}", lambda step: statement(f"shared/{step[1]}"), text)
+    """A stored statement, ready to run."""
+    return expand(_FOLDER.joinpath(f"{name}.sql").read_text().strip())
