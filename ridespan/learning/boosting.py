@@ -35,7 +35,7 @@ from ridespan.learning.trees import Level, Tree, predict, to_bins
 from ridespan.operators.columns import named
 from ridespan.operators.quantiles import equal_frequency_borders
 from ridespan.operators.split import DRAW, IS_VAL, fold_number
-from ridespan.session import checkpointed, in_parallel, staged
+from ridespan.session import MAX_PARALLEL_JOBS, checkpointed, in_parallel, staged
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ REPORT_EVERY = 100
 _MAX_FEATURES = 256
 _PASSES_PER_CHECKPOINT = 8
 # With fewer rows a task's sums outweigh its work; with more, losing it costs too much.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 8_000, 32_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 12_000, 32_000_000
 # The most partial sums of one tree that a single task adds up.
 _FAN_IN = 512
 
@@ -104,13 +104,10 @@ class BinnedRows:
     train_variance: float
 
 
-def bin_rows(
-    df: DataFrame, features: Sequence[str], label: str, border_count: int, n_fits: int = 1
-) -> BinnedRows:
+def bin_rows(df: DataFrame, features: Sequence[str], label: str, border_count: int) -> BinnedRows:
     """Bin numeric features on borders taken from the training rows.
 
-    ``df`` needs a draw and ``is_val``; rows without a label are left out. ``n_fits``, the number
-    of fits that will run together, only affects how thinly few rows are spread.
+    ``df`` needs a draw and ``is_val``; rows without a label are left out.
     """
     if not 1 <= len(features) <= _MAX_FEATURES:
         raise ValueError(f"Boosting takes 1 to {_MAX_FEATURES} features, not {len(features)}")
@@ -131,7 +128,7 @@ def bin_rows(
     borders = [sorted(border for column, border in cuts if column == name) for name in names]
 
     n_rows, n_cores = n_train + n_val, spark.sparkContext.defaultParallelism
-    worthwhile = min(n_cores, math.ceil(n_rows * n_fits / _MIN_TASK_ROWS))
+    worthwhile = min(n_cores, math.ceil(n_rows / _MIN_TASK_ROWS))
     n_partitions = max(2, worthwhile, math.ceil(n_rows / _MAX_TASK_ROWS))
     blocks = (
         rows.repartition(n_partitions, DRAW)
@@ -180,7 +177,7 @@ class _Fit:
         self._grown = []
         for tree in sorted(self._growing):
             decision = decisions[tree]
-            self._growing[tree] += (Level(bytes(decision.features), bytes(decision.borders)),)
+            self._growing[tree] += ((bytes(decision.features), bytes(decision.borders)),)
             if len(self._growing[tree]) == self._settings.depth:
                 self._grown.append(Tree(self._growing.pop(tree), np.frombuffer(decision.numbers)))
         self._begin_trees()
@@ -201,7 +198,8 @@ class _Fit:
 
     def _features_on_offer(self, tree: int, level: int) -> dict[int, int]:
         borders = self._rows.borders
-        shuffled = np.random.default_rng([self._settings.seed, tree, level]).permutation(len(borders))
+        random = np.random.default_rng([self._settings.seed, tree, level])
+        shuffled = random.permutation(len(borders))
         offered = shuffled[: math.ceil(len(borders) * self._settings.feature_share)].tolist()
         return {feature: len(borders[feature]) + 2 for feature in offered}
 
@@ -244,12 +242,12 @@ def _run_pass(blocks: DataFrame, n_partitions: int, works: Mapping[int, tasks.Wo
             .mapInArrow(tasks.add_up, tasks.SUMS)
         )
     by_tree = sums.repartition(min(n_partitions, n_keys), "fit", "tree")
-    return by_tree.mapInArrow(partial(tasks.decide, works=works), tasks.DECISIONS).collect()
+    growing = {fit: work._replace(recent=(), grown=()) for fit, work in works.items()}
+    return by_tree.mapInArrow(partial(tasks.decide, works=growing), tasks.DECISIONS).collect()
 
 
-def boost(rows: BinnedRows, candidates: Sequence[Settings]) -> list[Boosted]:
-    """Fit one ensemble per settings. Validation rows serve only to measure and to stop."""
-    fits = [_Fit(rows, settings) for settings in candidates]
+def _run_together(rows: BinnedRows, fits: Sequence[_Fit]) -> None:
+    """Run shared passes until all these fits have finished."""
     blocks, n_passes = rows.blocks, 0
     while active := {number: fit for number, fit in enumerate(fits) if not fit.finished}:
         n_passes += 1
@@ -266,4 +264,14 @@ def boost(rows: BinnedRows, candidates: Sequence[Settings]) -> list[Boosted]:
             decisions[decision.fit][decision.tree] = decision
         for number, fit in active.items():
             fit.advance(decisions[number])
+
+
+def boost(rows: BinnedRows, candidates: Sequence[Settings]) -> list[Boosted]:
+    """Fit one ensemble per settings. Validation rows serve only to measure and to stop."""
+    spark = rows.blocks.sparkSession
+    fits = [_Fit(rows, settings) for settings in candidates]
+    # Where one pass cannot keep the cluster busy, the fits go through in several lanes at once.
+    room = math.ceil(spark.sparkContext.defaultParallelism / rows.n_partitions)
+    n_lanes = min(room, len(fits), MAX_PARALLEL_JOBS)
+    in_parallel(spark, *(partial(_run_together, rows, fits[i::n_lanes]) for i in range(n_lanes)))
     return [fit.result() for fit in fits]

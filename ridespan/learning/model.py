@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridespan.learning.boosting import Boosted, Ensemble, bin_rows, boost
 from ridespan.learning.settings import Settings
+from ridespan.operators.columns import require_columns
 from ridespan.operators.encoding import FOLD, N_FOLDS, TargetEncoder, encoded_name
 from ridespan.operators.literals import literal_table
 from ridespan.operators.metrics import regression_errors
@@ -39,7 +40,7 @@ class DurationModel:
 
     def score(self, prepared_trips: DataFrame) -> DataFrame:
         """Add ``prediction`` to trips that already have their features."""
-        encoded = self.encoder.transform(prepared_trips)
+        encoded = self.encoder.transform(require_columns(prepared_trips, self.recipe.features))
         scored = encoded.withColumn(PREDICTION, self.prediction())
         return scored.drop(*map(encoded_name, self.recipe.categorical))
 
@@ -105,7 +106,7 @@ class Trainer:
     fold, or the trees would learn to read the label of a rare route off its own encoding.
     """
 
-    def __init__(self, prepared: Prepared, border_count: int, n_fits: int = 1) -> None:
+    def __init__(self, prepared: Prepared, border_count: int) -> None:
         self._prepared = prepared
         recipe = prepared.recipe
         labelled = prepared.trips.where(F.col(recipe.label).isNotNull())
@@ -113,7 +114,7 @@ class Trainer:
         training = folded.where(~F.col(IS_VAL))
         self._encoder = TargetEncoder.fit(training, recipe.categorical, recipe.label, N_FOLDS)
         encoded = self._encoder.transform_out_of_fold(folded)
-        self._rows = bin_rows(encoded, _tree_inputs(recipe), recipe.label, border_count, n_fits)
+        self._rows = bin_rows(encoded, _tree_inputs(recipe), recipe.label, border_count)
 
     def fit(self, candidates: Sequence[Settings]) -> list[Trained]:
         """Fit one model per settings, all in the same passes over the rows."""

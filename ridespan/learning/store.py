@@ -24,8 +24,9 @@ from ridespan import __version__
 from ridespan.learning.boosting import Ensemble
 from ridespan.learning.model import DurationModel
 from ridespan.learning.settings import Settings
-from ridespan.learning.trees import Level, Tree
+from ridespan.learning.trees import Tree
 from ridespan.operators.encoding import TargetEncoder
+from ridespan.operators.literals import literal_table
 from ridespan.preparation import Recipe
 from ridespan.session import in_parallel
 from ridespan.sources.files import Folder
@@ -35,6 +36,11 @@ log = logging.getLogger(__name__)
 MANIFEST = "manifest.json"
 MODEL_TYPE = "BoostedTrees"
 _ENCODINGS_SCHEMA = "feature string, category string, encoding double"
+_CATALOG_SCHEMA = (
+    "model_name string, model_version bigint, run_id string, created_at timestamp_ntz, "
+    "manifest string"
+)
+_MODEL_NAME = re.compile(r"[^\W_][\w.-]*")
 
 
 class DamagedModelError(RuntimeError):
@@ -52,7 +58,7 @@ def _ensemble_to_json(ensemble: Ensemble) -> str:
 def _ensemble_from_json(text: str) -> Ensemble:
     stored = json.loads(text)
     trees = [
-        Tree(tuple(Level(*map(bytes, level)) for level in tree["levels"]), np.array(tree["leaves"]))
+        Tree(tuple(tuple(map(bytes, level)) for level in tree["levels"]), np.array(tree["leaves"]))
         for tree in stored["trees"]
     ]
     return Ensemble(stored["borders"], stored["base"], trees)
@@ -66,11 +72,23 @@ def _table_checksum(table: DataFrame) -> list[int]:
     return list(table.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
 
 
-def export_model(spark: SparkSession, model: DurationModel, path: str) -> None:
+def holds_model(spark: SparkSession, path: str) -> bool:
+    """Whether an export to this folder has finished."""
+    return Folder(spark, path).has(MANIFEST)
+
+
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Fail if a model cannot be exported here; worth asking before a long fit."""
+    if holds_model(spark, path):
+        raise FileExistsError(f"{path} already holds a model")
+
+
+def export_model(
+    spark: SparkSession, model: DurationModel, path: str, run_id: str | None = None
+) -> None:
     """Store all that another session needs to score. An existing model is never replaced."""
+    require_unused(spark, path)
     folder = Folder(spark, path)
-    if folder.has(MANIFEST):
-        raise FileExistsError(f"{folder.path} already holds a model")
     payload = f"payload-{uuid.uuid4().hex}"
     trees = _ensemble_to_json(model.ensemble)
     encodings = model.encoder.table.select("feature", "category", "encoding")
@@ -99,6 +117,7 @@ def export_model(spark: SparkSession, model: DurationModel, path: str) -> None:
             "save_timestamp": datetime.now(timezone.utc).isoformat(),
             "library_version": __version__,
             "spark_version": spark.version,
+            "run_id": run_id,
         },
     }
     folder.create_text(MANIFEST, json.dumps(manifest, indent=2))
@@ -153,11 +172,31 @@ class ModelRegistry:
         numbered = filter(str.isdigit, folder.names())
         return sorted(int(entry) for entry in numbered if folder.has(f"{entry}/{MANIFEST}"))
 
-    def register(self, model: DurationModel, name: str, version: int | None = None) -> int:
+    def catalog(self) -> DataFrame:
+        """One row per finished version, with its run, time of saving and manifest."""
+        entries = []
+        for name in filter(_MODEL_NAME.fullmatch, Folder(self._spark, self._path).names()):
+            for version in self.versions(name):
+                manifest = read_manifest(self._spark, f"{self._folder(name).path}/{version}")
+                saved = datetime.fromisoformat(manifest["metadata"]["save_timestamp"])
+                entries.append(
+                    {
+                        "model_name": name,
+                        "model_version": version,
+                        "run_id": manifest["metadata"]["run_id"],
+                        "created_at": saved.replace(tzinfo=None),
+                        "manifest": json.dumps(manifest),
+                    }
+                )
+        return literal_table(self._spark, entries, _CATALOG_SCHEMA)
+
+    def register(
+        self, model: DurationModel, name: str, version: int | None = None, run_id: str | None = None
+    ) -> int:
         """Store a model as the given version, or as the next one, and return that version."""
         if version is None:
             version = max(self.versions(name), default=0) + 1
-        export_model(self._spark, model, f"{self._folder(name).path}/{version:d}")
+        export_model(self._spark, model, f"{self._folder(name).path}/{version:d}", run_id)
         return version
 
     def load(self, name: str, version: int | None = None) -> DurationModel:
@@ -172,6 +211,6 @@ class ModelRegistry:
         return load_model(self._spark, f"{self._folder(name).path}/{version}")
 
     def _folder(self, name: str) -> Folder:
-        if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        if not _MODEL_NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot serve as the folder name of a model")
         return Folder(self._spark, f"{self._path}/{name}")

@@ -6,6 +6,7 @@ It holds no state between passes, so Spark can run it again anywhere.
 
 from __future__ import annotations
 
+import gc
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -31,10 +32,11 @@ _LEAST_NOISE = 1e-6
 
 
 class Sprout(NamedTuple):
-    """A tree that needs another level: its levels so far, and the bin counts of the features on offer."""
+    """A tree that needs another level."""
 
     levels: tuple[Level, ...]
     widths: dict[int, int]
+    """The features on offer for that level, each with its number of bins."""
 
 
 class Work(NamedTuple):
@@ -61,6 +63,12 @@ class _Block(NamedTuple):
         return self.residuals[work.line] - predict(self.bins, work.recent)
 
 
+def _spare_imports_from_collection() -> None:
+    """A worker collects garbage after each task; walking its imports can outlast the task."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _batch(schema: str, rows: Sequence[Sequence]) -> pa.RecordBatch:
     names = [field.split()[0] for field in schema.split(", ")]
     columns = [
@@ -98,10 +106,10 @@ def pack(batches: Batches, borders: Sequence[Sequence[float]]) -> Batches:
     """Turn rows of ``(is_val, lot, residual, *features)`` into blocks of one split each."""
     for table in _gathered(batches):
         is_val, lots, residuals, *features = (column.to_numpy() for column in table.columns)
-        bins = to_bins(features, borders)
+        lots, bins = lots.astype(np.uint8), to_bins(features, borders)
         for side in np.unique(is_val).tolist():
             rows = is_val == side
-            yield _batch(BLOCKS, [(side, lots[rows].astype(np.uint8), bins[:, rows], residuals[rows])])
+            yield _batch(BLOCKS, [(side, lots[rows], bins[:, rows], residuals[rows])])
 
 
 def catch_up(batches: Batches, works: Mapping[int, Work]) -> Batches:
@@ -124,6 +132,7 @@ def _emit(schema: str, rows: Sequence[Sequence]) -> Batches:
 
 def partial_sums(batches: Batches, works: Mapping[int, Work]) -> Batches:
     """A partition's share of every sprout's histogram and every fit's inner products."""
+    _spare_imports_from_collection()
     sums = defaultdict(float)
     for block in _blocks(batches):
         for fit, work in works.items():
@@ -135,12 +144,14 @@ def partial_sums(batches: Batches, works: Mapping[int, Work]) -> Batches:
                 sums[fit, PRODUCTS] += products
             if block.is_val:
                 continue
+            plain = residuals + 1j
             for tree, (levels, widths) in work.sprouts.items():
-                target = residuals
+                tallies = plain
                 # The sums of the last level become leaf values, so they are never weighted.
                 if work.settings.bagging_temperature and len(levels) + 1 < work.settings.depth:
-                    target = residuals * _bagging_weights(work.settings, tree).take(block.lots)
-                sums[fit, tree] += histogram(block.bins, target, levels, widths)
+                    tallies = plain.copy()
+                    tallies.real *= _bagging_weights(work.settings, tree).take(block.lots)
+                sums[fit, tree] += histogram(block.bins, tallies, levels, widths)
     yield from _emit(SUMS, [(*key, total) for key, total in sums.items()])
 
 
@@ -159,15 +170,16 @@ def add_up(batches: Batches) -> Batches:
 
 def decide(batches: Batches, works: Mapping[int, Work]) -> Batches:
     """Add up all partial sums of a tree and choose its next level. Inner products pass through."""
+    _spare_imports_from_collection()
     decisions = []
     for (fit, tree), total in _totals(batches).items():
         if tree == PRODUCTS:
             decisions.append((fit, tree, b"", b"", total))
             continue
         settings, (levels, widths) = works[fit].settings, works[fit].sprouts[tree]
-        cells = total.reshape(2, 2 ** len(levels), -1)
         scale = max(settings.random_strength, _LEAST_NOISE) * works[fit].variance
         random = np.random.default_rng([settings.seed, tree, len(levels), 1])
-        level, means = best_splits(cells, widths, settings, random.normal(0, scale, cells.shape[2]))
+        noise = random.normal(0, scale, sum(widths.values()))
+        level, means = best_splits(total.view(complex), widths, settings, noise)
         decisions.append((fit, tree, *level, means))
     yield from _emit(DECISIONS, decisions)

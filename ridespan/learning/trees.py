@@ -16,12 +16,8 @@ from ridespan.learning.settings import SYMMETRIC, Settings
 # No bin lies above this border, so a node that has it sends all its rows left.
 _NO_SPLIT = 255
 
-
-class Level(NamedTuple):
-    """The feature and border of each node at one depth, or a single pair if all share it."""
-
-    features: bytes
-    borders: bytes
+Level = tuple[bytes, bytes]
+"""The features and the borders of the nodes at one depth; a single one if all nodes share it."""
 
 
 class Tree(NamedTuple):
@@ -44,14 +40,13 @@ def locate(bins: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
     n_rows = bins.shape[1]
     nodes = np.zeros(n_rows, np.uint8 if len(levels) <= 8 else np.uint16)
     for features, borders in levels:
-        if len(features) == 1:
-            right = bins[features[0]] > borders[0]
-        else:
-            at = nodes.astype(np.intp)
-            lines = np.frombuffer(features, np.uint8).astype(np.intp) * n_rows
-            values = bins.take(lines.take(at) + np.arange(n_rows))
-            right = values > np.frombuffer(borders, np.uint8).take(at)
-        nodes += nodes + right.view(np.uint8)
+        values, limits = bins[features[0]], borders[0]
+        if len(features) > 1:
+            lines = np.frombuffer(features, np.uint8) * np.intp(n_rows)
+            values = bins.take(lines.take(nodes) + np.arange(n_rows))
+        if len(borders) > 1:
+            limits = np.frombuffer(borders, np.uint8).take(nodes)
+        nodes += nodes + (values > limits).view(np.uint8)
     return nodes.astype(np.intp)
 
 
@@ -64,39 +59,43 @@ def predict(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
 
 
 def histogram(
-    bins: np.ndarray, residuals: np.ndarray, levels: Sequence[Level], widths: dict[int, int]
+    bins: np.ndarray, tallies: np.ndarray, levels: Sequence[Level], widths: dict[int, int]
 ) -> np.ndarray:
-    """Residual sums and row counts by node and bin, with the features of ``widths`` end to end."""
-    n_nodes, stride = 2 ** len(levels), max(widths.values())
-    starts = locate(bins, levels) * stride
-    cells = np.empty((2, n_nodes, sum(widths.values())))
-    offset = 0
+    """The rows' tallies summed by node and bin, with the features of ``widths`` end to end.
+
+    A tally is ``residual + 1j``: one complex addition keeps both the sum and the row count.
+    """
+    n_bins = sum(widths.values())
+    cells = np.zeros(2 ** len(levels) * n_bins, complex)
+    starts, offset = locate(bins, levels) * n_bins, 0
     for feature, width in widths.items():
-        index = starts + bins[feature]
-        for plane, weights in zip(cells, (residuals, None)):
-            totals = np.bincount(index, weights, n_nodes * stride).reshape(n_nodes, stride)
-            plane[:, offset : offset + width] = totals[:, :width]
+        np.add.at(cells[offset:], starts + bins[feature], tallies)
         offset += width
     return cells
 
 
+def _shared_if_equal(numbers: np.ndarray) -> bytes:
+    return bytes(numbers[: None if np.ptp(numbers) else 1].tolist())
+
+
 def best_splits(
     cells: np.ndarray, widths: dict[int, int], settings: Settings, noise: np.ndarray
 ) -> tuple[Level, np.ndarray]:
     """The level that lowers the squared error most, and the mean residual of each new node."""
     sizes = list(widths.values())
-    whole = cells[:, :, : sizes[0]].sum(axis=2, keepdims=True)
+    cells = cells.reshape(-1, sum(sizes))
+    whole = cells[:, : sizes[0]].sum(axis=1, keepdims=True)
     # Each feature's bins add up to the whole node, so earlier features are easy to take off.
-    left = cells.cumsum(axis=2) - whole * np.repeat(np.arange(len(sizes)), sizes)
+    left = cells.cumsum(axis=1) - whole * np.repeat(np.arange(len(sizes)), sizes)
     right = whole - left
 
-    def mean(side: np.ndarray) -> np.ndarray:
-        return side[0] / np.maximum(side[1] + settings.l2_leaf_reg, 1)
+    def mean(tally: np.ndarray) -> np.ndarray:
+        return tally.real / np.maximum(tally.imag + settings.l2_leaf_reg, 1)
 
-    gain = left[0] * mean(left) + right[0] * mean(right) - whole[0] * mean(whole)
+    gain = left.real * mean(left) + right.real * mean(right) - whole.real * mean(whole)
     # With no real minimum, an empty side does no harm and lets a level share its split.
     smallest = settings.min_data_in_leaf if settings.min_data_in_leaf > 1 else 0
-    allowed = np.minimum(left[1], right[1]) >= smallest
+    allowed = np.minimum(left.imag, right.imag) >= smallest
     nodes = np.arange(len(gain))
     if settings.grow_policy == SYMMETRIC:
         best = np.full(len(gain), np.argmax((gain * allowed).sum(axis=0) + noise))
@@ -106,8 +105,6 @@ def best_splits(
     splits = allowed[nodes, best]
     features = np.repeat(list(widths), sizes)[best]
     borders = np.where(splits, np.concatenate([np.arange(n) for n in sizes])[best], _NO_SPLIT)
-    if np.ptp(features) == np.ptp(borders) == 0:
-        features, borders = features[:1], borders[:1]
-    went_left = np.where(splits, left[:, nodes, best], whole[:, :, 0])
-    means = np.column_stack([mean(went_left), mean(whole[:, :, 0] - went_left)])
-    return Level(bytes(features.tolist()), bytes(borders.tolist())), means.ravel()
+    went_left = np.where(splits, left[nodes, best], whole[:, 0])
+    means = mean(np.column_stack([went_left, whole[:, 0] - went_left])).ravel()
+    return (_shared_if_equal(features), _shared_if_equal(borders)), means

@@ -27,7 +27,7 @@ from ridespan.preparation import (
     with_duration_sec,
     with_features,
 )
-from ridespan.sources.trips import PASSENGERS, read_month
+from ridespan.sources.trips import PASSENGERS, read_trips
 
 # The label quantiles that each report shows.
 SECONDS_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
@@ -50,15 +50,13 @@ def _topic(name: str, table: DataFrame, item: Column, statistics: Sequence[str])
 def _overview(trips: DataFrame, derived: DataFrame) -> list[DataFrame]:
     column = F.col("column_name")
     passengers = F.col(PASSENGERS).cast("decimal(38)").cast("string")
+    missing = missing_counts(trips).withColumnRenamed("n_missing", "count")
+    anchored = correlations_with(derived, PASSENGERS)
+    amounts = amounts_by_passengers(trips)
     return [
-        _topic("missing", missing_counts(trips).selectExpr("*", "n_missing count"), column, ["count"]),
-        _topic("anchor", correlations_with(derived, PASSENGERS), column, ["null_both", "correlation"]),
-        _topic(
-            "passengers",
-            amounts_by_passengers(trips),
-            passengers,
-            ["mean_total_amount", "trip_count"],
-        ),
+        _topic("missing", missing, column, ["count"]),
+        _topic("anchor", anchored, column, ["null_both", "correlation"]),
+        _topic("passengers", amounts, passengers, ["mean_total_amount", "trip_count"]),
     ]
 
 
@@ -69,7 +67,7 @@ def _quantiles(name: str, trips: DataFrame, label: str, wanted: Mapping[str, flo
 
 def profile_seconds(spark: SparkSession, file: str) -> DataFrame:
     """Missing values, what goes with passenger count, amounts per group and label quantiles."""
-    trips = read_month(spark, file)
+    trips = read_trips(spark, file)
     derived = with_duration_sec(trips)
     label = _quantiles("label", derived, DURATION_SEC, SECONDS_QUANTILES)
     return union_by_name([*_overview(trips, derived), label])
@@ -77,7 +75,7 @@ def profile_seconds(spark: SparkSession, file: str) -> DataFrame:
 
 def profile_minutes(spark: SparkSession, file: str) -> DataFrame:
     """The same with the calendar features, and the label in minutes before and after trimming."""
-    trips = read_month(spark, file)
+    trips = read_trips(spark, file)
     derived, kept = with_features(with_duration(trips)), trim(trips)
     spread = ["mean", "std", "min", "max"]
     return union_by_name(

@@ -51,12 +51,16 @@ def normalize(df: DataFrame, types: Mapping[str, str] | None = None) -> DataFram
     return df.selectExpr(*expressions)
 
 
-def require_columns(df: DataFrame, names: Iterable[str], source: str = "The input") -> DataFrame:
-    """Return ``df`` if it has all these columns, and otherwise say which are absent."""
-    present = set(df.columns)
+def require_names(present: Sequence[str], names: Iterable[str], source: str) -> None:
+    """Say which of the ``names`` a source with the ``present`` columns lacks, if any."""
     absent = [name for name in names if name not in present]
     if absent:
         raise SchemaError(f"{source} lacks required columns: {absent}")
+
+
+def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Return ``df`` if it has all these columns, and otherwise say which are absent."""
+    require_names(df.columns, names, "The input")
     return df
 
 

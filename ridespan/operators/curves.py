@@ -1,4 +1,4 @@
-"""Reading loss curves: tables with one ``loss`` per curve and ``step``, where steps may have gaps."""
+"""Reading loss curves: tables of one ``loss`` per curve and ``step``. Steps may have gaps."""
 
 from __future__ import annotations
 

@@ -86,8 +86,9 @@ class TargetEncoder:
             _smoothed(*scope, prior).alias(name)
             for (name, scope), prior in zip(scopes.items(), priors)
         ]
+        mean = F.try_divide("total", "n").alias("mean")
         return cls(
-            table.select("feature", "category", "n", F.expr("try_divide(total, n) mean"), *encodings),
+            table.select("feature", "category", "n", mean, *encodings),
             priors[0],
             dict.fromkeys(features, 0) | {row.feature: row.n_bytes for row in per_feature},
             tuple(priors[1:]),

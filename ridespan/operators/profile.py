@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridespan.operators.columns import melt, numeric_columns, quoted
 from ridespan.operators.joins import join_null_safe
 from ridespan.operators.literals import fill_in_groups, literal_table
-from ridespan.operators.quantiles import ANY_VALUES, exact_quantiles, value_counts
+from ridespan.operators.quantiles import ANY_VALUES, quantiles_of_counts, value_counts
 from ridespan.operators.ranking import first_rows
 from ridespan.session import checkpointed
 
@@ -58,6 +58,35 @@ def moments(column: str) -> list[Column]:
     ]
 
 
+def _moments_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`moments` from a value-count table.
+
+    Spark has no weighted variance, and sums of squares lose precision. Equally frequent values
+    weigh alike, though, so the built-in variance serves within each such class.
+    """
+    classes = counts.groupBy(*keys, "n").agg(
+        F.sum("n").alias("weight"),
+        F.avg("value").alias("centre"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    group = Window.partitionBy(*keys)
+    mean = F.expr("sum(weight * centre)").over(group) / F.sum("weight").over(group)
+    squares = "sum(weight * (variance + pow(centre - mean, 2)))"
+    return (
+        classes.withColumn("mean", mean)
+        .groupBy(*keys)
+        .agg(
+            F.sum("weight").alias("count"),
+            F.max("mean").alias("mean"),
+            F.expr(f"sqrt(try_divide({squares}, sum(weight) - 1))").alias("std"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+        )
+    )
+
+
 def describe(
     df: DataFrame,
     column: str,
@@ -65,9 +94,10 @@ def describe(
     quantiles: Mapping[str, float] = QUARTILES,
     grid: Sequence[int] = ANY_VALUES,
 ) -> DataFrame:
-    """The :func:`moments` and exact quantiles of a column for each group."""
-    spread = df.groupBy(*keys).agg(*moments(column))
-    return join_null_safe(spread, exact_quantiles(df, column, quantiles, keys, grid), keys, "left")
+    """The :func:`moments` and exact quantiles of each group that has a value, in one scan."""
+    counts = value_counts(df, column, keys)
+    ranked = quantiles_of_counts(counts, quantiles, keys, grid)
+    return join_null_safe(_moments_of_counts(counts, keys), ranked, keys)
 
 
 def mean_by_group(df: DataFrame, key: str, column: str) -> DataFrame:
@@ -106,7 +136,8 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         F.count("x").alias("n_pairs"),
         F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {ratio}, NULL)").alias("r"),
     )
-    listed = literal_table(df.sparkSession, entries, "a int, b int, column_a string, column_b string")
+    schema = "a int, b int, column_a string, column_b string"
+    listed = literal_table(df.sparkSession, entries, schema)
     return listed.join(measured, ["a", "b"], "left").selectExpr(
         "column_a",
         "column_b",

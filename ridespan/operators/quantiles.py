@@ -19,9 +19,11 @@ from ridespan.operators.literals import fill_in_groups, literal_table
 
 # A grid is a series of resolutions: at resolution b, the values in a cell differ by a factor of at
 # most 1 + 2**-b. A cell at 32 holds at most two million different doubles, whatever the data.
-ANY_VALUES = (16, 32)
-# Durations are whole microseconds, so around one day a cell at 16 holds at most 1.3 million.
-DURATIONS = (16,)
+ANY_VALUES = (12, 32)
+# Durations are whole microseconds, so around one hour a cell at 8 holds at most 14 million.
+DURATIONS = (8,)
+# Tree borders are drawn between cells of this resolution.
+_BORDER_RESOLUTION = 16
 
 # Lifts the logarithm of the smallest positive double above zero.
 _LOG_OFFSET = 750
@@ -155,9 +157,8 @@ def estimated_borders(
     shares = [number / (n_borders + 1) for number in range(1, n_borders + 1)]
     # One row per listed column.
     sketched = estimated_quantiles(values, "value", shares, rank_error, ["feature"]).collect()
-    borders = literal_table(
-        df.sparkSession, (row.asDict() for row in sketched), "feature string, estimates array<double>"
-    )
+    schema = "feature string, estimates array<double>"
+    borders = literal_table(df.sparkSession, (row.asDict() for row in sketched), schema)
     at_or_below = ", ".join(f"count_if(value <= estimates[{i}])" for i in range(n_borders))
     counts = (
         values.join(F.broadcast(borders), "feature")
@@ -186,7 +187,7 @@ def equal_frequency_borders(df: DataFrame, columns: Sequence[str], n_borders: in
     cells = (
         melt(df, columns)
         .where("value IS NOT NULL")
-        .groupBy("column_name", _cell(ANY_VALUES[0]).alias("cell"))
+        .groupBy("column_name", _cell(_BORDER_RESOLUTION).alias("cell"))
         .agg(F.count("*").alias("n"), F.max("value").alias("border"))
     )
     whole_column = Window.partitionBy("column_name")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridespan.functions.numbers import DEFAULT_SEED
@@ -22,52 +22,65 @@ IS_VAL = "is_val"
 VALIDATION_SHARE = 0.2
 
 _LOTS = 2**16
-# A lot is crowded when it holds this many times (its fair share + 1) rows.
-_CROWDED = 4
+# The most rows a lot may hold, given its fair share: generous, and beyond the reach of chance.
+_LOT_LIMIT = "4 * fair + 6 * sqrt(fair) + 3"
 # A large group of copies is cut into long spans, and those into runs that one task writes out.
 _SPAN, _RUN = 2**26, 2**12
 
 
-def _number_copies(df: DataFrame) -> DataFrame:
-    """Add ``_copy``, which numbers identical rows from 0, without moving them to one task."""
-    groups = df.groupBy(*map(quoted, df.columns)).agg((F.count("*") - 1).alias("_last"))
-    few = groups.where(f"_last < {_RUN}").withColumn("_run", F.lit(0).cast("bigint"))
+def _count_up(first: str, last: str, step: int) -> Column:
+    return F.expr(f"explode(sequence({first}, least({last}, _last), {step}L))")
+
+
+def _number_copies(df: DataFrame, contents: Sequence[str]) -> DataFrame:
+    """Add ``_copy``, which numbers rows of equal ``contents`` without moving them to one task.
+
+    The copies are counted and then written out again, those of a large group by many tasks.
+    """
+    names = list(map(quoted, df.columns))
+    end = F.col("_n")
+    if len(contents) < len(names):
+        end = F.sum(end).over(Window.partitionBy(*contents).orderBy(*names))
+    groups = df.groupBy(*names).agg(F.count("*").alias("_n"))
+    groups = groups.withColumns({"_first": end - F.col("_n"), "_last": end - 1})
+    few = groups.where(f"_n <= {_RUN}")
     many = (
-        groups.where(f"_last >= {_RUN}")
-        .selectExpr("*", f"explode(sequence(0L, _last, {_SPAN}L)) AS _span")
-        .selectExpr("*", f"explode(sequence(_span, least(_span + {_SPAN - 1}, _last), {_RUN}L)) _run")
-        .drop("_span")
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_run", "_last")
+        groups.where(f"_n > {_RUN}")
+        .withColumn("_first", _count_up("_first", "_last", _SPAN))
+        .withColumn("_first", _count_up("_first", f"_first + {_SPAN - 1}", _RUN))
+        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", "_last")
     )
-    copies = f"explode(sequence(_run, least(_run + {_RUN - 1}, _last))) AS _copy"
-    return few.unionByName(many).selectExpr(*map(quoted, df.columns), copies)
+    copies = _count_up("_first", f"_first + {_RUN - 1}", 1)
+    return few.unionByName(many).select(*names, copies.alias("_copy"))
 
 
-def _with_own_draws(df: DataFrame, seed: int) -> DataFrame:
-    """Give every row a draw of its own, copies included. This shuffles the rows."""
-    names = list(map(quoted, df.columns))
+def _with_own_draws(df: DataFrame, seed: int, ignore: Sequence[str] = ()) -> DataFrame:
+    """Give every row a draw of its own, copies included. This shuffles the distinct rows."""
+    contents = [quoted(name) for name in sorted(df.columns) if name not in ignore]
     # The hash skips nulls, so the null flags keep (1, null) apart from (null, 1).
-    contents = ", ".join(f"{name}, {name} IS NULL" for name in names)
-    return _number_copies(df).selectExpr(*names, f"xxhash64({seed}, {contents}, _copy) AS {DRAW}")
+    hashed = ", ".join(f"{name}, {name} IS NULL" for name in contents)
+    numbered = _number_copies(df, contents)
+    return numbered.withColumn(DRAW, F.expr(f"xxhash64({seed}, {hashed}, _copy)")).drop("_copy")
 
 
 def _crowded_lots(df: DataFrame, lot: str) -> list[int]:
-    """The lots that hold far more rows than chance allows; at most a quarter of ``_LOTS``."""
+    """The lots over their limit. No list in here can be longer than ``_LOTS``."""
     sizes = df.groupBy(F.expr(lot).alias("lot")).agg(F.count("*").alias("n"))
-    suspects = sizes.agg(
-        F.sum("n").alias("total"),
-        F.expr(f"collect_list(struct(lot, n)) FILTER (WHERE n > {_CROWDED})").alias("lots"),
+    suspects = sizes.selectExpr(
+        f"sum(n) / {_LOTS} AS fair", "collect_list((lot, n)) FILTER (WHERE n > 1) AS lots"
     )
-    crowded = f"filter(lots, it -> it.n > {_CROWDED} * (total / {_LOTS} + 1)).lot"
-    return sorted(suspects.selectExpr(crowded).first()[0])
+    return sorted(suspects.selectExpr(f"filter(lots, it -> it.n > {_LOT_LIMIT}).lot").first()[0])
 
 
-def with_draws(df: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+def with_draws(
+    df: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED, ignore: Sequence[str] = ()
+) -> DataFrame:
     """Add a draw that hashes the ``identity`` columns, which needs no shuffle.
 
     Rows with the same identity share a draw, so a trip and its repeat fall on the same side. A
     large group of them would tip the shares, though. One narrow pass deals the draws into lots
-    and looks for crowded ones; only their rows are shuffled, to get draws of their own.
+    and looks for crowded ones; only their rows are shuffled, to get draws of their own. Those
+    are the same with and without the columns in ``ignore``.
     """
     draw = f"xxhash64({seed}, {', '.join(map(quoted, identity))})"
     lot = f"pmod({draw}, {_LOTS})"
@@ -76,7 +89,7 @@ def with_draws(df: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED)
     if not crowded:
         return drawn
     in_crowd = F.expr(f"{lot} IN ({', '.join(map(str, crowded))})")
-    return drawn.where(~in_crowd).unionByName(_with_own_draws(df.where(in_crowd), seed))
+    return drawn.where(~in_crowd).unionByName(_with_own_draws(df.where(in_crowd), seed, ignore))
 
 
 def _check_share(share: float) -> None:

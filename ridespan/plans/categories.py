@@ -22,8 +22,9 @@ from ridespan.plans.data_folder import (
     HOLDOUT_MONTH,
     TRAINING_MONTHS,
     UNSEEN_MONTHS,
-    read_trips,
     trip_files,
+    trips_by_month,
+    trips_of,
 )
 from ridespan.preparation import DURATION, MINUTES_CATEGORIES, ROUTE, prepare, trim, with_features
 from ridespan.session import fresh_path, in_parallel
@@ -33,13 +34,13 @@ from ridespan.sources.trips import MONTH
 _ENCODED = [encoded_name(feature) for feature in MINUTES_CATEGORIES]
 
 
-def _kept_trips(spark: SparkSession, data_dir: str, *months: str) -> DataFrame:
-    return trim(read_trips(spark, data_dir, *months))
+def _training_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trim(trips_of(spark, data_dir, *TRAINING_MONTHS))
 
 
 def category_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the smoothed mean duration of every value of the categorical features."""
-    training = _kept_trips(spark, data_dir, *TRAINING_MONTHS)
+    training = _training_trips(spark, data_dir)
     encoder = TargetEncoder.fit(training, MINUTES_CATEGORIES, DURATION)
     encodings = encoder.table.select(
         "feature",
@@ -63,16 +64,16 @@ def encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_unseen_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the training encodings to every trip of a new month; new categories get the prior."""
-    training = _kept_trips(spark, data_dir, *TRAINING_MONTHS)
+    training = _training_trips(spark, data_dir)
     encoder = TargetEncoder.fit(training, MINUTES_CATEGORIES, DURATION)
-    trips = with_features(read_trips(spark, data_dir, HOLDOUT_MONTH))
+    trips = with_features(trips_of(spark, data_dir, HOLDOUT_MONTH))
     return encoder.transform(trips).select(*MINUTES_CATEGORIES, *_ENCODED)
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each new month falls in categories that training never saw."""
-    training = _kept_trips(spark, data_dir, *TRAINING_MONTHS)
-    trips = with_features(read_trips(spark, data_dir, *UNSEEN_MONTHS))
+    training = _training_trips(spark, data_dir)
+    trips = with_features(trips_by_month(spark, data_dir, *UNSEEN_MONTHS))
     report = unseen_categories(trips, training, MINUTES_CATEGORIES, [MONTH])
     groups = {MONTH: UNSEEN_MONTHS, "feature": MINUTES_CATEGORIES}
     return fill_in_groups(report, groups, report.drop(*groups).columns)
@@ -82,9 +83,12 @@ def route_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of predicting each route's smoothed mean on new months: the bar for a model."""
 
     def learn_routes() -> TargetEncoder:
-        return TargetEncoder.fit(_kept_trips(spark, data_dir, *TRAINING_MONTHS), [ROUTE], DURATION)
+        return TargetEncoder.fit(_training_trips(spark, data_dir), [ROUTE], DURATION)
 
-    each_month = [partial(_kept_trips, spark, data_dir, month) for month in UNSEEN_MONTHS]
+    def trim_alone(month: str) -> DataFrame:
+        return trim(trips_by_month(spark, data_dir, month))
+
+    each_month = [partial(trim_alone, month) for month in UNSEEN_MONTHS]
     encoder, *months = in_parallel(spark, learn_routes, *each_month)
     scored = encoder.transform(union_by_name(months))
     errors = regression_errors(scored, DURATION, encoded_name(ROUTE), [MONTH]).selectExpr(

@@ -16,9 +16,10 @@ from ridespan.plans.data_folder import (
     NEXT_MONTH,
     SEARCH_MONTHS,
     TRAINING_MONTHS,
-    read_trips,
     trip_file,
     trip_files,
+    trips_by_month,
+    trips_of,
 )
 from ridespan.preparation import (
     DURATION,
@@ -70,29 +71,29 @@ def add_month_and_reprepare(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_with_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare a new month by the recipe stored at training, marking trips instead of trimming."""
     path = fresh_path(spark, "recipe")
-    learn_recipe(read_trips(spark, data_dir, *TRAINING_MONTHS)).save(spark, path)
+    learn_recipe(trips_of(spark, data_dir, *TRAINING_MONTHS)).save(spark, path)
     recipe = Recipe.load(spark, path)
-    trips = recipe.apply(read_trips(spark, data_dir, NEXT_MONTH))
+    trips = recipe.apply(trips_of(spark, data_dir, NEXT_MONTH))
     marked = trips.withColumn("in_range", F.coalesce(in_range(recipe.duration_limit), F.lit(False)))
     return select_columns(marked, [*recipe.features, DURATION, "in_range"])
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durations, calendar fields and the route of every raw trip, faulty ones included."""
-    trips = read_trips(spark, data_dir, *ALL_MONTHS).select(PICKUP, DROPOFF, *ZONES)
+    trips = trips_of(spark, data_dir, *ALL_MONTHS).select(PICKUP, DROPOFF, *ZONES)
     return with_features(with_duration(with_duration_sec(trips)))
 
 
 def impute_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing passenger counts with the most frequent one, and mark the filled rows."""
-    trips = read_trips(spark, data_dir, *SEARCH_MONTHS).select(PICKUP, DROPOFF, *ZONES, PASSENGERS)
+    trips = trips_of(spark, data_dir, *SEARCH_MONTHS).select(PICKUP, DROPOFF, *ZONES, PASSENGERS)
     marked = trips.withColumn("was_missing", F.col(PASSENGERS).isNull())
     return fill_passengers(marked, passenger_fill_value(trips))
 
 
 def trimmed_out_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the trips that preparation drops into a quarantine folder, each with its reason."""
-    trips = with_duration(read_trips(spark, data_dir, *TRAINING_MONTHS))
+    trips = with_duration(trips_by_month(spark, data_dir, *TRAINING_MONTHS))
     judged = trips.withColumn("reason", trim_reason(duration_limit(trips)))
     quarantine = StoredTable(spark, fresh_path(spark, "quarantine"))
     rejected = quarantine.write(judged.where("reason IS NOT NULL"))
@@ -101,7 +102,7 @@ def trimmed_out_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What filling and trimming do to each month when it is prepared alone, as for scoring."""
-    trips = with_duration(read_trips(spark, data_dir, *ALL_MONTHS))
+    trips = with_duration(trips_by_month(spark, data_dir, *ALL_MONTHS))
     limits = exact_quantiles(trips, DURATION, {"p99": TRIM_QUANTILE}, [MONTH], DURATIONS)
     fills = modes(trips, PASSENGERS, [MONTH]).select(MONTH, F.col("mode_value").alias("fill_value"))
     reason = F.col("reason")
@@ -127,7 +128,7 @@ def cleaning_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim all months at a sketched limit, store the kept trips and count them exactly."""
-    trips = with_duration(read_trips(spark, data_dir, *ALL_MONTHS))
+    trips = with_duration(trips_by_month(spark, data_dir, *ALL_MONTHS))
     sketch = estimated_quantiles(trips, DURATION, [TRIM_QUANTILE], _CUTOFF_RANK_ERROR)
     cutoff = sketch.selectExpr("estimates[0]").first()[0]
     StoredTable(spark, fresh_path(spark, "trimmed")).write(trips.where(in_range(cutoff)))
@@ -146,4 +147,4 @@ def approx_trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split a month's keyless rows so that exactly a fifth is for validation, repeatably."""
-    return exact_split(read_trips(spark, data_dir, NEWEST_MONTH).select(*_TRIP_OUTLINE))
+    return exact_split(trips_of(spark, data_dir, NEWEST_MONTH).select(*_TRIP_OUTLINE))

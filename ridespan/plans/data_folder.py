@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridespan.sources.trips import read_months
+from ridespan.sources.trips import read_months, read_trips
 
 TRAINING_MONTHS = ("2021-01", "2022-01", "2023-01", "2024-01")
 UNSEEN_MONTHS = ("2023-03", "2025-01")
@@ -35,6 +35,11 @@ def trip_files(data_dir: str, *months: str) -> list[str]:
     return [trip_file(data_dir, month) for month in months]
 
 
-def read_trips(spark: SparkSession, data_dir: str, *months: str) -> DataFrame:
+def trips_of(spark: SparkSession, data_dir: str, *months: str) -> DataFrame:
     """The normalised trips of these months as one table."""
+    return read_trips(spark, trip_files(data_dir, *months))
+
+
+def trips_by_month(spark: SparkSession, data_dir: str, *months: str) -> DataFrame:
+    """The same, led by ``source_month``."""
     return read_months(spark, trip_files(data_dir, *months))

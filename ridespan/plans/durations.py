@@ -16,7 +16,13 @@ from ridespan.operators.quantiles import (
     value_counts,
 )
 from ridespan.operators.split import IS_VAL
-from ridespan.plans.data_folder import ALL_MONTHS, TRAINING_MONTHS, read_trips, trip_files
+from ridespan.plans.data_folder import (
+    ALL_MONTHS,
+    TRAINING_MONTHS,
+    trip_files,
+    trips_by_month,
+    trips_of,
+)
 from ridespan.preparation import (
     DURATION,
     DURATION_SEC,
@@ -38,12 +44,13 @@ PER_MILLES = (500, 900, 950, 980, 990, 999)
 
 def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact upper quantiles of the untrimmed training durations, to choose where to trim."""
-    trips = with_duration_sec(read_trips(spark, data_dir, *TRAINING_MONTHS))
+    trips = with_duration_sec(trips_of(spark, data_dir, *TRAINING_MONTHS))
     wanted = {str(per_mille): per_mille / 1000 for per_mille in PER_MILLES}
     return (
         exact_quantiles(trips, DURATION_SEC, wanted, grid=DURATIONS)
         .unpivot([], None, "per_mille", DURATION_SEC)
-        .selectExpr("int(per_mille) AS per_mille", DURATION_SEC, f"{DURATION_SEC} / 60 AS {DURATION}")
+        .withColumn("per_mille", F.col("per_mille").cast("int"))
+        .withColumn(DURATION, F.col(DURATION_SEC) / 60)
     )
 
 
@@ -70,7 +77,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The trips are scanned once; the trim limit, the range and the bins all come from the counts.
     """
-    trips = read_trips(spark, data_dir, *TRAINING_MONTHS)
+    trips = trips_of(spark, data_dir, *TRAINING_MONTHS)
     micros = trips.select(micros_between(PICKUP, DROPOFF).alias("micros"))
     counts = checkpointed(value_counts(micros, "micros"))
     counts = counts.withColumn(DURATION, F.col("value") / 1e6 / 60)
@@ -82,7 +89,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow travel times of every directed route in the cleaned training months."""
-    kept = trim(read_trips(spark, data_dir, *TRAINING_MONTHS))
+    kept = trim(trips_of(spark, data_dir, *TRAINING_MONTHS))
     return describe(kept, DURATION, [ROUTE], {"p50": 0.5, "p95": 0.95}, DURATIONS).selectExpr(
         ROUTE,
         "count AS n_trips",
@@ -97,7 +104,7 @@ def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cleaned duration varies over the week in each month, to judge the calendar features."""
-    kept = trim(read_trips(spark, data_dir, *TRAINING_MONTHS))
+    kept = trim(trips_by_month(spark, data_dir, *TRAINING_MONTHS))
     keys = [MONTH, "dayofweek", "hour", "is_weekend"]
     return describe(kept, DURATION, keys, {"median_duration": 0.5}, DURATIONS).selectExpr(
         *keys, "count AS n_trips", "mean AS mean_duration", "median_duration"
@@ -106,7 +113,7 @@ def duration_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_zone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched duration quantiles per pickup zone, to see where one trim limit cuts too deep."""
-    trips = with_duration(read_trips(spark, data_dir, *ALL_MONTHS))
+    trips = with_duration(trips_of(spark, data_dir, *ALL_MONTHS))
     timed = trips.where((F.col(DURATION) > MIN_DURATION) & F.col(PICKUP_ZONE).isNotNull())
     return estimated_quantiles(timed, DURATION, [0.5, 0.95, 0.99], 0.002, [PICKUP_ZONE]).selectExpr(
         PICKUP_ZONE,

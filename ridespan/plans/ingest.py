@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridespan.operators.ranking import head_and_tail
-from ridespan.plans.data_folder import ALL_MONTHS, NEWEST_MONTH, read_trips, trip_file, trip_files
+from ridespan.plans.data_folder import (
+    ALL_MONTHS,
+    NEWEST_MONTH,
+    trip_file,
+    trip_files,
+    trips_by_month,
+    trips_of,
+)
 from ridespan.session import fresh_path
 from ridespan.sources.monthly_table import MonthlyTable
-from ridespan.sources.trips import DROPOFF, MONTH, PICKUP, read_month, schema_drift
+from ridespan.sources.trips import DROPOFF, MONTH, PICKUP, schema_drift
 
 
 def union_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All months as one table, although their column names, types and column sets differ."""
-    return read_trips(spark, data_dir, *ALL_MONTHS)
+    return trips_by_month(spark, data_dir, *ALL_MONTHS)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +50,5 @@ def load_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest and five latest trips of a month, which is where stray dates show."""
-    trips = read_month(spark, trip_file(data_dir, NEWEST_MONTH))
+    trips = trips_of(spark, data_dir, NEWEST_MONTH)
     return head_and_tail(trips.where(F.col(PICKUP).isNotNull()), [PICKUP, DROPOFF])

@@ -25,9 +25,10 @@ from ridespan.plans.data_folder import (
     OLDEST_MONTH,
     TRAINING_MONTHS,
     UNSEEN_MONTHS,
-    read_trips,
     trip_file,
     trip_files,
+    trips_by_month,
+    trips_of,
 )
 from ridespan.plans.durations import PER_MILLES
 from ridespan.preparation import CHARGES, DURATION, trim, with_duration, with_features
@@ -48,32 +49,33 @@ def profile_month_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in every column that each month has."""
+    tables = read_each_month(spark, trip_files(data_dir, *ALL_MONTHS))
     return union_by_name(
-        missing_counts(trips).select(F.lit(month).alias(MONTH), "*")
-        for month, trips in read_each_month(spark, trip_files(data_dir, *ALL_MONTHS))
+        missing_counts(trips.drop(MONTH)).select(F.lit(month).alias(MONTH), "*")
+        for month, trips in zip(ALL_MONTHS, tables)
     )
 
 
 def correlation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns ranked by how they go with passenger count, to decide how to fill it."""
-    trips = with_features(with_duration(read_trips(spark, data_dir, *TRAINING_MONTHS)))
+    trips = with_features(with_duration(trips_of(spark, data_dir, *TRAINING_MONTHS)))
     return correlations_with(trips, PASSENGERS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two numeric columns of a month: which are redundant, and which go missing together."""
-    trips = with_duration(read_trips(spark, data_dir, NEWEST_MONTH))
+    trips = with_duration(trips_of(spark, data_dir, NEWEST_MONTH))
     return correlations(trips, list(combinations(sorted(numeric_columns(trips)), 2)))
 
 
 def amount_by_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total amount and number of trips per passenger count, over all months."""
-    return amounts_by_passengers(read_trips(spark, data_dir, *ALL_MONTHS))
+    return amounts_by_passengers(trips_of(spark, data_dir, *ALL_MONTHS))
 
 
 def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent value of every numeric column, as a candidate fill value."""
-    trips = read_trips(spark, data_dir, *ALL_MONTHS)
+    trips = trips_of(spark, data_dir, *ALL_MONTHS)
     names = numeric_columns(trips)
     found = modes(melt(trips, names), "value", ["column_name"])
     return fill_in_groups(found, {"column_name": names}, ["frequency", "n_tied", "n_present"])
@@ -81,8 +83,10 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of each numeric column, to spot anomalies."""
-    trips = with_duration(read_trips(spark, data_dir, *TRAINING_MONTHS))
-    return describe(melt(trips, numeric_columns(trips)), "value", ["column_name"]).selectExpr(
+    trips = with_duration(trips_of(spark, data_dir, *TRAINING_MONTHS))
+    names = numeric_columns(trips)
+    described = describe(melt(trips, names), "value", ["column_name"])
+    return fill_in_groups(described, {"column_name": names}, ["count"]).selectExpr(
         "column_name",
         "count AS n_present",
         "mean AS mean_value",
@@ -96,17 +100,17 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_months_to_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unseen month's numeric features beside the training months', to explain lost accuracy."""
+    """Each unseen month's numeric features beside those of training, to explain lost accuracy."""
     features = [PASSENGERS, "trip_distance", *CHARGES]
-    unseen = read_trips(spark, data_dir, *UNSEEN_MONTHS)
-    training = read_trips(spark, data_dir, *TRAINING_MONTHS)
+    unseen = trips_by_month(spark, data_dir, *UNSEEN_MONTHS)
+    training = trips_of(spark, data_dir, *TRAINING_MONTHS)
     return compare_to_baseline(unseen, training, features, {MONTH: UNSEEN_MONTHS})
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median and upper quantiles of duration, distance and amounts, in one scan."""
     names = [DURATION, *_CONTINUOUS]
-    values = melt(with_duration(read_trips(spark, data_dir, *ALL_MONTHS)), names)
+    values = melt(with_duration(trips_of(spark, data_dir, *ALL_MONTHS)), names)
     quantiles = [per_mille / 1000 for per_mille in PER_MILLES]
     sketched = estimated_quantiles(values, "value", quantiles, 0.0005, ["column_name"])
     return (
@@ -118,5 +122,5 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     """32 sketched equal-frequency borders per continuous feature, with exact counts below each."""
-    kept = trim(read_trips(spark, data_dir, *TRAINING_MONTHS))
+    kept = trim(trips_of(spark, data_dir, *TRAINING_MONTHS))
     return estimated_borders(kept, _CONTINUOUS, n_borders=32, rank_error=0.002)

@@ -12,9 +12,9 @@ from ridespan.plans.data_folder import (
     NEWEST_MONTH,
     NEXT_MONTH,
     TRAINING_MONTHS,
-    read_trips,
     table_path,
     trip_file,
+    trips_of,
 )
 from ridespan.preparation import DURATION, ROUTE, Recipe, learn_recipe, prepare
 from ridespan.session import fresh_path
@@ -32,7 +32,7 @@ def _arriving_trips(spark: SparkSession, data_dir: str, month: str) -> DataFrame
 def stream_prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving trips with the values saved from training and append their features."""
     path = fresh_path(spark, "features")
-    learn_recipe(read_trips(spark, data_dir, *TRAINING_MONTHS)).save(spark, path)
+    learn_recipe(trips_of(spark, data_dir, *TRAINING_MONTHS)).save(spark, path)
     trips = _arriving_trips(spark, data_dir, HOLDOUT_MONTH)
     return jobs.prepared_trips(trips, Recipe.load(spark, path), path).catch_up()
 

@@ -33,7 +33,7 @@ from ridespan.sources.trips import (
     PICKUP_ZONE,
     VENDOR,
     MonthlyFiles,
-    read_months,
+    read_trips,
 )
 
 DURATION, DURATION_SEC, ROUTE = "duration", "duration_sec", "pu_do"
@@ -222,23 +222,29 @@ def learn_recipe(trips: DataFrame) -> Recipe:
     return _recipe(features, DURATION, MINUTES_CATEGORIES, fill, limit)
 
 
-def prepare(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAULT_SEED) -> Prepared:
-    """Prepare monthly files for the minutes model: calendar and route features, outliers trimmed.
+def prepare_table(trips: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
+    """Prepare raw trips for the minutes model: calendar and route features, outliers trimmed.
 
     Three narrow passes, run side by side, find the fill value, the trim limit and any crowd of
-    repeated trips. What is left is a filter and a projection of the files, with no shuffle.
+    repeated trips. What is left is a filter and a projection of the input, with no shuffle.
     """
-    trips = read_months(spark, files, strict=True)
     recipe, drawn = in_parallel(
-        spark, lambda: learn_recipe(trips), lambda: with_draws(trips, TRIP_IDENTITY, seed)
+        trips.sparkSession,
+        lambda: learn_recipe(trips),
+        lambda: with_draws(trips, TRIP_IDENTITY, seed, ignore=[MONTH]),
     )
     kept = recipe.apply(drawn).where(in_range(recipe.duration_limit))
     return Prepared(kept.withColumn(IS_VAL, is_validation()), recipe)
 
 
+def prepare(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAULT_SEED) -> Prepared:
+    """Read monthly files and prepare them together for the minutes model."""
+    return prepare_table(read_trips(spark, files, strict=True), seed)
+
+
 def prepare_seconds(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAULT_SEED) -> Prepared:
     """Prepare monthly files for the seconds model: both zones as categories, nothing trimmed."""
-    trips = read_months(spark, files, strict=True)
+    trips = read_trips(spark, files, strict=True)
     fill, drawn = in_parallel(
         spark, lambda: passenger_fill_value(trips), lambda: with_draws(trips, TRIP_IDENTITY, seed)
     )

@@ -6,11 +6,10 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridespan.sources.files import Folder
 from ridespan.sources.tables import StoredTable, read_parquet_deliveries
-from ridespan.sources.trips import MONTH, read_month
+from ridespan.sources.trips import read_months
 
 _MONTH_FORMAT = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
 
@@ -28,8 +27,8 @@ class MonthlyTable:
         The switch comes after the last row is written, so a stopped load can simply be run again.
         """
         stored = self._month(month)
-        trips = read_month(self._spark, file, strict=True)
-        stored.write(trips.select(F.lit(month).alias(MONTH), "*"), {"file": str(file)})
+        trips = read_months(self._spark, [(month, str(file))], strict=True)
+        stored.write(trips, {"file": str(file)})
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The given months, or all. A column is null in the months that came without it."""

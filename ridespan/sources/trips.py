@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridespan.operators.columns import normalize, normalize_names, require_columns, union_by_name
+from ridespan.operators.columns import normalize, normalize_names, require_names, union_by_name
 from ridespan.operators.literals import literal_table
 from ridespan.session import in_parallel
 
@@ -48,6 +50,12 @@ CURRENT_LAYOUT = (
 )
 
 
+class _OpenFile(NamedTuple):
+    month: str
+    path: str
+    raw: DataFrame
+
+
 def month_of(path: str) -> str:
     """The month in a file's name, as ``2024-01``; the name itself if it holds none."""
     name = str(path).rstrip("/").rsplit("/", 1)[-1]
@@ -68,37 +76,50 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
     return normalize(raw, REQUIRED_COLUMNS)
 
 
-def read_month(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """One normalised trip file. With ``strict``, it must have all required columns."""
-    trips = normalize_trips(spark.read.parquet(str(path)))
-    return require_columns(trips, REQUIRED_COLUMNS, str(path)) if strict else trips
-
-
-def read_each_month(
-    spark: SparkSession, files: MonthlyFiles, strict: bool = False
-) -> list[tuple[str, DataFrame]]:
-    """``(month, trips)`` for each file; their schemas are fetched side by side."""
+def _open(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> list[_OpenFile]:
+    """Fetch the files' schemas side by side. With ``strict``, each needs all required columns."""
     months, paths = zip(*months_and_paths(files))
-    frames = in_parallel(spark, *(partial(read_month, spark, path, strict) for path in paths))
-    return list(zip(months, frames))
+    frames = in_parallel(spark, *(partial(spark.read.parquet, path) for path in paths))
+    if strict:
+        for path, raw in zip(paths, frames):
+            require_names(normalize_names(raw.columns), REQUIRED_COLUMNS, path)
+    return list(map(_OpenFile, months, paths, frames))
 
 
-def read_months(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> DataFrame:
-    """Monthly files as one table, led by ``source_month``.
+def read_trips(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> DataFrame:
+    """Trip files as one normalised table.
 
     Each file is read with its own schema, because Parquet schema merging fails on columns that
-    were renamed or retyped. A filter on the month skips the other files altogether.
+    were renamed or retyped. Files whose schemas agree share a scan, so the plan stays small
+    however many months there are.
     """
+    layouts = defaultdict(list)
+    for file in _open(spark, files, strict):
+        layouts[file.raw.schema].append(file.path)
     return union_by_name(
-        trips.select(F.lit(month).alias(MONTH), "*")
-        for month, trips in read_each_month(spark, files, strict)
+        normalize_trips(spark.read.schema(layout).parquet(*paths))
+        for layout, paths in layouts.items()
     )
 
 
+def read_each_month(
+    spark: SparkSession, files: MonthlyFiles, strict: bool = False
+) -> list[DataFrame]:
+    """One normalised table per file, with only its own columns, led by ``source_month``."""
+    return [
+        normalize_trips(file.raw).select(F.lit(file.month).alias(MONTH), "*")
+        for file in _open(spark, files, strict)
+    ]
+
+
+def read_months(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> DataFrame:
+    """Like :func:`read_trips`, with ``source_month``; a filter on it skips the other files."""
+    return union_by_name(read_each_month(spark, files, strict))
+
+
 def schema_drift(spark: SparkSession, files: MonthlyFiles) -> DataFrame:
     """How each file spells and types every column that any of them has. No rows are read."""
-    months, paths = zip(*months_and_paths(files))
-    frames = in_parallel(spark, *(partial(spark.read.parquet, path) for path in paths))
+    months, _, frames = zip(*_open(spark, files))
     layouts = [dict(zip(normalize_names(raw.columns), raw.dtypes)) for raw in frames]
     stacked = union_by_name(raw.toDF(*layout) for raw, layout in zip(frames, layouts))
 

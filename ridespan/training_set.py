@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridespan.operators.split import IS_VAL
-from ridespan.preparation import Recipe, prepare
+from ridespan.preparation import Recipe, prepare_table
 from ridespan.sources.tables import StoredTable
-from ridespan.sources.trips import MONTH, MonthlyFiles, months_and_paths
+from ridespan.sources.trips import MONTH, MonthlyFiles, months_and_paths, read_months
 
 
 class TrainingSet:
@@ -28,7 +28,7 @@ class TrainingSet:
         held = [tuple(source) for source in newest.notes["sources"]] if newest else []
         added = [source for source in months_and_paths(files) if source not in held]
         if added:
-            prepared = prepare(self._spark, held + added)
+            prepared = prepare_table(read_months(self._spark, held + added, strict=True))
             notes = {"sources": held + added, "recipe": prepared.recipe.to_dict()}
             self._stored.write(prepared.table(MONTH), notes, partition_by=[IS_VAL])
 

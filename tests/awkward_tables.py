@@ -43,8 +43,8 @@ def _extremes(name, rows):
         odd = [[], None, [None], [NAN], [INF], [3e9], [-7.9], [449.9, 1.0]]
         positions = [[], None, [None], [-1], [3], [2**40], [2], [1, 0]]
         return [
-            {"vals": {**rows[0]["vals"], "iterations": number, "depth": place, "grow_policy": place}}
-            for number, place in zip(odd, positions)
+            {"vals": {**rows[0]["vals"], "iterations": number, "depth": at, "grow_policy": at}}
+            for number, at in zip(odd, positions)
         ]
     if name == "run_metrics":
         return [{"metric_value": value} for value in (NAN, INF, -INF)] + [{"step": 10**7}]

@@ -9,9 +9,9 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, which wall-clock results must not depend on."""
+    """A session that retries tasks, in a zone whose clock changes must not affect any result."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",

@@ -51,6 +51,14 @@ def trip(minutes=10.0, pickup=MONDAY, **changes):
     }
 
 
+def steady_trips(n_trips=300):
+    """Made-up trips that take about three minutes a mile."""
+    return [
+        trip(3 * (1 + i % 9) + i / 1000, MONDAY + timedelta(hours=i), trip_distance=1.0 + i % 9)
+        for i in range(n_trips)
+    ]
+
+
 def write_rows(path, rows, without=()):
     """Write records as a Parquet file and return its path."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
