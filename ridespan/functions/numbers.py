@@ -1,4 +1,4 @@
-"""Missing-value tests and repeatable random numbers."""
+"""Tests on numbers, and repeatable random numbers."""
 
 from __future__ import annotations
 
@@ -18,6 +18,11 @@ def is_present(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
+def strictly_between(value: Column, low: float, high: float | Column | None) -> Column:
+    """Whether a value lies between two bounds; ``Column.between`` would include both."""
+    return (value > low) & (value < high)
+
+
 def uniform_draw(seed: int, *identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends only on the seed and the given values.
 

@@ -25,7 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 import ridespan.learning
@@ -35,7 +35,7 @@ from ridespan.learning.trees import Level, Tree, predict, to_bins
 from ridespan.operators.columns import named
 from ridespan.operators.quantiles import equal_frequency_borders
 from ridespan.operators.split import DRAW, IS_VAL, fold_number
-from ridespan.session import MAX_PARALLEL_JOBS, checkpointed, in_parallel, staged
+from ridespan.session import MAX_PARALLEL_JOBS, checkpointed, in_parallel, staged_briefly
 
 log = logging.getLogger(__name__)
 
@@ -104,22 +104,30 @@ class BinnedRows:
     train_variance: float
 
 
+def _partitions_for(spark: SparkSession, n_rows: int) -> int:
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
+    return max(2, worthwhile, math.ceil(n_rows / _MAX_TASK_ROWS))
+
+
 def bin_rows(df: DataFrame, features: Sequence[str], label: str, border_count: int) -> BinnedRows:
     """Bin numeric features on borders taken from the training rows.
 
-    ``df`` needs a draw and ``is_val``; rows without a label are left out.
+    ``df`` needs a draw and ``is_val``; rows without a label are left out. The rest are dealt out
+    by their draws, so all tasks get equal shares however skewed the input is.
     """
     if not 1 <= len(features) <= _MAX_FEATURES:
         raise ValueError(f"Boosting takes 1 to {_MAX_FEATURES} features, not {len(features)}")
-    spark = df.sparkSession
     names = [f"x{position}" for position in range(len(features))]
     numbers = [named(old).cast("double").alias(new) for old, new in zip(features, names)]
     labelled = df.select(IS_VAL, DRAW, named(label).cast("double").alias("y"), *numbers)
-    rows = staged(labelled.where("y IS NOT NULL"))
+    with staged_briefly(labelled.where("y IS NOT NULL")) as rows:
+        return _bin_staged_rows(rows, names, border_count)
+
 
-    sides = rows.groupBy(IS_VAL).agg(F.count("*").alias("n"), F.avg("y"), F.var_pop("y"))
+def _bin_staged_rows(rows: DataFrame, names: Sequence[str], border_count: int) -> BinnedRows:
+    sides = rows.groupBy(IS_VAL).agg(F.count("*"), F.avg("y"), F.var_pop("y"))
     cuts = equal_frequency_borders(rows.where(~F.col(IS_VAL)), names, border_count)
-    sides, cuts = in_parallel(spark, sides.collect, cuts.collect)
+    sides, cuts = in_parallel(rows.sparkSession, sides.collect, cuts.collect)
     summary = {is_val: statistics for is_val, *statistics in sides}
     if False not in summary:
         raise ValueError("There are no labelled training rows to fit")
@@ -127,9 +135,7 @@ def bin_rows(df: DataFrame, features: Sequence[str], label: str, border_count: i
     n_val = summary[True][0] if True in summary else 0
     borders = [sorted(border for column, border in cuts if column == name) for name in names]
 
-    n_rows, n_cores = n_train + n_val, spark.sparkContext.defaultParallelism
-    worthwhile = min(n_cores, math.ceil(n_rows / _MIN_TASK_ROWS))
-    n_partitions = max(2, worthwhile, math.ceil(n_rows / _MAX_TASK_ROWS))
+    n_partitions = _partitions_for(rows.sparkSession, n_train + n_val)
     blocks = (
         rows.repartition(n_partitions, DRAW)
         .select(IS_VAL, fold_number(tasks.N_LOTS).alias("lot"), (rows.y - mean).alias("y"), *names)

@@ -25,6 +25,8 @@ def _with_best_so_far(points: DataFrame, key: str) -> DataFrame:
     """Add ``best``, the lowest ``(loss, step)`` of the curve up to each point."""
     lowest = F.min(F.struct("loss", "step"))
     points = points.withColumn("stretch", F.expr(f"step div {_STRETCH}"))
+    # The join implies this filter. Stating it keeps both sides alike, so they share one scan.
+    points = points.where(f"{key} IS NOT NULL AND stretch IS NOT NULL")
     earlier = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         points.groupBy(key, "stretch")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridespan.operators.columns import melt, numeric_columns, quoted
+from ridespan.operators.encoding import categories
 from ridespan.operators.joins import join_null_safe
 from ridespan.operators.literals import fill_in_groups, literal_table
 from ridespan.operators.quantiles import ANY_VALUES, quantiles_of_counts, value_counts
@@ -28,6 +29,15 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return listed.selectExpr("column_name", "n_rows", "n_rows - n_present AS n_missing")
 
 
+def missing_together(df: DataFrame) -> DataFrame:
+    """``n_rows`` for each set of columns that are missing in the same row, as a sorted list."""
+    names = sorted(df.columns)
+    flags = [F.expr(f"{quoted(name)} IS NULL").alias(f"_{i}") for i, name in enumerate(names)]
+    listed = F.array(*(F.when(F.col(f"_{i}"), name) for i, name in enumerate(names)))
+    patterns = df.groupBy(*flags).agg(F.count("*").alias("n_rows"))
+    return patterns.select(F.array_compact(listed).alias("missing_columns"), "n_rows")
+
+
 def modes(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     """The most frequent non-null value of each group, the smallest on ties.
 
@@ -47,6 +57,30 @@ def modes(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def mode_hit_rates(
+    df: DataFrame, column: str, groupings: Sequence[str], is_held_out: str
+) -> DataFrame:
+    """How often a held-out value equals the mode of its group, for each ``grouping`` column.
+
+    Modes come from the other rows. ``n_guessed`` counts the held-out rows whose group has one.
+    """
+    held_out, present = F.col(is_held_out), df.where(F.col(column).isNotNull())
+    rows = categories(present, groupings, [column, is_held_out])
+    counts = rows.groupBy("feature", "category", column).agg(
+        F.count_if(~held_out).alias("n_known"), F.count_if(held_out).alias("n_held")
+    )
+    most_frequent_first = F.struct((-F.col("n_known")).alias("rarity"), column, "n_held")
+    groups = counts.groupBy("feature", "category").agg(
+        F.min(F.when(F.col("n_known") > 0, most_frequent_first)).alias("mode"),
+        F.sum("n_held").alias("n_held"),
+    )
+    return groups.groupBy(F.col("feature").alias("grouping")).agg(
+        F.sum("n_held").alias("n_held_out"),
+        F.expr("sum(if(mode IS NULL, 0, n_held))").alias("n_guessed"),
+        F.expr("try_divide(sum(coalesce(mode.n_held, 0)), sum(n_held))").alias("hit_rate"),
+    )
+
+
 def moments(column: str) -> list[Column]:
     """Aggregates for a column's ``count``, ``mean``, sample ``std``, ``min`` and ``max``."""
     return [
@@ -58,7 +92,7 @@ def moments(column: str) -> list[Column]:
     ]
 
 
-def _moments_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def moments_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`moments` from a value-count table.
 
     Spark has no weighted variance, and sums of squares lose precision. Equally frequent values
@@ -97,7 +131,7 @@ def describe(
     """The :func:`moments` and exact quantiles of each group that has a value, in one scan."""
     counts = value_counts(df, column, keys)
     ranked = quantiles_of_counts(counts, quantiles, keys, grid)
-    return join_null_safe(_moments_of_counts(counts, keys), ranked, keys)
+    return join_null_safe(moments_of_counts(counts, keys), ranked, keys)
 
 
 def mean_by_group(df: DataFrame, key: str, column: str) -> DataFrame:

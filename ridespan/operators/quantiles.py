@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridespan.operators.columns import melt, named
 from ridespan.operators.joins import join_null_safe
 from ridespan.operators.literals import fill_in_groups, literal_table
+from ridespan.session import parallelism
 
 # A grid is a series of resolutions: at resolution b, the values in a cell differ by a factor of at
 # most 1 + 2**-b. A cell at 32 holds at most two million different doubles, whatever the data.
@@ -140,7 +141,7 @@ def estimated_quantiles(
     Input partitions are joined up first, so the number of sketches that one task has to merge
     follows the size of the cluster and not that of the data.
     """
-    n_sketches = _SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    n_sketches = _SKETCHES_PER_CORE * parallelism(df.sparkSession)
     estimates = F.percentile_approx(column, list(quantiles), int(2 / rank_error))
     groups = df.coalesce(n_sketches).groupBy(*keys)
     return groups.agg(F.count(column).alias("n_present"), estimates.alias("estimates"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridespan.functions.numbers import DEFAULT_SEED
 from ridespan.operators.columns import quoted
 from ridespan.operators.quantiles import values_at_ranks
-from ridespan.session import staged
+from ridespan.session import parallelism, staged
 
 DRAW = "_draw"
 IS_VAL = "is_val"
@@ -48,7 +48,7 @@ def _number_copies(df: DataFrame, contents: Sequence[str]) -> DataFrame:
         groups.where(f"_n > {_RUN}")
         .withColumn("_first", _count_up("_first", "_last", _SPAN))
         .withColumn("_first", _count_up("_first", f"_first + {_SPAN - 1}", _RUN))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", "_last")
+        .repartition(parallelism(df.sparkSession), "_first", "_last")
     )
     copies = _count_up("_first", f"_first + {_RUN - 1}", 1)
     return few.unionByName(many).select(*names, copies.alias("_copy"))

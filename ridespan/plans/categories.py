@@ -22,11 +22,17 @@ from ridespan.plans.data_folder import (
     HOLDOUT_MONTH,
     TRAINING_MONTHS,
     UNSEEN_MONTHS,
-    trip_files,
     trips_by_month,
     trips_of,
 )
-from ridespan.preparation import DURATION, MINUTES_CATEGORIES, ROUTE, prepare, trim, with_features
+from ridespan.preparation import (
+    DURATION,
+    MINUTES_CATEGORIES,
+    ROUTE,
+    trim,
+    trim_and_split,
+    with_features,
+)
 from ridespan.session import fresh_path, in_parallel
 from ridespan.sources.tables import StoredTable
 from ridespan.sources.trips import MONTH
@@ -55,7 +61,7 @@ def category_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the categories of training trips without letting any trip see its own duration."""
-    trips = prepare(spark, trip_files(data_dir, *TRAINING_MONTHS)).trips
+    trips = trim_and_split(trips_of(spark, data_dir, *TRAINING_MONTHS))
     folded = trips.withColumn(FOLD, fold_number(N_FOLDS))
     encoder = TargetEncoder.fit(folded, MINUTES_CATEGORIES, DURATION, N_FOLDS)
     encoded = encoder.transform_out_of_fold(folded)

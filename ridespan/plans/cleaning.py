@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ridespan.operators.columns import select_columns
 from ridespan.operators.literals import fill_in_groups
-from ridespan.operators.profile import modes
+from ridespan.operators.profile import mode_hit_rates, modes
 from ridespan.operators.quantiles import DURATIONS, estimated_quantiles, exact_quantiles
-from ridespan.operators.split import exact_split
+from ridespan.operators.split import IS_VAL, exact_split
 from ridespan.plans.data_folder import (
     ALL_MONTHS,
     NEWEST_MONTH,
@@ -24,6 +24,7 @@ from ridespan.plans.data_folder import (
 from ridespan.preparation import (
     DURATION,
     MIN_DURATION,
+    MINUTES_CATEGORIES,
     TRIM_QUANTILE,
     ZONES,
     Recipe,
@@ -33,6 +34,7 @@ from ridespan.preparation import (
     learn_recipe,
     passenger_fill_value,
     prepare_seconds,
+    trim_and_split,
     trim_reason,
     with_duration,
     with_duration_sec,
@@ -91,6 +93,13 @@ def impute_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_passengers(marked, passenger_fill_value(trips))
 
 
+def fill_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a passenger count per vendor, hour or route would fill better than one for all."""
+    kept = trim_and_split(trips_of(spark, data_dir, *TRAINING_MONTHS))
+    groupings = ["nothing", *MINUTES_CATEGORIES]
+    return mode_hit_rates(kept.withColumn("nothing", F.lit(0)), PASSENGERS, groupings, IS_VAL)
+
+
 def trimmed_out_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the trips that preparation drops into a quarantine folder, each with its reason."""
     trips = with_duration(trips_by_month(spark, data_dir, *TRAINING_MONTHS))

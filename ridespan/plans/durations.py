@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridespan.functions.trips import MICROS_PER_MINUTE, micros_between
 from ridespan.operators.histograms import whole_number_histogram
-from ridespan.operators.profile import describe
+from ridespan.operators.profile import describe, moments_of_counts
 from ridespan.operators.quantiles import (
     DURATIONS,
     estimated_quantiles,
@@ -16,13 +16,7 @@ from ridespan.operators.quantiles import (
     value_counts,
 )
 from ridespan.operators.split import IS_VAL
-from ridespan.plans.data_folder import (
-    ALL_MONTHS,
-    TRAINING_MONTHS,
-    trip_files,
-    trips_by_month,
-    trips_of,
-)
+from ridespan.plans.data_folder import ALL_MONTHS, TRAINING_MONTHS, trips_by_month, trips_of
 from ridespan.preparation import (
     DURATION,
     DURATION_SEC,
@@ -30,8 +24,8 @@ from ridespan.preparation import (
     ROUTE,
     TRIM_QUANTILE,
     in_range,
-    prepare,
     trim,
+    trim_and_split,
     with_duration,
     with_duration_sec,
 )
@@ -40,14 +34,24 @@ from ridespan.sources.trips import DROPOFF, MONTH, PICKUP, PICKUP_ZONE
 
 # The median and the upper quantiles from which a trim limit is chosen, in thousandths.
 PER_MILLES = (500, 900, 950, 980, 990, 999)
+_NAMED_QUANTILES = {str(per_mille): per_mille / 1000 for per_mille in PER_MILLES}
+
+
+def _duration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value counts of the training durations, so that several questions cost one scan."""
+    trips = trips_of(spark, data_dir, *TRAINING_MONTHS)
+    counts = value_counts(trips.select(micros_between(PICKUP, DROPOFF).alias("micros")), "micros")
+    minutes = "value / 1e6 / 60"
+    return checkpointed(counts).selectExpr(
+        "value AS micros", f"{minutes} AS value", f"{minutes} AS {DURATION}", "n"
+    )
 
 
 def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact upper quantiles of the untrimmed training durations, to choose where to trim."""
     trips = with_duration_sec(trips_of(spark, data_dir, *TRAINING_MONTHS))
-    wanted = {str(per_mille): per_mille / 1000 for per_mille in PER_MILLES}
     return (
-        exact_quantiles(trips, DURATION_SEC, wanted, grid=DURATIONS)
+        exact_quantiles(trips, DURATION_SEC, _NAMED_QUANTILES, grid=DURATIONS)
         .unpivot([], None, "per_mille", DURATION_SEC)
         .withColumn("per_mille", F.col("per_mille").cast("int"))
         .withColumn(DURATION, F.col(DURATION_SEC) / 60)
@@ -56,7 +60,7 @@ def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trip duration looks like after cleaning, and whether the two splits agree."""
-    kept = prepare(spark, trip_files(data_dir, *TRAINING_MONTHS)).trips
+    kept = trim_and_split(trips_of(spark, data_dir, *TRAINING_MONTHS))
     is_val, duration = F.col(IS_VAL), F.col(DURATION)
     p95 = exact_quantiles(kept, DURATION, {"p95": 0.95}, grid=DURATIONS)
     return kept.agg(
@@ -72,19 +76,24 @@ def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned durations in 50 equal bins.
+def trim_limit_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each candidate trim limit would keep, and the label's mean and spread then."""
+    counts = _duration_counts(spark, data_dir)
+    limits = quantiles_of_counts(counts, _NAMED_QUANTILES, grid=DURATIONS).first()
+    options = F.map_from_arrays(F.lit(list(PER_MILLES)), F.lit(list(limits)).cast("array<double>"))
+    keys = ["per_mille", "duration_limit"]
+    kept = counts.select("*", F.explode(options).alias(*keys)).where(in_range(F.col(keys[1])))
+    return moments_of_counts(kept, keys).selectExpr(
+        *keys, "count AS n_kept", "mean AS label_mean", "std AS label_std"
+    )
 
-    The trips are scanned once; the trim limit, the range and the bins all come from the counts.
-    """
-    trips = trips_of(spark, data_dir, *TRAINING_MONTHS)
-    micros = trips.select(micros_between(PICKUP, DROPOFF).alias("micros"))
-    counts = checkpointed(value_counts(micros, "micros"))
-    counts = counts.withColumn(DURATION, F.col("value") / 1e6 / 60)
-    minutes = counts.select(F.col(DURATION).alias("value"), "n")
-    limit = quantiles_of_counts(minutes, {"limit": TRIM_QUANTILE}, grid=DURATIONS).first().limit
-    bins = whole_number_histogram(counts.where(in_range(limit)), MICROS_PER_MINUTE)
-    return bins.withColumnRenamed("n", "n_trips")
+
+def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned durations in 50 equal bins, with membership decided on whole microseconds."""
+    counts = _duration_counts(spark, data_dir)
+    limit = quantiles_of_counts(counts, {"limit": TRIM_QUANTILE}, grid=DURATIONS).first().limit
+    kept = counts.where(in_range(limit)).selectExpr("micros AS value", "n")
+    return whole_number_histogram(kept, MICROS_PER_MINUTE).withColumnRenamed("n", "n_trips")
 
 
 def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:

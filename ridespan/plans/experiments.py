@@ -14,14 +14,16 @@ from ridespan.session import fresh_path, in_parallel
 from ridespan.sources.tables import StoredTable
 from ridespan.tracking.proposals import propose_trials
 from ridespan.tracking.runs import as_params, curve_points, leaderboard, newest_runs
-from ridespan.tracking.space import SEARCH_SPACE, sample_candidates
+from ridespan.tracking.space import SEARCH_SPACE, TRIALS_PER_SEARCH, sample_candidates
 from ridespan.tracking.store import ParamTable, RunStore
 from ridespan.tracking.trials import (
     SUMMARY_COLUMNS,
     best_trials,
     decode_trials,
     export_csv,
+    losses_by_band,
     pending_trials,
+    returns_on_budget,
 )
 
 log = logging.getLogger(__name__)
@@ -80,6 +82,16 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_trials(_trials(spark, data_dir))
 
 
+def search_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the recorded searches were to their best after 5 to 30 trials, to size the next."""
+    return returns_on_budget(_trials(spark, data_dir), range(5, TRIALS_PER_SEARCH + 1, 5))
+
+
+def parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which third of each parameter's range gave low losses, to narrow the next search's space."""
+    return losses_by_band(_trials(spark, data_dir), n_bands=3)
+
+
 def resume_stopped_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials that stopped searches still have to run, so that a restart repeats nothing."""
     return pending_trials(_trials(spark, data_dir), read_table(spark, data_dir, "tracked_runs"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ridespan.plans.data_folder import (
     trips_by_month,
     trips_of,
 )
-from ridespan.session import fresh_path
+from ridespan.session import fresh_path, in_parallel
 from ridespan.sources.monthly_table import MonthlyTable
 from ridespan.sources.trips import DROPOFF, MONTH, PICKUP, schema_drift
 
@@ -32,8 +34,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all months into one stored table, take a second delivery of one, and sum up each."""
     table = MonthlyTable(spark, fresh_path(spark, "trips"))
-    for month in (*ALL_MONTHS, NEWEST_MONTH):
-        table.load(trip_file(data_dir, month), month)
+    loads = [partial(table.load, trip_file(data_dir, month), month) for month in ALL_MONTHS]
+    in_parallel(spark, *loads)
+    table.load(trip_file(data_dir, NEWEST_MONTH), NEWEST_MONTH)
 
     first_day = F.concat(MONTH, F.lit("-01")).cast("date")
     is_outside = F.trunc(F.col(PICKUP).cast("date"), "month") != first_day

@@ -28,6 +28,7 @@ from ridespan.plans.data_folder import (
 )
 from ridespan.preparation import CHARGES, DURATION, ROUTE, prepare
 from ridespan.session import fresh_path, in_parallel
+from ridespan.sources.tables import StoredTable
 from ridespan.sources.trips import PICKUP
 from ridespan.tracking.search import refit
 from ridespan.tracking.trials import decode_trials
@@ -73,7 +74,7 @@ def evaluate_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = refit(prepare(spark, trip_files(data_dir, *SEARCH_MONTHS)), TUNED).model
     version = ModelRegistry(spark, path).register(model, name)
     unseen = trip_file(data_dir, HOLDOUT_MONTH)
-    return workflows.evaluate_version(spark, path, name, version, unseen).drop("mse")
+    return workflows.evaluate_version(spark, path, name, version, unseen).drop("mse", "parameters")
 
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,13 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.curve(spark).withColumn("n_rows", n_rows)
 
 
+def validation_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out durations and a new model's predictions on shared bins, to see what it smooths."""
+    file, report_path = trip_file(data_dir, OLDEST_MONTH), fresh_path(spark, "fit-report")
+    workflows.train_on_minutes(spark, file, report_path, QUICK)
+    return StoredTable(spark, f"{report_path}/distributions").read_newest()
+
+
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost until the validation error has not fallen for 50 iterations; keep the best model."""
     prepared = prepare(spark, trip_files(data_dir, *SEARCH_MONTHS))

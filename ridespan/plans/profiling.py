@@ -16,6 +16,7 @@ from ridespan.operators.profile import (
     correlations_with,
     describe,
     missing_counts,
+    missing_together,
     modes,
 )
 from ridespan.operators.quantiles import estimated_borders, estimated_quantiles
@@ -56,6 +57,11 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the training months go missing together, and so cannot fill each other."""
+    return missing_together(trips_of(spark, data_dir, *TRAINING_MONTHS))
+
+
 def correlation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns ranked by how they go with passenger count, to decide how to fill it."""
     trips = with_features(with_duration(trips_of(spark, data_dir, *TRAINING_MONTHS)))

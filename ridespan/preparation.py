@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridespan.functions.numbers import DEFAULT_SEED
+from ridespan.functions.numbers import DEFAULT_SEED, strictly_between
 from ridespan.functions.trips import calendar_fields, minutes_between, route_key, seconds_between
 from ridespan.operators.columns import (
     SchemaError,
@@ -107,7 +107,7 @@ def duration_limit(trips: DataFrame) -> float | None:
 
 def in_range(limit: float | Column | None) -> Column:
     """Whether trimming at ``limit`` keeps a trip; null if it has no duration."""
-    return (F.col(DURATION) > MIN_DURATION) & (F.col(DURATION) < limit)
+    return strictly_between(F.col(DURATION), MIN_DURATION, limit)
 
 
 def trim_reason(limit: float | Column | None) -> Column:
@@ -125,6 +125,19 @@ def trim(trips: DataFrame) -> DataFrame:
     return with_features(with_duration(trips)).where(in_range(duration_limit(trips)))
 
 
+def _with_trip_draws(trips: DataFrame, seed: int) -> DataFrame:
+    drawn = with_draws(trips, TRIP_IDENTITY, seed, ignore=[MONTH])
+    return drawn.withColumn(IS_VAL, is_validation())
+
+
+def trim_and_split(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like :func:`trim`, with the draw and ``is_val`` that full preparation gives each trip."""
+    limit, drawn = in_parallel(
+        trips.sparkSession, lambda: duration_limit(trips), lambda: _with_trip_draws(trips, seed)
+    )
+    return with_features(with_duration(drawn)).where(in_range(limit))
+
+
 @dataclass(frozen=True)
 class Recipe:
     """What preparation learned from the training months, so later trips can be treated alike."""
@@ -229,12 +242,9 @@ def prepare_table(trips: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
     repeated trips. What is left is a filter and a projection of the input, with no shuffle.
     """
     recipe, drawn = in_parallel(
-        trips.sparkSession,
-        lambda: learn_recipe(trips),
-        lambda: with_draws(trips, TRIP_IDENTITY, seed, ignore=[MONTH]),
+        trips.sparkSession, lambda: learn_recipe(trips), lambda: _with_trip_draws(trips, seed)
     )
-    kept = recipe.apply(drawn).where(in_range(recipe.duration_limit))
-    return Prepared(kept.withColumn(IS_VAL, is_validation()), recipe)
+    return Prepared(recipe.apply(drawn).where(in_range(recipe.duration_limit)), recipe)
 
 
 def prepare(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAULT_SEED) -> Prepared:
@@ -246,7 +256,7 @@ def prepare_seconds(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAUL
     """Prepare monthly files for the seconds model: both zones as categories, nothing trimmed."""
     trips = read_trips(spark, files, strict=True)
     fill, drawn = in_parallel(
-        spark, lambda: passenger_fill_value(trips), lambda: with_draws(trips, TRIP_IDENTITY, seed)
+        spark, lambda: passenger_fill_value(trips), lambda: _with_trip_draws(trips, seed)
     )
     features = drop_columns(trips, UNUSED_COLUMNS)
     recipe = _recipe(features, DURATION_SEC, SECONDS_CATEGORIES, fill, None)
@@ -254,4 +264,4 @@ def prepare_seconds(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAUL
     # The schema proves this for every row, without a pass over them.
     if filled.schema[PASSENGERS].nullable:
         raise SchemaError(f"{PASSENGERS} can still be missing after filling")
-    return Prepared(filled.withColumn(IS_VAL, is_validation()), recipe)
+    return Prepared(filled, recipe)

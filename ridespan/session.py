@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ridespan.sources.files import hadoop_location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_JOBS = 8
 
@@ -23,6 +26,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs many short Python tasks; loopback TCP adds about 40 ms to each.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Let the scans of all months, and later jobs, share their compiled and warmed-up code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,6 +47,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over, even if most executors have yet to be allocated."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,13 +81,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, so later passes read only their columns."""
-    path = fresh_path(df.sparkSession, "staged")
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, so later passes read only their columns."""
+    return _written(df, fresh_path(df.sparkSession, "staged"))
+
+
+@contextmanager
+def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`staged`, but the folder made for it is removed again after the block."""
+    own_folder = fresh_path(df.sparkSession, "staged")
+    try:
+        yield _written(df, own_folder)
+    finally:
+        file_system, path = hadoop_location(df.sparkSession, own_folder)
+        file_system.delete(path, True)
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

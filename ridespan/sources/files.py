@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path; PySpark has no file API of its own."""
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
 class Folder:
     """A folder seen through Hadoop's file system layer. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, _PATH_CLASS)
+        self._fs, self._root = hadoop_location(spark, self.path)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridespan.operators.literals import literal_table
 from ridespan.plans import sql
@@ -109,9 +110,8 @@ def _comparable(arrow_table):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables hold the same columns and rows, in any row order."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(
-        zip(expected.column_names, expected.schema.types)
-    )
+    schemas = [from_arrow_schema(t.schema, prefer_timestamp_ntz=True) for t in (actual, expected)]
+    assert schemas[0].simpleString() == schemas[1].simpleString()
     pd.testing.assert_frame_equal(_comparable(actual), _comparable(expected), rtol=1e-9, atol=1e-9)
 
 

@@ -4,7 +4,8 @@ import pytest
 
 from ridespan.operators.curves import apply_patience, curve_minima
 from ridespan.operators.metrics import regression_errors
-from tests.helpers import INF, NAN, table, tuples
+from ridespan.plans.experiments import early_stopping
+from tests.helpers import INF, NAN, final_plan, table, tuples
 
 CURVES = "run int, step bigint, loss double"
 
@@ -35,6 +36,10 @@ def test_the_earliest_minimum_wins(spark):
     assert tuples(curve_minima(points, "run")) == [(1, 4, 4, 1.0, 11, 2.0)]
 
 
+def test_patience_scans_the_curves_once(spark, small_dir):
+    assert final_plan(early_stopping(spark, small_dir)).count("FileScan") == 1
+
+
 def walk(curve, patience):
     """Follow a curve point by point."""
     lowest = min(loss for _, loss in curve)

@@ -93,6 +93,15 @@ def test_validation_curve(spark, tiny_dir, trips):
     assert curve.val_rmse.min() < 0.7 * labels.std()
 
 
+def test_validation_distributions(spark, tiny_dir, trips):
+    bins = models.validation_distributions(spark, tiny_dir).toPandas().sort_values("bin")
+    assert list(bins.bin) == list(range(50))
+    assert bins.n_actual.sum() == bins.n_predicted.sum()
+    assert_share(bins.n_actual.sum(), len(kept(trips, "2021-01")))
+    gap = (bins.n_actual - bins.n_predicted).cumsum().abs().max()
+    assert gap < 0.2 * bins.n_actual.sum()
+
+
 def test_early_stopping(spark, tiny_dir, trips):
     (report,) = models.train_with_early_stopping(spark, tiny_dir).collect()
     assert report.n_rows == len(kept(trips, *SEARCH_MONTHS))

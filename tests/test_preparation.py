@@ -6,7 +6,7 @@ import pytest
 from ridespan.operators.columns import SchemaError
 from ridespan.plans import cleaning, durations, sql
 from ridespan.plans.data_folder import TRAINING_MONTHS, trip_files
-from ridespan.preparation import Recipe, prepare, prepare_seconds
+from ridespan.preparation import Recipe, prepare, prepare_seconds, trim_and_split
 from ridespan.sources.files import Folder
 from ridespan.sources.trips import read_trips
 from ridespan.training_set import TrainingSet
@@ -47,6 +47,19 @@ def test_target_stats_describe_the_stored_split(spark, data_dir):
     assert found == pytest.approx([sides.count()[True], *sides.mean()])
 
 
+def test_the_fill_check_matches_guessing_row_by_row(spark, data_dir):
+    kept = trim_and_split(read_trips(spark, trip_files(data_dir, *TRAINING_MONTHS))).toPandas()
+    kept = kept.dropna(subset="passenger_count").fillna({"vendorid": -1}).assign(nothing=0)
+    known, held_out = kept[~kept.is_val], kept[kept.is_val]
+    report = cleaning.fill_value_check(spark, data_dir).collect()
+    assert len(report) == 6
+    for grouping, *found in report:
+        modes = known.groupby(grouping).passenger_count.agg(lambda counts: counts.mode().min())
+        guesses = held_out[grouping].map(modes)
+        hits = guesses == held_out.passenger_count
+        assert found == pytest.approx([len(held_out), guesses.count(), hits.mean()])
+
+
 def test_the_exact_split_is_spread_over_hours_and_dates(spark, data_dir):
     result = cleaning.train_val_split(spark, data_dir).toArrow()
     month = run_sql(data_dir, "WITH {stacked} FROM stacked WHERE source_month = '2024-01'")
