@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridespan import workflows
@@ -110,7 +111,12 @@ def _setting(text: str) -> tuple[str, Any]:
     names = [field.name for field in fields(Settings)]
     if name not in names:
         raise argparse.ArgumentTypeError(f"{name!r} is not one of {', '.join(names)}")
-    return name, value if name == "grow_policy" else json.loads(value)
+    try:
+        value = value if name == "grow_policy" else json.loads(value)
+        Settings(**{name: value})
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{value!r} is no possible {name}") from error
+    return name, value
 
 
 def _settings(preset: Settings, args: Arguments) -> Settings:
@@ -166,6 +172,7 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], DataFrame], str, str]]
 def parser() -> argparse.ArgumentParser:
     """The command line; a parsed one holds the ``job`` to call with a session and itself."""
     root = argparse.ArgumentParser("ridespan", description="Trip-duration analytics on Spark.")
+    root.add_argument("--master", help="such as 'local[*]'; by default as spark-submit sets it")
     commands = root.add_subparsers(required=True, metavar="command")
     for job, required, optional in _COMMANDS:
         name = job.__name__.strip("_").replace("_", "-")
@@ -184,6 +191,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ridespan").setLevel(logging.INFO)
     try:
-        args.job(build_session(), args).show(_ROWS_SHOWN, truncate=False)
-    except (ValueError, LookupError, OSError, DamagedModelError) as error:
+        args.job(build_session(args.master), args).show(_ROWS_SHOWN, truncate=False)
+    except (ValueError, LookupError, OSError, AnalysisException, DamagedModelError) as error:
         raise SystemExit(f"ridespan: {error}") from error

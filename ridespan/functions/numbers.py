@@ -19,8 +19,13 @@ def is_present(value: Column) -> Column:
 
 
 def strictly_between(value: Column, low: float, high: float | Column | None) -> Column:
-    """Whether a value lies between two bounds; ``Column.between`` would include both."""
-    return (value > low) & (value < high)
+    """Whether a value lies between two bounds and on neither; false if anything is null.
+
+    Spark computes a derived column anew for each mention in a filter, so instead of two
+    comparisons the value is clamped once and must then differ from both bounds.
+    """
+    bounds = F.lit(low).cast("double"), F.coalesce(F.lit(high), F.lit(low)).cast("double")
+    return ~F.least(F.greatest(value, bounds[0]), bounds[1]).isin(*bounds)
 
 
 def uniform_draw(seed: int, *identity: Column | str) -> Column:

@@ -34,20 +34,23 @@ class Settings:
     seed: int = 42
 
     def __post_init__(self) -> None:
+        def is_whole(number: float, low: int, high: float = float("inf")) -> bool:
+            return isinstance(number, int) and low <= number <= high
+
         allowed = {
-            "iterations": self.iterations >= 1,
-            "depth": 1 <= self.depth <= 12,
+            "iterations": is_whole(self.iterations, 1),
+            "depth": is_whole(self.depth, 1, 12),
             "learning_rate": 0 < self.learning_rate <= 1,
-            "border_count": 1 <= self.border_count <= 254,
-            "min_data_in_leaf": self.min_data_in_leaf >= 0,
+            "border_count": is_whole(self.border_count, 1, 254),
+            "min_data_in_leaf": is_whole(self.min_data_in_leaf, 0),
             "l2_leaf_reg": self.l2_leaf_reg >= 0,
             "random_strength": self.random_strength >= 0,
             "bagging_temperature": self.bagging_temperature >= 0,
             "grow_policy": self.grow_policy in (SYMMETRIC, DEPTHWISE),
             "feature_share": 0 < self.feature_share <= 1,
-            "trees_per_pass": self.trees_per_pass >= 1,
-            "patience": self.patience is None or self.patience >= 1,
-            "seed": self.seed >= 0,
+            "trees_per_pass": is_whole(self.trees_per_pass, 1),
+            "patience": self.patience is None or is_whole(self.patience, 1),
+            "seed": is_whole(self.seed, 0),
         }
         wrong = {name: getattr(self, name) for name, fine in allowed.items() if not fine}
         if wrong:

@@ -35,17 +35,22 @@ def to_bins(columns: Sequence[np.ndarray], borders: Sequence[Sequence[float]]) -
     return bins
 
 
+def _per_row(per_node: bytes, nodes: np.ndarray) -> np.ndarray:
+    """The byte that belongs to each row's node. ``translate`` is twice as fast where it fits."""
+    if nodes.itemsize == 1:
+        return np.frombuffer(bytearray(nodes).translate(per_node.ljust(256)), np.uint8)
+    return np.frombuffer(per_node, np.uint8).take(nodes)
+
+
 def locate(bins: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
     """The node that each row reaches below the given levels."""
-    n_rows = bins.shape[1]
-    nodes = np.zeros(n_rows, np.uint8 if len(levels) <= 8 else np.uint16)
+    nodes = np.zeros(bins.shape[1], np.uint8 if len(levels) <= 8 else np.uint16)
     for features, borders in levels:
-        values, limits = bins[features[0]], borders[0]
+        values = bins[features[0]]
         if len(features) > 1:
-            lines = np.frombuffer(features, np.uint8) * np.intp(n_rows)
-            values = bins.take(lines.take(nodes) + np.arange(n_rows))
-        if len(borders) > 1:
-            limits = np.frombuffer(borders, np.uint8).take(nodes)
+            tested = _per_row(features, nodes)
+            values = sum(bins[line] * (tested == line).view(np.uint8) for line in set(features))
+        limits = _per_row(borders, nodes) if len(borders) > 1 else borders[0]
         nodes += nodes + (values > limits).view(np.uint8)
     return nodes.astype(np.intp)
 

@@ -30,10 +30,15 @@ def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
 
 
+def table_bytes(table: DataFrame) -> int:
+    """Measure a flat table by :func:`row_bytes`; an empty one has 0."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute a table once, measure it, and mark it for broadcast if it proves small."""
     table = checkpointed(table)
-    return broadcast_if_small(table, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+    return broadcast_if_small(table, table_bytes(table))
 
 
 def join_null_safe(

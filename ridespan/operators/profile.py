@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridespan.operators.columns import melt, numeric_columns, quoted
@@ -12,7 +12,7 @@ from ridespan.operators.encoding import categories
 from ridespan.operators.joins import join_null_safe
 from ridespan.operators.literals import fill_in_groups, literal_table
 from ridespan.operators.quantiles import ANY_VALUES, quantiles_of_counts, value_counts
-from ridespan.operators.ranking import first_rows
+from ridespan.operators.ranking import first_rows, groups_of
 from ridespan.session import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -92,7 +92,7 @@ def moments(column: str) -> list[Column]:
     ]
 
 
-def moments_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def moments_of_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`moments` from a value-count table.
 
     Spark has no weighted variance, and sums of squares lose precision. Equally frequent values
@@ -105,14 +105,14 @@ def moments_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    group = Window.partitionBy(*keys)
+    group = groups_of(keys, "n")
     mean = F.expr("sum(weight * centre)").over(group) / F.sum("weight").over(group)
     squares = "sum(weight * (variance + pow(centre - mean, 2)))"
     return (
         classes.withColumn("mean", mean)
         .groupBy(*keys)
         .agg(
-            F.sum("weight").alias("count"),
+            F.expr("coalesce(sum(weight), 0)").alias("count"),
             F.max("mean").alias("mean"),
             F.expr(f"sqrt(try_divide({squares}, sum(weight) - 1))").alias("std"),
             F.min("min").alias("min"),

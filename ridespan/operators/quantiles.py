@@ -13,9 +13,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridespan.operators.columns import melt, named
+from ridespan.operators.columns import melt, named, quoted
 from ridespan.operators.joins import join_null_safe
-from ridespan.operators.literals import fill_in_groups, literal_table
+from ridespan.operators.literals import literal_table
+from ridespan.operators.ranking import groups_of
 from ridespan.session import parallelism
 
 # A grid is a series of resolutions: at resolution b, the values in a cell differ by a factor of at
@@ -38,7 +39,7 @@ def _cell(resolution: int) -> Column:
 
 
 def _rows_before(partition: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*partition).orderBy(order)
+    earlier = groups_of(partition, order).orderBy(order)
     return F.sum("n").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
 
 
@@ -71,7 +72,7 @@ def values_at_ranks(
         .select(
             "*",
             _rows_before(keys, "cell").alias("below"),
-            F.sum("n").over(Window.partitionBy(*keys)).alias("total"),
+            F.sum("n").over(groups_of(keys, "cell")).alias("total"),
         )
         .where(wanted)
     )
@@ -147,6 +148,16 @@ def estimated_quantiles(
     return groups.agg(F.count(column).alias("n_present"), estimates.alias("estimates"))
 
 
+def _first_border_at_or_above(column: str, borders: Sequence[float], first: int = 1) -> str:
+    """SQL for a binary search among ascending borders, which are numbered from ``first``."""
+    if not borders:
+        return str(first)
+    middle = len(borders) // 2
+    lower = _first_border_at_or_above(column, borders[:middle], first)
+    upper = _first_border_at_or_above(column, borders[middle + 1 :], first + middle + 1)
+    return f"if({quoted(column)} <= double('{borders[middle]}'), {lower}, {upper})"
+
+
 def estimated_borders(
     df: DataFrame, columns: Sequence[str], n_borders: int, rank_error: float
 ) -> DataFrame:
@@ -154,29 +165,23 @@ def estimated_borders(
 
     One scan finds the borders and a second counts against them. Borders repeat where values do.
     """
-    values = melt(df, columns, name="feature")
     shares = [number / (n_borders + 1) for number in range(1, n_borders + 1)]
+    sketches = estimated_quantiles(melt(df, columns), "value", shares, rank_error, ["column_name"])
     # One row per listed column.
-    sketched = estimated_quantiles(values, "value", shares, rank_error, ["feature"]).collect()
-    schema = "feature string, estimates array<double>"
-    borders = literal_table(df.sparkSession, (row.asDict() for row in sketched), schema)
-    at_or_below = ", ".join(f"count_if(value <= estimates[{i}])" for i in range(n_borders))
-    counts = (
-        values.join(F.broadcast(borders), "feature")
-        .groupBy("feature")
-        .agg(F.count("value").alias("n_present"), F.expr(f"array({at_or_below})").alias("counts"))
-    )
-    return (
-        fill_in_groups(counts.join(borders, "feature"), {"feature": columns}, ["n_present"])
-        .selectExpr("*", f"explode(sequence(1, {n_borders})) AS border_no")
-        .selectExpr(
-            "feature",
-            "border_no",
-            "n_present",
-            "estimates[border_no - 1] AS border",
-            "coalesce(counts[border_no - 1], 0) AS n_at_or_below",
-        )
-    )
+    sketched = {name: (n_present, borders) for name, n_present, borders in sketches.collect()}
+    entries, searches = [], []
+    for name in columns:
+        n_present, borders = sketched.get(name, (0, None))
+        searches.append(F.expr(_first_border_at_or_above(name, borders)).alias(name))
+        for number, border in enumerate(borders or [None] * n_borders, start=1):
+            entries.append(dict(feature=name, border_no=number, n_present=n_present, border=border))
+
+    keys = ["feature", "border_no"]
+    counts = df.select(searches).unpivot([], None, *keys).groupBy(keys).count()
+    schema = "feature string, border_no int, n_present bigint, border double"
+    listed = literal_table(df.sparkSession, entries, schema).join(counts, keys, "left")
+    so_far = F.sum("count").over(Window.partitionBy("feature").orderBy("border_no"))
+    return listed.withColumn("n_at_or_below", F.coalesce(so_far, F.lit(0))).drop("count")
 
 
 def equal_frequency_borders(df: DataFrame, columns: Sequence[str], n_borders: int) -> DataFrame:

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridespan.operators.columns import named
 
 
+def groups_of(keys: Sequence[str], any_column: str) -> WindowSpec:
+    """A window per group; without keys, one over a table that is known to be small.
+
+    Spark logs many warnings for a window without partitions, whatever its size. A key that is
+    always zero says that the single partition is meant.
+    """
+    return Window.partitionBy(*keys or [F.hash(named(any_column)) % 1])
+
+
 def top_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
@@ -24,7 +33,7 @@ def top_rows(
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of a table, numbered from 1 in ``place``, without a full sort."""
-    place = F.row_number().over(Window.orderBy(*order))
+    place = F.row_number().over(groups_of([], df.columns[0]).orderBy(*order))
     return df.orderBy(*order).limit(n).withColumn("place", place)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridespan.functions.numbers import DEFAULT_SEED
 from ridespan.operators.columns import quoted
 from ridespan.operators.quantiles import values_at_ranks
-from ridespan.session import parallelism, staged
+from ridespan.session import checkpointed, parallelism, staged
 
 DRAW = "_draw"
 IS_VAL = "is_val"
@@ -32,35 +32,42 @@ def _count_up(first: str, last: str, step: int) -> Column:
     return F.expr(f"explode(sequence({first}, least({last}, _last), {step}L))")
 
 
-def _number_copies(df: DataFrame, contents: Sequence[str]) -> DataFrame:
-    """Add ``_copy``, which numbers rows of equal ``contents`` without moving them to one task.
+def _count_copies(df: DataFrame, contents: Sequence[str]) -> DataFrame:
+    """The distinct rows, each with the ``_first`` and ``_last`` number of its copies.
 
-    The copies are counted and then written out again, those of a large group by many tasks.
+    Rows that differ only outside ``contents`` are numbered on from one another.
     """
     names = list(map(quoted, df.columns))
     end = F.col("_n")
     if len(contents) < len(names):
         end = F.sum(end).over(Window.partitionBy(*contents).orderBy(*names))
     groups = df.groupBy(*names).agg(F.count("*").alias("_n"))
-    groups = groups.withColumns({"_first": end - F.col("_n"), "_last": end - 1})
-    few = groups.where(f"_n <= {_RUN}")
-    many = (
-        groups.where(f"_n > {_RUN}")
+    return groups.withColumns({"_first": end - F.col("_n"), "_last": end - 1}).drop("_n")
+
+
+def _draw_per_copy(groups: DataFrame, contents: Sequence[str], seed: int) -> DataFrame:
+    """Write counted copies out again, each with its own draw; many tasks share a large group."""
+    is_large = F.col("_last") - F.col("_first") >= _RUN
+    runs = (
+        groups.where(is_large)
         .withColumn("_first", _count_up("_first", "_last", _SPAN))
         .withColumn("_first", _count_up("_first", f"_first + {_SPAN - 1}", _RUN))
-        .repartition(parallelism(df.sparkSession), "_first", "_last")
+        .repartition(parallelism(groups.sparkSession), "_first", "_last")
     )
-    copies = _count_up("_first", f"_first + {_RUN - 1}", 1)
-    return few.unionByName(many).select(*names, copies.alias("_copy"))
-
-
-def _with_own_draws(df: DataFrame, seed: int, ignore: Sequence[str] = ()) -> DataFrame:
-    """Give every row a draw of its own, copies included. This shuffles the distinct rows."""
-    contents = [quoted(name) for name in sorted(df.columns) if name not in ignore]
     # The hash skips nulls, so the null flags keep (1, null) apart from (null, 1).
     hashed = ", ".join(f"{name}, {name} IS NULL" for name in contents)
-    numbered = _number_copies(df, contents)
-    return numbered.withColumn(DRAW, F.expr(f"xxhash64({seed}, {hashed}, _copy)")).drop("_copy")
+    return (
+        groups.where(~is_large)
+        .unionByName(runs)
+        .withColumn(DRAW, F.expr(f"xxhash64({seed}, {hashed})"))
+        .withColumn("_copy", _count_up("_first", f"_first + {_RUN - 1}", 1))
+        .withColumn(DRAW, F.xxhash64(DRAW, "_copy"))
+        .drop("_first", "_last", "_copy")
+    )
+
+
+def _contents(df: DataFrame, ignore: Sequence[str] = ()) -> list[str]:
+    return [quoted(name) for name in sorted(df.columns) if name not in ignore]
 
 
 def _crowded_lots(df: DataFrame, lot: str) -> list[int]:
@@ -89,7 +96,9 @@ def with_draws(
     if not crowded:
         return drawn
     in_crowd = F.expr(f"{lot} IN ({', '.join(map(str, crowded))})")
-    return drawn.where(~in_crowd).unionByName(_with_own_draws(df.where(in_crowd), seed, ignore))
+    contents = _contents(df, ignore)
+    crowd = checkpointed(_count_copies(df.where(in_crowd), contents))
+    return drawn.where(~in_crowd).unionByName(_draw_per_copy(crowd, contents, seed))
 
 
 def _check_share(share: float) -> None:
@@ -117,7 +126,8 @@ def exact_split(
     """
     _check_share(share)
     parts, whole = Fraction(share).limit_denominator(10**6).as_integer_ratio()
-    drawn = staged(_with_own_draws(df, seed))
+    contents = _contents(df)
+    drawn = staged(_draw_per_copy(_count_copies(df, contents), contents, seed))
     last_chosen = f"(total * {parts} + {whole - 1}) div {whole} - 1"
     cut = values_at_ranks(drawn.selectExpr(f"{DRAW} AS value", "1L AS n"), [last_chosen]).first()
     chosen = F.col(DRAW) <= cut.value if cut else F.lit(False)

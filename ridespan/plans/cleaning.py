@@ -76,7 +76,7 @@ def prepare_with_training_stats(spark: SparkSession, data_dir: str) -> DataFrame
     learn_recipe(trips_of(spark, data_dir, *TRAINING_MONTHS)).save(spark, path)
     recipe = Recipe.load(spark, path)
     trips = recipe.apply(trips_of(spark, data_dir, NEXT_MONTH))
-    marked = trips.withColumn("in_range", F.coalesce(in_range(recipe.duration_limit), F.lit(False)))
+    marked = trips.withColumn("in_range", in_range(recipe.duration_limit))
     return select_columns(marked, [*recipe.features, DURATION, "in_range"])
 
 

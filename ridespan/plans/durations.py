@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridespan.functions.numbers import strictly_between
 from ridespan.functions.trips import MICROS_PER_MINUTE, micros_between
 from ridespan.operators.histograms import whole_number_histogram
 from ridespan.operators.profile import describe, moments_of_counts
@@ -23,11 +24,10 @@ from ridespan.preparation import (
     MIN_DURATION,
     ROUTE,
     TRIM_QUANTILE,
-    in_range,
     trim,
-    trim_and_split,
     with_duration,
     with_duration_sec,
+    with_split,
 )
 from ridespan.session import checkpointed
 from ridespan.sources.trips import DROPOFF, MONTH, PICKUP, PICKUP_ZONE
@@ -41,10 +41,21 @@ def _duration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value counts of the training durations, so that several questions cost one scan."""
     trips = trips_of(spark, data_dir, *TRAINING_MONTHS)
     counts = value_counts(trips.select(micros_between(PICKUP, DROPOFF).alias("micros")), "micros")
-    minutes = "value / 1e6 / 60"
-    return checkpointed(counts).selectExpr(
-        "value AS micros", f"{minutes} AS value", f"{minutes} AS {DURATION}", "n"
-    )
+    return checkpointed(counts).selectExpr("value AS micros", "value / 1e6 / 60 AS value", "n")
+
+
+def _within(limit: float | Column | None) -> Column:
+    return strictly_between(F.col("value"), MIN_DURATION, limit)
+
+
+def _trimmed(counts: DataFrame) -> DataFrame:
+    """The counts of those durations that trimming keeps."""
+    limit = quantiles_of_counts(counts, {"limit": TRIM_QUANTILE}, grid=DURATIONS).first().limit
+    return counts.where(_within(limit))
+
+
+def _mean_where(condition: str) -> Column:
+    return F.expr(f"sum(n * value) FILTER (WHERE {condition}) / sum(n) FILTER (WHERE {condition})")
 
 
 def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +71,22 @@ def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trip duration looks like after cleaning, and whether the two splits agree."""
-    kept = trim_and_split(trips_of(spark, data_dir, *TRAINING_MONTHS))
-    is_val, duration = F.col(IS_VAL), F.col(DURATION)
-    p95 = exact_quantiles(kept, DURATION, {"p95": 0.95}, grid=DURATIONS)
-    return kept.agg(
-        F.count("*").alias("n_rows"),
-        F.avg(duration).alias("label_mean"),
-        F.stddev_samp(duration).alias("label_std"),
-        F.min(duration).alias("label_min"),
-        F.max(duration).alias("label_max"),
-        p95.scalar().alias("label_p95"),
-        F.count_if(is_val).alias("n_val"),
-        F.avg(F.when(~is_val, duration)).alias("train_mean"),
-        F.avg(F.when(is_val, duration)).alias("val_mean"),
+    trips = with_duration(with_split(trips_of(spark, data_dir, *TRAINING_MONTHS)))
+    kept = _trimmed(checkpointed(value_counts(trips, DURATION, [IS_VAL])))
+    sides = kept.agg(
+        F.struct(
+            F.expr(f"coalesce(sum(n) FILTER (WHERE {IS_VAL}), 0)").alias("n_val"),
+            _mean_where(f"NOT {IS_VAL}").alias("train_mean"),
+            _mean_where(IS_VAL).alias("val_mean"),
+        )
+    )
+    p95 = quantiles_of_counts(kept, {"p95": 0.95}, grid=DURATIONS)
+    return (
+        moments_of_counts(kept)
+        .toDF("n_rows", "label_mean", "label_std", "label_min", "label_max")
+        .withColumns({"label_p95": p95.scalar(), "sides": sides.scalar()})
+        .select("*", "sides.*")
+        .drop("sides")
     )
 
 
@@ -82,7 +96,7 @@ def trim_limit_options(spark: SparkSession, data_dir: str) -> DataFrame:
     limits = quantiles_of_counts(counts, _NAMED_QUANTILES, grid=DURATIONS).first()
     options = F.map_from_arrays(F.lit(list(PER_MILLES)), F.lit(list(limits)).cast("array<double>"))
     keys = ["per_mille", "duration_limit"]
-    kept = counts.select("*", F.explode(options).alias(*keys)).where(in_range(F.col(keys[1])))
+    kept = counts.select("*", F.explode(options).alias(*keys)).where(_within(F.col(keys[1])))
     return moments_of_counts(kept, keys).selectExpr(
         *keys, "count AS n_kept", "mean AS label_mean", "std AS label_std"
     )
@@ -90,9 +104,7 @@ def trim_limit_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned durations in 50 equal bins, with membership decided on whole microseconds."""
-    counts = _duration_counts(spark, data_dir)
-    limit = quantiles_of_counts(counts, {"limit": TRIM_QUANTILE}, grid=DURATIONS).first().limit
-    kept = counts.where(in_range(limit)).selectExpr("micros AS value", "n")
+    kept = _trimmed(_duration_counts(spark, data_dir)).selectExpr("micros AS value", "n")
     return whole_number_histogram(kept, MICROS_PER_MINUTE).withColumnRenamed("n", "n_trips")
 
 

@@ -106,7 +106,7 @@ def duration_limit(trips: DataFrame) -> float | None:
 
 
 def in_range(limit: float | Column | None) -> Column:
-    """Whether trimming at ``limit`` keeps a trip; null if it has no duration."""
+    """Whether trimming at ``limit`` keeps a trip."""
     return strictly_between(F.col(DURATION), MIN_DURATION, limit)
 
 
@@ -125,7 +125,8 @@ def trim(trips: DataFrame) -> DataFrame:
     return with_features(with_duration(trips)).where(in_range(duration_limit(trips)))
 
 
-def _with_trip_draws(trips: DataFrame, seed: int) -> DataFrame:
+def with_split(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a draw and ``is_val``, which marks a random fifth, to raw trips."""
     drawn = with_draws(trips, TRIP_IDENTITY, seed, ignore=[MONTH])
     return drawn.withColumn(IS_VAL, is_validation())
 
@@ -133,7 +134,7 @@ def _with_trip_draws(trips: DataFrame, seed: int) -> DataFrame:
 def trim_and_split(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Like :func:`trim`, with the draw and ``is_val`` that full preparation gives each trip."""
     limit, drawn = in_parallel(
-        trips.sparkSession, lambda: duration_limit(trips), lambda: _with_trip_draws(trips, seed)
+        trips.sparkSession, lambda: duration_limit(trips), lambda: with_split(trips, seed)
     )
     return with_features(with_duration(drawn)).where(in_range(limit))
 
@@ -242,7 +243,7 @@ def prepare_table(trips: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
     repeated trips. What is left is a filter and a projection of the input, with no shuffle.
     """
     recipe, drawn = in_parallel(
-        trips.sparkSession, lambda: learn_recipe(trips), lambda: _with_trip_draws(trips, seed)
+        trips.sparkSession, lambda: learn_recipe(trips), lambda: with_split(trips, seed)
     )
     return Prepared(recipe.apply(drawn).where(in_range(recipe.duration_limit)), recipe)
 
@@ -256,7 +257,7 @@ def prepare_seconds(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAUL
     """Prepare monthly files for the seconds model: both zones as categories, nothing trimmed."""
     trips = read_trips(spark, files, strict=True)
     fill, drawn = in_parallel(
-        spark, lambda: passenger_fill_value(trips), lambda: _with_trip_draws(trips, seed)
+        spark, lambda: passenger_fill_value(trips), lambda: with_split(trips, seed)
     )
     features = drop_columns(trips, UNUSED_COLUMNS)
     recipe = _recipe(features, DURATION_SEC, SECONDS_CATEGORIES, fill, None)

@@ -24,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame depends on it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# On one machine the fixed cost of a job outweighs that of its rows.
+LOCAL_SETTINGS = {
     # Training runs many short Python tasks; loopback TCP adds about 40 ms to each.
     "spark.python.unix.domain.socket.enabled": "true",
     # Let the scans of all months, and later jobs, share their compiled and warmed-up code.
@@ -41,10 +44,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the settings the jobs run best with; they also work without them."""
-    builder = SparkSession.builder.appName("ridespan")
+    builder = SparkSession.builder.appName("ridespan").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -50,3 +50,8 @@ def test_mistakes_end_in_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["train", "trips", "--set", "height=3"])
     assert "'height' is not one of iterations, depth" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        cli.main(["train", "trips", "--set", "depth=4.5"])
+    assert "4.5 is no possible depth" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        cli.main(["profile", str(tmp_path / "absent")])

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ridespan.functions.numbers import is_finite, is_present, uniform_draw
+from ridespan.functions.numbers import is_finite, is_present, strictly_between, uniform_draw
 from ridespan.functions.trips import (
     calendar_fields,
     micros_between,
@@ -50,6 +50,14 @@ def test_infinity_is_present_but_not_finite(spark):
     assert [row[2] for row in found] == [True, False, True, True, False]
 
 
+@pytest.mark.parametrize("high, inside", [(3.0, [1.5, 2.9]), (1.0, []), (0.0, []), (None, [])])
+def test_an_open_range_excludes_its_bounds_and_missing_values(spark, high, inside):
+    values = [None, -INF, 0.0, 0.5, 1.0, 1.5, 2.9, 3.0, INF, NAN]
+    df = table(spark, "x double", [(value,) for value in values])
+    found = [row[0] for row in df.select(strictly_between(df.x, 1.0, high)).collect()]
+    assert found == [value in inside for value in values]
+
+
 def test_draws_are_uniform_and_follow_the_seed(spark):
     df = spark.range(20_000).select(uniform_draw(1, "id"), uniform_draw(2, "id")).toDF("u", "v")
     low, mean, high, link = df.agg(F.min("u"), F.avg("u"), F.max("u"), F.corr("u", "v")).first()
