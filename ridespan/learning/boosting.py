@@ -35,7 +35,13 @@ from ridespan.learning.trees import Level, Tree, predict, to_bins
 from ridespan.operators.columns import named
 from ridespan.operators.quantiles import equal_frequency_borders
 from ridespan.operators.split import DRAW, IS_VAL, fold_number
-from ridespan.session import MAX_PARALLEL_JOBS, checkpointed, in_parallel, staged_briefly
+from ridespan.session import (
+    MAX_PARALLEL_JOBS,
+    checkpointed,
+    in_parallel,
+    rolling_checkpoint,
+    staged_briefly,
+)
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +50,9 @@ cloudpickle.register_pickle_by_value(ridespan.learning)
 
 REPORT_EVERY = 100
 _MAX_FEATURES = 256
-_PASSES_PER_CHECKPOINT = 8
+_NEGLIGIBLE = 1e-20
+# The finished trees that tasks apply anew in every pass before a checkpoint pays off.
+_BACKLOG_PER_FIT, _BACKLOG_IN_ALL = 40, 120
 # With fewer rows a task's sums outweigh its work; with more, losing it costs too much.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 12_000, 32_000_000
 # The most partial sums of one tree that a single task adds up.
@@ -165,6 +173,11 @@ class _Fit:
         self.finished = False
         self._begin_trees()
 
+    @property
+    def n_unstored(self) -> int:
+        """How many finished trees the stored residuals do not reflect."""
+        return len(self._trees) - self._n_stored
+
     def work(self) -> tasks.Work:
         """What the next pass has to compute."""
         sprouts = {
@@ -219,7 +232,9 @@ class _Fit:
         mix = np.eye(len(train))[0]
         for position, tree in enumerate(self._grown, start=1):
             slope, curvature = train[position] @ mix, train[position, position]
-            step = self._settings.learning_rate * np.clip(slope / (curvature or 1), 0, 1)
+            # A tree that found no split holds nothing but floating-point noise.
+            best_step = slope / curvature if curvature > _NEGLIGIBLE * train[0, 0] else 0
+            step = self._settings.learning_rate * np.clip(best_step, 0, 1)
             mix[position] = -step
             self._trees.append(Tree(tree.levels, tree.leaves * step))
             self._train_curve.append(math.sqrt(max(mix @ train @ mix, 0) / self._rows.n_train))
@@ -235,10 +250,10 @@ class _Fit:
                 return
 
 
-def _run_pass(blocks: DataFrame, n_partitions: int, works: Mapping[int, tasks.Work]) -> list[Row]:
+def _run_pass(blocks: DataFrame, n_partitions: int, works: Sequence[tasks.Work]) -> list[Row]:
     """Scan all rows once; return one decision per growing tree and the products of each fit."""
     sums = blocks.mapInArrow(partial(tasks.partial_sums, works=works), tasks.SUMS)
-    n_keys = sum(len(work.sprouts) + 1 for work in works.values())
+    n_keys = sum(len(work.sprouts) + 1 for work in works)
     if n_partitions > _FAN_IN:
         n_salts = math.ceil(n_partitions / _FAN_IN)
         sums = (
@@ -248,28 +263,34 @@ def _run_pass(blocks: DataFrame, n_partitions: int, works: Mapping[int, tasks.Wo
             .mapInArrow(tasks.add_up, tasks.SUMS)
         )
     by_tree = sums.repartition(min(n_partitions, n_keys), "fit", "tree")
-    growing = {fit: work._replace(recent=(), grown=()) for fit, work in works.items()}
+    growing = [work._replace(recent=(), grown=()) for work in works]
     return by_tree.mapInArrow(partial(tasks.decide, works=growing), tasks.DECISIONS).collect()
 
 
+def _advance_together(blocks: DataFrame, n_partitions: int, fits: Sequence[_Fit]) -> None:
+    decisions = [{} for _ in fits]
+    for decision in _run_pass(blocks, n_partitions, [fit.work() for fit in fits]):
+        decisions[decision.fit][decision.tree] = decision
+    for fit, own_decisions in zip(fits, decisions):
+        fit.advance(own_decisions)
+
+
 def _run_together(rows: BinnedRows, fits: Sequence[_Fit]) -> None:
-    """Run shared passes until all these fits have finished."""
-    blocks, n_passes = rows.blocks, 0
-    while active := {number: fit for number, fit in enumerate(fits) if not fit.finished}:
-        n_passes += 1
-        if n_passes > _PASSES_PER_CHECKPOINT and n_passes % _PASSES_PER_CHECKPOINT == 0:
-            works = {number: fit.work() for number, fit in active.items()}
-            current = blocks.mapInArrow(partial(tasks.catch_up, works=works), tasks.BLOCKS)
-            blocks = checkpointed(current)
-            for line, fit in enumerate(active.values()):
-                fit.residuals_stored(line)
-
-        works = {number: fit.work() for number, fit in active.items()}
-        decisions = {number: {} for number in active}
-        for decision in _run_pass(blocks, rows.n_partitions, works):
-            decisions[decision.fit][decision.tree] = decision
-        for number, fit in active.items():
-            fit.advance(decisions[number])
+    """Run shared passes until all these fits have finished.
+
+    Tasks apply the trees finished since the last checkpoint to the stored residuals. Once too
+    many have piled up, the current residuals are stored instead.
+    """
+    blocks = rows.blocks
+    with rolling_checkpoint() as checkpoint:
+        while fits := [fit for fit in fits if not fit.finished]:
+            backlog = [fit.n_unstored for fit in fits]
+            if sum(backlog) >= _BACKLOG_IN_ALL and max(backlog) >= _BACKLOG_PER_FIT:
+                catch_up = partial(tasks.catch_up, works=[fit.work() for fit in fits])
+                blocks = checkpoint(blocks.mapInArrow(catch_up, tasks.BLOCKS))
+                for line, fit in enumerate(fits):
+                    fit.residuals_stored(line)
+            _advance_together(blocks, rows.n_partitions, fits)
 
 
 def boost(rows: BinnedRows, candidates: Sequence[Settings]) -> list[Boosted]:
@@ -277,7 +298,7 @@ def boost(rows: BinnedRows, candidates: Sequence[Settings]) -> list[Boosted]:
     spark = rows.blocks.sparkSession
     fits = [_Fit(rows, settings) for settings in candidates]
     # Where one pass cannot keep the cluster busy, the fits go through in several lanes at once.
-    room = math.ceil(spark.sparkContext.defaultParallelism / rows.n_partitions)
+    room = spark.sparkContext.defaultParallelism // rows.n_partitions + 1
     n_lanes = min(room, len(fits), MAX_PARALLEL_JOBS)
     in_parallel(spark, *(partial(_run_together, rows, fits[i::n_lanes]) for i in range(n_lanes)))
     return [fit.result() for fit in fits]

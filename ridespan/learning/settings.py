@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 SYMMETRIC, DEPTHWISE = "SymmetricTree", "Depthwise"
 
@@ -71,3 +71,4 @@ QUICK = Settings(
     min_data_in_leaf=10,
     grow_policy=DEPTHWISE,
 )
+UNTIL_NO_BETTER = replace(QUICK, iterations=600, patience=50)

@@ -112,10 +112,10 @@ def pack(batches: Batches, borders: Sequence[Sequence[float]]) -> Batches:
             yield _batch(BLOCKS, [(side, lots[rows], bins[:, rows], residuals[rows])])
 
 
-def catch_up(batches: Batches, works: Mapping[int, Work]) -> Batches:
+def catch_up(batches: Batches, works: Sequence[Work]) -> Batches:
     """Rewrite blocks with the current residuals, one line for each fit."""
     for block in _blocks(batches):
-        residuals = np.stack([block.residuals_of(work) for work in works.values()])
+        residuals = np.stack([block.residuals_of(work) for work in works])
         yield _batch(BLOCKS, [block._replace(residuals=residuals)])
 
 
@@ -130,12 +130,12 @@ def _emit(schema: str, rows: Sequence[Sequence]) -> Batches:
         yield _batch(schema, rows[start : start + 64])
 
 
-def partial_sums(batches: Batches, works: Mapping[int, Work]) -> Batches:
+def partial_sums(batches: Batches, works: Sequence[Work]) -> Batches:
     """A partition's share of every sprout's histogram and every fit's inner products."""
     _spare_imports_from_collection()
     sums = defaultdict(float)
     for block in _blocks(batches):
-        for fit, work in works.items():
+        for fit, work in enumerate(works):
             residuals = block.residuals_of(work)
             if work.grown:
                 series = np.stack([residuals, *(predict(block.bins, [t]) for t in work.grown)])
@@ -168,7 +168,7 @@ def add_up(batches: Batches) -> Batches:
     yield from _emit(SUMS, [(*key, total) for key, total in _totals(batches).items()])
 
 
-def decide(batches: Batches, works: Mapping[int, Work]) -> Batches:
+def decide(batches: Batches, works: Sequence[Work]) -> Batches:
     """Add up all partial sums of a tree and choose its next level. Inner products pass through."""
     _spare_imports_from_collection()
     decisions = []

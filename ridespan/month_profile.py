@@ -49,7 +49,7 @@ def _topic(name: str, table: DataFrame, item: Column, statistics: Sequence[str])
 
 def _overview(trips: DataFrame, derived: DataFrame) -> list[DataFrame]:
     column = F.col("column_name")
-    passengers = F.col(PASSENGERS).cast("decimal(38)").cast("string")
+    passengers = F.format_string("%.0f", PASSENGERS)
     missing = missing_counts(trips).withColumnRenamed("n_missing", "count")
     anchored = correlations_with(derived, PASSENGERS)
     amounts = amounts_by_passengers(trips)

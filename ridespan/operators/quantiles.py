@@ -149,7 +149,10 @@ def estimated_quantiles(
 
 
 def _first_border_at_or_above(column: str, borders: Sequence[float], first: int = 1) -> str:
-    """SQL for a binary search among ascending borders, which are numbered from ``first``."""
+    """SQL for a binary search among ascending borders, which are numbered from ``first``.
+
+    Null, like a value above all borders, gets the number after the last.
+    """
     if not borders:
         return str(first)
     middle = len(borders) // 2
@@ -172,7 +175,8 @@ def estimated_borders(
     entries, searches = [], []
     for name in columns:
         n_present, borders = sketched.get(name, (0, None))
-        searches.append(F.expr(_first_border_at_or_above(name, borders)).alias(name))
+        search = _first_border_at_or_above(name, borders) if borders else "int(NULL)"
+        searches.append(F.expr(search).alias(name))
         for number, border in enumerate(borders or [None] * n_borders, start=1):
             entries.append(dict(feature=name, border_no=number, n_present=n_present, border=border))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridespan import workflows
 from ridespan.learning.model import PREDICTION, train
-from ridespan.learning.settings import PRODUCTION, QUICK, SEARCH, TUNED
+from ridespan.learning.settings import PRODUCTION, QUICK, TUNED, UNTIL_NO_BETTER
 from ridespan.learning.store import ModelRegistry
 from ridespan.operators.columns import select_columns, union_by_name
 from ridespan.operators.literals import literal_table
@@ -94,7 +93,7 @@ def validation_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost until the validation error has not fallen for 50 iterations; keep the best model."""
     prepared = prepare(spark, trip_files(data_dir, *SEARCH_MONTHS))
-    trained = train(prepared, replace(QUICK, iterations=600, patience=SEARCH.patience))
+    trained = train(prepared, UNTIL_NO_BETTER)
     history, errors = trained.history, trained.model.evaluate(prepared.validation()).first()
     outcome = {
         "n_rows": trained.n_train + trained.n_val,

@@ -86,6 +86,32 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def rolling_checkpoint() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like :func:`checkpointed` for the state of a loop, of which only the latest is needed.
+
+    Each checkpoint made here is removed once the next is complete, and the last after the block.
+    """
+    own_folders = []
+
+    def remove_all_but(n_kept: int) -> None:
+        while len(own_folders) > n_kept:
+            file_system, path = own_folders.pop(0)
+            file_system.delete(path, True)
+
+    def advance(df: DataFrame) -> DataFrame:
+        state = checkpointed(df)
+        written_to = state._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        own_folders.append(hadoop_location(df.sparkSession, written_to))
+        remove_all_but(1)
+        return state
+
+    try:
+        yield advance
+    finally:
+        remove_all_but(0)
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

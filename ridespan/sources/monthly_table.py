@@ -33,14 +33,20 @@ class MonthlyTable:
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The given months, or all. A column is null in the months that came without it."""
         if months is None:
-            stored = filter(_MONTH_FORMAT.fullmatch, self._folder.names())
-            receipts = list(filter(None, (self._month(month).newest() for month in stored)))
+            receipts = list(filter(None, (month.newest() for month in self._all_months())))
         else:
             receipts = [self._month(month).required_newest() for month in months]
         if not receipts:
             raise FileNotFoundError(f"No month has been loaded into {self._folder.path}")
         return read_parquet_deliveries(self._spark, receipts)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier copies of months, which no read needs any more."""
+        return [path for month in self._all_months() for path in month.superseded_folders()]
+
+    def _all_months(self) -> list[StoredTable]:
+        return [self._month(name) for name in filter(_MONTH_FORMAT.fullmatch, self._folder.names())]
+
     def _month(self, month: str) -> StoredTable:
         if not _MONTH_FORMAT.fullmatch(month):
             raise ValueError(f"A month is written like 2024-01, not {month!r}")

@@ -2,17 +2,19 @@
 
 Spark writes each delivery of rows to a new folder; a small numbered receipt that names the folder
 is created afterwards. Readers go by the receipts, so a stopped job leaves nothing visible and
-the earlier state stays readable. Nothing is overwritten or deleted: folders that no current
-receipt names are left to the retention rules of the storage.
+the earlier state stays readable. Nothing is overwritten or deleted; each table can list its
+superseded folders for a housekeeping job. Receipts must be kept.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,19 +57,30 @@ class StoredTable:
 
     def receipts(self) -> Iterator[Receipt]:
         """The receipts of all finished deliveries, newest first."""
-        for name in sorted(filter(str.isdigit, self._receipts.names()), key=int, reverse=True):
-            entry = json.loads(self._receipts.read_text(name))
+        for number in reversed(range(self.next_number())):
+            entry = json.loads(self._receipts.read_text(f"{number:06d}"))
             schema = StructType.fromJson(entry["schema"])
-            yield Receipt(int(name), f"{self.path}/{entry['folder']}", schema, entry["notes"])
+            yield Receipt(number, f"{self.path}/{entry['folder']}", schema, entry["notes"])
 
     def newest(self) -> Receipt | None:
         """The receipt of the last finished delivery, if there is one."""
         return next(self.receipts(), None)
 
     def next_number(self) -> int:
-        """The number that the next delivery takes."""
-        newest = self.newest()
-        return newest.number + 1 if newest else 0
+        """The number that the next delivery takes.
+
+        Numbers have no gaps, so a few probes find it however long a stream has been writing.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._receipts.has(f"{number:06d}")
+
+        limit = next(filter(is_free, (2**power - 1 for power in count())))
+        return bisect_left(range(limit), True, lo=(limit + 1) // 2, key=is_free)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that :meth:`read_newest` no longer needs."""
+        return [receipt.path for receipt in self.receipts()][1:]
 
     def write(
         self,
@@ -148,6 +161,11 @@ class KeyedTable:
         rows = read_parquet_deliveries(self._stored.spark, current)
         return (self._newest_rows(rows) if len(current) > 1 else rows).drop(self._NUMBER)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the last whole copy, which no read needs any more."""
+        oldest = min((receipt.number for receipt in self._current_receipts()), default=0)
+        return [receipt.path for receipt in self._stored.receipts() if receipt.number < oldest]
+
     def _current_receipts(self) -> list[Receipt]:
         """The receipts back to the last whole copy of the table, newest first."""
         current = []

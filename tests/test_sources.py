@@ -75,6 +75,12 @@ def test_a_failed_write_leaves_the_earlier_state(spark, tmp_path):
     assert tuples(stored.read_all()) == [(0,), (1,), (5,)]
 
 
+def test_the_next_number_follows_the_last_receipt(spark, tmp_path):
+    for number in range(40):
+        assert StoredTable(spark, tmp_path).next_number() == number
+        Folder(spark, tmp_path / "_receipts").create_text(f"{number:06d}", "")
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
     number = stored.next_number()
@@ -91,6 +97,9 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         expected.update(changes)
         assert dict(keyed.read().collect()) == expected
         assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 2
+    superseded = keyed.superseded_folders()
+    assert len(superseded) == 4
+    assert not any(folder in file for folder in superseded for file in keyed.read().inputFiles())
 
 
 def test_a_month_delivered_again_replaces_only_itself(spark, tmp_path):
@@ -103,6 +112,7 @@ def test_a_month_delivered_again_replaces_only_itself(spark, tmp_path):
     assert stored.read(["2024-01"]).inputFiles() == january
     rows = tuples(stored.read().select("source_month", "new_fee"))
     assert rows == [("2024-01", None), ("2024-01", None), ("2024-02", 1.5)]
+    assert spark.read.parquet(*stored.superseded_folders()).count() == 3
 
 
 def test_a_bad_delivery_writes_nothing(spark, tmp_path):
