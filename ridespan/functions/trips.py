@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridespan.functions.categories import category_text
+
 MICROS_PER_MINUTE = 60_000_000
 SATURDAY = 5
-MISSING_CATEGORY = "nan"
 
 
 def _exact_seconds(start: str, end: str) -> Column:
@@ -40,11 +41,6 @@ def calendar_fields(timestamp: str) -> dict[str, Column]:
     }
 
 
-def category_text(value: Column) -> Column:
-    """A value as the name of a category; missing values form the category ``nan``."""
-    return F.coalesce(value.cast("string"), F.lit(MISSING_CATEGORY))
-
-
 def route_key(origin: str, destination: str) -> Column:
     """The directed route between two zones, such as ``12_3`` or ``nan_2``."""
     return F.concat(category_text(F.col(origin)), F.lit("_"), category_text(F.col(destination)))

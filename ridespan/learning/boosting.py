@@ -135,6 +135,7 @@ def bin_rows(df: DataFrame, features: Sequence[str], label: str, border_count: i
 def _bin_staged_rows(rows: DataFrame, names: Sequence[str], border_count: int) -> BinnedRows:
     sides = rows.groupBy(IS_VAL).agg(F.count("*"), F.avg("y"), F.var_pop("y"))
     cuts = equal_frequency_borders(rows.where(~F.col(IS_VAL)), names, border_count)
+    # Two rows, and at most border_count rows per feature.
     sides, cuts = in_parallel(rows.sparkSession, sides.collect, cuts.collect)
     summary = {is_val: statistics for is_val, *statistics in sides}
     if False not in summary:

@@ -15,7 +15,7 @@ from ridespan.operators.columns import require_columns
 from ridespan.operators.encoding import FOLD, N_FOLDS, TargetEncoder, encoded_name
 from ridespan.operators.literals import literal_table
 from ridespan.operators.metrics import regression_errors
-from ridespan.operators.split import IS_VAL, fold_number
+from ridespan.operators.split import DRAW, IS_VAL, fold_number
 from ridespan.preparation import Prepared, Recipe
 
 PREDICTION = "prediction"
@@ -134,9 +134,10 @@ class Trainer:
         """Validation errors of this trainer's models by ``position`` in the list, in one scan."""
         label = self._prepared.recipe.label
         predictions = F.array(*(model.prediction() for model in models))
-        scored = self._encoder.transform(self._prepared.validation()).select(
-            label, F.posexplode(predictions).alias("position", PREDICTION)
-        )
+        encoded = self._encoder.transform(self._prepared.validation())
+        # So many trees cost far more per row than a shuffle that evens out the tasks.
+        spread = encoded.repartition(self._rows.n_partitions, DRAW)
+        scored = spread.select(label, F.posexplode(predictions).alias("position", PREDICTION))
         return regression_errors(scored, label, keys=["position"])
 
 

@@ -26,7 +26,7 @@ DECISIONS = "fit bigint, tree bigint, features binary, borders binary, numbers b
 PRODUCTS = -1
 
 N_LOTS = 256
-_BLOCK_ROWS = 30_000
+_BLOCK_ROWS = 50_000
 # Even with no random strength a trace of noise is kept, to settle ties the same way every time.
 _LEAST_NOISE = 1e-6
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridespan.functions.trips import category_text
+from ridespan.functions.categories import category_text
 from ridespan.operators.columns import named
 from ridespan.operators.joins import broadcast_if_small, row_bytes
 from ridespan.session import checkpointed

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def arriving_files(
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-class _Sink:
+class _Sink(ABC):
     """A stream and the folder that keeps its ``table`` and its ``progress``."""
 
     def __init__(self, stream: DataFrame, path: str) -> None:
@@ -49,12 +50,13 @@ class _Sink:
         self.start().awaitTermination()
         return self.read()
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _writer(self) -> DataStreamWriter:
-        raise NotImplementedError
+        """The stream's writer, complete but for its trigger and progress folder."""
 
 
 class AppendSink(_Sink):
