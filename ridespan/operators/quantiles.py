@@ -7,13 +7,15 @@ over the cells shows which few hold the wanted ranks, and only those are opened.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridespan.operators.columns import melt, named, quoted
+from ridespan.operators.columns import melt, named
 from ridespan.operators.joins import join_null_safe
 from ridespan.operators.literals import literal_table
 from ridespan.operators.ranking import groups_of
@@ -148,17 +150,17 @@ def estimated_quantiles(
     return groups.agg(F.count(column).alias("n_present"), estimates.alias("estimates"))
 
 
-def _first_border_at_or_above(column: str, borders: Sequence[float], first: int = 1) -> str:
-    """SQL for a binary search among ascending borders, which are numbered from ``first``.
-
-    Null, like a value above all borders, gets the number after the last.
-    """
-    if not borders:
-        return str(first)
-    middle = len(borders) // 2
-    lower = _first_border_at_or_above(column, borders[:middle], first)
-    upper = _first_border_at_or_above(column, borders[middle + 1 :], first + middle + 1)
-    return f"if({quoted(column)} <= double('{borders[middle]}'), {lower}, {upper})"
+def _bucket_counts(df: DataFrame, borders: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Values per ``feature`` and ``bucket``, the number of distinct borders below them."""
+    # A bucketizer puts a value on a split into the upper bucket, and needs at least one split.
+    splits = [
+        [-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts or [0.0]), math.inf]
+        for cuts in borders.values()
+    ]
+    buckets = [f"_bucket_{name}" for name in borders]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(borders), outputCols=buckets)
+    placed = bucketizer.transform(df).select(buckets).toDF(*borders)
+    return placed.unpivot([], None, "feature", "bucket").groupBy("feature", "bucket").count()
 
 
 def estimated_borders(
@@ -172,20 +174,23 @@ def estimated_borders(
     sketches = estimated_quantiles(melt(df, columns), "value", shares, rank_error, ["column_name"])
     # One row per listed column.
     sketched = {name: (n_present, borders) for name, n_present, borders in sketches.collect()}
-    entries, searches = [], []
+    entries, distinct = [], {name: [] for name in columns}
     for name in columns:
         n_present, borders = sketched.get(name, (0, None))
-        search = _first_border_at_or_above(name, borders) if borders else "int(NULL)"
-        searches.append(F.expr(search).alias(name))
         for number, border in enumerate(borders or [None] * n_borders, start=1):
             entries.append(dict(feature=name, border_no=number, n_present=n_present, border=border))
+            if border is not None and border not in distinct[name]:
+                entries[-1]["bucket"] = len(distinct[name])
+                distinct[name].append(border)
 
-    keys = ["feature", "border_no"]
-    counts = df.select(searches).unpivot([], None, *keys).groupBy(keys).count()
-    schema = "feature string, border_no int, n_present bigint, border double"
-    listed = literal_table(df.sparkSession, entries, schema).join(counts, keys, "left")
+    schema = "feature string, border_no int, n_present bigint, border double, bucket double"
     so_far = F.sum("count").over(Window.partitionBy("feature").orderBy("border_no"))
-    return listed.withColumn("n_at_or_below", F.coalesce(so_far, F.lit(0))).drop("count")
+    return (
+        literal_table(df.sparkSession, entries, schema)
+        .join(_bucket_counts(df, distinct), ["feature", "bucket"], "left")
+        .withColumn("n_at_or_below", F.coalesce(so_far, F.lit(0)))
+        .drop("bucket", "count")
+    )
 
 
 def equal_frequency_borders(df: DataFrame, columns: Sequence[str], n_borders: int) -> DataFrame:

@@ -32,44 +32,45 @@ def _count_up(first: str, last: str, step: int) -> Column:
     return F.expr(f"explode(sequence({first}, least({last}, _last), {step}L))")
 
 
-def _count_copies(df: DataFrame, contents: Sequence[str]) -> DataFrame:
-    """The distinct rows, each with the ``_first`` and ``_last`` number of its copies.
+def _count_copies(df: DataFrame, seed: int, ignore: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, each with its ``_hash`` and the ``_first`` and ``_last`` of its copies.
 
-    Rows that differ only outside ``contents`` are numbered on from one another.
+    Rows that differ only in ignored columns hash alike and are numbered on from one another.
     """
     names = list(map(quoted, df.columns))
+    contents = [quoted(name) for name in sorted(df.columns) if name not in ignore]
+    # The hash skips nulls, so the null flags keep (1, null) apart from (null, 1).
+    hashed = ", ".join(f"{name}, {name} IS NULL" for name in contents)
     end = F.col("_n")
     if len(contents) < len(names):
         end = F.sum(end).over(Window.partitionBy(*contents).orderBy(*names))
     groups = df.groupBy(*names).agg(F.count("*").alias("_n"))
-    return groups.withColumns({"_first": end - F.col("_n"), "_last": end - 1}).drop("_n")
+    return groups.select(
+        *names,
+        F.expr(f"xxhash64({seed}, {hashed})").alias("_hash"),
+        (end - F.col("_n")).alias("_first"),
+        (end - 1).alias("_last"),
+    )
 
 
-def _draw_per_copy(groups: DataFrame, contents: Sequence[str], seed: int) -> DataFrame:
+def _draw_per_copy(groups: DataFrame) -> DataFrame:
     """Write counted copies out again, each with its own draw; many tasks share a large group."""
-    is_large = F.col("_last") - F.col("_first") >= _RUN
+    is_large = F.col("_last") >= _RUN
     runs = (
         groups.where(is_large)
         .withColumn("_first", _count_up("_first", "_last", _SPAN))
         .withColumn("_first", _count_up("_first", f"_first + {_SPAN - 1}", _RUN))
-        .repartition(parallelism(groups.sparkSession), "_first", "_last")
+        .repartition(parallelism(groups.sparkSession), "_hash", "_first")
     )
-    # The hash skips nulls, so the null flags keep (1, null) apart from (null, 1).
-    hashed = ", ".join(f"{name}, {name} IS NULL" for name in contents)
     return (
         groups.where(~is_large)
         .unionByName(runs)
-        .withColumn(DRAW, F.expr(f"xxhash64({seed}, {hashed})"))
         .withColumn("_copy", _count_up("_first", f"_first + {_RUN - 1}", 1))
-        .withColumn(DRAW, F.xxhash64(DRAW, "_copy"))
-        .drop("_first", "_last", "_copy")
+        .withColumn(DRAW, F.xxhash64("_hash", "_copy"))
+        .drop("_hash", "_first", "_last", "_copy")
     )
 
 
-def _contents(df: DataFrame, ignore: Sequence[str] = ()) -> list[str]:
-    return [quoted(name) for name in sorted(df.columns) if name not in ignore]
-
-
 def _crowded_lots(df: DataFrame, lot: str) -> list[int]:
     """The lots over their limit. No list in here can be longer than ``_LOTS``."""
     sizes = df.groupBy(F.expr(lot).alias("lot")).agg(F.count("*").alias("n"))
@@ -96,9 +97,8 @@ def with_draws(
     if not crowded:
         return drawn
     in_crowd = F.expr(f"{lot} IN ({', '.join(map(str, crowded))})")
-    contents = _contents(df, ignore)
-    crowd = checkpointed(_count_copies(df.where(in_crowd), contents))
-    return drawn.where(~in_crowd).unionByName(_draw_per_copy(crowd, contents, seed))
+    crowd = checkpointed(_count_copies(df.where(in_crowd), seed, ignore))
+    return drawn.where(~in_crowd).unionByName(_draw_per_copy(crowd))
 
 
 def _check_share(share: float) -> None:
@@ -126,8 +126,7 @@ def exact_split(
     """
     _check_share(share)
     parts, whole = Fraction(share).limit_denominator(10**6).as_integer_ratio()
-    contents = _contents(df)
-    drawn = staged(_draw_per_copy(_count_copies(df, contents), contents, seed))
+    drawn = _draw_per_copy(staged(_count_copies(df, seed)))
     last_chosen = f"(total * {parts} + {whole - 1}) div {whole} - 1"
     cut = values_at_ranks(drawn.selectExpr(f"{DRAW} AS value", "1L AS n"), [last_chosen]).first()
     chosen = F.col(DRAW) <= cut.value if cut else F.lit(False)

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the partitions of a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, and a wide scan with five lookups can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark drop a checkpoint once no DataFrame depends on it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
