@@ -1,6 +1,10 @@
 WITH {trips},
 firsts AS (
-    FROM (SELECT *, struct_pack({numbers}, duration) AS whole FROM trips WHERE source_month = '2024-01')
+    FROM (
+        SELECT *, struct_pack({numbers}, duration) AS whole
+        FROM trips
+        WHERE source_month = '2024-01'
+    )
     UNPIVOT INCLUDE NULLS (x FOR column_a IN ({numbers}, duration))
 )
 SELECT column_a, column_b, {pair_statistics}

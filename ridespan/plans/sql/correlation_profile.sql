@@ -7,5 +7,7 @@ measured AS (
     GROUP BY column_name
 )
 SELECT *,
-       (row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, column_name))::INT place
+       (row_number() OVER (
+           ORDER BY round(abs(correlation), 9) DESC NULLS LAST, column_name
+       ))::INT AS place
 FROM measured

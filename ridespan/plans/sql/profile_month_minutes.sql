@@ -9,7 +9,9 @@ SELECT * FROM overview
 UNION ALL
 SELECT 'label',
        'duration',
-       unnest(['count', 'mean', 'std', 'min', 'max', 'p25', 'p50', 'p75', 'p90', 'p95', 'p98', 'p99']),
+       unnest([
+           'count', 'mean', 'std', 'min', 'max', 'p25', 'p50', 'p75', 'p90', 'p95', 'p98', 'p99'
+       ]),
        unnest(
            [count(duration), avg(duration), stddev_samp(duration), min(duration), max(duration)]
            || quantile_cont(duration, [0.25, 0.5, 0.75, 0.9, 0.95, 0.98, 0.99])

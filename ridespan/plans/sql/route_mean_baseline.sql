@@ -1,6 +1,8 @@
 WITH {encodings},
 scored AS (
-    SELECT source_month, duration, duration - coalesce(encoding, (SELECT avg(duration) FROM kept)) miss
+    SELECT source_month,
+           duration,
+           duration - coalesce(encoding, (SELECT avg(duration) FROM kept)) AS miss
     FROM unseen LEFT JOIN encodings ON feature = 'pu_do' AND category = pu_do
     QUALIFY duration > 0.0001
         AND duration < quantile_cont(duration, 0.99) OVER (PARTITION BY source_month)

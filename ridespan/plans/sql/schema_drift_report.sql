@@ -10,7 +10,9 @@ layouts AS (
     SELECT replace(lower(column_name), ' ', '_') AS name,
            map(list(source_month), list(column_name)) AS spellings,
            map(list(source_month), list(column_type)) AS kinds,
-           arg_max(column_type, coalesce(list_position(['BIGINT', 'DOUBLE'], column_type), 0)) widest,
+           arg_max(
+               column_type, coalesce(list_position(['BIGINT', 'DOUBLE'], column_type), 0)
+           ) AS widest,
            count(*) < 6 OR count(DISTINCT (column_name, column_type)) > 1 AS drifts
     FROM described
     GROUP BY 1

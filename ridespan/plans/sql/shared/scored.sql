@@ -1,5 +1,6 @@
 logged AS (
-    SELECT *, (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 / 60 AS actual
+    SELECT *,
+           (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 / 60 AS actual
     FROM prediction_log
 ),
 scored AS (

@@ -137,6 +137,8 @@ def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at the same time and return their results in order."""
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

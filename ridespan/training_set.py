@@ -19,18 +19,22 @@ class TrainingSet:
         self._stored = StoredTable(spark, path)
 
     def add_months(self, files: MonthlyFiles) -> None:
-        """Bring monthly files into the set. Files it already holds change nothing.
+        """Bring months into the set. One it already holds changes only if its files are others.
 
         The fill value and trim limit depend on all months, so older trips may enter or leave and
         the set is prepared anew. Until that has finished, readers see the earlier state.
         """
         newest = self._stored.newest()
         held = [tuple(source) for source in newest.notes["sources"]] if newest else []
-        added = [source for source in months_and_paths(files) if source not in held]
-        if added:
-            prepared = prepare_table(read_months(self._spark, held + added, strict=True))
-            notes = {"sources": held + added, "recipe": prepared.recipe.to_dict()}
-            self._stored.write(prepared.table(MONTH), notes, partition_by=[IS_VAL])
+        given = months_and_paths(files)
+        others = [(month, path) for month, path in held if month not in dict(given)]
+        sources = sorted({*others, *given})
+        if sources != held:
+            prepared = prepare_table(read_months(self._spark, sources, strict=True))
+            notes = {"sources": sources, "recipe": prepared.recipe.to_dict()}
+            # Claiming the number after the state that was read makes a concurrent refresh fail.
+            number = newest.number + 1 if newest else 0
+            self._stored.write(prepared.table(MONTH), notes, [IS_VAL], number)
 
     def recipe(self) -> Recipe:
         """The fill value, trim limit and feature list of the current rows."""

@@ -156,7 +156,10 @@ def test_a_training_set_survives_a_stopped_refresh(spark, tmp_path, monkeypatch)
     assert tuples(stored.read()) == before
 
     stored.add_months(second)
+    written = stored.read().inputFiles()
     stored.add_months([second, first])
+    assert stored.read().inputFiles() == written
+    stored.add_months(month("resent/2024-02", range(20, 30)))
     assert len(before) == 9
     assert dict(stored.summary().select("source_month", "n_kept").collect())["2024-01"] == 10
     at_once = prepare(spark, [first, second])

@@ -9,7 +9,7 @@ from ridespan.tracking.proposals import propose_trials
 from ridespan.tracking.runs import METRICS_SCHEMA, PARAMS_SCHEMA, RUNS_SCHEMA, newest_runs
 from ridespan.tracking.space import sample_candidates
 from ridespan.tracking.store import RunStore
-from ridespan.tracking.trials import export_csv
+from ridespan.tracking.trials import export_csv, read_csv_export
 from ridespan.tracking.versions import describe_versions
 from tests.helpers import MONDAY, assert_same_rows, run_sql, table, tuples
 
@@ -103,6 +103,12 @@ def test_a_csv_export_keeps_every_digit_and_replaces_the_one_before(spark, tmp_p
     assert file.read_text().splitlines()[:3] == ["trial,loss", "0,0.30000000000000004", "1,"]
 
 
+def test_a_csv_export_keeps_awkward_text(spark, tmp_path):
+    rows = list(enumerate([" padded ", 'a "b", c', "two\nlines", "back\\slash", "#süd", None]))
+    export_csv(table(spark, "trial int, run_id string", rows), tmp_path)
+    assert tuples(read_csv_export(spark, tmp_path)) == rows
+
+
 def test_the_newest_run_has_the_latest_known_start_then_the_smallest_id(spark):
     starts = {"a": None, "d": MONDAY, "c": MONDAY, "b": datetime(1960, 1, 1)}
     rows = [(run, "e", None, "fit", start, None, "FINISHED") for run, start in starts.items()]
