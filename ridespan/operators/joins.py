@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridespan.operators.columns import quoted
-from ridespan.session import checkpointed
+from ridespan.session import checkpointed, parallelism
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# Any key outside the most frequent thousand holds under a thousandth of the rows.
+_SALTED_KEYS = 1000
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """An upper bound on the memory that a row of this flat table takes."""
-    text = [field.name for field in df.schema if isinstance(field.dataType, T.StringType)]
-    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text]
-    return F.expr(" + ".join([str(16 * (len(df.columns) + 1)), *lengths]))
+    """An upper bound on the memory that a row of this table takes."""
+    lengths = []
+    for field in df.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            lengths.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            lengths.append(f"4L * coalesce(octet_length(to_json({quoted(field.name)})), 0)")
+    return F.expr(" + ".join([f"{16 * (len(df.columns) + 1)}L", *lengths]))
 
 
 def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
@@ -48,3 +54,42 @@ def join_null_safe(
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """An inner or left :func:`join_null_safe` that spreads the most frequent keys over many tasks.
+
+    The salt is the input partition, which also parts identical rows and survives a task's retry.
+    """
+    n_salts = min(parallelism(rows.sparkSession), _SALTED_KEYS)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_uses")).where(F.col("_uses") > n_salts)
+    frequent = F.broadcast(checkpointed(counts.orderBy(F.desc("_uses")).limit(_SALTED_KEYS)))
+    salts = F.when(F.col("_uses").isNotNull(), n_salts).otherwise(1)
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(table, frequent, keys, "left").withColumn("_salt", salt).drop("_uses")
+
+    spread = salted(rows, F.spark_partition_id() % salts)
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    n_bytes: int | None = None,
+) -> DataFrame:
+    """Join by broadcast if the lookup proves small, and by :func:`join_salted` otherwise.
+
+    Unless ``n_bytes`` gives its size, the lookup is computed once and measured.
+    """
+    if n_bytes is None:
+        lookup = checkpointed(lookup)
+        n_bytes = table_bytes(lookup)
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how)
