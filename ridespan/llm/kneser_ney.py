@@ -8,13 +8,15 @@ normalised and has a proven size at any size of corpus. It is kept in sorted arr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from ridespan.llm import packets
 from ridespan.llm.arrays import find_sorted, run_starts, scramble, segment_sums, sum_equal_keys
 from ridespan.llm.batches import Batches, chunks, share
 from ridespan.llm.documents import total_text_bytes
-from ridespan.llm.words import split_words
+from ridespan.llm.words import Words, split_words
 from ridespan.session import staged
 
 ORDER = 3
@@ -62,23 +64,30 @@ def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & (-1 << _LANGUAGE_SHIFT | (1 << order * _WORD_BITS) - 1)
 
 
-def _word_keys(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Language and hash of each lower-cased word in one long, and the bounds of the documents."""
-    words = split_words(chunk["text"], lower=True)
+def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Longs made of a language and a lower-cased word's hash, and which of them each word has."""
     distinct, positions = words.distinct()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(False)), np.uint64)
+    lowered = pc.ascii_lower(distinct.view(pa.large_string())).view(distinct.type)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered.to_numpy(False)), np.uint64)
     hashes = (hashes >> np.uint64(64 - _LANGUAGE_SHIFT)).astype(np.int64)
-    languages = chunk["language"].to_numpy().astype(np.int64) << _LANGUAGE_SHIFT
-    return np.repeat(languages, np.diff(words.bounds)) | hashes[positions], words.bounds
-
-
-def _trigrams(chunk: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # A spelling nearly always belongs to one language; other uses get entries of their own.
+    used_in = np.repeat(languages.astype(np.int64) << _LANGUAGE_SHIFT, np.diff(words.bounds))
+    usual = np.zeros(len(hashes), np.int64)
+    usual[positions] = used_in
+    others = np.flatnonzero(usual[positions] != used_in)
+    keys = np.append(usual | hashes, used_in[others] | hashes[positions[others]])
+    positions[others] = np.arange(len(hashes), len(keys))
+    return keys, positions
+
+
+def _trigrams(
+    words: Words, languages: np.ndarray, vocabulary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The trigram that ends at each word and at each document's end, and the documents' bounds."""
-    keys, bounds = _word_keys(chunk)
-    ids = np.insert(find_sorted(vocabulary, keys) + _FIRST_WORD, bounds[1:], END)
-    bounds = bounds + np.arange(len(bounds))
-    grams = np.repeat(chunk["language"].to_numpy().astype(np.int64), np.diff(bounds))
-    grams <<= _LANGUAGE_SHIFT
+    keys, positions = _word_keys(words, languages)
+    ids = np.insert(find_sorted(vocabulary, keys)[positions] + _FIRST_WORD, words.bounds[1:], END)
+    bounds = words.bounds + np.arange(len(words.bounds))
+    grams = np.repeat(languages.astype(np.int64) << _LANGUAGE_SHIFT, np.diff(bounds))
     for back in range(ORDER):
         grams |= ids << back * _WORD_BITS
         ids = np.roll(ids, 1)
@@ -105,9 +114,9 @@ class NgramModel(NamedTuple):
             result = shares.get(keys) + backoffs.get(keys >> _WORD_BITS) * result
         return result
 
-    def perplexities(self, chunk: pa.RecordBatch) -> np.ndarray:
-        """The perplexity of each ``text`` in its ``language``, over its words and its end."""
-        grams, bounds = _trigrams(chunk, self.vocabulary)
+    def perplexities(self, words: Words, languages: np.ndarray) -> np.ndarray:
+        """The perplexity of each text in its language, over its words and its end."""
+        grams, bounds = _trigrams(words, languages, self.vocabulary)
         grams, positions = np.unique(grams, return_inverse=True)
         is_unknown = grams % 2**_WORD_BITS == UNKNOWN
         spellings = np.where(is_unknown, self.n_unknown[grams >> _LANGUAGE_SHIFT], 1)
@@ -115,8 +124,19 @@ class NgramModel(NamedTuple):
         return np.exp(segment_sums(surprises[positions], bounds) / np.diff(bounds))
 
 
-def _counted(keys_of: Callable[[pa.RecordBatch], tuple], batches: Batches) -> Iterator[tuple]:
-    return (np.unique(keys_of(chunk)[0], return_counts=True) for chunk in chunks(batches))
+def _count_words(batches: Batches) -> Iterator[packets.Sums]:
+    for chunk in chunks(batches):
+        keys, positions = _word_keys(split_words(chunk["text"]), chunk["language"].to_numpy())
+        yield keys, np.bincount(positions, minlength=len(keys))
+
+
+def _count_trigrams(vocabulary: Broadcast, n_buckets: int, batches: Batches) -> Batches:
+    grams = (
+        _trigrams(split_words(chunk["text"]), chunk["language"].to_numpy(), vocabulary.value)[0]
+        for chunk in chunks(batches)
+    )
+    counts = (np.unique(part, return_counts=True) for part in grams)
+    return packets.pack_sums(counts, n_buckets, _WORD_BITS)
 
 
 def _summarise(order: int, least_uses: np.ndarray, n_buckets: int, batches: Batches) -> Batches:
@@ -171,7 +191,7 @@ def _estimate(summary: DataFrame, n_languages: int) -> tuple[HashArray, HashArra
 
 
 def count_ngram_model(
-    texts: DataFrame, n_languages: int, max_ngrams: int = 2**22, min_count: int = 5
+    texts: DataFrame, n_languages: int, max_ngrams: int = 2**22, min_count: int = 10
 ) -> NgramModel:
     """Build the models from rows of ``text`` (bytes) and ``language`` (a number from 0).
 
@@ -179,7 +199,7 @@ def count_ngram_model(
     language's tokens that at most ``MAX_WORDS`` words, or ``max_ngrams`` per order, can have.
     """
     n_buckets = packets.bucket_count(total_text_bytes(texts) // _BYTES_PER_NEW_WORD)
-    words = packets.sum_by_key(texts, partial(_counted, _word_keys), n_buckets)
+    words = packets.sum_by_key(texts, _count_words, n_buckets)
     words = staged(words.withColumn("language", F.shiftright("key", _LANGUAGE_SHIFT).cast("int")))
     n_tokens, n_spellings = np.zeros((2, n_languages), np.int64)
     for language, *sizes in words.groupBy("language").agg(F.sum("total"), F.count("*")).collect():
@@ -194,13 +214,8 @@ def count_ngram_model(
     vocabulary = np.sort(words.where(frequent).select("key").toArrow()["key"].to_numpy())
     n_words = np.bincount(vocabulary >> _LANGUAGE_SHIFT, minlength=n_languages)
 
-    shared = share(texts.sparkSession, vocabulary)
     n_buckets = packets.bucket_count(int(n_tokens.sum()))
-
-    def count_trigrams(batches: Batches) -> Batches:
-        counts = _counted(partial(_trigrams, vocabulary=shared.value), batches)
-        return packets.pack_sums(counts, n_buckets, _WORD_BITS)
-
+    count_trigrams = partial(_count_trigrams, share(texts.sparkSession, vocabulary), n_buckets)
     counts, levels = texts.mapInArrow(count_trigrams, packets.PACKETS), []
     for order in range(ORDER, 0, -1):
         summarise = partial(_summarise, order, least_uses(max_ngrams), n_buckets)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridespan.llm.arrays import owners_of, segment_sums
+from ridespan.llm.arrays import owners_of, scramble, segment_sums
 from ridespan.llm.batches import annotate, share
 from ridespan.llm.documents import Carried, Keep, text_bytes
 from ridespan.llm.kneser_ney import MAX_LANGUAGES, count_ngram_model
@@ -27,13 +27,19 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _VERDICT = ["base_failed", "kept", "perplexity", "lower_band", "upper_band"]
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _STEPS_PER_NAT = 1000
+_SLOTS = 2**20
 
 
 def _count_repeated_words(words: Words) -> np.ndarray:
     """Per text, the words inside windows of three that occur in it more than once."""
     distinct, ids = words.distinct()
     owners = owners_of(words.bounds)
-    firsts = np.flatnonzero(owners[:-2] == owners[2:])
+    # Most windows are alone even in a small hash table, and need no exact comparison.
+    hashes = owners[:-2]
+    for column in (ids[:-2], ids[1:-1], ids[2:]):
+        hashes = scramble(scramble(hashes).view(np.int64) + column).view(np.int64)
+    slots = hashes & _SLOTS - 1
+    firsts = np.flatnonzero((owners[:-2] == owners[2:]) & (np.bincount(slots) > 1)[slots])
     # Renumbering after each word keeps the keys exact and within a long.
     windows = owners[firsts] * len(distinct) + ids[firsts]
     for shift in (1, 2):
@@ -50,9 +56,7 @@ def _count_repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _counts(texts: pa.Array) -> list[np.ndarray]:
-    words, contents = split_words(texts), texts.to_pylist()
-
+def _counts(contents: list[bytes], words: Words) -> list[np.ndarray]:
     def occurrences(values: bytes) -> np.ndarray:
         return np.array([len(text) - len(text.translate(None, values)) for text in contents])
 
@@ -114,7 +118,9 @@ def judge_quality(
     model = share(docs.sparkSession, count_ngram_model(texts, n_languages))
 
     def describe(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        return [*_counts(chunk["text"]), model.value.perplexities(chunk)]
+        words = split_words(chunk["text"])
+        perplexities = model.value.perplexities(words, chunk["language"].to_numpy())
+        return [*_counts(chunk["text"].to_pylist(), words), perplexities]
 
     schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), "perplexity double"])
     columns = [*carried.columns, "language"]

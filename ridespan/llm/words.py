@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from typing import Any, NamedTuple
+from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 
-class Words(NamedTuple):
+@dataclass
+class Words:
     """The words of several texts, one text after the other."""
 
     strings: pa.LargeBinaryArray
@@ -21,11 +23,13 @@ class Words(NamedTuple):
     starts: np.ndarray
     """The byte at which each word starts in its text."""
     lengths: np.ndarray
+    _encoded: pa.DictionaryArray | None = None
 
     def distinct(self) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """The distinct words, and for each word its position among them."""
-        encoded = self.strings.dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        if self._encoded is None:
+            self._encoded = self.strings.dictionary_encode()
+        return self._encoded.dictionary, self._encoded.indices.to_numpy().astype(np.int64)
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:

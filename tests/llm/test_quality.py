@@ -8,6 +8,7 @@ import pytest
 
 from ridespan.llm import kneser_ney, queries
 from ridespan.llm.quality import judge_quality
+from ridespan.llm.words import split_words
 from tests.helpers import table, tuples
 from tests.llm.brute_force import ordered, quality_counts, windows
 from tests.llm.samples import SCHEMA, prose
@@ -63,9 +64,10 @@ def test_each_language_gets_the_textbook_model(spark, min_count):
     texts = [(number, text.encode()) for number, group in enumerate(groups) for text in group]
     df = table(spark, "language int, text binary", texts).coalesce(2)
     model = kneser_ney.count_ngram_model(df, 3, min_count=min_count)
-    chunk = pa.record_batch(list(map(list, zip(*texts))), ["language", "text"])
+    languages, contents = zip(*texts)
+    found = model.perplexities(split_words(pa.array(contents)), np.array(languages))
     expected = [value for group in groups for value in plain_perplexities(group, min_count)]
-    np.testing.assert_allclose(model.perplexities(chunk), expected, rtol=1e-5)
+    np.testing.assert_allclose(found, expected, rtol=1e-5)
 
 
 def test_a_model_keeps_its_size_bound_and_stays_normalised(spark):
