@@ -23,14 +23,14 @@ CHUNK_BYTES = 2**20
 _ROW_BYTES = 64
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Cut batches into runs of rows with a megabyte of ``text``; a longer text comes alone."""
+def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES) -> Batches:
+    """Cut batches into runs of rows with ``n_bytes`` of ``text``; a longer text comes alone."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
         before = np.concatenate([[0], np.cumsum(sizes)])
         start = 0
         while start < len(batch):
-            fitting = np.searchsorted(before, before[start] + CHUNK_BYTES, "right") - 1
+            fitting = np.searchsorted(before, before[start] + n_bytes, "right") - 1
             stop = max(start + 1, fitting)
             yield batch.slice(start, stop - start)
             start = stop

@@ -1,22 +1,31 @@
 """Encoding texts with a ``tokenizers`` file, as packed token ids.
 
-A tokenizer that marks word ends and drops white space gives a word the same ids wherever it
-stands. Such a tokenizer is asked once per distinct word, which is over ten times faster.
+A tokenizer that lower-cases, marks word ends and drops white space gives a word the same ids
+wherever it stands. Such a tokenizer is asked once per distinct word, which is about ten times
+faster than asking it for whole texts.
 """
 
 from __future__ import annotations
 
-import re
 import struct
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ridespan.llm.words import WordMemo
+from ridespan.llm.arrays import segment_sums
+from ridespan.llm.words import split_words
 
-_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,:;!?]*)")
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '.,:;!?")*#$%&'
+_MAX_MEMORY_BYTES = 2**26
 # Word-by-word encoding is used only if it reproduces the tokenizer's ids for this text.
-_PROBE = f"It's  Über-café,\tNO.\n 1984!? a\u0301 {_LATIN_LETTERS} 漢字\r\n"
+_PROBE = f"It's  Über-café,\tNO.\n 1984!? á {_LETTERS}{_MARKS} 漢字\r\n"
+
+
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
 
 
 class TextEncoder:
@@ -28,18 +37,19 @@ class TextEncoder:
         tokenizer.no_padding()
         self.id_bytes = 2 if max(tokenizer.get_vocab().values()) < 2**16 else 4
         self._code = "H" if self.id_bytes == 2 else "I"
-        self._words = WordMemo(self._encode_word)
+        self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.by_word = False
         marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
         if marks_word_ends and tokenizer.normalizer and tokenizer.pre_tokenizer:
-            self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
-            self.by_word = self._encode_words(_PROBE.encode()) == self._encode_whole(_PROBE)
+            self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+            by_word = self._encode_words(pa.array([_PROBE.encode()]))
+            self.by_word = by_word == [self._encode_whole(_PROBE)]
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, little-endian and ``id_bytes`` wide."""
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """The ids of each UTF-8 text, little-endian and ``id_bytes`` wide."""
         if self.by_word:
-            return self._encode_words(text)
-        return self._encode_whole(text.decode(errors="replace"))
+            return self._encode_words(texts)
+        return [self._encode_whole(text.decode()) for text in texts.to_pylist()]
 
     def pack(self, ids: list[int]) -> bytes:
         """Ids in the layout that :meth:`encode` returns."""
@@ -53,15 +63,41 @@ class TextEncoder:
     def _encode_whole(self, text: str) -> bytes:
         return self.pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            return self._encode_whole(text)
-        if n_marks := len(plain[2]):
-            return self._words[word[:-n_marks]] + self._words[word[-n_marks:]]
-        tokens = self._tokenizer.model.tokenize(text.translate(self._spelling))
-        return self.pack([token.id for token in tokens])
+    def _encode_words(self, texts: pa.BinaryArray) -> list[bytes]:
+        words = split_words(texts)
+        distinct, positions = words.distinct()
+        ids = self._ids_of_words(distinct.cast(pa.string())).take(positions)
+        sizes = segment_sums(pc.binary_length(ids).to_numpy(), words.bounds)
+        joined = ids.buffers()[2].to_pybytes()
+        return [joined[end - size : end] for size, end in zip(sizes, np.cumsum(sizes))]
+
+    def _ids_of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """A word of Latin letters is looked up in lower case, apart from any marks after it."""
+        stems = pc.ascii_rtrim(words, _MARKS)
+        plain = _is_plain(stems)
+        heads = pc.if_else(plain, pc.utf8_lower(stems), words)
+        tails = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), "")
+        ids = self._ids_of_parts(pa.concat_arrays([heads, tails]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _ids_of_parts(self, parts: pa.StringArray) -> pa.BinaryArray:
+        """Ask the tokenizer only about new parts, and remember them while there is room."""
+        encoded = parts.dictionary_encode()
+        # Probing the chunk's parts with the known ones keeps the hash table small.
+        found_at = pc.index_in(self._known_parts, encoded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(encoded.dictionary), -1)
+        rows[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        new = encoded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(found_at) + np.arange(len(new))
+
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        answers = [
+            self.pack([token.id for token in tokenize(part.translate(spelling))])
+            if plain
+            else self._encode_whole(part)
+            for part, plain in zip(new.to_numpy(False), _is_plain(new).to_numpy(False).tolist())
+        ]
+        ids = pa.concat_arrays([self._known_ids, pa.array(answers, pa.binary())])
+        if ids.nbytes + self._known_parts.nbytes + new.nbytes <= _MAX_MEMORY_BYTES:
+            self._known_parts, self._known_ids = pa.concat_arrays([self._known_parts, new]), ids
+        return ids.take(rows[encoded.indices.to_numpy()])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridespan.llm.arrays import run_starts
 from ridespan.llm.batches import Batches, chunks, share
-from ridespan.llm.documents import text_bytes, total_text_bytes, with_total_before
+from ridespan.llm.documents import total_text_bytes, whole_text, with_total_before
 from ridespan.llm.encoding import TextEncoder
 from ridespan.llm.seekable import TokenFileReader, TokenFileWriter
 from ridespan.session import parallelism, staged
@@ -34,6 +34,7 @@ FILE_TOKENS = 2**24
 _MANIFEST = "manifest"
 _FILE_DOCS = 2**18
 _TASK_TEXT_BYTES = 2**28
+_ENCODED_BYTES = 2**23
 _BATCH_TOKENS = 2**20
 _FILES = "file string, " + ", ".join(
     f"{name} bigint" for name in ("n_docs", "n_tokens", "first_id", "last_id")
@@ -53,9 +54,9 @@ def _write_partition(
     end = encoder.pack([end_id])
     file_system, folder = FileSystem.from_uri(uri)
     documents = (
-        (doc_id, encoder.encode(text) + end)
-        for chunk in chunks(batches)
-        for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist())
+        (doc_id, ids + end)
+        for chunk in chunks(batches, _ENCODED_BYTES)
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
     )
     for number, first in enumerate(documents):
         name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.zst"
@@ -95,8 +96,8 @@ def write_token_files(
     n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
     rows = docs.select(
         F.col("doc_id").cast("long"),
-        text_bytes().alias("text"),
-        F.xxhash64(text_bytes()).alias("text_hash"),
+        F.make_valid_utf8(whole_text()).cast("binary").alias("text"),
+        F.xxhash64(whole_text()).alias("text_hash"),
         F.spark_partition_id().alias("origin"),
     )
     # The origin lets a crowd of identical rows span several ranges.

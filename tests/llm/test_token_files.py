@@ -4,6 +4,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -48,7 +49,8 @@ def stored():
 def test_encoding_gives_exactly_the_ids_of_the_library(encoders, text):
     encoder, tokenizer = encoders
     expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == expected
+    (ids,) = encoder.encode(pa.array([text.encode()]))
+    assert np.frombuffer(ids, "<u2").tolist() == expected
 
 
 def test_all_documents_come_back_in_id_order(spark, corpus, rows):
@@ -99,7 +101,8 @@ def test_lost_tasks_double_nothing_and_single_documents_can_be_read(spark, tmp_p
     assert 8 < manifest.count() < len(list(folder.glob("*.zst")))
 
     everything, tokenizer = tuples(read_token_files(spark, folder)), Tokenizer.from_file(file)
-    assert [row[3] for row in everything] == [packed_ids(tokenizer, t, 50256) for t in texts.values()]
+    expected = [packed_ids(tokenizer, text, 50256) for text in texts.values()]
+    assert [row[3] for row in everything] == expected
     assert tuples(read_token_files(spark, folder, [41, 7, 999])) == [everything[7], everything[41]]
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, file, 50256)
