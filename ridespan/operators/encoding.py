@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridespan.functions.categories import category_text
 from ridespan.operators.columns import named
-from ridespan.operators.joins import broadcast_if_small, row_bytes
+from ridespan.operators.joins import join_lookup, row_bytes
 from ridespan.session import checkpointed
 
 SMOOTHING = 10
@@ -119,9 +119,9 @@ class TargetEncoder:
         )
         for feature, n_bytes in self.table_bytes.items():
             lookup = entries.where(F.col("_feature") == feature).drop("_feature")
-            matches = category_text(named(feature)) == F.col("_category")
+            keyed = df.withColumn("_category", category_text(named(feature)))
             df = (
-                df.join(broadcast_if_small(lookup, n_bytes), matches, "left")
+                join_lookup(keyed, lookup, ["_category"], n_bytes=n_bytes)
                 .withColumn(encoded_name(feature), value)
                 .drop("_category", "_found")
             )

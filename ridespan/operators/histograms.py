@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridespan.operators.joins import as_lookup, join_null_safe
+from ridespan.operators.joins import join_lookup
 
 DEFAULT_BINS = 50
 
@@ -49,7 +49,7 @@ def shared_histograms(
         F.expr(f"max(value) + {margin}").alias("high"),
     )
     if keys:
-        values = join_null_safe(values, as_lookup(ranges), keys)
+        values = join_lookup(values, ranges, keys, "inner")
     else:
         edges = ranges.first().asDict()
         values = values.withColumns({name: F.lit(edges[name]).cast("double") for name in edges})

@@ -27,26 +27,11 @@ def row_bytes(df: DataFrame) -> Column:
     return F.expr(" + ".join([f"{16 * (len(df.columns) + 1)}L", *lengths]))
 
 
-def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows.
-
-    The large side then needs no shuffle and a hot key does no harm. Beyond the limit the join
-    shuffles, and adaptive execution splits the partitions of hot keys.
-    """
-    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
-
-
 def table_bytes(table: DataFrame) -> int:
-    """Measure a flat table by :func:`row_bytes`; an empty one has 0."""
+    """Measure a table by :func:`row_bytes`; an empty one has 0."""
     return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Compute a table once, measure it, and mark it for broadcast if it proves small."""
-    table = checkpointed(table)
-    return broadcast_if_small(table, table_bytes(table))
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -85,11 +70,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join by broadcast if the lookup proves small, and by :func:`join_salted` otherwise.
 
-    Unless ``n_bytes`` gives its size, the lookup is computed once and measured.
+    Unless ``n_bytes`` gives its size, the lookup is computed once and measured. The keys of a
+    stream cannot be counted ahead, so a stream meets a large lookup in a plain join.
     """
     if n_bytes is None:
         lookup = checkpointed(lookup)
         n_bytes = table_bytes(lookup)
     if n_bytes <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return join_salted(rows, lookup, keys, how)
+    return (join_null_safe if rows.isStreaming else join_salted)(rows, lookup, keys, how)

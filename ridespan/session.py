@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ridespan.sources.files import hadoop_location
@@ -54,6 +54,19 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to spread work over, even if most executors have yet to be allocated."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -89,22 +102,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def rolling_checkpoint() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Like :func:`checkpointed` for the state of a loop, of which only the latest is needed.
+def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[RDD], RDD]]:
+    """Checkpoints for the state of a loop, of which only the latest is needed.
 
-    Each checkpoint made here is removed once the next is complete, and the last after the block.
+    Each is cached as well. It is released and removed once the next is complete, and the last
+    after the block.
     """
-    own_folders = []
+    shared_folder(spark)
+    own_states = []
 
     def remove_all_but(n_kept: int) -> None:
-        while len(own_folders) > n_kept:
-            file_system, path = own_folders.pop(0)
-            file_system.delete(path, True)
-
-    def advance(df: DataFrame) -> DataFrame:
-        state = checkpointed(df)
-        written_to = state._jdf.logicalPlan().rdd().getCheckpointFile().get()
-        own_folders.append(hadoop_location(df.sparkSession, written_to))
+        while len(own_states) > n_kept:
+            if written_to := own_states.pop(0).unpersist().getCheckpointFile():
+                file_system, path = hadoop_location(spark, written_to)
+                file_system.delete(path, True)
+
+    def advance(state: RDD) -> RDD:
+        own_states.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        state.checkpoint()
+        state.count()
         remove_all_but(1)
         return state
 

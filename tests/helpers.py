@@ -1,7 +1,6 @@
 """Building small inputs and comparing tables."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -67,18 +66,6 @@ def write_rows(path, rows, without=()):
     return str(path)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def final_plan(df):
     """The physical plan as it ended up after running."""
     df.collect()

@@ -1,15 +1,17 @@
+import re
+
 import numpy as np
 
 from ridespan.operators import joins
 from ridespan.operators.encoding import TargetEncoder
 from ridespan.plans import categories, sql
 from ridespan.preparation import MINUTES_CATEGORIES
+from ridespan.session import session_settings
 from tests.helpers import (
     assert_same_rows,
     assert_share,
     final_plan,
     run_sql,
-    session_settings,
     table,
     tuples,
 )
@@ -35,15 +37,15 @@ def test_a_rows_own_label_never_reaches_its_encoding(spark):
     assert before[1] != after[1]
 
 
-def test_a_lookup_beyond_the_size_limit_is_not_broadcast(spark, monkeypatch):
+def test_a_lookup_beyond_the_size_limit_is_salted_and_shuffled(spark, monkeypatch):
     df = table(spark, SCHEMA, ROWS)
     encoder = TargetEncoder.fit(df, ["zone"], "y")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small = encoder.transform(df)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
         large = encoder.transform(df)
-        assert "Broadcast" in final_plan(small)
-        assert "Broadcast" not in final_plan(large)
+        assert "SortMergeJoin" not in final_plan(small)
+        assert re.search("SortMergeJoin .*_category.*_salt", final_plan(large))
     assert tuples(large) == tuples(small)
 
 

@@ -11,7 +11,8 @@ from ridespan.functions.trips import (
     route_key,
     seconds_between,
 )
-from tests.helpers import INF, NAN, session_settings, table, tuples
+from ridespan.session import session_settings
+from tests.helpers import INF, NAN, table, tuples
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Australia/Lord_Howe"])
