@@ -1,40 +1,42 @@
 """Gradient boosting as a series of Spark aggregations over all rows.
 
 MLlib's ``GBTRegressor`` has no patience, cannot be cut at its best iteration, and scans the rows
-once for every level of every tree: 4,000 times for 500 trees of depth 8. Here trees are grown in
-a stagger. Each pass begins a few new trees, adds one level to every tree under way, and settles
-the step sizes of those that have reached full depth, so the same fit takes 58 passes. Several
-fits on the same rows, such as the trials of a search, share their passes.
+once for every level of every tree: 4,000 times for 500 trees of depth 8. Here each pass begins one
+tree, adds a level to every tree under way and finishes the oldest, so that fit takes 508 passes.
+Several fits on the same rows, such as the trials of a search, share their passes.
 
-In a pass, every partition sums its residuals by tree, node and bin; Spark shuffles those sums by
-tree, and the receiving tasks choose the splits. Only the splits are collected.
+Every level is chosen among all features and on all training rows. A tree's last level and its leaf
+values come from the residuals that all earlier trees leave, and the leaves are scaled by exactly
+the learning rate (Friedman, Annals of Statistics 2001). Its upper levels are chosen while the few
+trees just before it are still growing, on the residuals that they leave so far.
 
-A tree's shape is thus chosen on residuals that are some iterations old. Its step size is an exact
-line search on the residuals left by all trees before it (Friedman, Annals of Statistics 2001),
-so the training error never rises and the error curves are exact.
+In a pass, every partition sums its residuals by tree, node and bin. Only those sums leave a task.
+As in MLlib, the passes run on an RDD of blocks: planning a query for each would outlast its work.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ridespan.learning
 from ridespan.learning import tasks
 from ridespan.learning.settings import Settings
-from ridespan.learning.trees import Level, Tree, predict, to_bins
+from ridespan.learning.trees import Tree, predict, to_bins
 from ridespan.operators.columns import named
 from ridespan.operators.quantiles import equal_frequency_borders
-from ridespan.operators.split import DRAW, IS_VAL, fold_number
+from ridespan.operators.split import DRAW, IS_VAL
 from ridespan.session import (
     MAX_PARALLEL_JOBS,
     checkpointed,
@@ -50,13 +52,14 @@ cloudpickle.register_pickle_by_value(ridespan.learning)
 
 REPORT_EVERY = 100
 _MAX_FEATURES = 256
-_NEGLIGIBLE = 1e-20
-# The finished trees that tasks apply anew in every pass before a checkpoint pays off.
-_BACKLOG_PER_FIT, _BACKLOG_IN_ALL = 40, 120
+# Tasks apply the finished trees anew in every pass, until so many that a checkpoint pays off.
+_CHECKPOINT_EVERY = 25
 # With fewer rows a task's sums outweigh its work; with more, losing it costs too much.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 12_000, 32_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 24_000, 8_000_000
 # The most partial sums of one tree that a single task adds up.
 _FAN_IN = 512
+# Partial sums of up to this many cells in all are collected as they are, which saves a shuffle.
+_MAX_COLLECTED_CELLS = 2**21
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class Ensemble:
     base: float
     trees: Sequence[Tree]
 
-    def prediction(self, features: Sequence[str]) -> Column:
+    def prediction(self, features: Sequence[str | Column]) -> Column:
         """The model's output for numeric columns in training order; nulls are allowed."""
         borders, base, trees = self.borders, self.base, self.trees
 
@@ -76,7 +79,8 @@ class Ensemble:
             bins = to_bins([column.to_numpy(zero_copy_only=False) for column in columns], borders)
             return pa.array(base + predict(bins, trees))
 
-        return boosted_trees(*(named(feature).cast("double") for feature in features))
+        columns = (named(feature) if isinstance(feature, str) else feature for feature in features)
+        return boosted_trees(*(column.cast("double") for column in columns))
 
 
 @dataclass(frozen=True)
@@ -87,6 +91,8 @@ class Boosted:
     train_curve: Sequence[float]
     val_curve: Sequence[float]
     """Empty if there were no validation rows."""
+    val_mae_curve: Sequence[float]
+    """The mean absolute errors on the validation rows."""
 
     @property
     def best_iteration(self) -> int:
@@ -102,7 +108,8 @@ class Boosted:
 class BinnedRows:
     """Rows reduced to one byte per feature and checkpointed, ready for any number of fits."""
 
-    blocks: DataFrame
+    spark: SparkSession
+    blocks: RDD[tasks.Block]
     n_partitions: int
     borders: Sequence[Sequence[float]]
     border_count: int
@@ -110,6 +117,7 @@ class BinnedRows:
     n_val: int
     train_mean: float
     train_variance: float
+    val_variance: float | None
 
 
 def _partitions_for(spark: SparkSession, n_rows: int) -> int:
@@ -141,18 +149,18 @@ def _bin_staged_rows(rows: DataFrame, names: Sequence[str], border_count: int) -
     if False not in summary:
         raise ValueError("There are no labelled training rows to fit")
     n_train, mean, variance = summary[False]
-    n_val = summary[True][0] if True in summary else 0
+    n_val, _, val_variance = summary.get(True, (0, None, None))
     borders = [sorted(border for column, border in cuts if column == name) for name in names]
 
     n_partitions = _partitions_for(rows.sparkSession, n_train + n_val)
-    blocks = (
+    packed = (
         rows.repartition(n_partitions, DRAW)
-        .select(IS_VAL, fold_number(tasks.N_LOTS).alias("lot"), (rows.y - mean).alias("y"), *names)
-        .mapInArrow(partial(tasks.pack, borders=borders), tasks.BLOCKS)
-    )
-    return BinnedRows(
-        checkpointed(blocks), n_partitions, borders, border_count, n_train, n_val, mean, variance
+        .select(IS_VAL, (rows.y - mean).alias("y"), *names)
+        .mapInArrow(partial(tasks.pack, borders=borders), tasks.PACKED_BLOCKS)
     )
+    statistics = n_train, n_val, mean, variance, val_variance
+    blocks = checkpointed(packed).rdd.map(tasks.unpack)
+    return BinnedRows(rows.sparkSession, blocks, n_partitions, borders, border_count, *statistics)
 
 
 class _Fit:
@@ -163,16 +171,13 @@ class _Fit:
             raise ValueError(f"The rows were binned with border_count={rows.border_count}")
         self._rows = rows
         self._settings = settings
-        self._n_begun = 0
-        self._growing: dict[int, tuple[Level, ...]] = {}
-        self._grown: list[Tree] = []
+        self._growing: dict[int, Tree] = {}
         self._trees: list[Tree] = []
-        self._train_curve: list[float] = []
-        self._val_curve: list[float] = []
         self._line = 0
         self._n_stored = 0
+        self.result = Boosted(Ensemble(rows.borders, rows.train_mean, self._trees), [], [], [])
         self.finished = False
-        self._begin_trees()
+        self._begin_tree()
 
     @property
     def n_unstored(self) -> int:
@@ -181,125 +186,123 @@ class _Fit:
 
     def work(self) -> tasks.Work:
         """What the next pass has to compute."""
-        sprouts = {
-            tree: tasks.Sprout(levels, self._features_on_offer(tree, len(levels)))
-            for tree, levels in self._growing.items()
-        }
-        variance = self._train_curve[-1] ** 2 if self._trees else self._rows.train_variance
+        widths = [len(cuts) + 2 for cuts in self._rows.borders]
         recent = self._trees[self._n_stored :]
-        return tasks.Work(self._settings, self._line, recent, self._grown, sprouts, variance)
-
-    def advance(self, decisions: Mapping[int, Row]) -> None:
-        """Take in the results of a pass."""
-        if self._grown:
-            size = len(self._grown) + 1
-            self._settle(*np.frombuffer(decisions[tasks.PRODUCTS].numbers).reshape(2, size, size))
-        self._grown = []
-        for tree in sorted(self._growing):
-            decision = decisions[tree]
-            self._growing[tree] += ((bytes(decision.features), bytes(decision.borders)),)
-            if len(self._growing[tree]) == self._settings.depth:
-                self._grown.append(Tree(self._growing.pop(tree), np.frombuffer(decision.numbers)))
-        self._begin_trees()
+        return tasks.Work(self._settings, widths, self._line, recent, self._growing)
+
+    def advance(self, decisions: Mapping[int, Any]) -> None:
+        """Take in the results of a pass: the errors of the finished trees, and new levels."""
+        if self._trees:
+            self._note_errors(*decisions[tasks.ERRORS])
+        if self.finished:
+            return
+        for number, (levels, _) in list(self._growing.items()):
+            level, means = decisions[number]
+            self._growing[number] = Tree((*levels, level), self._settings.learning_rate * means)
+            if len(levels) + 1 == self._settings.depth:
+                self._trees.append(self._growing.pop(number))
+        self._begin_tree()
 
     def residuals_stored(self, line: int) -> None:
         """Note that this line of the blocks now reflects all finished trees."""
         self._line, self._n_stored = line, len(self._trees)
 
-    def result(self) -> Boosted:
-        """The trees and curves so far."""
-        ensemble = Ensemble(self._rows.borders, self._rows.train_mean, self._trees)
-        return Boosted(ensemble, self._train_curve, self._val_curve)
-
-    def _begin_trees(self) -> None:
-        end = min(self._n_begun + self._settings.trees_per_pass, self._settings.iterations)
-        self._growing.update(dict.fromkeys(range(self._n_begun, end), ()))
-        self._n_begun = end
-
-    def _features_on_offer(self, tree: int, level: int) -> dict[int, int]:
-        borders = self._rows.borders
-        random = np.random.default_rng([self._settings.seed, tree, level])
-        shuffled = random.permutation(len(borders))
-        offered = shuffled[: math.ceil(len(borders) * self._settings.feature_share)].tolist()
-        return {feature: len(borders[feature]) + 2 for feature in offered}
-
-    def _settle(self, train: np.ndarray, val: np.ndarray) -> None:
-        """Give the grown trees their step sizes, one after the other.
-
-        ``train`` and ``val`` hold the inner products among the residuals and the trees' outputs.
-        The residuals after each step are a ``mix`` of those series, so every error and slope
-        follows from the products without another look at the rows.
-        """
-        mix = np.eye(len(train))[0]
-        for position, tree in enumerate(self._grown, start=1):
-            slope, curvature = train[position] @ mix, train[position, position]
-            # A tree that found no split holds nothing but floating-point noise.
-            best_step = slope / curvature if curvature > _NEGLIGIBLE * train[0, 0] else 0
-            step = self._settings.learning_rate * np.clip(best_step, 0, 1)
-            mix[position] = -step
-            self._trees.append(Tree(tree.levels, tree.leaves * step))
-            self._train_curve.append(math.sqrt(max(mix @ train @ mix, 0) / self._rows.n_train))
-            if self._rows.n_val:
-                self._val_curve.append(math.sqrt(max(mix @ val @ mix, 0) / self._rows.n_val))
-
-            iteration = len(self._trees) - 1
-            out_of_patience = iteration - self.result().best_iteration == self._settings.patience
-            self.finished = out_of_patience or iteration + 1 == self._settings.iterations
-            if self._val_curve and (self.finished or iteration % REPORT_EVERY == 0):
-                log.info("Iteration %d: validation RMSE %.4f", iteration, self._val_curve[-1])
-            if self.finished:
-                return
-
-
-def _run_pass(blocks: DataFrame, n_partitions: int, works: Sequence[tasks.Work]) -> list[Row]:
-    """Scan all rows once; return one decision per growing tree and the products of each fit."""
-    sums = blocks.mapInArrow(partial(tasks.partial_sums, works=works), tasks.SUMS)
-    n_keys = sum(len(work.sprouts) + 1 for work in works)
-    if n_partitions > _FAN_IN:
-        n_salts = math.ceil(n_partitions / _FAN_IN)
-        sums = (
-            sums.withColumn("salt", F.spark_partition_id() % n_salts)
-            .repartition(min(n_partitions, n_keys * n_salts), "fit", "tree", "salt")
-            .drop("salt")
-            .mapInArrow(tasks.add_up, tasks.SUMS)
-        )
-    by_tree = sums.repartition(min(n_partitions, n_keys), "fit", "tree")
-    growing = [work._replace(recent=(), grown=()) for work in works]
-    return by_tree.mapInArrow(partial(tasks.decide, works=growing), tasks.DECISIONS).collect()
-
-
-def _advance_together(blocks: DataFrame, n_partitions: int, fits: Sequence[_Fit]) -> None:
+    def _begin_tree(self) -> None:
+        number = len(self._trees) + len(self._growing)
+        if number < self._settings.iterations:
+            self._growing[number] = Tree((), np.zeros(1))
+
+    def _note_errors(self, train: np.ndarray, val: np.ndarray) -> None:
+        rows, result, iteration = self._rows, self.result, len(self._trees) - 1
+        result.train_curve.append(math.sqrt(train[0] / rows.n_train))
+        if rows.n_val:
+            result.val_curve.append(math.sqrt(val[0] / rows.n_val))
+            result.val_mae_curve.append(val[1] / rows.n_val)
+        out_of_patience = iteration - result.best_iteration == self._settings.patience
+        self.finished = out_of_patience or iteration + 1 == self._settings.iterations
+        if rows.n_val and (self.finished or iteration % REPORT_EVERY == 0):
+            log.info("Iteration %d: validation RMSE %.4f", iteration, result.val_curve[-1])
+
+
+def _run_pass(blocks: RDD, n_partitions: int, works: Sequence[tasks.Work]) -> list[tuple]:
+    """Scan all rows once; return one decision per growing tree and the errors of each fit."""
+    sums = blocks.mapPartitions(partial(tasks.partial_sums, works=works))
+    decide = partial(tasks.decide, works=[work._replace(recent=(), growing={}) for work in works])
+    n_nodes = [len(tree.leaves) for work in works for tree in work.growing.values()]
+    n_cells = n_partitions * sum(n_nodes) * sum(works[0].widths)
+    if n_partitions <= _FAN_IN and n_cells <= _MAX_COLLECTED_CELLS:
+        return list(map(decide, tasks.add_up(sums.collect())))
+
+    n_keys, n_salts = len(n_nodes) + len(works), math.ceil(n_partitions / _FAN_IN)
+
+    def salted(partition: int, parts: Iterable[tasks.Sums]) -> Iterable[tuple]:
+        return (((*key, partition % n_salts), part) for key, part in parts)
+
+    if n_salts > 1:
+        n_tasks = min(n_partitions, n_keys * n_salts)
+        sums = sums.mapPartitionsWithIndex(salted).reduceByKey(np.add, n_tasks)
+        sums = sums.map(lambda total: (total[0][:2], total[1]))
+    return sums.reduceByKey(np.add, min(n_partitions, n_keys)).map(decide).collect()
+
+
+def _advance_together(blocks: RDD, n_partitions: int, fits: Sequence[_Fit]) -> None:
     decisions = [{} for _ in fits]
-    for decision in _run_pass(blocks, n_partitions, [fit.work() for fit in fits]):
-        decisions[decision.fit][decision.tree] = decision
+    for (position, tree), decision in _run_pass(blocks, n_partitions, [fit.work() for fit in fits]):
+        decisions[position][tree] = decision
     for fit, own_decisions in zip(fits, decisions):
         fit.advance(own_decisions)
 
 
-def _run_together(rows: BinnedRows, fits: Sequence[_Fit]) -> None:
-    """Run shared passes until all these fits have finished.
-
-    Tasks apply the trees finished since the last checkpoint to the stored residuals. Once too
-    many have piled up, the current residuals are stored instead.
-    """
+def _run_together(
+    rows: BinnedRows, fits: Sequence[_Fit], report: Callable[[_Fit], None], stop: threading.Event
+) -> None:
+    """Run shared passes until all these fits have finished, and report each as it does."""
     blocks = rows.blocks
-    with rolling_checkpoint() as checkpoint:
-        while fits := [fit for fit in fits if not fit.finished]:
-            backlog = [fit.n_unstored for fit in fits]
-            if sum(backlog) >= _BACKLOG_IN_ALL and max(backlog) >= _BACKLOG_PER_FIT:
+    with rolling_checkpoint(rows.spark) as checkpoint:
+        while fits and not stop.is_set():
+            if max(fit.n_unstored for fit in fits) >= _CHECKPOINT_EVERY:
                 catch_up = partial(tasks.catch_up, works=[fit.work() for fit in fits])
-                blocks = checkpoint(blocks.mapInArrow(catch_up, tasks.BLOCKS))
+                blocks = checkpoint(blocks.map(catch_up))
                 for line, fit in enumerate(fits):
                     fit.residuals_stored(line)
             _advance_together(blocks, rows.n_partitions, fits)
+            for fit in fits:
+                if fit.finished:
+                    report(fit)
+            fits = [fit for fit in fits if not fit.finished]
+
 
+def boost(
+    rows: BinnedRows,
+    candidates: Sequence[Settings],
+    on_finish: Callable[[int, Boosted], None] | None = None,
+) -> list[Boosted]:
+    """Fit one ensemble per settings. Validation rows serve only to measure and to stop.
 
-def boost(rows: BinnedRows, candidates: Sequence[Settings]) -> list[Boosted]:
-    """Fit one ensemble per settings. Validation rows serve only to measure and to stop."""
-    spark = rows.blocks.sparkSession
+    ``on_finish`` gets each fit's position and result as soon as it ends, one call at a time. The
+    rows are cached while the fits run; an executor that is lost rereads them from the checkpoint.
+    """
     fits = [_Fit(rows, settings) for settings in candidates]
+    one_at_a_time, stop = threading.Lock(), threading.Event()
+
+    def report(fit: _Fit) -> None:
+        if on_finish:
+            with one_at_a_time:
+                on_finish(fits.index(fit), fit.result)
+
+    def run_lane(lane: Sequence[_Fit]) -> None:
+        try:
+            _run_together(rows, lane, report, stop)
+        except BaseException:
+            stop.set()
+            raise
+
     # Where one pass cannot keep the cluster busy, the fits go through in several lanes at once.
-    room = spark.sparkContext.defaultParallelism // rows.n_partitions + 1
+    room = rows.spark.sparkContext.defaultParallelism // rows.n_partitions + 1
     n_lanes = min(room, len(fits), MAX_PARALLEL_JOBS)
-    in_parallel(spark, *(partial(_run_together, rows, fits[i::n_lanes]) for i in range(n_lanes)))
-    return [fit.result() for fit in fits]
+    rows.blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        in_parallel(rows.spark, *(partial(run_lane, fits[at::n_lanes]) for at in range(n_lanes)))
+    finally:
+        rows.blocks.unpersist()
+    return [fit.result for fit in fits]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +15,14 @@ from ridespan.operators.columns import require_columns
 from ridespan.operators.encoding import FOLD, N_FOLDS, TargetEncoder, encoded_name
 from ridespan.operators.literals import literal_table
 from ridespan.operators.metrics import regression_errors
-from ridespan.operators.split import DRAW, IS_VAL, fold_number
+from ridespan.operators.split import IS_VAL, fold_number
 from ridespan.preparation import Prepared, Recipe
 
 PREDICTION = "prediction"
 
 
-def _tree_inputs(recipe: Recipe) -> list[str]:
+def tree_inputs(recipe: Recipe) -> list[str]:
+    """The numeric column that stands for each feature once categories are encoded."""
     return [encoded_name(name) if name in recipe.categorical else name for name in recipe.features]
 
 
@@ -36,7 +37,7 @@ class DurationModel:
 
     def prediction(self) -> Column:
         """The prediction for rows that the encoder has transformed."""
-        return self.ensemble.prediction(_tree_inputs(self.recipe))
+        return self.ensemble.prediction(tree_inputs(self.recipe))
 
     def score(self, prepared_trips: DataFrame) -> DataFrame:
         """Add ``prediction`` to trips that already have their features."""
@@ -65,6 +66,7 @@ class Trained:
     n_train: int
     n_val: int
     train_variance: float
+    val_variance: float | None
 
     @property
     def train_rmse(self) -> float:
@@ -82,6 +84,15 @@ class Trained:
         """The share of the training variance that the kept model explains."""
         return 1 - self.train_rmse**2 / self.train_variance if self.train_variance else 1.0
 
+    def validation_errors(self) -> dict[str, float]:
+        """The kept model's ``val_rmse``, ``val_mae`` and ``val_r2``."""
+        if not self.n_val:
+            raise ValueError("There are no validation rows to measure the model on")
+        best = self.history.best_iteration
+        rmse = self.history.val_curve[best]
+        r2 = 1 - rmse**2 / self.val_variance if self.val_variance else float(rmse == 0)
+        return {"val_rmse": rmse, "val_mae": self.history.val_mae_curve[best], "val_r2": r2}
+
     def curve(self, spark: SparkSession) -> DataFrame:
         """Training and validation error after each iteration, with the best one marked."""
         history = self.history
@@ -114,31 +125,27 @@ class Trainer:
         training = folded.where(~F.col(IS_VAL))
         self._encoder = TargetEncoder.fit(training, recipe.categorical, recipe.label, N_FOLDS)
         encoded = self._encoder.transform_out_of_fold(folded)
-        self._rows = bin_rows(encoded, _tree_inputs(recipe), recipe.label, border_count)
-
-    def fit(self, candidates: Sequence[Settings]) -> list[Trained]:
-        """Fit one model per settings, all in the same passes over the rows."""
-        rows, recipe = self._rows, self._prepared.recipe
-        return [
-            Trained(
-                DurationModel(recipe, settings, self._encoder, history.best_ensemble()),
-                history,
-                rows.n_train,
-                rows.n_val,
-                rows.train_variance,
+        self._rows = bin_rows(encoded, tree_inputs(recipe), recipe.label, border_count)
+
+    def fit(
+        self,
+        candidates: Sequence[Settings],
+        on_finish: Callable[[int, Trained], None] | None = None,
+    ) -> list[Trained]:
+        """Fit one model per settings in shared passes; ``on_finish`` gets each as it ends."""
+        rows, recipe, results = self._rows, self._prepared.recipe, {}
+
+        def finish(position: int, history: Boosted) -> None:
+            settings, ensemble = candidates[position], history.best_ensemble()
+            model = DurationModel(recipe, settings, self._encoder, ensemble)
+            results[position] = Trained(
+                model, history, rows.n_train, rows.n_val, rows.train_variance, rows.val_variance
             )
-            for settings, history in zip(candidates, boost(rows, candidates))
-        ]
-
-    def validate(self, models: Sequence[DurationModel]) -> DataFrame:
-        """Validation errors of this trainer's models by ``position`` in the list, in one scan."""
-        label = self._prepared.recipe.label
-        predictions = F.array(*(model.prediction() for model in models))
-        encoded = self._encoder.transform(self._prepared.validation())
-        # So many trees cost far more per row than a shuffle that evens out the tasks.
-        spread = encoded.repartition(self._rows.n_partitions, DRAW)
-        scored = spread.select(label, F.posexplode(predictions).alias("position", PREDICTION))
-        return regression_errors(scored, label, keys=["position"])
+            if on_finish:
+                on_finish(position, results[position])
+
+        boost(rows, candidates, finish)
+        return [results[position] for position in range(len(candidates))]
 
 
 def train(prepared: Prepared, settings: Settings) -> Trained:

@@ -19,19 +19,12 @@ class Settings:
     min_data_in_leaf: int = 1
     l2_leaf_reg: float = 3.0
     """Added to a leaf's row count, which pulls small leaves towards zero."""
-    random_strength: float = 1.0
-    """Noise on the gain of each split, in units of the residual variance."""
-    bagging_temperature: float = 0.0
-    """How unevenly rows are weighted while splits are chosen; 0 weighs all alike."""
     grow_policy: str = SYMMETRIC
     """Whether the nodes of a level share one split or each choose their own."""
-    feature_share: float = 0.5
-    """The share of features on offer at each level; it keeps trees of one pass from agreeing."""
-    trees_per_pass: int = 10
-    """Trees begun in each pass over the rows. Fewer cost more passes but see fresher residuals."""
     patience: int | None = None
     """Stop after this many iterations without a lower validation error."""
     seed: int = 42
+    """Seeds the candidates of a search. A fit itself draws nothing."""
 
     def __post_init__(self) -> None:
         def is_whole(number: float, low: int, high: float = float("inf")) -> bool:
@@ -44,11 +37,7 @@ class Settings:
             "border_count": is_whole(self.border_count, 1, 254),
             "min_data_in_leaf": is_whole(self.min_data_in_leaf, 0),
             "l2_leaf_reg": self.l2_leaf_reg >= 0,
-            "random_strength": self.random_strength >= 0,
-            "bagging_temperature": self.bagging_temperature >= 0,
             "grow_policy": self.grow_policy in (SYMMETRIC, DEPTHWISE),
-            "feature_share": 0 < self.feature_share <= 1,
-            "trees_per_pass": is_whole(self.trees_per_pass, 1),
             "patience": self.patience is None or is_whole(self.patience, 1),
             "seed": is_whole(self.seed, 0),
         }

@@ -1,4 +1,4 @@
-"""The ``mapInArrow`` functions of a boosting pass.
+"""What tasks do in a boosting pass.
 
 A task streams over its blocks of rows and keeps only sums, whose size follows from the settings.
 It holds no state between passes, so Spark can run it again anywhere.
@@ -7,60 +7,40 @@ It holds no state between passes, so Spark can run it again anywhere.
 from __future__ import annotations
 
 import gc
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from ridespan.learning.settings import Settings
-from ridespan.learning.trees import Level, Tree, best_splits, histogram, predict, to_bins
+from ridespan.learning.trees import Tree, best_splits, histogram, locate, predict, to_bins
 
 Batches = Iterator[pa.RecordBatch]
+Block = tuple[bool, np.ndarray, np.ndarray]
+"""Whether some rows are for validation, their bins, and a line of residuals for each fit."""
+Sums = tuple[tuple[int, int], np.ndarray]
+"""The numbers of a fit and of one of its trees, with what was summed for them."""
 
-BLOCKS = "is_val boolean, lots binary, bins binary, residuals binary"
-SUMS = "fit bigint, tree bigint, sums binary"
-DECISIONS = "fit bigint, tree bigint, features binary, borders binary, numbers binary"
-# In place of a tree number, this marks the inner products of residuals and grown trees.
-PRODUCTS = -1
+PACKED_BLOCKS = "is_val boolean, bins binary, residuals binary"
+# In place of a tree number, this marks the squared and absolute errors of both splits.
+ERRORS = -1
 
-N_LOTS = 256
 _BLOCK_ROWS = 50_000
-# Even with no random strength a trace of noise is kept, to settle ties the same way every time.
-_LEAST_NOISE = 1e-6
-
-
-class Sprout(NamedTuple):
-    """A tree that needs another level."""
-
-    levels: tuple[Level, ...]
-    widths: dict[int, int]
-    """The features on offer for that level, each with its number of bins."""
 
 
 class Work(NamedTuple):
     """What one fit needs from a pass."""
 
     settings: Settings
+    widths: Sequence[int]
+    """The number of bins of each feature."""
     line: int
     """Which line of a block's residuals is this fit's."""
     recent: Sequence[Tree]
     """Finished trees that the stored residuals do not reflect yet."""
-    grown: Sequence[Tree]
-    """Trees of full depth that still need their step size."""
-    sprouts: Mapping[int, Sprout]
-    variance: float
-
-
-class _Block(NamedTuple):
-    is_val: bool
-    lots: np.ndarray
-    bins: np.ndarray
-    residuals: np.ndarray
-
-    def residuals_of(self, work: Work) -> np.ndarray:
-        return self.residuals[work.line] - predict(self.bins, work.recent)
+    growing: Mapping[int, Tree]
+    """The trees that need another level, oldest first, each with its output so far."""
 
 
 def _spare_imports_from_collection() -> None:
@@ -69,27 +49,6 @@ def _spare_imports_from_collection() -> None:
         gc.freeze()
 
 
-def _batch(schema: str, rows: Sequence[Sequence]) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(", ")]
-    columns = [
-        [value.tobytes() if isinstance(value, np.ndarray) else value for value in column]
-        for column in zip(*rows)
-    ]
-    return pa.record_batch(columns, names)
-
-
-def _blocks(batches: Batches) -> Iterator[_Block]:
-    for batch in batches:
-        for is_val, lots, bins, residuals in zip(*batch.columns):
-            lots = np.frombuffer(lots.as_buffer(), np.uint8)
-            yield _Block(
-                is_val.as_py(),
-                lots,
-                np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(lots)),
-                np.frombuffer(residuals.as_buffer()).reshape(-1, len(lots)),
-            )
-
-
 def _gathered(batches: Batches) -> Iterator[pa.Table]:
     """Join Arrow batches into tables large enough for array calls to pay off."""
     waiting = []
@@ -103,83 +62,65 @@ def _gathered(batches: Batches) -> Iterator[pa.Table]:
 
 
 def pack(batches: Batches, borders: Sequence[Sequence[float]]) -> Batches:
-    """Turn rows of ``(is_val, lot, residual, *features)`` into blocks of one split each."""
+    """Turn rows of ``(is_val, residual, *features)`` into packed blocks of one split each."""
     for table in _gathered(batches):
-        is_val, lots, residuals, *features = (column.to_numpy() for column in table.columns)
-        lots, bins = lots.astype(np.uint8), to_bins(features, borders)
+        is_val, residuals, *features = (column.to_numpy() for column in table.columns)
+        bins = to_bins(features, borders)
         for side in np.unique(is_val).tolist():
             rows = is_val == side
-            yield _batch(BLOCKS, [(side, lots[rows], bins[:, rows], residuals[rows])])
+            values = [side], [bins[:, rows].tobytes()], [residuals[rows].tobytes()]
+            yield pa.record_batch(list(values), ["is_val", "bins", "residuals"])
 
 
-def catch_up(batches: Batches, works: Sequence[Work]) -> Batches:
-    """Rewrite blocks with the current residuals, one line for each fit."""
-    for block in _blocks(batches):
-        residuals = np.stack([block.residuals_of(work) for work in works])
-        yield _batch(BLOCKS, [block._replace(residuals=residuals)])
+def unpack(row: tuple[bool, bytes, bytes]) -> Block:
+    """The block that :func:`pack` has put in a row."""
+    is_val, bins, residuals = row
+    residuals = np.frombuffer(residuals)
+    return is_val, np.frombuffer(bins, np.uint8).reshape(-1, len(residuals)), residuals[None]
 
 
-def _bagging_weights(settings: Settings, tree: int) -> np.ndarray:
-    draws = np.random.default_rng([settings.seed, tree]).exponential(size=N_LOTS)
-    weights = draws**settings.bagging_temperature
-    return weights / weights.mean()
+def _residuals(block: Block, work: Work) -> np.ndarray:
+    _, bins, stored = block
+    return stored[work.line] - predict(bins, work.recent)
 
 
-def _emit(schema: str, rows: Sequence[Sequence]) -> Batches:
-    for start in range(0, len(rows), 64):
-        yield _batch(schema, rows[start : start + 64])
+def catch_up(block: Block, works: Sequence[Work]) -> Block:
+    """The block with the current residuals, one line for each fit."""
+    return *block[:2], np.stack([_residuals(block, work) for work in works])
 
 
-def partial_sums(batches: Batches, works: Sequence[Work]) -> Batches:
-    """A partition's share of every sprout's histogram and every fit's inner products."""
-    _spare_imports_from_collection()
-    sums = defaultdict(float)
-    for block in _blocks(batches):
-        for fit, work in enumerate(works):
-            residuals = block.residuals_of(work)
-            if work.grown:
-                series = np.stack([residuals, *(predict(block.bins, [t]) for t in work.grown)])
-                products = np.zeros((2, len(series), len(series)))
-                products[int(block.is_val)] = series @ series.T
-                sums[fit, PRODUCTS] += products
-            if block.is_val:
-                continue
-            plain = residuals + 1j
-            for tree, (levels, widths) in work.sprouts.items():
-                tallies = plain
-                # The sums of the last level become leaf values, so they are never weighted.
-                if work.settings.bagging_temperature and len(levels) + 1 < work.settings.depth:
-                    tallies = plain.copy()
-                    tallies.real *= _bagging_weights(work.settings, tree).take(block.lots)
-                sums[fit, tree] += histogram(block.bins, tallies, levels, widths)
-    yield from _emit(SUMS, [(*key, total) for key, total in sums.items()])
-
-
-def _totals(batches: Batches) -> dict[tuple[int, int], np.ndarray]:
-    totals = defaultdict(float)
-    for batch in batches:
-        for fit, tree, sums in zip(*batch.columns):
-            totals[fit.as_py(), tree.as_py()] += np.frombuffer(sums.as_buffer())
-    return totals
+def add_up(parts: Iterable[Sums]) -> list[Sums]:
+    """Merge sums that belong to the same tree."""
+    totals = {}
+    for key, sums in parts:
+        totals[key] = totals[key] + sums if key in totals else sums
+    return list(totals.items())
 
 
-def add_up(batches: Batches) -> Batches:
-    """Merge partial sums that belong to the same tree."""
-    yield from _emit(SUMS, [(*key, total) for key, total in _totals(batches).items()])
+def _block_sums(block: Block, works: Sequence[Work]) -> Iterator[Sums]:
+    is_val, bins, _ = block
+    for fit, work in enumerate(works):
+        residuals = _residuals(block, work)
+        errors = np.zeros((2, 2))
+        errors[int(is_val)] = residuals @ residuals, np.abs(residuals).sum()
+        yield (fit, ERRORS), errors
+        if not is_val:
+            tallies = residuals + 1j
+            for number, (levels, leaves) in work.growing.items():
+                nodes = locate(bins, levels)
+                yield (fit, number), histogram(bins, tallies, nodes, len(leaves), work.widths)
+                tallies.real -= leaves.take(nodes)
 
 
-def decide(batches: Batches, works: Sequence[Work]) -> Batches:
-    """Add up all partial sums of a tree and choose its next level. Inner products pass through."""
+def partial_sums(blocks: Iterable[Block], works: Sequence[Work]) -> list[Sums]:
+    """A partition's share of every fit's errors and of every growing tree's histogram."""
     _spare_imports_from_collection()
-    decisions = []
-    for (fit, tree), total in _totals(batches).items():
-        if tree == PRODUCTS:
-            decisions.append((fit, tree, b"", b"", total))
-            continue
-        settings, (levels, widths) = works[fit].settings, works[fit].sprouts[tree]
-        scale = max(settings.random_strength, _LEAST_NOISE) * works[fit].variance
-        random = np.random.default_rng([settings.seed, tree, len(levels), 1])
-        noise = random.normal(0, scale, sum(widths.values()))
-        level, means = best_splits(total.view(complex), widths, settings, noise)
-        decisions.append((fit, tree, *level, means))
-    yield from _emit(DECISIONS, decisions)
+    return add_up(part for block in blocks for part in _block_sums(block, works))
+
+
+def decide(total: Sums, works: Sequence[Work]) -> tuple:
+    """Turn a tree's whole histogram into its next level and node means. Errors pass through."""
+    (fit, tree), sums = total
+    if tree == ERRORS:
+        return total
+    return (fit, tree), best_splits(sums, works[fit].widths, works[fit].settings)

@@ -15,6 +15,7 @@ from ridespan.learning.settings import SYMMETRIC, Settings
 
 # No bin lies above this border, so a node that has it sends all its rows left.
 _NO_SPLIT = 255
+_TIE = 1e-9
 
 Level = tuple[bytes, bytes]
 """The features and the borders of the nodes at one depth; a single one if all nodes share it."""
@@ -64,34 +65,39 @@ def predict(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
 
 
 def histogram(
-    bins: np.ndarray, tallies: np.ndarray, levels: Sequence[Level], widths: dict[int, int]
+    bins: np.ndarray, tallies: np.ndarray, nodes: np.ndarray, n_nodes: int, widths: Sequence[int]
 ) -> np.ndarray:
-    """The rows' tallies summed by node and bin, with the features of ``widths`` end to end.
+    """The rows' tallies summed by node and bin, with the bins of all features end to end.
 
     A tally is ``residual + 1j``: one complex addition keeps both the sum and the row count.
     """
-    n_bins = sum(widths.values())
-    cells = np.zeros(2 ** len(levels) * n_bins, complex)
-    starts, offset = locate(bins, levels) * n_bins, 0
-    for feature, width in widths.items():
-        np.add.at(cells[offset:], starts + bins[feature], tallies)
+    cells = np.zeros(n_nodes * sum(widths), complex)
+    starts, offset = nodes * sum(widths), 0
+    for line, width in zip(bins, widths):
+        np.add.at(cells[offset:], starts + line, tallies)
         offset += width
     return cells
 
 
+def _first_of_the_best(gains: np.ndarray) -> np.ndarray:
+    """Gains that differ only by rounding count as tied, whatever order their sums ran in."""
+    best = gains.max(axis=-1, keepdims=True)
+    return (gains >= best - _TIE * np.abs(best)).argmax(axis=-1)
+
+
 def _shared_if_equal(numbers: np.ndarray) -> bytes:
     return bytes(numbers[: None if np.ptp(numbers) else 1].tolist())
 
 
 def best_splits(
-    cells: np.ndarray, widths: dict[int, int], settings: Settings, noise: np.ndarray
+    cells: np.ndarray, widths: Sequence[int], settings: Settings
 ) -> tuple[Level, np.ndarray]:
     """The level that lowers the squared error most, and the mean residual of each new node."""
-    sizes = list(widths.values())
-    cells = cells.reshape(-1, sum(sizes))
-    whole = cells[:, : sizes[0]].sum(axis=1, keepdims=True)
+    feature_of = np.repeat(np.arange(len(widths)), widths)
+    cells = cells.reshape(-1, len(feature_of))
+    whole = cells[:, : widths[0]].sum(axis=1, keepdims=True)
     # Each feature's bins add up to the whole node, so earlier features are easy to take off.
-    left = cells.cumsum(axis=1) - whole * np.repeat(np.arange(len(sizes)), sizes)
+    left = cells.cumsum(axis=1) - whole * feature_of
     right = whole - left
 
     def mean(tally: np.ndarray) -> np.ndarray:
@@ -103,13 +109,13 @@ def best_splits(
     allowed = np.minimum(left.imag, right.imag) >= smallest
     nodes = np.arange(len(gain))
     if settings.grow_policy == SYMMETRIC:
-        best = np.full(len(gain), np.argmax((gain * allowed).sum(axis=0) + noise))
+        best = np.full(len(gain), _first_of_the_best((gain * allowed).sum(axis=0)))
     else:
-        best = np.where(allowed, gain + noise, -np.inf).argmax(axis=1)
+        best = _first_of_the_best(np.where(allowed, gain, -np.inf))
 
     splits = allowed[nodes, best]
-    features = np.repeat(list(widths), sizes)[best]
-    borders = np.where(splits, np.concatenate([np.arange(n) for n in sizes])[best], _NO_SPLIT)
+    features = feature_of[best]
+    borders = np.where(splits, best - np.searchsorted(feature_of, features), _NO_SPLIT)
     went_left = np.where(splits, left[nodes, best], whole[:, 0])
     means = mean(np.column_stack([went_left, whole[:, 0] - went_left])).ravel()
     return (_shared_if_equal(features), _shared_if_equal(borders)), means
