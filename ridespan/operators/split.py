@@ -1,7 +1,8 @@
 """Repeatable random splits of rows that have no key.
 
 Each row gets a ``draw``, a hash of its contents, so a split survives retries and does not depend
-on row order, file layout or time zone. Validation flags and folds are both read off the draw.
+on row order, file layout, time zone or any unrelated row. Validation flags and folds are both read
+off the draw.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ from pyspark.sql import functions as F
 
 from ridespan.functions.numbers import DEFAULT_SEED
 from ridespan.operators.columns import quoted
+from ridespan.operators.joins import join_lookup, table_bytes
 from ridespan.operators.quantiles import values_at_ranks
-from ridespan.session import checkpointed, parallelism, staged
+from ridespan.session import checkpointed, parallelism, staged_briefly
 
 DRAW = "_draw"
 IS_VAL = "is_val"
 VALIDATION_SHARE = 0.2
 
-_LOTS = 2**16
-# The most rows a lot may hold, given its fair share: generous, and beyond the reach of chance.
-_LOT_LIMIT = "4 * fair + 6 * sqrt(fair) + 3"
+# So many rows may share a draw without the shares of a split straying far.
+MAX_SHARING_ROWS = 4
 # A large group of copies is cut into long spans, and those into runs that one task writes out.
 _SPAN, _RUN = 2**26, 2**12
 
@@ -32,22 +33,26 @@ def _count_up(first: str, last: str, step: int) -> Column:
     return F.expr(f"explode(sequence({first}, least({last}, _last), {step}L))")
 
 
+def _row_hash(names: Sequence[str], seed: int) -> Column:
+    # The hash skips nulls, so the null flags keep (1, null) apart from (null, 1).
+    hashed = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, sorted(names)))
+    return F.expr(f"xxhash64({seed}, {hashed})")
+
+
 def _count_copies(df: DataFrame, seed: int, ignore: Sequence[str] = ()) -> DataFrame:
     """The distinct rows, each with its ``_hash`` and the ``_first`` and ``_last`` of its copies.
 
     Rows that differ only in ignored columns hash alike and are numbered on from one another.
     """
     names = list(map(quoted, df.columns))
-    contents = [quoted(name) for name in sorted(df.columns) if name not in ignore]
-    # The hash skips nulls, so the null flags keep (1, null) apart from (null, 1).
-    hashed = ", ".join(f"{name}, {name} IS NULL" for name in contents)
+    contents = [name for name in df.columns if name not in ignore]
     end = F.col("_n")
     if len(contents) < len(names):
-        end = F.sum(end).over(Window.partitionBy(*contents).orderBy(*names))
+        end = F.sum(end).over(Window.partitionBy(*map(quoted, contents)).orderBy(*names))
     groups = df.groupBy(*names).agg(F.count("*").alias("_n"))
     return groups.select(
         *names,
-        F.expr(f"xxhash64({seed}, {hashed})").alias("_hash"),
+        _row_hash(contents, seed).alias("_hash"),
         (end - F.col("_n")).alias("_first"),
         (end - 1).alias("_last"),
     )
@@ -71,34 +76,39 @@ def _draw_per_copy(groups: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_lots(df: DataFrame, lot: str) -> list[int]:
-    """The lots over their limit. No list in here can be longer than ``_LOTS``."""
-    sizes = df.groupBy(F.expr(lot).alias("lot")).agg(F.count("*").alias("n"))
-    suspects = sizes.selectExpr(
-        f"sum(n) / {_LOTS} AS fair", "collect_list((lot, n)) FILTER (WHERE n > 1) AS lots"
-    )
-    return sorted(suspects.selectExpr(f"filter(lots, it -> it.n > {_LOT_LIMIT}).lot").first()[0])
+def _part_crowds(
+    drawn: DataFrame, max_sharing: int, seed: int, ignore: Sequence[str] = ()
+) -> DataFrame:
+    """Where too many rows share a draw, give each the hash of its contents and its copy number.
+
+    Only the draws are counted, and only the rows of such crowds are regrouped.
+    """
+    sizes = drawn.groupBy(DRAW).agg(F.count("*").alias("_size"))
+    crowds = checkpointed(sizes.where(F.col("_size") > max_sharing))
+    n_bytes = table_bytes(crowds)
+    if not n_bytes:
+        return drawn
+    marked, alone = join_lookup(drawn, crowds, [DRAW], n_bytes=n_bytes), F.col("_size").isNull()
+    copies = checkpointed(_count_copies(marked.where(~alone).drop(DRAW, "_size"), seed, ignore))
+    return marked.where(alone).drop("_size").unionByName(_draw_per_copy(copies))
 
 
 def with_draws(
     df: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED, ignore: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a draw that hashes the ``identity`` columns, which needs no shuffle.
+    """Add a draw that hashes the ``identity`` columns.
 
-    Rows with the same identity share a draw, so a trip and its repeat fall on the same side. A
-    large group of them would tip the shares, though. One narrow pass deals the draws into lots
-    and looks for crowded ones; only their rows are shuffled, to get draws of their own. Those
-    are the same with and without the columns in ``ignore``.
+    Up to ``MAX_SHARING_ROWS`` rows of one identity share a draw, so a trip and its repeat fall on
+    the same side. A larger group would tip the shares, so each of its rows gets a draw of its own,
+    which is the same with and without the columns in ``ignore``.
     """
-    draw = f"xxhash64({seed}, {', '.join(map(quoted, identity))})"
-    lot = f"pmod({draw}, {_LOTS})"
-    drawn = df.selectExpr("*", f"{draw} AS {DRAW}")
-    crowded = _crowded_lots(df, lot)
-    if not crowded:
-        return drawn
-    in_crowd = F.expr(f"{lot} IN ({', '.join(map(str, crowded))})")
-    crowd = checkpointed(_count_copies(df.where(in_crowd), seed, ignore))
-    return drawn.where(~in_crowd).unionByName(_draw_per_copy(crowd))
+    draw = F.expr(f"xxhash64({seed}, {', '.join(map(quoted, identity))})")
+    return _part_crowds(df.withColumn(DRAW, draw), MAX_SHARING_ROWS, seed, ignore)
+
+
+def with_own_draws(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a draw that no two rows share, not even copies."""
+    return _part_crowds(df.withColumn(DRAW, _row_hash(df.columns, seed)), 1, seed)
 
 
 def _check_share(share: float) -> None:
@@ -126,8 +136,9 @@ def exact_split(
     """
     _check_share(share)
     parts, whole = Fraction(share).limit_denominator(10**6).as_integer_ratio()
-    drawn = _draw_per_copy(staged(_count_copies(df, seed)))
+    drawn = with_own_draws(df, seed)
     last_chosen = f"(total * {parts} + {whole - 1}) div {whole} - 1"
-    cut = values_at_ranks(drawn.selectExpr(f"{DRAW} AS value", "1L AS n"), [last_chosen]).first()
+    with staged_briefly(drawn.selectExpr(f"{DRAW} AS value", "1L AS n")) as draws:
+        cut = values_at_ranks(draws, [last_chosen]).first()
     chosen = F.col(DRAW) <= cut.value if cut else F.lit(False)
     return drawn.withColumn(IS_VAL, chosen).drop(DRAW)

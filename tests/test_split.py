@@ -42,6 +42,13 @@ def test_only_the_seed_changes_a_split(crowded, splitter):
     assert tuples(splitter(crowded, seed=7)) != first
 
 
+@pytest.mark.parametrize("rows_per_trip", [1, 4, 6])
+def test_unrelated_rows_move_no_row(spark, rows_per_trip):
+    own = spark.range(200 * rows_per_trip).selectExpr("id % 200 AS trip", "id % 600 AS fare")
+    unrelated = spark.range(300_000).selectExpr("greatest(id, 100000) AS trip", "0L AS fare")
+    assert tuples(split(own.union(unrelated)).where("trip < 200")) == tuples(split(own))
+
+
 def test_an_ignored_column_does_not_move_any_row(crowded):
     filed = crowded.withColumn("file", F.spark_partition_id())
     tagged = with_draws(filed, ["trip"], ignore=["file"])
