@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_claim_lock = threading.Lock()
 
 
 def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -21,38 +23,75 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, _PATH_CLASS)
         self._fs, self._root = hadoop_location(spark, self.path)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
-        return self._fs.exists(self._hadoop_path(self._root, name))
+        return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a pattern such as ``*/notes``."""
+        return bool(self._fs.globStatus(self._entry(pattern)))
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the folder's entries that match a pattern, sorted."""
         if not self._fs.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._fs.listStatus(self._root, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The contents of a UTF-8 file."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path}/{name}")
-        stream = self._fs.open(self._hadoop_path(self._root, name))
+        stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        target = self._hadoop_path(self._root, name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        """Create a file that appears whole or not at all. An existing file is never replaced.
+
+        Between racing applications this needs a file system whose rename refuses an existing
+        target in one step, such as HDFS. On local disks and S3, let only one of them write.
+        """
+        draft, target = self._entry(self._draft(text)), self._entry(name)
+        with _claim_lock:
+            self._fs.mkdirs(target.getParent())
+            if self._fs.exists(target) or not self._fs.rename(draft, target):
+                self._fs.delete(draft, False)
+                raise FileExistsError(f"{self.path}/{name}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Give a file new contents all at once, or create it."""
+        self.put_in_place(self._draft(text), name)
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Make a finished file the new version of the file ``name``."""
+        jvm, configuration = self._spark._jvm, self._spark._jsc.hadoopConfiguration()
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), configuration)
+        context.rename(self._entry(draft), self._entry(name), options)
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._hadoop_path(self._root, name)
+
+    def _draft(self, text: str) -> str:
+        name = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+        return name

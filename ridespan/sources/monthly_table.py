@@ -20,6 +20,7 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._months: dict[str, StoredTable] = {}
 
     def load(self, file: str, month: str) -> None:
         """Store a file as the rows of ``month``, in place of any earlier copy of that month.
@@ -28,7 +29,7 @@ class MonthlyTable:
         """
         stored = self._month(month)
         trips = read_months(self._spark, [(month, str(file))], strict=True)
-        stored.write(trips, {"file": str(file)})
+        stored.replace(trips, notes={"file": str(file)})
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The given months, or all. A column is null in the months that came without it."""
@@ -50,4 +51,6 @@ class MonthlyTable:
     def _month(self, month: str) -> StoredTable:
         if not _MONTH_FORMAT.fullmatch(month):
             raise ValueError(f"A month is written like 2024-01, not {month!r}")
-        return StoredTable(self._spark, f"{self._folder.path}/{month}")
+        if month not in self._months:
+            self._months[month] = StoredTable(self._spark, f"{self._folder.path}/{month}")
+        return self._months[month]

@@ -2,8 +2,10 @@
 
 Spark writes each delivery of rows to a new folder; a small numbered receipt that names the folder
 is created afterwards. Readers go by the receipts, so a stopped job leaves nothing visible and
-the earlier state stays readable. Nothing is overwritten or deleted; each table can list its
-superseded folders for a housekeeping job. Receipts must be kept.
+the earlier state stays readable.
+
+A writer removes its own superseded folders, one change late so that running reads can finish.
+What earlier jobs left behind is only listed, for a housekeeping job. Receipts must be kept.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridespan.operators.columns import select_columns, union_by_name
-from ridespan.sources.files import Folder
+from ridespan.sources.files import Folder, hadoop_location
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,11 @@ class Receipt:
     schema: StructType
     notes: Mapping[str, Any]
 
+    @property
+    def folder(self) -> str:
+        """The folder's name within its table."""
+        return self.path.rpartition("/")[2]
+
 
 def read_parquet_deliveries(spark: SparkSession, receipts: Iterable[Receipt]) -> DataFrame:
     """Stack Parquet deliveries by column name, with one scan for all that share a schema."""
@@ -46,21 +53,25 @@ def read_parquet_deliveries(spark: SparkSession, receipts: Iterable[Receipt]) ->
 class StoredTable:
     """A series of deliveries, read either as versions that replace each other or as a log."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._format = file_format
-        self._options = options
+        self._folder = Folder(spark, self.path)
         self._receipts = Folder(spark, f"{self.path}/_receipts")
+        self._known: dict[int, Receipt] = {}
+        self._own_folders: dict[int, str] = {}
+
+    def receipt(self, number: int) -> Receipt:
+        """The receipt of a finished delivery. It never changes, so it is fetched only once."""
+        if number not in self._known:
+            entry = json.loads(self._receipts.read_text(f"{number:06d}"))
+            path, schema = f"{self.path}/{entry['folder']}", StructType.fromJson(entry["schema"])
+            self._known[number] = Receipt(number, path, schema, entry["notes"])
+        return self._known[number]
 
     def receipts(self) -> Iterator[Receipt]:
         """The receipts of all finished deliveries, newest first."""
-        for number in reversed(range(self.next_number())):
-            entry = json.loads(self._receipts.read_text(f"{number:06d}"))
-            schema = StructType.fromJson(entry["schema"])
-            yield Receipt(number, f"{self.path}/{entry['folder']}", schema, entry["notes"])
+        return map(self.receipt, reversed(range(self.next_number())))
 
     def newest(self) -> Receipt | None:
         """The receipt of the last finished delivery, if there is one."""
@@ -78,9 +89,11 @@ class StoredTable:
         limit = next(filter(is_free, (2**power - 1 for power in count())))
         return bisect_left(range(limit), True, lo=(limit + 1) // 2, key=is_free)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that :meth:`read_newest` no longer needs."""
-        return [receipt.path for receipt in self.receipts()][1:]
+    def superseded_folders(self, needed: Sequence[Receipt] | None = None) -> list[str]:
+        """The folders still on storage, but for the ``needed`` ones or else the newest."""
+        receipts, present = list(self.receipts()), set(self._folder.names())
+        present -= {receipt.folder for receipt in (receipts[:1] if needed is None else needed)}
+        return [receipt.path for receipt in receipts if receipt.folder in present]
 
     def write(
         self,
@@ -91,19 +104,37 @@ class StoredTable:
     ) -> DataFrame:
         """Deliver rows, with JSON ``notes`` that take effect with them, and read them back.
 
-        Of two writers that race for a number, the later fails with ``FileExistsError``.
+        Of two writers that race for a number, the later fails with ``FileExistsError``, within the
+        limits that :meth:`Folder.create_text` states.
         """
         number = self.next_number() if number is None else number
         folder = f"{number:06d}-{uuid.uuid4().hex}"
         receipt = Receipt(number, f"{self.path}/{folder}", df.schema, notes or {})
-        df.write.partitionBy(*partition_by).save(receipt.path, self._format, **self._options)
+        df.write.partitionBy(*partition_by).parquet(receipt.path)
         entry = {"folder": folder, "schema": df.schema.jsonValue(), "notes": receipt.notes}
         self._receipts.create_text(f"{number:06d}", json.dumps(entry))
+        self._own_folders[number] = receipt.path
         return self.read_delivery(receipt)
 
+    def replace(self, df: DataFrame, **options: Any) -> None:
+        """:meth:`write` a new version, and discard this writer's from before the previous one."""
+        self.write(df, **options)
+        previous = max(self._own_folders) - 1
+        self.discard([number for number in self._own_folders if number < previous])
+
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Remove the rows of those of these deliveries that this very object has written."""
+        for number in self._own_folders.keys() & numbers:
+            file_system, own_folder = hadoop_location(self.spark, self._own_folders.pop(number))
+            file_system.delete(own_folder, True)
+
+    def size_of(self, receipt: Receipt) -> int:
+        """The stored bytes of a delivery."""
+        return self._folder.size_of(receipt.folder)
+
     def read_delivery(self, receipt: Receipt) -> DataFrame:
         """The rows of one delivery, with the columns and types they were written with."""
-        rows = self.spark.read.load(receipt.path, self._format, receipt.schema, **self._options)
+        rows = self.spark.read.schema(receipt.schema).parquet(receipt.path)
         return select_columns(rows, receipt.schema.names)
 
     def read_newest(self) -> DataFrame:
@@ -111,7 +142,7 @@ class StoredTable:
         return self.read_delivery(self.required_newest())
 
     def read_all(self) -> DataFrame:
-        """The rows of all deliveries of an unpartitioned Parquet table."""
+        """The rows of all deliveries of an unpartitioned table."""
         self.required_newest()
         return read_parquet_deliveries(self.spark, self.receipts())
 
@@ -126,8 +157,9 @@ class StoredTable:
 class KeyedTable:
     """A table of one row per key, changed by upserts.
 
-    An upsert writes only the changed rows, and readers keep the newest row of each key. Every
-    ``compact_every`` upserts the whole table is written out, which bounds the work of a read.
+    An upsert writes only the changed rows, and readers keep the newest row of each key. Once
+    ``compact_every`` deliveries are live, the newest are merged, up to one that is much larger than
+    they are together. A read thus opens few folders, and old rows are seldom written again.
     """
 
     _NUMBER = "_upsert"
@@ -138,6 +170,7 @@ class KeyedTable:
         self._stored = StoredTable(spark, path)
         self._keys = list(keys)
         self._compact_every = compact_every
+        self._last_merged: list[Receipt] = []
 
     def notes(self) -> Mapping[str, Any] | None:
         """The notes of the last upsert, or None before the first."""
@@ -149,11 +182,15 @@ class KeyedTable:
         current = self._current_receipts()
         number = current[0].number + 1 if current else 0
         rows = changes.withColumn(self._NUMBER, F.lit(number))
-        compact = len(current) >= self._compact_every
-        if compact:
-            earlier = read_parquet_deliveries(changes.sparkSession, current)
+        merged = self._due_for_merging(current)
+        if merged:
+            earlier = read_parquet_deliveries(changes.sparkSession, merged)
             rows = self._newest_rows(rows.unionByName(earlier))
-        self._stored.write(rows, {**(notes or {}), "whole": compact or not current}, number=number)
+        first = merged[-1].notes["first_upsert"] if merged else number
+        self._stored.write(rows, {**(notes or {}), "first_upsert": first}, number=number)
+        if merged:
+            self._stored.discard([receipt.number for receipt in self._last_merged])
+            self._last_merged = merged
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -162,19 +199,24 @@ class KeyedTable:
         return (self._newest_rows(rows) if len(current) > 1 else rows).drop(self._NUMBER)
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last whole copy, which no read needs any more."""
-        oldest = min((receipt.number for receipt in self._current_receipts()), default=0)
-        return [receipt.path for receipt in self._stored.receipts() if receipt.number < oldest]
+        """The folders still on storage whose rows have been merged into later ones."""
+        return self._stored.superseded_folders(self._current_receipts())
 
     def _current_receipts(self) -> list[Receipt]:
-        """The receipts back to the last whole copy of the table, newest first."""
-        current = []
-        for receipt in self._stored.receipts():
-            current.append(receipt)
-            if receipt.notes["whole"]:
-                break
+        """The receipts that together cover every upsert once, newest first."""
+        current, number = [], self._stored.next_number() - 1
+        while number >= 0:
+            current.append(self._stored.receipt(number))
+            number = current[-1].notes["first_upsert"] - 1
         return current
 
+    def _due_for_merging(self, current: list[Receipt]) -> list[Receipt]:
+        if len(current) < self._compact_every:
+            return []
+        sizes = list(map(self._stored.size_of, current))
+        larger = (at for at in range(2, len(sizes)) if sizes[at] > 2 * sum(sizes[:at]))
+        return current[: next(larger, None)]
+
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
         newest = [F.max_by(name, self._NUMBER).alias(name) for name in values]

@@ -17,7 +17,7 @@ from ridespan.operators.literals import literal_table
 from ridespan.session import in_parallel
 
 MonthlyFiles = str | os.PathLike | Sequence[str | os.PathLike | tuple[str, str]]
-"""One path or a list. Give a file as ``(month, path)`` if its name does not tell the month."""
+"""One path or a list. Give a file as ``(month, path)`` if its path does not tell the month."""
 
 MONTH = "source_month"
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -40,14 +40,21 @@ REQUIRED_COLUMNS = {
     "airport_fee": "double",
 }
 
-# The layout in which trip files are delivered at present; streams declare it.
-CURRENT_LAYOUT = (
-    "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
-    "passenger_count bigint, trip_distance double, RatecodeID bigint, store_and_fwd_flag string, "
-    "PULocationID int, DOLocationID int, payment_type bigint, fare_amount double, extra double, "
+_LAYOUT = (
+    "VendorID {id}, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "passenger_count {code}, trip_distance double, RatecodeID {code}, store_and_fwd_flag string, "
+    "PULocationID {id}, DOLocationID {id}, payment_type bigint, fare_amount double, extra double, "
     "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
-    "total_amount double, congestion_surcharge double, Airport_fee double"
+    "total_amount double, congestion_surcharge double, {fees}"
 )
+# The layouts in which trip files have been delivered, oldest first; a stream declares one.
+LAYOUTS = {
+    "older": _LAYOUT.format(id="bigint", code="double", fees="airport_fee double"),
+    "newer": _LAYOUT.format(id="int", code="bigint", fees="Airport_fee double"),
+    "tolled": _LAYOUT.format(
+        id="int", code="bigint", fees="Airport_fee double, Zone_Toll_fee double"
+    ),
+}
 
 
 class _OpenFile(NamedTuple):
@@ -57,10 +64,9 @@ class _OpenFile(NamedTuple):
 
 
 def month_of(path: str) -> str:
-    """The month in a file's name, as ``2024-01``; the name itself if it holds none."""
-    name = str(path).rstrip("/").rsplit("/", 1)[-1]
-    found = re.search(r"(\d{4})[-_](\d{2})", name)
-    return "-".join(found.groups()) if found else name
+    """The last month that a path mentions, as ``2024-01``; the whole path if it mentions none."""
+    found = re.findall(r"(?<!\d)(\d{4})[-_](0[1-9]|1[0-2])(?!\d)", str(path))
+    return "-".join(found[-1]) if found else str(path).rstrip("/")
 
 
 def months_and_paths(files: MonthlyFiles) -> list[tuple[str, str]]:

@@ -18,23 +18,28 @@ class TrainingSet:
         self._spark = spark
         self._stored = StoredTable(spark, path)
 
-    def add_months(self, files: MonthlyFiles) -> None:
-        """Bring months into the set. One it already holds changes only if its files are others.
+    def add_months(self, files: MonthlyFiles, replace: bool = False) -> None:
+        """Bring months into the set. Files that it already holds change nothing.
 
-        The fill value and trim limit depend on all months, so older trips may enter or leave and
+        Other files for a month that it holds are refused, unless ``replace`` says that the given
+        files are to be all of that month. The fill value and trim limit depend on all months, so
         the set is prepared anew. Until that has finished, readers see the earlier state.
         """
         newest = self._stored.newest()
         held = [tuple(source) for source in newest.notes["sources"]] if newest else []
         given = months_and_paths(files)
-        others = [(month, path) for month, path in held if month not in dict(given)]
+        clashing = sorted(dict(set(given) - set(held)).keys() & dict(held))
+        if clashing and not replace:
+            raise ValueError(f"The set holds {clashing} from other files; ask to replace them")
+        others = [source for source in held if not (replace and source[0] in dict(given))]
         sources = sorted({*others, *given})
         if sources != held:
             prepared = prepare_table(read_months(self._spark, sources, strict=True))
             notes = {"sources": sources, "recipe": prepared.recipe.to_dict()}
             # Claiming the number after the state that was read makes a concurrent refresh fail.
             number = newest.number + 1 if newest else 0
-            self._stored.write(prepared.table(MONTH), notes, [IS_VAL], number)
+            rows = prepared.table(MONTH)
+            self._stored.replace(rows, notes=notes, partition_by=[IS_VAL], number=number)
 
     def recipe(self) -> Recipe:
         """The fill value, trim limit and feature list of the current rows."""

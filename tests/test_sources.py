@@ -9,7 +9,7 @@ from ridespan.session import CHECKPOINT_SETTING, fresh_path, shared_folder
 from ridespan.sources.files import Folder
 from ridespan.sources.monthly_table import MonthlyTable
 from ridespan.sources.tables import KeyedTable, StoredTable
-from ridespan.sources.trips import months_and_paths, read_months, read_trips
+from ridespan.sources.trips import month_of, months_and_paths, read_months, read_trips
 from tests.helpers import final_plan, table, trip, tuples, write_rows
 
 
@@ -18,9 +18,10 @@ def test_files_come_as_one_path_a_list_or_with_their_month():
     assert months_and_paths(Path(path)) == [("2024-01", path)]
     assert months_and_paths(["a/t_2021_03/", "b/late", ("2020-02", "c")]) == [
         ("2021-03", "a/t_2021_03/"),
-        ("late", "b/late"),
+        ("b/late", "b/late"),
         ("2020-02", "c"),
     ]
+    assert month_of("/2020-05/2021_01/part-00012-34.parquet") == "2021-01"
     with pytest.raises(ValueError, match="At least one"):
         months_and_paths([])
 
@@ -98,10 +99,35 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         assert dict(keyed.read().collect()) == expected
         assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 2
     superseded = keyed.superseded_folders()
-    assert len(superseded) == 4
+    assert [Path(folder).name[:6] for folder in superseded] == ["000003", "000002"]
     assert not any(folder in file for folder in superseded for file in keyed.read().inputFiles())
 
 
+def test_storage_stays_in_proportion_and_a_large_base_is_not_rewritten(spark, tmp_path):
+    def n_bytes(folder):
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    def rows(start, end):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", "sha1(string(id)) AS v")
+
+    KeyedTable(spark, tmp_path / "keyed", ["id"]).upsert(rows(0, 100_000))
+    keyed = KeyedTable(spark, tmp_path / "keyed", ["id"], compact_every=6)
+    for step in range(50):
+        keyed.upsert(rows(95_000 + 100 * step, 101_000 + 100 * step))
+    keyed.read().write.parquet(str(tmp_path / "live"))
+    assert spark.read.parquet(str(tmp_path / "live")).count() == 105_900
+    assert n_bytes(tmp_path / "keyed") < 2 * n_bytes(tmp_path / "live")
+    assert any("/000000-" in file for file in keyed.read().inputFiles())
+
+
+def test_a_writer_removes_only_the_folders_it_made(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(spark.range(1))
+    later = StoredTable(spark, tmp_path)
+    for _ in range(3):
+        later.replace(spark.range(1))
+    assert sorted(int(folder.name[:6]) for folder in tmp_path.glob("0*")) == [0, 2, 3]
+
+
 def test_a_month_delivered_again_replaces_only_itself(spark, tmp_path):
     stored = MonthlyTable(spark, tmp_path / "table")
     stored.load(write_rows(tmp_path / "a", [trip(), trip()]), "2024-01")
