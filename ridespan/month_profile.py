@@ -1,6 +1,7 @@
 """One-table reports on a monthly file, for a first look before modelling.
 
-A report has one row per ``topic``, ``item`` and ``statistic``, with its ``stat_value``.
+A report has one row per ``topic``, ``item`` and ``statistic``, with its ``stat_value``. It scans
+the file twice: once for pairs of columns, and once to count labels and passenger groups.
 """
 
 from __future__ import annotations
@@ -10,23 +11,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridespan.operators.columns import melt, union_by_name
-from ridespan.operators.profile import (
-    QUARTILES,
-    correlations_with,
-    mean_by_group,
-    missing_counts,
-    moments,
-)
-from ridespan.operators.quantiles import DURATIONS, exact_quantiles
+from ridespan.operators.columns import melt, named, numeric_columns, union_by_name
+from ridespan.operators.profile import QUARTILES, correlations, mean_by_group, moments_of_counts
+from ridespan.operators.quantiles import DURATIONS, quantiles_of_counts
 from ridespan.preparation import (
     DURATION,
     DURATION_SEC,
-    trim,
+    trim_counts,
     with_duration,
     with_duration_sec,
     with_features,
 )
+from ridespan.session import checkpointed, in_parallel
 from ridespan.sources.trips import PASSENGERS, read_trips
 
 # The label quantiles that each report shows.
@@ -34,6 +30,9 @@ SECONDS_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 MINUTES_QUANTILES = {**QUARTILES, "p90": 0.9, "p95": 0.95, "p98": 0.98, "p99": 0.99}
 TRIMMED_QUANTILES = {"p95": 0.95}
 
+# No normalised column name has a space.
+_FLAG = "has "
+
 
 def amounts_by_passengers(trips: DataFrame) -> DataFrame:
     """The mean total amount and the number of trips that have one, per passenger count."""
@@ -47,43 +46,67 @@ def _topic(name: str, table: DataFrame, item: Column, statistics: Sequence[str])
     return rows.withColumnRenamed("value", "stat_value")
 
 
-def _overview(trips: DataFrame, derived: DataFrame) -> list[DataFrame]:
-    column = F.col("column_name")
-    passengers = F.format_string("%.0f", PASSENGERS)
-    missing = missing_counts(trips).withColumnRenamed("n_missing", "count")
-    anchored = correlations_with(derived, PASSENGERS)
-    amounts = amounts_by_passengers(trips)
+def _column_topics(derived: DataFrame, raw_columns: Sequence[str]) -> list[DataFrame]:
+    # Paired with itself, a flag that is null where its column is counts the missing values.
+    flags = {f"{_FLAG}{name}": F.when(named(name).isNotNull(), 0) for name in raw_columns}
+    pairs = [(name, PASSENGERS) for name in numeric_columns(derived, without=[PASSENGERS])]
+    measured = checkpointed(correlations(derived.withColumns(flags), [*pairs, *zip(flags, flags)]))
+    column, anchored = F.col("column_a"), F.col("column_b") == PASSENGERS
+    missing = measured.where(~anchored).withColumnRenamed("null_both", "count")
     return [
-        _topic("missing", missing, column, ["count"]),
-        _topic("anchor", anchored, column, ["null_both", "correlation"]),
-        _topic("passengers", amounts, passengers, ["mean_total_amount", "trip_count"]),
+        _topic("missing", missing, F.substr(column, F.lit(len(_FLAG) + 1)), ["count"]),
+        _topic("anchor", measured.where(anchored), column, ["null_both", "correlation"]),
     ]
 
 
-def _quantiles(name: str, trips: DataFrame, label: str, wanted: Mapping[str, float]) -> DataFrame:
-    table = exact_quantiles(trips, label, wanted, grid=DURATIONS)
+def _groups(derived: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """The topic of amounts per passenger count, and the label's value counts."""
+    groups = derived.groupingSets([[PASSENGERS], [label]], PASSENGERS, label).agg(
+        F.count("*").alias("n"),
+        F.avg("total_amount").alias("mean_total_amount"),
+        F.count("total_amount").alias("trip_count"),
+    )
+    groups = checkpointed(groups)
+    amounts, passengers = groups.dropna(subset=[PASSENGERS]), F.format_string("%.0f", PASSENGERS)
+    return (
+        _topic("passengers", amounts, passengers, ["mean_total_amount", "trip_count"]),
+        groups.select(F.col(label).alias("value"), "n").dropna(),
+    )
+
+
+def _scan(trips: DataFrame, derived: DataFrame, label: str) -> tuple[list[DataFrame], DataFrame]:
+    """The topics that both reports have, and the label's value counts."""
+    topics, (amounts, counts) = in_parallel(
+        trips.sparkSession,
+        lambda: _column_topics(derived, trips.columns),
+        lambda: _groups(derived, label),
+    )
+    return [*topics, amounts], counts
+
+
+def _quantiles(name: str, counts: DataFrame, label: str, wanted: Mapping[str, float]) -> DataFrame:
+    table = quantiles_of_counts(counts, wanted, grid=DURATIONS)
     return _topic(name, table, F.lit(label), list(wanted))
 
 
 def profile_seconds(spark: SparkSession, file: str) -> DataFrame:
     """Missing values, what goes with passenger count, amounts per group and label quantiles."""
     trips = read_trips(spark, file)
-    derived = with_duration_sec(trips)
-    label = _quantiles("label", derived, DURATION_SEC, SECONDS_QUANTILES)
-    return union_by_name([*_overview(trips, derived), label])
+    topics, counts = _scan(trips, with_duration_sec(trips), DURATION_SEC)
+    return union_by_name([*topics, _quantiles("label", counts, DURATION_SEC, SECONDS_QUANTILES)])
 
 
 def profile_minutes(spark: SparkSession, file: str) -> DataFrame:
     """The same with the calendar features, and the label in minutes before and after trimming."""
     trips = read_trips(spark, file)
-    derived, kept = with_features(with_duration(trips)), trim(trips)
-    spread = ["mean", "std", "min", "max"]
+    topics, counts = _scan(trips, with_features(with_duration(trips)), DURATION)
+    kept, spread = trim_counts(counts), ["mean", "std", "min", "max"]
     return union_by_name(
         [
-            *_overview(trips, derived),
-            _topic("label", derived.agg(*moments(DURATION)), F.lit(DURATION), ["count", *spread]),
-            _quantiles("label", derived, DURATION, MINUTES_QUANTILES),
-            _topic("trimmed", kept.agg(*moments(DURATION)), F.lit(DURATION), spread),
+            *topics,
+            _topic("label", moments_of_counts(counts), F.lit(DURATION), ["count", *spread]),
+            _quantiles("label", counts, DURATION, MINUTES_QUANTILES),
+            _topic("trimmed", moments_of_counts(kept), F.lit(DURATION), spread),
             _quantiles("trimmed", kept, DURATION, TRIMMED_QUANTILES),
         ]
     )

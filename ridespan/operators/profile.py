@@ -11,6 +11,7 @@ from ridespan.operators.columns import melt, numeric_columns, quoted
 from ridespan.operators.encoding import categories
 from ridespan.operators.joins import join_null_safe
 from ridespan.operators.literals import fill_in_groups, literal_table
+from ridespan.operators.pair_moments import pair_moments
 from ridespan.operators.quantiles import ANY_VALUES, quantiles_of_counts, value_counts
 from ridespan.operators.ranking import first_rows, groups_of
 from ridespan.session import checkpointed
@@ -44,10 +45,13 @@ def modes(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     Besides ``mode_value`` come its ``frequency``, the ``n_tied`` values that are as frequent, and
     ``n_present``. Unlike ``F.mode``, no task has to hold all the different values of a group.
     """
-    equally_frequent = (
-        value_counts(df, column, keys)
-        .groupBy(*keys, "n")
-        .agg(F.min("value").alias("smallest"), F.count("*").alias("n_values"))
+    return modes_of_counts(value_counts(df, column, keys), keys)
+
+
+def modes_of_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`modes` from a value-count table."""
+    equally_frequent = counts.groupBy(*keys, "n").agg(
+        F.min("value").alias("smallest"), F.count("*").alias("n_values")
     )
     return equally_frequent.groupBy(*keys).agg(
         F.max_by("smallest", "n").alias("mode_value"),
@@ -147,32 +151,11 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     ``null_both`` the rows that have neither. The correlation is null where a side is constant;
     ``F.corr`` would fail or return noise there.
     """
-    names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    values = ", ".join(f"double({quoted(name)})" for name in names)
-    entries = [
-        {"a": names.index(a), "b": names.index(b), "column_a": a, "column_b": b} for a, b in pairs
-    ]
-    positions = ", ".join("({a}, {b})".format(**entry) for entry in entries)
-    paired = (
-        df.selectExpr(f"array({values}) AS cells")
-        .selectExpr("cells", f"inline(array({positions})) AS (a, b)")
-        .selectExpr(
-            "a",
-            "b",
-            "cells[a] IS NULL AND cells[b] IS NULL AS neither",
-            "if(cells[b] IS NULL, NULL, cells[a]) AS x",
-            "if(cells[a] IS NULL, NULL, cells[b]) AS y",
-        )
-    )
-    ratio = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    measured = paired.groupBy("a", "b").agg(
-        F.count_if("neither").alias("null_both"),
-        F.count("x").alias("n_pairs"),
-        F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {ratio}, NULL)").alias("r"),
-    )
-    schema = "a int, b int, column_a string, column_b string"
-    listed = literal_table(df.sparkSession, entries, schema)
-    return listed.join(measured, ["a", "b"], "left").selectExpr(
+    varies = "min_x < max_x AND min_y < max_y"
+    ratio = F.expr(f"if({varies}, try_divide(sxy, sqrt(sxx) * sqrt(syy)), NULL)")
+    entries = ({"pair": at, "column_a": a, "column_b": b} for at, (a, b) in enumerate(pairs))
+    listed = literal_table(df.sparkSession, entries, "pair long, column_a string, column_b string")
+    return listed.join(pair_moments(df, pairs).withColumn("r", ratio), "pair", "left").selectExpr(
         "column_a",
         "column_b",
         "coalesce(null_both, 0) AS null_both",

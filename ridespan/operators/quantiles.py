@@ -24,8 +24,8 @@ from ridespan.session import parallelism
 # A grid is a series of resolutions: at resolution b, the values in a cell differ by a factor of at
 # most 1 + 2**-b. A cell at 32 holds at most two million different doubles, whatever the data.
 ANY_VALUES = (12, 32)
-# Durations are whole microseconds, so around one hour a cell at 8 holds at most 14 million.
-DURATIONS = (8,)
+# Durations are whole microseconds, so even around one day a cell at 20 holds under 100,000.
+DURATIONS = (8, 20)
 # Tree borders are drawn between cells of this resolution.
 _BORDER_RESOLUTION = 16
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ridespan.operators.columns import select_columns
 from ridespan.operators.literals import fill_in_groups
-from ridespan.operators.profile import mode_hit_rates, modes
-from ridespan.operators.quantiles import DURATIONS, estimated_quantiles, exact_quantiles
+from ridespan.operators.profile import mode_hit_rates
+from ridespan.operators.quantiles import estimated_quantiles
 from ridespan.operators.split import IS_VAL, exact_split
 from ridespan.plans.data_folder import (
     ALL_MONTHS,
@@ -28,6 +28,8 @@ from ridespan.preparation import (
     TRIM_QUANTILE,
     ZONES,
     Recipe,
+    cleaning_values,
+    count_by_month,
     duration_limit,
     fill_passengers,
     in_range,
@@ -111,25 +113,24 @@ def trimmed_out_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What filling and trimming do to each month when it is prepared alone, as for scoring."""
-    trips = with_duration(trips_by_month(spark, data_dir, *ALL_MONTHS))
-    limits = exact_quantiles(trips, DURATION, {"p99": TRIM_QUANTILE}, [MONTH], DURATIONS)
-    fills = modes(trips, PASSENGERS, [MONTH]).select(MONTH, F.col("mode_value").alias("fill_value"))
-    reason = F.col("reason")
+    values = count_by_month(trips_by_month(spark, data_dir, *ALL_MONTHS))
+    of_duration, reason = F.col("column_name") == DURATION, trim_reason(F.col("limit"))
     counts = {
-        "n_rows": F.count("*"),
-        "n_no_duration": F.count_if(reason == "no_duration"),
-        "n_too_short": F.count_if(reason == "too_short"),
-        "n_too_long": F.count_if(reason == "too_long"),
-        "n_kept": F.count_if(reason.isNull()),
-        "n_filled": F.count_if(F.col(PASSENGERS).isNull()),
+        "n_rows": of_duration,
+        "n_no_duration": of_duration & (reason == "no_duration"),
+        "n_too_short": of_duration & (reason == "too_short"),
+        "n_too_long": of_duration & (reason == "too_long"),
+        "n_kept": of_duration & reason.isNull(),
+        "n_filled": ~of_duration & F.col("value").isNull(),
     }
+    n = F.col("n")
+    sums = [F.sum(F.when(test, n).otherwise(0)).alias(name) for name, test in counts.items()]
     audit = (
         # There is one limit per file.
-        trips.join(F.broadcast(limits), MONTH, "left")
-        .withColumn("reason", trim_reason(F.col("p99")))
-        .groupBy(MONTH, "p99")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .join(fills, MONTH, "left")
+        values.join(F.broadcast(cleaning_values(values, MONTH)), MONTH, "left")
+        .withColumn(DURATION, F.col("value"))
+        .groupBy(MONTH, "fill_value", F.col("limit").alias("p99"))
+        .agg(*sums)
         .select(MONTH, *counts, "fill_value", "p99")
     )
     return fill_in_groups(audit, {MONTH: ALL_MONTHS}, list(counts))

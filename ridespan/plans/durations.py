@@ -23,8 +23,8 @@ from ridespan.preparation import (
     DURATION_SEC,
     MIN_DURATION,
     ROUTE,
-    TRIM_QUANTILE,
     trim,
+    trim_counts,
     with_duration,
     with_duration_sec,
     with_split,
@@ -48,12 +48,6 @@ def _within(limit: float | Column | None) -> Column:
     return strictly_between(F.col("value"), MIN_DURATION, limit)
 
 
-def _trimmed(counts: DataFrame) -> DataFrame:
-    """The counts of those durations that trimming keeps."""
-    limit = quantiles_of_counts(counts, {"limit": TRIM_QUANTILE}, grid=DURATIONS).first().limit
-    return counts.where(_within(limit))
-
-
 def _mean_where(condition: str) -> Column:
     return F.expr(f"sum(n * value) FILTER (WHERE {condition}) / sum(n) FILTER (WHERE {condition})")
 
@@ -72,7 +66,7 @@ def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trip duration looks like after cleaning, and whether the two splits agree."""
     trips = with_duration(with_split(trips_of(spark, data_dir, *TRAINING_MONTHS)))
-    kept = _trimmed(checkpointed(value_counts(trips, DURATION, [IS_VAL])))
+    kept = trim_counts(checkpointed(value_counts(trips, DURATION, [IS_VAL])))
     sides = kept.agg(
         F.struct(
             F.expr(f"coalesce(sum(n) FILTER (WHERE {IS_VAL}), 0)").alias("n_val"),
@@ -104,7 +98,7 @@ def trim_limit_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned durations in 50 equal bins, with membership decided on whole microseconds."""
-    kept = _trimmed(_duration_counts(spark, data_dir)).selectExpr("micros AS value", "n")
+    kept = trim_counts(_duration_counts(spark, data_dir)).selectExpr("micros AS value", "n")
     return whole_number_histogram(kept, MICROS_PER_MINUTE).withColumnRenamed("n", "n_trips")
 
 

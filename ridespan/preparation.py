@@ -15,14 +15,16 @@ from ridespan.functions.trips import calendar_fields, minutes_between, route_key
 from ridespan.operators.columns import (
     SchemaError,
     drop_columns,
+    melt,
     numeric_columns,
     require_columns,
     select_columns,
+    union_by_name,
 )
-from ridespan.operators.profile import modes
-from ridespan.operators.quantiles import DURATIONS, exact_quantiles
-from ridespan.operators.split import IS_VAL, is_validation, with_draws
-from ridespan.session import in_parallel
+from ridespan.operators.profile import modes, modes_of_counts
+from ridespan.operators.quantiles import DURATIONS, exact_quantiles, quantiles_of_counts
+from ridespan.operators.split import DRAW, IS_VAL, is_validation, with_draws
+from ridespan.session import checkpointed, in_parallel
 from ridespan.sources.files import Folder
 from ridespan.sources.trips import (
     DROPOFF,
@@ -33,6 +35,8 @@ from ridespan.sources.trips import (
     PICKUP_ZONE,
     VENDOR,
     MonthlyFiles,
+    months_and_paths,
+    read_each_month,
     read_trips,
 )
 
@@ -88,7 +92,10 @@ def with_features(trips: DataFrame) -> DataFrame:
 
 def passenger_fill_value(trips: DataFrame) -> float:
     """The most frequent passenger count, the smallest on ties."""
-    value = modes(trips, PASSENGERS).first().mode_value
+    return _required_fill(modes(trips, PASSENGERS).first().mode_value)
+
+
+def _required_fill(value: float | None) -> float:
     if value is None:
         raise ValueError(f"Cannot fill {PASSENGERS}: the column has no value at all")
     return value
@@ -125,6 +132,34 @@ def trim(trips: DataFrame) -> DataFrame:
     return with_features(with_duration(trips)).where(in_range(duration_limit(trips)))
 
 
+def trim_counts(counts: DataFrame) -> DataFrame:
+    """Of the value counts of durations, those that trimming keeps."""
+    limit = quantiles_of_counts(counts, {"limit": TRIM_QUANTILE}, grid=DURATIONS).first().limit
+    return counts.where(strictly_between(F.col("value"), MIN_DURATION, limit))
+
+
+def count_by_month(trips: DataFrame) -> DataFrame:
+    """All that cleaning needs to know of any set of months, from one scan.
+
+    That is how often (``n``) each month has each ``value``, null included, of the ``column_name``
+    duration and passenger count.
+    """
+    values = melt(with_duration(trips), [DURATION, PASSENGERS], [MONTH])
+    return checkpointed(values.groupBy(MONTH, "column_name", "value").agg(F.count("*").alias("n")))
+
+
+def cleaning_values(counts: DataFrame, key: str) -> DataFrame:
+    """The ``fill_value`` and ``limit`` of each group of the rows of :func:`count_by_month`."""
+
+    def counts_of(column: str) -> DataFrame:
+        own = counts.where((F.col("column_name") == column) & F.col("value").isNotNull())
+        return own.groupBy(key, "value").agg(F.sum("n").alias("n"))
+
+    fills = modes_of_counts(counts_of(PASSENGERS), [key]).selectExpr(key, "mode_value fill_value")
+    limits = quantiles_of_counts(counts_of(DURATION), {"limit": TRIM_QUANTILE}, [key], DURATIONS)
+    return fills.join(limits, key, "full")
+
+
 def with_split(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a draw and ``is_val``, which marks a random fifth, to raw trips."""
     drawn = with_draws(trips, TRIP_IDENTITY, seed, ignore=[MONTH])
@@ -227,13 +262,17 @@ def _recipe(
     return Recipe(label, names, tuple(name for name in names if name not in numbers), fill, limit)
 
 
+def _minutes_recipe(trips: DataFrame, fill: float, limit: float | None) -> Recipe:
+    features = drop_columns(with_features(trips), [*UNUSED_COLUMNS, *ZONES])
+    return _recipe(features, DURATION, MINUTES_CATEGORIES, fill, limit)
+
+
 def learn_recipe(trips: DataFrame) -> Recipe:
     """Find the fill value, trim limit and features of the minutes model for these raw trips."""
     fill, limit = in_parallel(
         trips.sparkSession, lambda: passenger_fill_value(trips), lambda: duration_limit(trips)
     )
-    features = drop_columns(with_features(trips), [*UNUSED_COLUMNS, *ZONES])
-    return _recipe(features, DURATION, MINUTES_CATEGORIES, fill, limit)
+    return _minutes_recipe(trips, fill, limit)
 
 
 def prepare_table(trips: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
@@ -253,6 +292,33 @@ def prepare(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAULT_SEED)
     return prepare_table(read_trips(spark, files, strict=True), seed)
 
 
+def prepare_each(
+    spark: SparkSession, files: MonthlyFiles, choices: Sequence[Sequence[str]]
+) -> list[Prepared]:
+    """Prepare several choices of the files' months, each by its own fill value and trim limit.
+
+    Every month is counted once, however many choices it is in.
+    """
+    tables = read_each_month(spark, files, strict=True)
+    months, trips = [month for month, _ in months_and_paths(files)], union_by_name(tables)
+    member = F.array([F.when(F.col(MONTH).isin(*choice), at) for at, choice in enumerate(choices)])
+
+    def learn_values() -> dict[int, list]:
+        counts = count_by_month(trips).withColumn("at", F.explode(F.array_compact(member)))
+        # One row per choice.
+        return {at: found for at, *found in cleaning_values(counts, "at").collect()}
+
+    values, drawn = in_parallel(spark, learn_values, lambda: with_split(trips))
+    prepared = []
+    for at, choice in enumerate(choices):
+        own = union_by_name(table for month, table in zip(months, tables) if month in choice)
+        fill, limit = values.get(at, (None, None))
+        recipe = _minutes_recipe(own, _required_fill(fill), limit)
+        rows = select_columns(drawn.where(F.col(MONTH).isin(*choice)), [*own.columns, DRAW, IS_VAL])
+        prepared.append(Prepared(recipe.apply(rows).where(in_range(limit)), recipe))
+    return prepared
+
+
 def prepare_seconds(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAULT_SEED) -> Prepared:
     """Prepare monthly files for the seconds model: both zones as categories, nothing trimmed."""
     trips = read_trips(spark, files, strict=True)

@@ -6,7 +6,8 @@ import pytest
 from ridespan.operators.columns import SchemaError
 from ridespan.plans import cleaning, durations, sql
 from ridespan.plans.data_folder import TRAINING_MONTHS, trip_files
-from ridespan.preparation import Recipe, prepare, prepare_seconds, trim_and_split
+from ridespan.preparation import Recipe, prepare, prepare_each, prepare_seconds, trim_and_split
+from ridespan.session import session_settings
 from ridespan.sources.files import Folder
 from ridespan.sources.trips import read_trips
 from ridespan.training_set import TrainingSet
@@ -17,7 +18,6 @@ from tests.helpers import (
     assert_share,
     final_plan,
     run_sql,
-    session_settings,
     trip,
     tuples,
     write_rows,
@@ -159,9 +159,32 @@ def test_a_training_set_survives_a_stopped_refresh(spark, tmp_path, monkeypatch)
     written = stored.read().inputFiles()
     stored.add_months([second, first])
     assert stored.read().inputFiles() == written
-    stored.add_months(month("resent/2024-02", range(20, 30)))
+    stored.add_months(month("resent/2024-02", range(20, 30)), replace=True)
     assert len(before) == 9
     assert dict(stored.summary().select("source_month", "n_kept").collect())["2024-01"] == 10
     at_once = prepare(spark, [first, second])
     assert tuples(stored.read().drop("source_month")) == tuples(at_once.table())
     assert stored.recipe() == at_once.recipe
+    assert len(list((tmp_path / "set").glob("00000[02]-*"))) == 1
+
+
+def test_a_training_set_never_loses_a_month_to_a_guess(spark, tmp_path):
+    def file(name):
+        return write_rows(tmp_path / name, [trip(1), trip(2), trip(99)])
+
+    stored = TrainingSet(spark, tmp_path / "set")
+    stored.add_months([file("2021_01/trips.parquet"), file("north/trips.parquet")])
+    stored.add_months([file("2022_01/trips.parquet"), file("south/trips.parquet")])
+    with pytest.raises(ValueError, match="holds .'2022-01'. from other files"):
+        stored.add_months(file("2022_01/more.parquet"))
+    kept = dict(stored.summary().select("source_month", "n_kept").collect())
+    assert {"2021-01", "2022-01"} < set(kept) and list(kept.values()) == [2] * 4
+
+
+def test_choices_of_months_are_prepared_as_if_each_were_alone(spark, tiny_dir):
+    choices = [["2021-01"], ["2021-01", "2025-01"]]
+    together = prepare_each(spark, trip_files(tiny_dir, "2021-01", "2022-01", "2025-01"), choices)
+    for months, prepared in zip(choices, together):
+        alone = prepare(spark, trip_files(tiny_dir, *months))
+        assert prepared.recipe == alone.recipe
+        assert tuples(prepared.table()) == tuples(alone.table())

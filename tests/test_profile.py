@@ -13,6 +13,8 @@ from ridespan.operators.profile import (
     modes,
 )
 from ridespan.operators.ranking import head_and_tail, top_rows
+from ridespan.plans import cleaning, profiling
+from ridespan.session import session_settings
 from tests.helpers import final_plan, table, tuples
 
 
@@ -50,6 +52,41 @@ def test_correlation_takes_the_rows_that_have_both_values(spark):
     assert tuple(found) == ("a", "b", 1, 3, pytest.approx(0.720577, abs=1e-6))
 
 
+def test_correlations_keep_their_precision_across_batches_and_partitions(spark):
+    x, noise = np.random.default_rng(3).normal(size=(2, 500))
+    x, y = 1e9 + np.sort(x), np.sort(x) + noise - 1e8
+    df = table(spark, "x double, y double", [*zip(x, y), (1e18, None)])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = correlations(df, [("x", "y")])
+        assert "Generate" not in final_plan(found)
+        assert found.first().correlation == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-6)
+
+
+@pytest.mark.parametrize(
+    "job, n_scans",
+    [
+        (profiling.profile_month_seconds, 2),
+        (profiling.profile_month_minutes, 2),
+        (profiling.correlation_matrix, 1),
+        (cleaning.cleaning_audit_by_month, 6),
+    ],
+)
+def test_reports_scan_their_files_as_seldom_as_stated(spark, tiny_dir, monkeypatch, job, n_scans):
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(df):
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return action(df)
+
+        return run
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    job(spark, tiny_dir).collect()
+    assert "".join(plans).count("FileScan") == n_scans
+
+
 def test_undefined_correlations_are_null_and_rank_last(spark):
     rows = [(float(i), 0.1, None, -2.0 * i, i % 2) for i in range(50)] + [(None, 5.0, 1.0, 0.0, 0)]
     df = table(spark, "anchor double, flat double, apart double, down double, odd int", rows)
