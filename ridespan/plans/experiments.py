@@ -11,6 +11,7 @@ from ridespan.learning.settings import SEARCH
 from ridespan.operators.curves import apply_patience, curve_minima
 from ridespan.plans.data_folder import read_table
 from ridespan.session import fresh_path, in_parallel
+from ridespan.sources.csv_export import read_csv, write_csv
 from ridespan.sources.tables import StoredTable
 from ridespan.tracking.proposals import propose_trials
 from ridespan.tracking.runs import as_params, curve_points, leaderboard, newest_runs
@@ -20,7 +21,6 @@ from ridespan.tracking.trials import (
     SUMMARY_COLUMNS,
     best_trials,
     decode_trials,
-    export_csv,
     losses_by_band,
     pending_trials,
     returns_on_budget,
@@ -73,8 +73,9 @@ def decode_trial_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_trials_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a summary of all trials as CSV, and return what reading it back gives."""
-    summary = _trials(spark, data_dir).select("run_id", *SUMMARY_COLUMNS)
-    return export_csv(summary, fresh_path(spark, "trials-csv"))
+    path = fresh_path(spark, "trials-csv")
+    write_csv(_trials(spark, data_dir).select("run_id", *SUMMARY_COLUMNS), path)
+    return read_csv(spark, path)
 
 
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 from datetime import datetime
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ridespan.plans import experiments, sql
-from ridespan.sources.tables import StoredTable
+from ridespan.sources.csv_export import read_csv, write_csv
 from ridespan.tracking.proposals import propose_trials
 from ridespan.tracking.runs import METRICS_SCHEMA, PARAMS_SCHEMA, RUNS_SCHEMA, newest_runs
 from ridespan.tracking.space import sample_candidates
 from ridespan.tracking.store import RunStore
-from ridespan.tracking.trials import export_csv, read_csv_export
 from ridespan.tracking.versions import describe_versions
 from tests.helpers import MONDAY, assert_same_rows, run_sql, table, tuples
 
@@ -95,18 +96,23 @@ def test_best_parameters_are_merged_as_text_that_reads_back(spark, data_dir):
 
 
 def test_a_csv_export_keeps_every_digit_and_replaces_the_one_before(spark, tmp_path):
-    schema = "trial bigint, loss double"
-    export_csv(table(spark, schema, [(9, 9.0)]), tmp_path)
-    rows = [(0, 0.1 + 0.2), (1, None), (2, 5e-324)]
-    assert tuples(export_csv(table(spark, schema, rows).coalesce(1), tmp_path)) == rows
-    (file,) = tmp_path.joinpath(StoredTable(spark, tmp_path).newest().path).glob("*.csv")
-    assert file.read_text().splitlines()[:3] == ["trial,loss", "0,0.30000000000000004", "1,"]
+    (tmp_path / "_notes").write_text("not part of the export")
+    write_csv(spark.range(9, numPartitions=3).selectExpr("id AS trial", "9D AS loss"), tmp_path)
+    schema, rows = "trial bigint, loss double", [(0, 0.1 + 0.2), (1, None), (2, 5e-324)]
+    write_csv(table(spark, schema, rows).coalesce(1), tmp_path)
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id"), tmp_path)
+
+    assert tuples(spark.read.csv(str(tmp_path), schema, header=True)) == rows
+    lines = [line for file in sorted(tmp_path.rglob("*.csv")) for line in file.read_text().split()]
+    assert lines == ["trial,loss", "0,0.30000000000000004", "1,", "2,4.9E-324", *["trial,loss"] * 2]
+    assert (tmp_path / "_notes").exists()
 
 
 def test_a_csv_export_keeps_awkward_text(spark, tmp_path):
     rows = list(enumerate([" padded ", 'a "b", c', "two\nlines", "back\\slash", "#süd", None]))
-    export_csv(table(spark, "trial int, run_id string", rows), tmp_path)
-    assert tuples(read_csv_export(spark, tmp_path)) == rows
+    write_csv(table(spark, "trial int, run_id string", rows), tmp_path)
+    assert tuples(read_csv(spark, tmp_path)) == rows
 
 
 def test_the_newest_run_has_the_latest_known_start_then_the_smallest_id(spark):
@@ -153,6 +159,7 @@ def test_manifests_are_read_strictly(spark):
         '{"model_type": "T", "parameters": {"depth": 4.5, "learning_rate": true}}': (
             ("T", None, None, None, None, None)
         ),
+        '{"model_type": "A", "model_type": "B"}': ("B", None, None, None, None, None),
         '{"parameters": {"iterations": 1e99}}': (None,) * 6,
         '{"feature_names": ["a", "b"], "categorical_indices": [1, -1, 2, null, "0", 0, 1]}': (
             (None, None, None, None, 2, ["b", "a", "b"])
