@@ -17,12 +17,15 @@ from ridespan.learning.settings import PRODUCTION, QUICK, SEARCH, Settings
 from ridespan.learning.store import DamagedModelError, ModelRegistry, load_model
 from ridespan.month_profile import profile_minutes, profile_seconds
 from ridespan.preparation import prepare, prepare_seconds
+from ridespan.promotion import retrain_and_promote
 from ridespan.session import build_session
 from ridespan.sources.monthly_table import MonthlyTable
-from ridespan.sources.trips import CURRENT_LAYOUT, MONTH, month_of, schema_drift
+from ridespan.sources.trips import LAYOUTS, MONTH, month_of, schema_drift
 from ridespan.streaming.files import arriving_files
 from ridespan.streaming.jobs import scored_trips
+from ridespan.streaming.trials import TrialTracker
 from ridespan.tracking.search import SearchPlan
+from ridespan.tracking.trials import RECORDS_SCHEMA
 from ridespan.training_set import TrainingSet
 
 Arguments = argparse.Namespace
@@ -50,7 +53,7 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add monthly files to a stored training set."""
     training_set = TrainingSet(spark, args.output)
-    training_set.add_months(args.files)
+    training_set.add_months(args.files, args.replace)
     return training_set.summary().orderBy(MONTH)
 
 
@@ -82,6 +85,17 @@ def _register(spark: SparkSession, args: Arguments) -> DataFrame:
     return registry.catalog().drop("manifest")
 
 
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Register a new version, and let it serve if it does better on a held-out month."""
+    settings = _settings(PRODUCTION, args)
+    return retrain_and_promote(spark, args.registry, args.name, args.files, args.held_out, settings)
+
+
+def _importance(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank an exported model's features by how much shuffling each raises its error."""
+    return workflows.rank_features(spark, args.model, args.files).orderBy("place")
+
+
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure an exported model on the training split of some files."""
     return workflows.evaluate_export(spark, args.model, args.files)
@@ -100,12 +114,20 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the files that have landed in a folder since the last time, or keep watching it."""
-    trips = arriving_files(spark, args.landing, CURRENT_LAYOUT)
+    trips = arriving_files(spark, args.landing, LAYOUTS.get(args.layout, args.layout))
     sink = scored_trips(trips, load_model(spark, args.model), args.output)
     sink.start(args.every).awaitTermination()
     return sink.read().describe("prediction")
 
 
+def _track(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Record the trials whose records have landed in a folder, or keep watching it."""
+    records = arriving_files(spark, args.landing, RECORDS_SCHEMA)
+    tracker = TrialTracker(records, args.output, args.experiment)
+    tracker.start(args.every).awaitTermination()
+    return tracker.read().orderBy("run_id", "trial")
+
+
 def _setting(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     names = [field.name for field in fields(Settings)]
@@ -126,15 +148,21 @@ def _settings(preset: Settings, args: Arguments) -> Settings:
 _OPTIONS: dict[str, dict[str, Any]] = {
     "file": {"help": "a monthly Parquet file or folder"},
     "files": {"nargs": "+", "help": "monthly Parquet files or folders"},
-    "landing": {"help": "the folder in which trip files arrive"},
+    "landing": {"help": "the folder in which files arrive"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
     "--exclude": {"action": "append", "default": [], "help": "a feature to leave out; repeatable"},
     "--experiment": {"help": "the experiment that the search belongs to"},
+    "--held-out": {"help": "a monthly file that neither version has learned from"},
+    "--layout": {
+        "default": "tolled",
+        "help": f"the files' columns: {', '.join(LAYOUTS)} (the default), or a schema as DDL",
+    },
     "--model": {"help": "the folder of the model export"},
-    "--month": {"help": "such as 2024-01; by default taken from the file's name"},
+    "--month": {"help": "such as 2024-01; by default taken from the file's path"},
     "--name": {"help": "the model's name in the registry"},
     "--output": {"help": "the folder to write to"},
     "--registry": {"help": "the folder of the model registry"},
+    "--replace": {"action": "store_true", "help": "let the files replace their months"},
     "--report": {"help": "a folder for the error curve and the validation distributions"},
     "--run-id": {"help": "the run that the model came from"},
     "--run-name": {"help": "the name under which the search is recorded and resumed"},
@@ -157,15 +185,18 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], DataFrame], str, str]]
     (_drift, "files", ""),
     (_profile, "file", "--seconds"),
     (_load, "file --table", "--month"),
-    (_prepare, "files --output", ""),
+    (_prepare, "files --output", "--replace"),
     (_train, "files", "--model --report --seconds --exclude --set"),
     (_tune, "files --store --experiment --run-name", "--trials --set"),
     (_backtest, "files", "--set"),
     (_register, "--model --registry --name", "--run-id"),
+    (_retrain, "files --registry --name --held-out", "--set"),
+    (_importance, "files --model", ""),
     (_evaluate, "files --model", ""),
     (_evaluate_version, "files --registry --name --version", ""),
     (_predict, "files --model --output", ""),
-    (_watch, "landing --model --output", "--every"),
+    (_watch, "landing --model --output", "--every --layout"),
+    (_track, "landing --experiment --output", "--every"),
 ]
 
 

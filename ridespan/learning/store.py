@@ -11,7 +11,8 @@ import json
 import logging
 import re
 import uuid
-from dataclasses import asdict
+from collections.abc import Mapping
+from dataclasses import asdict, fields
 from datetime import datetime, timezone
 from typing import Any
 
@@ -19,6 +20,7 @@ import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridespan import __version__
 from ridespan.learning.boosting import Ensemble
@@ -30,6 +32,7 @@ from ridespan.operators.literals import literal_table
 from ridespan.preparation import Recipe
 from ridespan.session import in_parallel
 from ridespan.sources.files import Folder
+from ridespan.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -84,9 +87,16 @@ def require_unused(spark: SparkSession, path: str) -> None:
 
 
 def export_model(
-    spark: SparkSession, model: DurationModel, path: str, run_id: str | None = None
+    spark: SparkSession,
+    model: DurationModel,
+    path: str,
+    run_id: str | None = None,
+    origin: Mapping[str, Any] | None = None,
 ) -> None:
-    """Store all that another session needs to score. An existing model is never replaced."""
+    """Store all that another session needs to score. An existing model is never replaced.
+
+    ``origin`` holds notes for the manifest on what the model learned from.
+    """
     require_unused(spark, path)
     folder = Folder(spark, path)
     payload = f"payload-{uuid.uuid4().hex}"
@@ -118,6 +128,7 @@ def export_model(
             "library_version": __version__,
             "spark_version": spark.version,
             "run_id": run_id,
+            "origin": dict(origin or {}),
         },
     }
     folder.create_text(MANIFEST, json.dumps(manifest, indent=2))
@@ -147,9 +158,11 @@ def load_model(spark: SparkSession, path: str) -> DurationModel:
             raise ValueError("The trees have changed since they were saved")
         if _table_checksum(encodings) != payload["encodings_checksum"]:
             raise ValueError("The encodings have changed since they were saved")
+        # An older export may list settings that no longer exist; scoring needs none of them.
+        names = {field.name for field in fields(Settings)} & manifest["parameters"].keys()
         model = DurationModel(
             Recipe.from_dict(manifest["recipe"]),
-            Settings(**manifest["parameters"]),
+            Settings(**{name: manifest["parameters"][name] for name in names}),
             TargetEncoder(encodings, payload["encoding_prior"], payload["encoding_bytes"]),
             _ensemble_from_json(trees),
         )
@@ -160,7 +173,10 @@ def load_model(spark: SparkSession, path: str) -> DurationModel:
 
 
 class ModelRegistry:
-    """Exports kept under ``<path>/<name>/<version>``. A version is written once."""
+    """Exports kept under ``<path>/<name>/<version>``, and which of them serves.
+
+    A version is written once. Every decision about the serving version is kept with its reasons.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -174,31 +190,68 @@ class ModelRegistry:
 
     def catalog(self) -> DataFrame:
         """One row per finished version, with its run, time of saving and manifest."""
-        entries = []
-        for name in filter(_MODEL_NAME.fullmatch, Folder(self._spark, self._path).names()):
-            for version in self.versions(name):
-                manifest = read_manifest(self._spark, f"{self._folder(name).path}/{version}")
-                saved = datetime.fromisoformat(manifest["metadata"]["save_timestamp"])
-                entries.append(
-                    {
-                        "model_name": name,
-                        "model_version": version,
-                        "run_id": manifest["metadata"]["run_id"],
-                        "created_at": saved.replace(tzinfo=None),
-                        "manifest": json.dumps(manifest),
-                    }
-                )
-        return literal_table(self._spark, entries, _CATALOG_SCHEMA)
+        if not Folder(self._spark, self._path).has_match(f"*/*/{MANIFEST}"):
+            return literal_table(self._spark, [], _CATALOG_SCHEMA)
+        manifests = self._spark.read.text(f"{self._path}/*/*/{MANIFEST}", wholetext=True)
+        folders = F.split(F.col("_metadata.file_path"), "/")
+        saved = F.get_json_object("value", "$.metadata.save_timestamp")
+        return manifests.select(
+            F.url_decode(F.element_at(folders, -3)).alias("model_name"),
+            F.element_at(folders, -2).try_cast("bigint").alias("model_version"),
+            F.get_json_object("value", "$.metadata.run_id").alias("run_id"),
+            saved.try_cast("timestamp_ntz").alias("created_at"),
+            F.col("value").alias("manifest"),
+        ).dropna(subset=["model_version"])
 
     def register(
-        self, model: DurationModel, name: str, version: int | None = None, run_id: str | None = None
+        self,
+        model: DurationModel,
+        name: str,
+        version: int | None = None,
+        run_id: str | None = None,
+        origin: Mapping[str, Any] | None = None,
     ) -> int:
         """Store a model as the given version, or as the next one, and return that version."""
         if version is None:
             version = max(self.versions(name), default=0) + 1
-        export_model(self._spark, model, f"{self._folder(name).path}/{version:d}", run_id)
+        export_model(self._spark, model, f"{self._folder(name).path}/{version:d}", run_id, origin)
         return version
 
+    def origin(self, name: str, version: int) -> dict[str, Any]:
+        """The notes that a version was registered with."""
+        manifest = read_manifest(self._spark, f"{self._folder(name).path}/{version}")
+        return manifest["metadata"].get("origin", {})
+
+    def serving_version(self, name: str) -> int | None:
+        """The version that the last decision chose, if there has been one."""
+        decision = self._decisions(name).newest()
+        return decision.notes["serving"] if decision else None
+
+    def serve(self, name: str, version: int, reasons: DataFrame, instead_of: int | None) -> None:
+        """Let a version serve, in one step with storing ``reasons``, rows by ``model_version``.
+
+        Fails if another job has meanwhile moved on from the version ``instead_of``.
+        """
+        if version not in self.versions(name):
+            raise LookupError(f"Model {name!r} has no version {version}")
+        number = self._decisions(name).next_number()
+        if self.serving_version(name) != instead_of:
+            raise FileExistsError(f"Another job has changed which version of {name!r} serves")
+        self._decisions(name).write(reasons, {"serving": version}, number=number)
+
+    def last_decision(self, name: str) -> DataFrame:
+        """The reasons stored with the last decision, with ``is_serving`` marking its choice."""
+        decision = self._decisions(name).required_newest()
+        is_serving = F.col("model_version") == decision.notes["serving"]
+        return self._decisions(name).read_delivery(decision).withColumn("is_serving", is_serving)
+
+    def load_serving(self, name: str) -> DurationModel:
+        """Load the version of a model that serves."""
+        version = self.serving_version(name)
+        if version is None:
+            raise LookupError(f"No version of {name!r} serves in {self._path}")
+        return self.load(name, version)
+
     def load(self, name: str, version: int | None = None) -> DurationModel:
         """Load the given version of a model, or its newest."""
         versions = self.versions(name)
@@ -210,6 +263,9 @@ class ModelRegistry:
             raise LookupError(f"Model {name!r} has no version {version}, only {versions}")
         return load_model(self._spark, f"{self._folder(name).path}/{version}")
 
+    def _decisions(self, name: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder(name).path}/decisions")
+
     def _folder(self, name: str) -> Folder:
         if not _MODEL_NAME.fullmatch(name):
             raise ValueError(f"{name!r} cannot serve as the folder name of a model")

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridespan import workflows
+from ridespan import promotion, workflows
+from ridespan.learning.importance import permutation_importance
 from ridespan.learning.model import PREDICTION, train
 from ridespan.learning.settings import PRODUCTION, QUICK, TUNED, UNTIL_NO_BETTER
-from ridespan.learning.store import ModelRegistry
+from ridespan.learning.store import ModelRegistry, export_model, load_model
 from ridespan.operators.columns import select_columns, union_by_name
 from ridespan.operators.literals import literal_table
 from ridespan.plans.data_folder import (
@@ -84,9 +85,9 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out durations and a new model's predictions on shared bins, to see what it smooths."""
+    """Held-out durations beside the minutes model's predictions, to see what it smooths."""
     file, report_path = trip_file(data_dir, OLDEST_MONTH), fresh_path(spark, "fit-report")
-    workflows.train_on_minutes(spark, file, report_path, QUICK)
+    workflows.train_on_minutes(spark, file, report_path)
     return StoredTable(spark, f"{report_path}/distributions").read_newest()
 
 
@@ -118,6 +119,27 @@ def train_without_fare_features(spark: SparkSession, data_dir: str) -> DataFrame
     return report.select("variant", "n_features", "n_rows", "n_val", "rmse", "mae", "r2")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the production model's features by how much shuffling each raises its error."""
+    prepared = prepare(spark, trip_files(data_dir, *TRAINING_MONTHS))
+    trained, path = train(prepared, PRODUCTION), fresh_path(spark, "model")
+    export_model(spark, trained.model, path)
+    return permutation_importance(load_model(spark, path), prepared.validation()).selectExpr(
+        "feature",
+        f"{trained.n_train + trained.n_val}L AS n_rows",
+        "n_scored AS n_val",
+        "* EXCEPT (feature, n_scored)",
+    )
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a model of the oldest month, retrain on all, and switch if a new month says so."""
+    path, held_out = fresh_path(spark, "registry"), trip_file(data_dir, NEXT_MONTH)
+    retrain = partial(promotion.retrain_and_promote, spark, path, "duration", held_out=held_out)
+    retrain(trip_file(data_dir, OLDEST_MONTH))
+    return retrain(trip_files(data_dir, *TRAINING_MONTHS))
+
+
 def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the model out of time: train on all earlier months and score each next one."""
     return workflows.backtest(spark, trip_files(data_dir, *ALL_MONTHS)).drop("mse")

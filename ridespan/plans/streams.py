@@ -18,15 +18,18 @@ from ridespan.plans.data_folder import (
 )
 from ridespan.preparation import DURATION, ROUTE, Recipe, learn_recipe, prepare
 from ridespan.session import fresh_path
-from ridespan.sources.trips import CURRENT_LAYOUT, DROPOFF, PICKUP
+from ridespan.sources.trips import DROPOFF, LAYOUTS, PICKUP
 from ridespan.streaming import jobs
 from ridespan.streaming.files import arriving_files
+from ridespan.streaming.trials import TrialTracker
 from ridespan.tracking.runs import METRICS_SCHEMA
+from ridespan.tracking.trials import RECORDS_SCHEMA
 from ridespan.tracking.versions import PREDICTION_LOG_SCHEMA
 
 
 def _arriving_trips(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
-    return arriving_files(spark, trip_file(data_dir, month), CURRENT_LAYOUT)
+    layout = LAYOUTS["tolled" if month >= NEXT_MONTH else "newer"]
+    return arriving_files(spark, trip_file(data_dir, month), layout)
 
 
 def stream_prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,9 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every run's current metrics from a log with repeats, corrections and late records."""
     metrics = arriving_files(spark, table_path(data_dir, "run_metrics"), METRICS_SCHEMA)
     return jobs.latest_metrics(metrics, fresh_path(spark, "latest-metrics")).catch_up()
+
+
+def stream_track_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record each trial as it ends, keep a CSV of them, and show each search's best so far."""
+    records = arriving_files(spark, table_path(data_dir, "search_trials"), RECORDS_SCHEMA)
+    return TrialTracker(records, fresh_path(spark, "tracked-trials"), "searches").catch_up()

@@ -27,7 +27,7 @@ def arriving_files(
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-class _Sink(ABC):
+class Sink(ABC):
     """A stream and the folder that keeps its ``table`` and its ``progress``."""
 
     def __init__(self, stream: DataFrame, path: str) -> None:
@@ -59,7 +59,7 @@ class _Sink(ABC):
         """The stream's writer, complete but for its trigger and progress folder."""
 
 
-class AppendSink(_Sink):
+class AppendSink(Sink):
     """Appends rows through Spark's file sink, whose log hides the files of unfinished batches."""
 
     def read(self) -> DataFrame:
@@ -69,7 +69,7 @@ class AppendSink(_Sink):
         return self._stream.writeStream.format("parquet").option("path", self._table_path)
 
 
-class UpsertSink(_Sink):
+class UpsertSink(Sink):
     """Upserts the groups of a streaming aggregate that each batch has changed."""
 
     def __init__(self, stream: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -1,6 +1,7 @@
 import pytest
 
 from ridespan import cli
+from ridespan.operators.columns import SchemaError
 from ridespan.plans.data_folder import trip_files
 from ridespan.sources.tables import StoredTable
 
@@ -44,6 +45,18 @@ def test_from_training_to_predictions(spark, run, tiny_dir, tmp_path, label):
         run("train", old, *options)
 
 
+def test_watching_reads_the_declared_layout(spark, run, tiny_dir, tmp_path):
+    old, new = trip_files(tiny_dir, "2021-01", "2025-01")
+    for file, layout in ((old, ["--layout", "older"]), (new, [])):
+        folder = tmp_path / str(len(layout))
+        run("train", file, "--model", folder / "model", *SHORT_FIT)
+        watch = ["--model", folder / "model", "--output", folder / "stream"]
+        assert run("watch", file, *watch, *layout)[0][1] == str(spark.read.parquet(file).count())
+    assert not spark.read.parquet(f"{folder}/stream/table").where("zone_toll_fee > 0").isEmpty()
+    with pytest.raises(SchemaError, match="zone_toll_fee"):
+        run("watch", old, *watch, "--layout", "older")
+
+
 def test_mistakes_end_in_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no finished model export"):
         cli.main(["evaluate", "trips", "--model", str(tmp_path)])

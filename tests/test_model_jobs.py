@@ -184,3 +184,25 @@ def test_reloaded_versions(spark, tiny_dir, trips):
         assert sorted(version.duration) == sorted(labels)
         errors.add(np.sqrt(np.mean((version.duration - version.after_load) ** 2)))
     assert len(errors) == 2 and max(errors) < labels.std()
+
+
+def test_feature_importance(spark, tiny_dir, trips):
+    ranked = models.feature_importance(spark, tiny_dir).toPandas().sort_values("place")
+    features = run_sql(tiny_dir, sql.statement("prepared_training_rows")).column_names[:14]
+    assert sorted(ranked.feature) == sorted(features) and list(ranked.place) == list(range(1, 15))
+    assert ranked.importance.is_monotonic_decreasing
+    first = ranked.iloc[0]
+    assert first.n_rows == len(kept(trips, *TRAINING_MONTHS))
+    assert_share(first.n_val, first.n_rows)
+    assert first.feature in ("fare_amount", "trip_distance", "total_amount")
+    assert first.importance == first.shuffled_rmse - first.base_rmse > first.base_rmse / 4
+
+
+def test_retraining_on_more_months_wins(spark, tiny_dir, trips):
+    old, new = sorted(models.retrain_and_promote(spark, tiny_dir).collect())
+    assert old[:2] == (1, len(kept(trips, "2021-01")))
+    assert new[:2] == (2, len(kept(trips, *TRAINING_MONTHS)))
+    for version in (old, new):
+        assert_describes(version, kept(trips, "2025-01"), "n_scored")
+    assert new.mae <= new.rmse < old.rmse
+    assert (new.accepted, new.is_serving, old.is_serving) == (True, True, False)

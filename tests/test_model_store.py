@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ridespan import workflows
+from ridespan.learning import importance
 from ridespan.learning.model import train
 from ridespan.learning.settings import Settings
 from ridespan.learning.store import DamagedModelError, ModelRegistry, export_model, load_model
@@ -12,7 +13,7 @@ from ridespan.preparation import prepare
 from ridespan.sources.files import Folder
 from ridespan.sources.trips import read_trips
 from ridespan.tracking.versions import describe_versions
-from tests.helpers import NAN, steady_trips, table, trip, tuples, write_rows
+from tests.helpers import NAN, assert_share, steady_trips, table, trip, tuples, write_rows
 
 SETTINGS = Settings(iterations=20, depth=3, learning_rate=0.3)
 ODD_TRIPS = [
@@ -104,3 +105,22 @@ def test_the_registry_numbers_versions_and_never_replaces_one(spark, model, tmp_
         (9, False, None, 3, categorical),
         (10, True, "night", 3, categorical),
     ]
+
+
+def test_shuffling_is_a_permutation_that_also_parts_copies(spark, monkeypatch):
+    monkeypatch.setattr(importance, "_RING_ROWS", 100)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS x")
+    pairs = importance._with_donors(rows, ["x"], 42).selectExpr("x", "donor.x AS given")
+    assert tuples(pairs.select("given")) == tuples(rows)
+    assert_share(pairs.where("x IS NULL AND given IS NULL").count(), 1000, 1 / 3)
+
+
+def test_only_a_feature_that_varies_and_is_used_has_importance(spark, model, tmp_path):
+    rows = [trip(3.0 * miles, trip_distance=float(miles)) for miles in (2, 8)] + [trip(None)]
+    labelled = model.recipe.apply(read_trips(spark, write_rows(tmp_path / "two", rows)))
+    first, *others = importance.permutation_importance(model, labelled).orderBy("place").collect()
+    predicted = np.array(tuples(model.score(labelled.dropna()).select("prediction"))).ravel()
+    base, swapped = (np.sqrt(np.mean((predicted - true) ** 2)) for true in ([6, 24], [24, 6]))
+    assert tuple(first) == pytest.approx(("trip_distance", 2, base, swapped, swapped - base, 1))
+    assert [row.feature for row in others] == sorted(set(model.recipe.features) - {first.feature})
+    assert {row.importance for row in others} == {0}

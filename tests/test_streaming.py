@@ -11,13 +11,18 @@ from ridespan.learning.settings import Settings
 from ridespan.plans import sql
 from ridespan.plans.data_folder import TRAINING_MONTHS, table_path, trip_file, trips_of
 from ridespan.preparation import learn_recipe, prepare
-from ridespan.sources.trips import CURRENT_LAYOUT
+from ridespan.sources.trips import LAYOUTS
 from ridespan.streaming import jobs
 from ridespan.streaming.files import arriving_files
+from ridespan.streaming.trials import TrialTracker
 from ridespan.tracking.runs import METRICS_SCHEMA
+from ridespan.tracking.store import RunStore
+from ridespan.tracking.trials import RECORDS_SCHEMA
 from ridespan.tracking.versions import PREDICTION_LOG_SCHEMA
 from tests.helpers import assert_same_rows, run_sql
 
+ENDED_TRIALS = "SELECT run_id, trial FROM search_trials WHERE outcome.status IN ('ok', 'fail')"
+
 
 def feed_with_a_crash(spark, source, schema, job, folder):
     """Deliver a table in pieces, last first, with a stop just before a batch is ticked off."""
@@ -45,8 +50,8 @@ def feed_with_a_crash(spark, source, schema, job, folder):
 @pytest.mark.parametrize(
     "job, source, schema",
     [
-        (jobs.column_profile, "trips_2024_01", CURRENT_LAYOUT),
-        (jobs.hourly_durations, "trips_2024_01", CURRENT_LAYOUT),
+        (jobs.column_profile, "trips_2024_01", LAYOUTS["newer"]),
+        (jobs.hourly_durations, "trips_2024_01", LAYOUTS["newer"]),
         (jobs.daily_model_errors, "prediction_log", PREDICTION_LOG_SCHEMA),
         (jobs.latest_metrics, "run_metrics", METRICS_SCHEMA),
     ],
@@ -57,12 +62,31 @@ def test_aggregates_survive_a_restart(spark, awkward_dir, tmp_path, job, source,
     assert_same_rows(result, run_sql(awkward_dir, sql.statement(f"stream_{job.__name__}")))
 
 
+def test_trials_are_recorded_and_exported_once(spark, awkward_dir, tmp_path):
+    result = feed_with_a_crash(
+        spark,
+        table_path(awkward_dir, "search_trials"),
+        RECORDS_SCHEMA,
+        lambda records, path: TrialTracker(records, path, "night"),
+        tmp_path,
+    )
+    assert_same_rows(result, run_sql(awkward_dir, sql.statement("stream_track_trials")))
+    n_losses = len(result["val_rmse"].drop_null())
+    assert RunStore(spark, tmp_path / "out/table").metrics().count() == n_losses
+
+    schema = "run_id string, trial bigint, loss double, depth int, learning_rate double"
+    plain = spark.read.options(header=True, enforceSchema=False)
+    exported = plain.csv(f"{tmp_path}/out/trials_csv", schema)
+    ended = f"FROM ({sql.statement('export_trials_csv')}) NATURAL JOIN ({ENDED_TRIALS})"
+    assert_same_rows(exported.toArrow(), run_sql(awkward_dir, ended))
+
+
 def test_prepared_trips_are_appended_once(spark, awkward_dir, tmp_path):
     recipe = learn_recipe(trips_of(spark, awkward_dir, *TRAINING_MONTHS))
     result = feed_with_a_crash(
         spark,
         trip_file(awkward_dir, "2023-03"),
-        CURRENT_LAYOUT,
+        LAYOUTS["newer"],
         lambda trips, path: jobs.prepared_trips(trips, recipe, path),
         tmp_path,
     )
@@ -75,7 +99,7 @@ def test_streamed_predictions_equal_those_of_a_batch(spark, awkward_dir, tmp_pat
     result = feed_with_a_crash(
         spark,
         trip_file(awkward_dir, "2023-03"),
-        CURRENT_LAYOUT,
+        LAYOUTS["newer"],
         lambda trips, path: jobs.scored_trips(trips, model, path),
         tmp_path,
     )
