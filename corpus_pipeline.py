@@ -1,8 +1,8 @@
 """From raw documents to token files: the stages of preparing a training corpus.
 
-Every stage takes ``(spark, docs, sf_dir)``, where the last is the data folder, and works on all that
-the stage before it kept. All but the last return the columns they were given, extra ones included,
-and an empty table passes through every stage.
+Every stage takes ``(spark, docs, sf_dir)``, where the last is the data folder, and works on all
+that the stage before it kept. All but the last return the columns they were given, extra ones
+included, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
