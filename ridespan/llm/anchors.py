@@ -70,7 +70,8 @@ def cut_pieces(texts: Sequence[bytes], length: int, crowded: np.ndarray) -> Iter
         in_one_text = starts + first + length <= offsets[rows + 1]
         split = in_one_text & (find_sorted(crowded, keys) >= 0)
         whole = in_one_text & ~split
-        yield Pieces(keys[whole], rows[whole], (starts + first - offsets[rows])[whole], sizes[whole])
+        within_text = starts + first - offsets[rows]
+        yield Pieces(keys[whole], rows[whole], within_text[whole], sizes[whole])
         if split.any():
             starts = expand_ranges(starts[split], sizes[split])
             rows = np.repeat(rows[split], sizes[split])

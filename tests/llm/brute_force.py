@@ -97,7 +97,8 @@ def mix_targets(sizes, weights):
 
 
 def base_secrets(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),

@@ -25,7 +25,7 @@ def test_the_automaton_tracks_the_longest_match(items, text, limit):
 
 
 def test_overlap_matches_a_search_for_every_window(spark, corpus, rows):
-    items = [tuple(row.values()) for row in pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()]
+    items = list(zip(*pq.read_table(f"{corpus}/benchmark.parquet").to_pydict().values()))
     expected = []
     for doc_id, text, *_ in rows:
         words, hit, ids = overlap(text, items)

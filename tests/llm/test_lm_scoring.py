@@ -78,4 +78,4 @@ def test_noise_contrast_recovers_a_distribution_and_scores_are_normalised():
 def test_with_nothing_to_learn_from_all_scores_are_zero(spark):
     docs = table(spark, DOCS, [(1, "a b"), (2, None)]).coalesce(1)
     found = tuples(score_documents(docs, F.lit(None).cast("boolean"), keep=["doc_id"]))
-    assert found == [pytest.approx(row, abs=1e-9) for row in [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]]
+    assert found == [pytest.approx((1, 3, 0, 0, 0, 0)), pytest.approx((2, 1, 0, 0, 0, 0))]

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from ridespan.llm import anchors, queries, repeats
 from ridespan.llm.suffix_array import longest_previous_factors, previous_smaller
-from tests.helpers import session_settings, table, tuples
+from ridespan.session import session_settings
+from tests.helpers import table, tuples
 from tests.llm.brute_force import later_copies, ordered, sha256
 from tests.llm.samples import PASSAGE, prose
 
@@ -16,8 +17,8 @@ from tests.llm.samples import PASSAGE, prose
 @settings(deadline=None, database=None)
 @given(st.integers(0, 40).flatmap(lambda n: st.permutations(range(n))))
 def test_previous_smaller_values(values):
-    nearest = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
-    assert previous_smaller(np.array(values, int)).tolist() == nearest
+    found = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
+    assert previous_smaller(np.array(values, int)).tolist() == found
 
 
 @settings(deadline=None, database=None)
@@ -44,7 +45,7 @@ def test_how_the_work_is_divided_changes_nothing(spark, monkeypatch, length, cro
     monkeypatch.setattr(repeats, "_BUFFER_KEYS", 300)
     monkeypatch.setattr(repeats, "_BUFFER_PIECES", 4)
     dice = random.Random(length)
-    texts = ["".join(dice.choices("ab\0é", [9, 9, 1, 1], k=dice.randint(0, 150))) for _ in range(40)]
+    texts = ["".join(dice.choices("ab\0é", [9, 9, 1, 1], k=dice.randrange(151))) for _ in range(40)]
     texts += [f"{prose(i, 5)}{PASSAGE[i % 7 : 70]}{prose(-i, 5)}" for i in range(40)]
     docs = list(zip(dice.sample(range(-500, 500), len(texts)), texts))
     docs += [docs[0], docs[50], (None, texts[1])]

@@ -19,7 +19,8 @@ def distance(left, right):
 def test_classes_match_a_comparison_of_all_pairs(spark, corpus, rows):
     prints = [fingerprint(row[1]) for row in rows]
     pairs = combinations(range(len(rows)), 2)
-    groups = components(len(rows), [(a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 3])
+    links = [(a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 3]
+    groups = components(len(rows), links)
     expected = [
         (row[0], f"{value:016x}", min({rows[at][0] for at in group} - {None}, default=None))
         for row, value, group in zip(rows, prints, groups)

@@ -30,7 +30,7 @@ def test_ties_and_unknown_characters_are_settled_as_the_library_does(spark, seed
     dice = random.Random(seed)
     pieces = ["".join(letters) for n in (1, 2, 3) for letters in product("▁abcé", repeat=n)]
     # Whole-number scores that are nearly proportional to length make many splits tie.
-    scores = {piece: -float(len(piece) + (dice.random() < 0.2)) for piece in dice.sample(pieces, 80)}
+    scores = {piece: -len(piece) - float(dice.random() < 0.2) for piece in dice.sample(pieces, 80)}
     vocabulary = UnigramVocabulary(scores, byte_fallback)
     texts = ["".join(dice.choices("aaabbbccéé 😀▁", k=dice.randint(0, 30))) for _ in range(500)]
     docs = table(spark, "doc_id int, text string", enumerate(texts)).coalesce(1)
