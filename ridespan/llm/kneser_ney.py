@@ -9,6 +9,7 @@ normalised and has a proven size at any size of corpus. It is kept in sorted arr
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from ridespan.llm.arrays import find_sorted, run_starts, scramble, segment_sums,
 from ridespan.llm.batches import Batches, chunks, share
 from ridespan.llm.documents import total_text_bytes
 from ridespan.llm.words import Words, split_words
-from ridespan.session import staged
+from ridespan.session import staged_briefly
 
 ORDER = 3
 
@@ -190,6 +191,28 @@ def _estimate(summary: DataFrame, n_languages: int) -> tuple[HashArray, HashArra
     return HashArray.of(grams, shares, 0.0), HashArray.of(contexts, 1 - spent, 1.0)
 
 
+def _least_uses(n_tokens: np.ndarray, budget: int, min_count: int) -> np.ndarray:
+    """Per language, a count that at most ``budget`` entries of all languages together can reach."""
+    return np.maximum(min_count, n_tokens * np.count_nonzero(n_tokens) / budget)
+
+
+def _count_vocabulary(texts: DataFrame, n_languages: int, min_count: int) -> tuple[np.ndarray, ...]:
+    """The sorted keys of the frequent words, and each language's tokens and distinct words."""
+    n_tokens, n_spellings = np.zeros((2, n_languages), np.int64)
+    for language, n_ends in texts.groupBy("language").count().collect():
+        n_tokens[language] = n_ends
+    n_buckets = packets.bucket_count(total_text_bytes(texts) // _BYTES_PER_NEW_WORD)
+    number = F.shiftright("key", _LANGUAGE_SHIFT).cast("int")
+    with staged_briefly(packets.sum_by_key(texts, _count_words, n_buckets)) as words:
+        sizes = words.groupBy(number).agg(F.sum("total"), F.count("*"))
+        for language, uses, size in sizes.collect():
+            n_tokens[language] += uses
+            n_spellings[language] = size
+        least = F.lit(_least_uses(n_tokens, MAX_WORDS, min_count).tolist())[number]
+        frequent = words.where(F.col("total") >= least).toArrow()
+    return np.sort(frequent["key"].to_numpy()), n_tokens, n_spellings
+
+
 def count_ngram_model(
     texts: DataFrame, n_languages: int, max_ngrams: int = 2**22, min_count: int = 10
 ) -> NgramModel:
@@ -198,28 +221,17 @@ def count_ngram_model(
     A word, bigram or trigram is stored if its count reaches ``min_count`` and a share of its
     language's tokens that at most ``MAX_WORDS`` words, or ``max_ngrams`` per order, can have.
     """
-    n_buckets = packets.bucket_count(total_text_bytes(texts) // _BYTES_PER_NEW_WORD)
-    words = packets.sum_by_key(texts, _count_words, n_buckets)
-    words = staged(words.withColumn("language", F.shiftright("key", _LANGUAGE_SHIFT).cast("int")))
-    n_tokens, n_spellings = np.zeros((2, n_languages), np.int64)
-    for language, *sizes in words.groupBy("language").agg(F.sum("total"), F.count("*")).collect():
-        n_tokens[language], n_spellings[language] = sizes
-    for language, n_ends in texts.groupBy("language").count().collect():
-        n_tokens[language] += n_ends
-
-    def least_uses(budget: int) -> np.ndarray:
-        return np.maximum(min_count, n_tokens * np.count_nonzero(n_tokens) / budget)
-
-    frequent = F.col("total") >= F.lit(least_uses(MAX_WORDS).tolist())[F.col("language")]
-    vocabulary = np.sort(words.where(frequent).select("key").toArrow()["key"].to_numpy())
-    n_words = np.bincount(vocabulary >> _LANGUAGE_SHIFT, minlength=n_languages)
-
+    vocabulary, n_tokens, n_spellings = _count_vocabulary(texts, n_languages, min_count)
+    least_uses = _least_uses(n_tokens, max_ngrams, min_count)
     n_buckets = packets.bucket_count(int(n_tokens.sum()))
     count_trigrams = partial(_count_trigrams, share(texts.sparkSession, vocabulary), n_buckets)
     counts, levels = texts.mapInArrow(count_trigrams, packets.PACKETS), []
-    for order in range(ORDER, 0, -1):
-        summarise = partial(_summarise, order, least_uses(max_ngrams), n_buckets)
-        summary = staged(packets.per_bucket(counts, summarise, _SUMMARY))
-        levels.insert(0, _estimate(summary, n_languages))
-        counts = summary.where("role = 'shorter'").select("bucket", "packet")
+    with ExitStack() as tables:
+        for order in range(ORDER, 0, -1):
+            summarise = partial(_summarise, order, least_uses, n_buckets)
+            summary = packets.per_bucket(counts, summarise, _SUMMARY)
+            summary = tables.enter_context(staged_briefly(summary))
+            levels.insert(0, _estimate(summary, n_languages))
+            counts = summary.where("role = 'shorter'").select("bucket", "packet")
+    n_words = np.bincount(vocabulary >> _LANGUAGE_SHIFT, minlength=n_languages)
     return NgramModel(vocabulary, n_words + 2, n_spellings - n_words + 1, *map(list, zip(*levels)))
