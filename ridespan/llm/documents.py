@@ -63,21 +63,24 @@ class Carried:
         return table.select(*restored, *added)
 
 
+def with_earlier_parts(parts: DataFrame, amount: Column, name: str) -> DataFrame:
+    """To the column ``name``, add the sum of ``amount`` over all rows with a smaller ``_part``.
+
+    That is the number of a Spark partition, so the sums are few enough to broadcast.
+    """
+    totals = dict(sorted(parts.groupBy("_part").agg(F.sum(amount)).collect()))
+    offsets = zip(totals, accumulate(totals.values(), initial=0))
+    records = ({"_part": part, "_offset": offset} for part, offset in offsets)
+    lookup = literal_table(parts.sparkSession, records, "_part bigint, _offset bigint")
+    placed = parts.join(F.broadcast(lookup), "_part")
+    return placed.withColumn(name, F.col(name) + F.col("_offset")).drop("_part", "_offset")
+
+
 def with_total_before(
     table: DataFrame, order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows, without sending them through one task."""
     parts = staged(table.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
-    totals = dict(sorted(parts.groupBy("_part").agg(F.sum(amount)).collect()))
-    offsets = literal_table(
-        table.sparkSession,
-        (
-            {"_part": part, "_offset": offset}
-            for part, offset in zip(totals, accumulate(totals.values(), initial=0))
-        ),
-        "_part int, _offset bigint",
-    )
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("_offset") + F.sum(amount).over(so_far) - amount
-    placed = parts.join(F.broadcast(offsets), "_part")
-    return placed.withColumn(name, before).drop("_part", "_offset")
+    within_part = parts.withColumn(name, F.sum(amount).over(so_far) - amount)
+    return with_earlier_parts(within_part, amount, name)

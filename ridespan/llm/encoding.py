@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ridespan.llm.arrays import segment_sums
-from ridespan.llm.words import split_words
+from ridespan.llm.words import positions_in, split_words
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = '.,:;!?")*#$%&'
-_MAX_MEMORY_BYTES = 2**26
+_MAX_MEMORY_BYTES = 2**25
 # Word-by-word encoding is used only if it reproduces the tokenizer's ids for this text.
 _PROBE = f"It's  Über-café,\tNO.\n 1984!? á {_LETTERS}{_MARKS} 漢字\r\n"
 
@@ -83,12 +83,9 @@ class TextEncoder:
     def _ids_of_parts(self, parts: pa.StringArray) -> pa.BinaryArray:
         """Ask the tokenizer only about new parts, and remember them while there is room."""
         encoded = parts.dictionary_encode()
-        # Probing the chunk's parts with the known ones keeps the hash table small.
-        found_at = pc.index_in(self._known_parts, encoded.dictionary).fill_null(-1).to_numpy()
-        rows = np.full(len(encoded.dictionary), -1)
-        rows[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        rows = positions_in(self._known_parts, encoded.dictionary).astype(np.int64)
         new = encoded.dictionary.filter(rows < 0)
-        rows[rows < 0] = len(found_at) + np.arange(len(new))
+        rows[rows < 0] = len(self._known_parts) + np.arange(len(new))
 
         tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
         answers = [

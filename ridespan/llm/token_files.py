@@ -7,7 +7,6 @@ manifest, so a lost executor cannot leave a document missing or doubled.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Collection, Iterator
 from functools import partial
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridespan.llm.arrays import run_starts
 from ridespan.llm.batches import Batches, chunks, share
-from ridespan.llm.documents import total_text_bytes, whole_text, with_total_before
+from ridespan.llm.documents import whole_text, with_earlier_parts
 from ridespan.llm.encoding import TextEncoder
 from ridespan.llm.seekable import TokenFileReader, TokenFileWriter
 from ridespan.session import parallelism, staged
@@ -33,12 +32,10 @@ FILE_TOKENS = 2**24
 
 _MANIFEST = "manifest"
 _FILE_DOCS = 2**18
-_TASK_TEXT_BYTES = 2**28
-_ENCODED_BYTES = 2**23
+_ENCODED_BYTES = 3 * 2**20
 _BATCH_TOKENS = 2**20
-_FILES = "file string, " + ", ".join(
-    f"{name} bigint" for name in ("n_docs", "n_tokens", "first_id", "last_id")
-)
+_FILE_FACTS = ("n_docs", "n_tokens", "first_id", "last_id", "start", "_part")
+_FILES = ", ".join(["file string", *(f"{name} bigint" for name in _FILE_FACTS)])
 
 
 def _folder_uri(spark: SparkSession, path: str) -> str:
@@ -48,9 +45,10 @@ def _folder_uri(spark: SparkSession, path: str) -> str:
 
 
 def _write_partition(
-    tokenizer: Broadcast, uri: str, end_id: int, file_tokens: int, batches: Batches
+    shared: Broadcast, uri: str, end_id: int, file_tokens: int, batches: Batches
 ) -> Batches:
-    encoder = TextEncoder(tokenizer.value)
+    # A worker keeps a broadcast between tasks, and with it the words that the encoder has met.
+    encoder, partition, start = shared.value, TaskContext.get().partitionId(), 0
     end = encoder.pack([end_id])
     file_system, folder = FileSystem.from_uri(uri)
     documents = (
@@ -59,7 +57,7 @@ def _write_partition(
         for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
     )
     for number, first in enumerate(documents):
-        name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.zst"
+        name = f"tokens-{partition:08d}-{number:06d}-{uuid.uuid4().hex}.zst"
         with file_system.open_output_stream(f"{folder}/{name}", None, 2**20) as stream:
             writer = TokenFileWriter(stream, encoder.id_bytes)
             for document in chain([first], documents):
@@ -67,9 +65,11 @@ def _write_partition(
                 if writer.n_tokens >= file_tokens or len(writer.doc_ids) >= _FILE_DOCS:
                     break
             writer.finish()
-        numbers = [len(writer.doc_ids), writer.n_tokens, writer.doc_ids[0], writer.doc_ids[-1]]
-        columns = [pa.array([name]), *(pa.array([value], pa.int64()) for value in numbers)]
-        yield pa.record_batch(columns, ["file", "n_docs", "n_tokens", "first_id", "last_id"])
+        ids = writer.doc_ids
+        facts = [len(ids), writer.n_tokens, ids[0], ids[-1], start, partition]
+        columns = [pa.array([name]), *(pa.array([fact], pa.int64()) for fact in facts)]
+        yield pa.record_batch(columns, ["file", *_FILE_FACTS])
+        start += writer.n_tokens
 
 
 def write_token_files(
@@ -87,13 +87,10 @@ def write_token_files(
     spark = docs.sparkSession
     if Folder(spark, path).has(_MANIFEST):
         raise FileExistsError(f"{path} already holds token files")
-    tokenizer = share(spark, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = share(spark, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     file_system, location = hadoop_location(spark, str(path))
     file_system.mkdirs(location)
 
-    # Few large tasks make the most of each task's memory of words.
-    n_tasks = math.ceil(total_text_bytes(docs) / _TASK_TEXT_BYTES)
-    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.make_valid_utf8(whole_text()).cast("binary").alias("text"),
@@ -102,10 +99,10 @@ def write_token_files(
     )
     # The origin lets a crowd of identical rows span several ranges.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
-    ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    write = partial(_write_partition, tokenizer, _folder_uri(spark, path), end_id, file_tokens)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    write = partial(_write_partition, encoder, _folder_uri(spark, path), end_id, file_tokens)
     files = staged(ordered.mapInArrow(write, _FILES))
-    manifest = with_total_before(files, ["file"], F.col("n_tokens"), "start")
+    manifest = with_earlier_parts(files, F.col("n_tokens"), "start")
     manifest.write.parquet(f"{path}/{_MANIFEST}")
     return spark.read.parquet(f"{path}/{_MANIFEST}")
 

@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -50,6 +51,17 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     return Words(strings, bounds, starts - np.repeat(text_starts[:-1], np.diff(bounds)), lengths)
 
 
+def positions_in(known: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """Where each wanted word is among the known ones, or -1. Neither may hold a word twice."""
+    if len(known) <= len(wanted):
+        return pc.index_in(wanted, known).fill_null(-1).to_numpy()
+    # Building the hash table costs most, so it is always built from the shorter side.
+    found_at = positions_in(wanted, known)
+    positions = np.full(len(wanted), -1)
+    positions[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+    return positions
+
+
 def without_spans(text: bytes, starts: Iterable[int], ends: Iterable[int]) -> bytes:
     """What remains of a text once these ordered, disjoint byte ranges are cut out."""
     return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
