@@ -5,8 +5,8 @@ also share that window's key (see :mod:`ridespan.llm.anchors`). So suffixes are
 and each bucket gets a suffix array of its own, which finds exactly the same repeats.
 
 1. Only keys are shuffled, to learn which pieces have a key that occurs twice.
-2. Only those pieces' bytes are shuffled. In each bucket, the previous and next smaller positions
-   in suffix order give each suffix its longest earlier match.
+2. Only those pieces' bytes are shuffled. Among a bucket's distinct pieces, the previous and next
+   smaller positions in suffix order give each suffix its longest earlier match.
 3. The windows with a long enough match go back to their documents and are cut out.
 
 In both shuffles a task first folds its own copies of a piece into one and passes the others on as
@@ -40,7 +40,7 @@ _MAX_CROWDED_ANCHORS = 2**22
 _SIGHTINGS_OF_A_CROWD = 32
 _BUFFER_KEYS = 2**19
 _BUFFER_PIECES = 2**16
-_BUCKET_WINDOWS = 2**16
+_BUCKET_WINDOWS = 2**17
 # A row's number and a byte position make one sortable long.
 _ROW = 2**32
 
@@ -195,11 +195,9 @@ def _find_repeats(length: int, batches: Batches) -> Batches:
     for arrived in _buffered(batches):
         has_bytes = arrived["bytes"].is_valid()
         yield from arrived.filter(pc.invert(has_bytes)).select(_LOCATED).to_batches()
-        held.append(arrived.filter(has_bytes))
-        if len(held) > 1:
-            distinct, settled = _fold_copies(pa.concat_tables(held))
-            held = [distinct]
-            yield from settled.to_batches()
+        distinct, settled = _fold_copies(pa.concat_tables([*held, arrived.filter(has_bytes)]))
+        held = [distinct]
+        yield from settled.to_batches()
     for pieces in held:
         yield from _later_windows(pieces, length).to_batches()
 
