@@ -30,8 +30,8 @@ from ridespan.llm.arrays import gathered, segment_sums
 from ridespan.llm.batches import Batches, annotate, chunks, share
 from ridespan.llm.documents import Carried, Keep, text_bytes
 from ridespan.llm.log_bilinear import LogBilinear, NoiseContrast
-from ridespan.llm.words import split_words
-from ridespan.session import staged
+from ridespan.llm.words import positions_in, split_words
+from ridespan.session import parallelism, staged
 
 SMOOTHING = 0.1
 END = b""
@@ -40,7 +40,7 @@ _OTHER = 0
 _MAX_TOKEN_BYTES = 32
 _COUNT_BUFFER_ROWS = 2**20
 _SHUFFLED_TOKENS = 2**19
-_SCORED_TOKENS = 2**15
+_SCORED_TOKENS = 2**17
 # Changes are summed as integers, so that their order cannot affect the model.
 _FIXED_POINT = 2**12
 _PARTS = (
@@ -101,7 +101,7 @@ class _Lexicon(NamedTuple):
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank in the lexicon or -1, and its symbol in the neural model."""
-        ranks = pc.index_in(tokens.distinct, self.tokens).fill_null(-1).to_numpy()[tokens.positions]
+        ranks = positions_in(self.tokens, tokens.distinct)[tokens.positions]
         return ranks, np.where(ranks < self.n_listed, ranks + 1, _OTHER)
 
 
@@ -187,10 +187,14 @@ def _score_chunk(shared: Broadcast, other_mass: float, chunk: pa.RecordBatch) ->
     ]
 
 
-def _with_rare_counts(parts: DataFrame, rare_counts: DataFrame) -> DataFrame:
+def _with_rare_counts(parts: DataFrame, rare_counts: DataFrame, n_distinct: int) -> DataFrame:
     """Add what the true counts of a row's ``rare_tokens`` change: ``n_found`` and ``gain``."""
     parts = staged(parts.withColumn("row", F.monotonically_increasing_id()))
-    found = parts.select("row", F.explode("rare_tokens").alias("token")).join(rare_counts, "token")
+    uses = parts.select("row", F.explode("rare_tokens").alias("token"))
+    # With a bounded share of the counts per task, a hash join spares sorting all those uses.
+    n_tasks = max(parallelism(parts.sparkSession), n_distinct // _COUNT_BUFFER_ROWS)
+    counts = rare_counts.repartition(n_tasks, "token").hint("shuffle_hash")
+    found = uses.repartition(n_tasks, "token").join(counts, "token")
     gains = found.groupBy("row").agg(
         F.count("*").alias("n_found"),
         F.sum(F.log10(1 + F.col("train_uses") / SMOOTHING)).alias("gain"),
@@ -242,5 +246,5 @@ def score_documents(
         "base_score": F.expr("log_counts + gain") - F.col("n_tokens") * math.log10(all_mass),
         "score": F.expr("log_model + gain"),
     }
-    scored = _with_rare_counts(parts, counts.where(~is_frequent & is_known)).withColumns(scores)
-    return carried.result(scored, _ADDED)
+    completed = _with_rare_counts(parts, counts.where(~is_frequent & is_known), n_distinct)
+    return carried.result(completed.withColumns(scores), _ADDED)

@@ -14,17 +14,30 @@ import math
 
 import numpy as np
 
-from ridespan.llm.arrays import sum_equal_keys
+from ridespan.llm.arrays import owners_of, run_starts
 
 _NOISE_SLOTS = 4096
 _INITIAL_SCALE = 0.1
+_CACHED_ROWS = 1000
 
 
-def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of the chosen row in each column of scores."""
-    scores -= scores.max(axis=0)
-    picked = scores[chosen, np.arange(len(chosen))]
-    return picked - np.log(np.exp(scores, out=scores).sum(axis=0))
+def _log_normalisers(outputs: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of its summed exponential scores."""
+    results = []
+    for start in range(0, len(predicted), _CACHED_ROWS):
+        scores = outputs @ predicted[start : start + _CACHED_ROWS].T
+        highest = scores.max(axis=0)
+        scores -= highest
+        results.append(highest + np.log(np.exp(scores, out=scores).sum(axis=0)))
+    return np.concatenate(results)
+
+
+def _add_rows(totals: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the total of its key. As complex numbers, two columns go at a time."""
+    kind = np.float32 if totals.shape[1] % 2 else np.complex64
+    keys, rows = keys.ravel().astype(np.intp), rows.reshape(keys.size, -1)
+    for total, column in zip(totals.view(kind).T, rows.view(kind).T):
+        np.add.at(total, keys, column)
 
 
 class LogBilinear:
@@ -53,11 +66,12 @@ class LogBilinear:
 
     def parts(self, table: np.ndarray) -> list[np.ndarray]:
         """Views of the three kinds of rows, in the table or anything shaped like it."""
-        return np.split(table, [self.n_words + 1, len(table) - len(self.noise)])
+        first, last = self.n_words + 1, len(table) - len(self.noise)
+        return [table[:first], table[first:last], table[last:]]
 
     def histories(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each word of the texts ``bounds[i]:bounds[i + 1]``, those before it, nearest first."""
-        columns = []
+        """For each word of the texts ``bounds[i]:bounds[i + 1]``, its predecessors."""
+        columns, words = [], words.astype(np.min_scalar_type(self.n_words))
         for _ in range(self.context):
             words = np.roll(words, 1)
             words[bounds[:-1]] = self.n_words
@@ -74,21 +88,27 @@ class LogBilinear:
 
     def log_probabilities(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's normalised probability after its history."""
-        classes = self.classes[words]
-        order = np.argsort(classes, kind="stable")
-        classes, words = classes[order], words[order]
-        predicted = self.predict(histories.take(order, axis=0))[1]
         outputs = self.parts(self.table)[2].copy()
         outputs[:, -1] += np.log(self.noise)
-
-        sorted_result = _log_softmax_at(outputs[self.n_words :] @ predicted.T, classes)
-        edges = np.searchsorted(classes, np.arange(len(self.bounds)))
-        for number in np.flatnonzero(np.diff(edges)):
-            rows, (first, stop) = slice(*edges[number : number + 2]), self.bounds[number:][:2]
-            scores = outputs[first:stop] @ predicted[rows].T
-            sorted_result[rows] += _log_softmax_at(scores, words[rows] - first)
+        # Scoring against the first of each group makes a choice among one exactly certain.
+        firsts_of_groups = np.repeat(self.bounds, np.diff(self.bounds, append=len(outputs)))
+        outputs -= outputs[firsts_of_groups]
+        # The predicted vector and the classes' normaliser are computed once per distinct history.
+        order = np.lexsort(histories.T)
+        histories, words = histories.take(order, axis=0), words[order]
+        firsts = run_starts(*histories.T)
+        owners = owners_of(np.append(firsts, len(words)))
+        predicted = self.predict(histories.take(firsts, axis=0))[1]
+        normalisers = _log_normalisers(outputs[self.n_words :], predicted)[owners]
+
+        classes, predicted = self.classes[words], predicted.take(owners, axis=0)
+        by_class = np.argsort(classes, kind="stable")
+        for rows in np.split(by_class, run_starts(classes[by_class]))[1:]:
+            first, stop = self.bounds[classes[rows[0]] :][:2]
+            normalisers[rows] += _log_normalisers(outputs[first:stop], predicted.take(rows, axis=0))
+        with_class = outputs[: self.n_words] + outputs[self.n_words :][self.classes]
         result = np.empty(len(words))
-        result[order] = sorted_result
+        result[order] = np.einsum("bd,bd->b", with_class.take(words, 0), predicted) - normalisers
         return result
 
 
@@ -114,33 +134,33 @@ class NoiseContrast:
         model = self._model
         _, mixer, outputs = model.parts(model.table)
         joined, predicted = model.predict(histories)
-        candidates = self._candidates(words)
+        # Every token chooses a class, and then a word unless its class has only one.
+        choosers = np.flatnonzero(words)
+        candidates = self._candidates(words, choosers)
+        predicted = np.vstack([predicted, predicted.take(choosers, axis=0)])
         vectors = outputs.take(candidates, axis=0)
         # A score is the model's log-ratio to the noise, so the noise's probability cancels here.
-        logits = np.einsum("bcd,bd->bc", vectors, predicted) - math.log(self._n_noise)
-        errors = -1 / (1 + np.exp(np.minimum(-logits, 30)))
-        errors[:, :: self._n_noise + 1] += 1
+        logits = np.einsum("cbd,bd->cb", vectors, predicted) - math.log(self._n_noise)
+        errors = -0.5 - 0.5 * np.tanh(0.5 * logits)
+        errors[0] += 1
 
-        back = np.einsum("bc,bcd->bd", errors, vectors)
+        back, from_words = np.split(np.einsum("cb,cbd->bd", errors, vectors), [len(words)])
+        back[choosers] += from_words
         back[:, -1] = 0
-        to_outputs = np.einsum("bc,bd->bcd", errors, predicted).reshape(-1, model.width)
-        to_inputs = (back @ mixer.T).reshape(-1, model.width)
-        gradients = [
-            sum_equal_keys(histories.ravel().astype(candidates.dtype), to_inputs),
-            (slice(None), joined.T @ back),
-            sum_equal_keys(candidates.ravel(), to_outputs),
-        ]
-        parts = zip(model.parts(model.table), model.parts(self._squares), gradients)
-        for values, squares, (rows, gradient) in parts:
-            squares[rows] += np.square(gradient).mean(axis=1)
-            values[rows] += self._rate * gradient / np.sqrt(squares[rows])[:, None]
-
-    def _candidates(self, words: np.ndarray) -> np.ndarray:
-        """Output rows: the true word, noise from its class, the true class, and noise classes."""
-        model = self._model
-        classes = model.classes[words].astype(np.int64)
-        urns = np.column_stack([classes, np.full(len(words), len(model.bounds) - 1)])
+        gradient = np.zeros_like(model.table)
+        to_inputs, to_mixer, to_outputs = model.parts(gradient)
+        _add_rows(to_inputs, histories, back @ mixer.T)
+        to_mixer += joined.T @ back
+        _add_rows(to_outputs, candidates, np.einsum("cb,bd->cbd", errors, predicted))
+        self._squares += np.square(gradient) @ np.full(model.width, 1 / model.width, np.float32)
+        model.table += np.einsum("r,rd->rd", self._rate / np.sqrt(self._squares), gradient)
+
+    def _candidates(self, words: np.ndarray, choosers: np.ndarray) -> np.ndarray:
+        """Output rows, a column per choice of a class or word: the true one, then its noise."""
+        model, urns = self._model, self._urns
+        classes = model.classes[words].astype(np.intp)
         slots = self._random.integers(_NOISE_SLOTS, size=(len(words), 2, self._n_noise + 1))
-        candidates = self._urns[urns[:, :, None] * _NOISE_SLOTS + slots]
-        candidates[:, :, 0] = np.column_stack([words, model.n_words + classes])
-        return candidates.reshape(len(words), -1)
+        of_classes = urns[-_NOISE_SLOTS:].take(slots[:, 1].T)
+        of_words = urns.take(classes * _NOISE_SLOTS + slots[:, 0].T)
+        of_classes[0], of_words[0] = model.n_words + classes, words
+        return np.hstack([of_classes, of_words.take(choosers, axis=1)])
