@@ -5,7 +5,8 @@ Two fingerprints within ``d`` bits differ in at most ``d // m`` bits of one of t
 the small Hamming ball around each of them, and checks the whole distance to what it finds there.
 
 A crowded table cell is divided by further bits, and so are the lookups that reach it. No cell then
-exceeds a fixed size, the work per lookup is bounded, and no link is lost.
+exceeds a fixed size, the work per lookup is bounded, and no link is lost. The small cells that a
+crowd looks into are salted, so its lookups never meet in one task either.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ridespan.llm.components import connected_components
 from ridespan.llm.documents import Carried, Keep
 from ridespan.operators.columns import union_by_name
 from ridespan.operators.joins import join_lookup, table_bytes
-from ridespan.session import staged
+from ridespan.session import parallelism, staged
 
 HASH_SEED = 42
 MAX_CELL_SIZE = 1024
@@ -75,24 +76,38 @@ def _longs(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
-def _cells_around(prints: DataFrame, segments: Sequence[int], radius: int) -> DataFrame:
-    """Per fingerprint and segment, the cells within ``radius`` bits that are not above its own.
-
-    Of two neighbouring cells the higher one looks into the lower, which finds each pair once.
-    """
+def _ball(segments: Sequence[int], radius: int) -> Column:
+    """A row for each ``segment`` and each ``flip`` of up to ``radius`` of its bits."""
     ball = [
         (segment, _mask(flipped))
         for segment in segments
         for distance in range(radius + 1)
         for flipped in combinations(_positions(segment), distance)
     ]
-    masks, flips = map(_longs, zip(*ball))
-    around = prints.select("simhash", F.inline(F.arrays_zip(masks, flips)).alias("mask", "flip"))
+    return F.inline(F.arrays_zip(*map(_longs, zip(*ball)))).alias("segment", "flip")
+
+
+def _cells_around(prints: DataFrame, ball: Column) -> DataFrame:
+    """Per fingerprint and segment, the cells within the ball that are not above its own.
+
+    Of two neighbouring cells the higher one looks into the lower, which finds each pair once.
+    """
+    around = prints.select("simhash", ball).withColumnRenamed("segment", "mask")
     own = F.col("simhash").bitwiseAND(F.col("mask"))
     cells = around.withColumn("bits", own.bitwiseXOR(F.col("flip")))
     return cells.where(F.col("bits") <= own).drop("flip")
 
 
+def _busy_cells(table: DataFrame, ball: Column, max_distance: int, max_size: int) -> DataFrame:
+    """The cells that crowds look into, with ``n_salts`` and whether each ``is_crowded`` itself."""
+    divisible = 64 - F.bit_count("mask") > max_distance
+    crowded = table.groupBy(*_CELL).count().where((F.col("count") > max_size) & divisible)
+    looks = crowded.select("*", ball).where("(mask & segment) = segment AND (bits ^ flip) <= bits")
+    n_salts = F.least(F.ceil(F.sum("count") / max_size), F.lit(parallelism(table.sparkSession)))
+    reached = looks.groupBy("mask", F.expr("bits ^ flip").alias("bits"))
+    return reached.agg(F.bool_or(F.col("flip") == 0).alias("is_crowded"), n_salts.alias("n_salts"))
+
+
 def _refine(entries: DataFrame, blocks: dict[int, list[int]]) -> DataFrame:
     """Move entries from their cell into one finer cell for each block of its unmatched bits."""
     choices = F.map_from_arrays(_longs(list(blocks)), F.array(*map(_longs, blocks.values())))
@@ -100,38 +115,44 @@ def _refine(entries: DataFrame, blocks: dict[int, list[int]]) -> DataFrame:
     return spread.selectExpr("simhash", "mask | block AS mask", "bits | (simhash & block) AS bits")
 
 
-def _verified(probes: DataFrame, table: DataFrame, max_distance: int) -> DataFrame:
-    cells = table.groupBy(*_CELL).agg(F.collect_list("simhash").alias("filed"))
+def _fetched(probes: DataFrame, table: DataFrame, n_salts: Column) -> DataFrame:
+    """Each lookup with the fingerprints ``filed`` in its cell, which has ``n_salts`` copies."""
+    cells = table.groupBy(*_CELL).agg(
+        F.collect_list("simhash").alias("filed"), F.max(n_salts).alias("copies")
+    )
+    copies = cells.selectExpr(*_CELL, "filed", "explode(sequence(0L, copies - 1)) AS salt")
+    spread = probes.withColumn("salt", F.pmod(F.xxhash64("simhash"), n_salts))
+    return spread.join(copies, [*_CELL, "salt"])
+
 
+def _verified(fetched: DataFrame, max_distance: int) -> DataFrame:
     def is_near(other: Column) -> Column:
         return F.bit_count(other.bitwiseXOR(F.col("simhash"))).between(1, max_distance)
 
-    near = F.explode(F.filter("filed", is_near))
-    return probes.join(cells, _CELL).select("simhash", near.alias("other"))
+    return fetched.select("simhash", F.explode(F.filter("filed", is_near)).alias("other"))
 
 
 def _links_by_level(
     prints: DataFrame, max_distance: int, n_segments: int, max_cell_size: int
 ) -> Iterator[DataFrame]:
     masks = _divide(-1, n_segments)
-    table = _cells_around(prints, masks, 0)
-    probes = _cells_around(prints, masks, max_distance // n_segments)
+    ball = _ball(masks, max_distance // n_segments)
+    table, probes = _cells_around(prints, _ball(masks, 0)), _cells_around(prints, ball)
+    is_crowded, n_salts = F.col("is_crowded").eqNullSafe(True), F.coalesce("n_salts", F.lit(1))
     while True:
-        divisible = 64 - F.bit_count("mask") > max_distance
-        sizes = table.groupBy(*_CELL).count()
-        crowded = staged(sizes.where((F.col("count") > max_cell_size) & divisible))
-        n_bytes = table_bytes(crowded)
+        busy = staged(_busy_cells(table, ball, max_distance, max_cell_size))
+        n_bytes = table_bytes(busy)
+        table = join_lookup(table, busy, _CELL, n_bytes=n_bytes)
+        probes = join_lookup(probes, busy, _CELL, n_bytes=n_bytes)
+        calm = _fetched(probes.where(~is_crowded), table.where(~is_crowded), n_salts)
+        yield _verified(calm, max_distance)
         if not n_bytes:
-            yield _verified(probes, table, max_distance)
             return
-        table = join_lookup(table, crowded, _CELL, n_bytes=n_bytes)
-        probes = join_lookup(probes, crowded, _CELL, n_bytes=n_bytes)
-        calm = F.col("count").isNull()
-        yield _verified(probes.where(calm), table.where(calm), max_distance)
         # With one block more than bits may differ, two linked fingerprints agree on a whole block.
         blocks = {mask: _divide(~mask, max_distance + 1) for mask in masks}
         masks = sorted({mask | block for mask in blocks for block in blocks[mask]})
-        table, probes = (staged(_refine(side.where(~calm), blocks)) for side in (table, probes))
+        crowds = table.where(is_crowded), probes.where(is_crowded)
+        table, probes = (staged(_refine(side, blocks)) for side in crowds)
 
 
 def near_links(

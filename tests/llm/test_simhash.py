@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from ridespan.llm import components as star_steps
-from ridespan.llm import queries
+from ridespan.llm import queries, simhash
 from ridespan.llm.simhash import drop_near_duplicates, near_links
 from ridespan.operators import joins
 from tests.helpers import table, tuples
@@ -40,6 +40,26 @@ def test_the_index_finds_exactly_the_close_pairs(spark, n_segments, max_cell_siz
     assert found == {frozenset(pair) for pair in combinations(prints, 2) if distance(*pair) <= 3}
 
 
+def test_a_crowd_is_spread_over_copies_of_the_small_cell_beside_it(spark, monkeypatch):
+    fetches, fetched = [], simhash._fetched
+
+    def recording(*arguments):
+        fetches.append(fetched(*arguments))
+        return fetches[-1]
+
+    monkeypatch.setattr(simhash, "_fetched", recording)
+    # The crowd shares its lower segment, from which the neighbour's differs in one bit.
+    crowd = [upper << 32 | 0b111 for upper in random.Random(5).sample(range(2**31), 400)]
+    neighbour = crowd[0] ^ (0b11 << 40 | 0b001)
+    df = table(spark, "simhash bigint", [(value,) for value in [*crowd, neighbour]])
+    found = {frozenset(link) for link in near_links(df, max_cell_size=50).collect()}
+    pairs = combinations([*crowd, neighbour], 2)
+    assert found == {frozenset(pair) for pair in pairs if distance(*pair) <= 3}
+    assert frozenset([crowd[0], neighbour]) in found
+    loads = fetches[0].where("bits = 6").groupBy("salt").count().toArrow()["count"].to_pylist()
+    assert sum(loads) == 401 and max(loads) < 100
+
+
 def test_star_steps_alone_join_long_chains(spark, monkeypatch):
     monkeypatch.setattr(star_steps, "_local_stars", lambda batches: batches)
     nodes = random.Random(4).sample(range(40), 40)
