@@ -1,14 +1,17 @@
 """Removing passages of benchmark items from training documents.
 
 The items form one suffix automaton, which is broadcast, and each task streams its documents' words
-through it. The corpus is never shuffled, so neither copies nor a popular passage cause skew.
+through it. That needs no shuffle, so neither copies nor a popular passage cause skew.
+
+A benchmark too large for one automaton is searched group by group. Those passes store only their
+findings, under a digest of the text, and the last pass joins them back and cuts all spans at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,8 @@ from ridespan.llm.batches import annotate, share
 from ridespan.llm.documents import Carried, Keep, text_bytes, with_total_before
 from ridespan.llm.suffix_automaton import ROOT, SuffixAutomaton
 from ridespan.llm.words import NOT_ALPHANUMERIC, split_words, without_spans
-from ridespan.operators.joins import row_bytes, table_bytes
+from ridespan.operators.columns import union_by_name
+from ridespan.operators.joins import join_lookup, row_bytes, table_bytes
 from ridespan.session import staged
 
 # An automaton takes about a hundred bytes of a task's memory per byte of item text.
@@ -35,6 +39,7 @@ _FOUND = {
     "spans": "array<struct<start: bigint, end: bigint>>",
     "clean_text": "binary",
 }
+_MERGED = ("longest_match", "item_ids", "spans")
 
 
 class _ItemIndex:
@@ -115,7 +120,7 @@ def _search_chunk(index: _ItemIndex, chunk: pa.RecordBatch) -> Iterator[tuple]:
 
 def _search(docs: DataFrame, index: _ItemIndex, keep: Keep) -> DataFrame:
     shared = share(docs.sparkSession, index)
-    earlier = {name: F.col(name) for name in ("longest_match", "item_ids", "spans")}
+    earlier = {name: F.col(name) for name in _MERGED}
     schema = ", ".join(f"{name} {kind}" for name, kind in _FOUND.items())
     inputs = ["text", *earlier]
 
@@ -125,6 +130,21 @@ def _search(docs: DataFrame, index: _ItemIndex, keep: Keep) -> DataFrame:
     return annotate(docs, schema, describe, keep, **earlier)
 
 
+def _with_digest(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("digest", F.unhex(F.sha2(text_bytes(), 256)))
+
+
+def _with_findings(docs: DataFrame, passes: Sequence[DataFrame] = ()) -> DataFrame:
+    """Add what earlier passes found in each text, or nulls if there were none."""
+    if not passes:
+        return docs.withColumns({name: F.lit(None).cast(_FOUND[name]) for name in _MERGED})
+    # Copies of a text have equal findings, so a set holds at most one entry per pass.
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans"))
+    longest = F.max("longest_match").alias("longest_match")
+    findings = union_by_name(passes).groupBy("digest").agg(longest, *lists)
+    return join_lookup(_with_digest(docs), findings, ["digest"])
+
+
 def decontaminate(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -149,14 +169,25 @@ def decontaminate(
     if max_words < 1 or not 0 < max_coverage <= 1:
         raise ValueError("max_words must be positive and max_coverage within (0, 1]")
     carried = Carried(docs, keep)
-    nothing = {name: F.lit(None).cast(kind) for name, kind in _FOUND.items()}
-    found = carried.docs.withColumns(nothing)
-    groups = _item_groups(benchmark, max_automaton_text)
+    groups, passes = _item_groups(benchmark, max_automaton_text), []
     items = next(groups)
     for following in groups:
-        columns = list(dict.fromkeys([*carried.columns, "text"]))
-        found = _search(found, _ItemIndex(items, max_words, max_coverage), columns)
-        found, items = staged(found.drop("clean_text")), following
-    found = _search(found, _ItemIndex(items, max_words, max_coverage), carried.columns)
+        index = _ItemIndex(items, max_words, max_coverage)
+        found = _search(_with_digest(_with_findings(carried.docs)), index, ["digest"])
+        passes.append(staged(found.select("digest", *_MERGED)))
+        items = following
+    index = _ItemIndex(items, max_words, max_coverage)
+    found = _search(_with_findings(carried.docs, passes), index, carried.columns)
     verdict = {"clean_text": F.col("clean_text").cast("string"), "contaminated": F.col("n_hit") > 0}
     return carried.result(found.withColumns(verdict), [*_FOUND, "contaminated"])
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
+    """The documents without what :func:`decontaminate` finds, and any ``n_chars`` to match.
+
+    A document with no word left goes. Clean documents, null and empty ones too, stay as they are.
+    """
+    carried = Carried(docs)
+    found, is_cut = decontaminate(carried.docs, benchmark, **limits), F.col("contaminated")
+    left = found.where(~is_cut | (F.col("n_hit") < F.col("n_words")))
+    return carried.rewritten(left, is_cut, F.col("clean_text"))

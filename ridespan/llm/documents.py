@@ -62,6 +62,14 @@ class Carried:
         ]
         return table.select(*restored, *added)
 
+    def rewritten(self, table: DataFrame, is_changed: Column, text: Column) -> DataFrame:
+        """The carried columns, with a new ``text`` in some rows and any ``n_chars`` to match."""
+        changes = {"text": F.when(is_changed, text).otherwise(F.col("text"))}
+        if n_chars := dict(zip(self._names, self.columns)).get("n_chars"):
+            length = F.length(text).cast(table.schema[n_chars].dataType)
+            changes[n_chars] = F.when(is_changed, length).otherwise(F.col(n_chars))
+        return self.result(table.withColumns(changes), [])
+
 
 def with_earlier_parts(parts: DataFrame, amount: Column, name: str) -> DataFrame:
     """To the column ``name``, add the sum of ``amount`` over all rows with a smaller ``_part``.

@@ -5,11 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridespan.llm import queries
+from ridespan.llm import decontamination, queries
 from ridespan.llm.decontamination import decontaminate
 from ridespan.llm.suffix_automaton import SuffixAutomaton
+from ridespan.operators import joins
+from ridespan.session import staged
 from tests.helpers import final_plan, table, tuples
 from tests.llm.brute_force import ordered, overlap, sha256
+from tests.llm.samples import BENCHMARK
 
 DOCS, ITEMS = "doc_id bigint, text string", "item_id string, text string"
 SEQUENCE = st.text("abc", max_size=12)
@@ -55,6 +58,18 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
         assert clean_text.split() == [word for at, word in enumerate(words) if at not in hit]
 
 
+def test_earlier_passes_store_no_text_and_lose_no_awkward_row(spark, odd_docs, monkeypatch):
+    benchmark, stored = table(spark, "item_id bigint, text string", BENCHMARK), []
+    docs = odd_docs.withColumnRenamed("doc", "digest")
+    at_once = decontaminate(docs, benchmark).collect()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "staged", lambda df: stored.append(df) or staged(df))
+    in_groups = decontaminate(docs, benchmark, max_automaton_text=250).collect()
+    assert sorted(map(repr, in_groups)) == sorted(map(repr, at_once))
+    passes = [df.columns for df in stored if "item_id" not in df.columns]
+    assert len(passes) > 1 and not any("text" in name for names in passes for name in names)
+
+
 def test_limits_must_allow_a_match(odd_docs):
     with pytest.raises(ValueError, match="max_coverage"):
         decontaminate(odd_docs, odd_docs, max_coverage=0)
