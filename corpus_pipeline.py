@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridespan.llm.decontamination import decontaminate
+from ridespan.llm.decontamination import cut_passages
 from ridespan.llm.documents import Carried
 from ridespan.llm.language_id import identify_languages, train_language_model
 from ridespan.llm.mixing import mix_sources
@@ -41,14 +41,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document with no word left goes. Clean documents, null and empty ones too, stay as they are.
     """
-    carried = Carried(docs)
-    found = decontaminate(carried.docs, read_table(spark, sf_dir, "benchmark"))
-    is_cut, clean_text = F.col("contaminated"), F.col("clean_text")
-    changes = {"text": F.when(is_cut, clean_text).otherwise(F.col("text"))}
-    if n_chars := dict(zip(docs.columns, carried.columns)).get("n_chars"):
-        changes[n_chars] = F.when(is_cut, F.length(clean_text)).otherwise(F.col(n_chars))
-    left = found.where(~is_cut | (F.col("n_hit") < F.col("n_words")))
-    return carried.result(left.withColumns(changes), [])
+    return cut_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
