@@ -215,6 +215,17 @@ def _cut(length: int, chunk: pa.RecordBatch) -> list[tuple]:
     return list(zip(*results))
 
 
+def _whole_characters(chunk: pa.RecordBatch) -> list[list[str]]:
+    """Each text without its ``spans``, and without the characters that they cut through."""
+
+    def remainder(text: bytes, spans: list[dict[str, int]]) -> str:
+        starts, ends = ([span[edge] for span in spans] for edge in ("start", "end"))
+        parts = (text[first:stop] for first, stop in zip([0, *ends], [*starts, len(text)]))
+        return "".join(part.decode(errors="ignore") for part in parts)
+
+    return [list(map(remainder, chunk["text"].to_pylist(), chunk["spans"].to_pylist()))]
+
+
 def _per_document(ranges: DataFrame) -> DataFrame:
     fields = [name for name in ranges.columns if name != "doc"]
     return ranges.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("ranges"))
@@ -262,3 +273,17 @@ def remove_repeats(
     schema = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())
     cut = annotate(marked, schema, partial(_cut, length), carried.columns, ranges=own_ranges)
     return carried.result(cut, list(_RESULT))
+
+
+def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """The documents without what :func:`remove_repeats` removes, and any ``n_chars`` to match.
+
+    A character that loses any of its bytes goes whole, so the texts stay valid UTF-8. A document
+    with nothing left goes. Those without a repeat, null and empty ones too, stay as they are.
+    """
+    carried = Carried(docs)
+    found = remove_repeats(carried.docs, length)
+    columns = [*carried.columns, "n_removed"]
+    cut = annotate(found, "remainder string", _whole_characters, columns, spans=F.col("spans"))
+    is_cut, remainder = F.col("n_removed") > 0, F.col("remainder")
+    return carried.rewritten(cut.where(~is_cut | (remainder != "")), is_cut, remainder)
