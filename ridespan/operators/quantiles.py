@@ -19,7 +19,6 @@ from ridespan.operators.columns import melt, named
 from ridespan.operators.joins import join_null_safe
 from ridespan.operators.literals import literal_table
 from ridespan.operators.ranking import groups_of
-from ridespan.session import parallelism
 
 # A grid is a series of resolutions: at resolution b, the values in a cell differ by a factor of at
 # most 1 + 2**-b. A cell at 32 holds at most two million different doubles, whatever the data.
@@ -31,7 +30,7 @@ _BORDER_RESOLUTION = 16
 
 # Lifts the logarithm of the smallest positive double above zero.
 _LOG_OFFSET = 750
-_SKETCHES_PER_CORE = 4
+_PARTITIONS_PER_LOT = 1024
 
 
 def _cell(resolution: int) -> Column:
@@ -140,14 +139,23 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Per group, the exact ``n_present`` and an array of ``estimates`` from mergeable sketches.
 
-    Each estimate is a value whose rank is off by at most ``rank_error`` times ``n_present``.
-    Input partitions are joined up first, so the number of sketches that one task has to merge
-    follows the size of the cluster and not that of the data.
+    Each estimate is a double whose rank is off by at most ``rank_error`` times ``n_present``.
+    Sketches are merged in lots of partitions, so that no task has to merge them all. Each lot hands
+    on evenly spaced values, weighted by its rows, and the quantiles are taken among those.
     """
-    n_sketches = _SKETCHES_PER_CORE * parallelism(df.sparkSession)
-    estimates = F.percentile_approx(column, list(quantiles), int(2 / rank_error))
-    groups = df.coalesce(n_sketches).groupBy(*keys)
-    return groups.agg(F.count(column).alias("n_present"), estimates.alias("estimates"))
+    # The spacing uses half of the allowed error, and the sketches a quarter.
+    n_points = math.ceil(1 / rank_error)
+    shares = F.expr(f"array({', '.join(f'{(at + 0.5) / n_points}D' for at in range(n_points))})")
+    lot = F.floor(F.spark_partition_id() / _PARTITIONS_PER_LOT).alias("lot")
+    values = df.select(*keys, lot, named(column).alias("value"))
+    lots = values.groupBy(*keys, "lot").agg(
+        F.count("value").alias("n"),
+        F.percentile_approx("value", shares, 4 * n_points).alias("points"),
+    )
+    points = lots.select(*keys, "n", F.posexplode_outer("points").alias("position", "value"))
+    n_present = F.coalesce(F.sum(F.when(F.col("position") == 0, F.col("n"))), F.lit(0))
+    estimates = F.percentile("value", list(quantiles), F.col("n"))
+    return points.groupBy(*keys).agg(n_present.alias("n_present"), estimates.alias("estimates"))
 
 
 def _bucket_counts(df: DataFrame, borders: Mapping[str, Sequence[float]]) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ridespan.operators import quantiles
 from ridespan.operators.quantiles import (
     ANY_VALUES,
     DURATIONS,
@@ -71,6 +72,19 @@ def test_estimates_keep_their_rank_error(samples):
             assert_near_rank(estimate, SAMPLES[key], quantile, 0.01)
 
 
+def test_unequal_lots_merge_within_the_error_and_keep_the_scan_apart(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_PARTITIONS_PER_LOT", 2)
+    df = spark.range(0, 90_000, numPartitions=9).where("id < 30000 OR id % 50 = 0")
+    values, shares = df.toArrow()["id"].to_numpy(), [0.0, 0.3, 0.5, 0.97, 0.999, 1.0]
+    result = estimated_quantiles(df, "id", shares, 0.002)
+    assert "Coalesce " not in final_plan(result)
+    n_present, estimates = result.first()
+    assert n_present == len(values)
+    for share, estimate in zip(shares, estimates):
+        assert_near_rank(estimate, values, share, 0.002)
+    assert tuples(estimated_quantiles(df.where("id < 0"), "id", shares, 0.002)) == [(0, None)]
+
+
 def test_estimated_borders_cover_constant_and_empty_columns(spark):
     df = table(spark, "flat int, void double", [(3, None)] * 4)
     assert tuples(estimated_borders(df, df.columns, 2, 0.01)) == [
