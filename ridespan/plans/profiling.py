@@ -53,7 +53,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_each_month(spark, trip_files(data_dir, *ALL_MONTHS))
     return union_by_name(
         missing_counts(trips.drop(MONTH)).select(F.lit(month).alias(MONTH), "*")
-        for month, trips in zip(ALL_MONTHS, tables)
+        for month, trips in tables
     )
 
 

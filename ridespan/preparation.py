@@ -35,7 +35,6 @@ from ridespan.sources.trips import (
     PICKUP_ZONE,
     VENDOR,
     MonthlyFiles,
-    months_and_paths,
     read_each_month,
     read_trips,
 )
@@ -300,7 +299,7 @@ def prepare_each(
     Every month is counted once, however many choices it is in.
     """
     tables = read_each_month(spark, files, strict=True)
-    months, trips = [month for month, _ in months_and_paths(files)], union_by_name(tables)
+    trips = union_by_name(table for _, table in tables)
     member = F.array([F.when(F.col(MONTH).isin(*choice), at) for at, choice in enumerate(choices)])
 
     def learn_values() -> dict[int, list]:
@@ -311,7 +310,7 @@ def prepare_each(
     values, drawn = in_parallel(spark, learn_values, lambda: with_split(trips))
     prepared = []
     for at, choice in enumerate(choices):
-        own = union_by_name(table for month, table in zip(months, tables) if month in choice)
+        own = union_by_name(table for month, table in tables if month in choice)
         fill, limit = values.get(at, (None, None))
         recipe = _minutes_recipe(own, _required_fill(fill), limit)
         rows = select_columns(drawn.where(F.col(MONTH).isin(*choice)), [*own.columns, DRAW, IS_VAL])

@@ -14,7 +14,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import Any
@@ -26,6 +26,9 @@ from pyspark.sql.types import StructType
 from ridespan.operators.columns import select_columns, union_by_name
 from ridespan.sources.files import Folder, hadoop_location
 
+# The note in which a merged delivery names the oldest append that it holds.
+_FIRST_COVERED = "first_upsert"
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -154,12 +157,84 @@ class StoredTable:
         return newest
 
 
+class LogTable:
+    """A table that grows by many appends and stays cheap to open.
+
+    Once ``compact_every`` deliveries are live, the newest are merged, up to one that is much larger
+    than they are together. A read thus opens few receipts and folders, and old rows are seldom
+    written again. ``condense`` may leave out rows of a merge that no reader needs any more.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        compact_every: int = 16,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.spark = spark
+        self._stored = StoredTable(spark, path)
+        self._compact_every = compact_every
+        self._condense = condense
+        self._last_merged: list[Receipt] = []
+
+    def next_number(self) -> int:
+        """The number that the next append takes; 0 while the table is empty."""
+        return self._stored.next_number()
+
+    def append(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, number: int | None = None
+    ) -> None:
+        """Add rows. With a ``number``, this fails if another writer has taken it meanwhile."""
+        number = self.next_number() if number is None else number
+        merged = self._due_for_merging(self._covering(number))
+        if merged:
+            earlier = read_parquet_deliveries(rows.sparkSession, merged)
+            rows = self._condense(union_by_name([rows, earlier]))
+        first = self._first_covered(merged[-1]) if merged else number
+        self._stored.write(rows, {**(notes or {}), _FIRST_COVERED: first}, number=number)
+        if merged:
+            self._stored.discard([receipt.number for receipt in self._last_merged])
+            self._last_merged = merged
+
+    def live_receipts(self) -> list[Receipt]:
+        """The receipts that together cover every append once, newest first."""
+        return self._covering(self.next_number())
+
+    def read(self) -> DataFrame:
+        """All rows, as a merge of the live deliveries would leave them."""
+        live = self.live_receipts() or [self._stored.required_newest()]
+        rows = read_parquet_deliveries(self.spark, live)
+        return self._condense(rows) if len(live) > 1 else rows
+
+    def superseded_folders(self) -> list[str]:
+        """The folders still on storage whose rows have been merged into later ones."""
+        return self._stored.superseded_folders(self.live_receipts())
+
+    @staticmethod
+    def _first_covered(receipt: Receipt) -> int:
+        return receipt.notes.get(_FIRST_COVERED, receipt.number)
+
+    def _covering(self, n_appends: int) -> list[Receipt]:
+        live = []
+        while n_appends:
+            live.append(self._stored.receipt(n_appends - 1))
+            n_appends = self._first_covered(live[-1])
+        return live
+
+    def _due_for_merging(self, live: list[Receipt]) -> list[Receipt]:
+        if len(live) < self._compact_every:
+            return []
+        sizes = list(map(self._stored.size_of, live))
+        larger = (at for at in range(2, len(sizes)) if sizes[at] > 2 * sum(sizes[:at]))
+        return live[: next(larger, None)]
+
+
 class KeyedTable:
     """A table of one row per key, changed by upserts.
 
-    An upsert writes only the changed rows, and readers keep the newest row of each key. Once
-    ``compact_every`` deliveries are live, the newest are merged, up to one that is much larger than
-    they are together. A read thus opens few folders, and old rows are seldom written again.
+    An upsert appends only the changed rows to a :class:`LogTable`. Readers and merges keep the
+    newest row of each key.
     """
 
     _NUMBER = "_upsert"
@@ -167,55 +242,26 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
     ) -> None:
-        self._stored = StoredTable(spark, path)
+        self._log = LogTable(spark, path, compact_every, self._newest_rows)
         self._keys = list(keys)
-        self._compact_every = compact_every
-        self._last_merged: list[Receipt] = []
 
     def notes(self) -> Mapping[str, Any] | None:
         """The notes of the last upsert, or None before the first."""
-        newest = self._stored.newest()
-        return newest.notes if newest else None
+        live = self._log.live_receipts()
+        return live[0].notes if live else None
 
     def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Insert or replace rows; ``changes`` must hold each key at most once."""
-        current = self._current_receipts()
-        number = current[0].number + 1 if current else 0
-        rows = changes.withColumn(self._NUMBER, F.lit(number))
-        merged = self._due_for_merging(current)
-        if merged:
-            earlier = read_parquet_deliveries(changes.sparkSession, merged)
-            rows = self._newest_rows(rows.unionByName(earlier))
-        first = merged[-1].notes["first_upsert"] if merged else number
-        self._stored.write(rows, {**(notes or {}), "first_upsert": first}, number=number)
-        if merged:
-            self._stored.discard([receipt.number for receipt in self._last_merged])
-            self._last_merged = merged
+        number = self._log.next_number()
+        self._log.append(changes.withColumn(self._NUMBER, F.lit(number)), notes, number)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        current = self._current_receipts() or [self._stored.required_newest()]
-        rows = read_parquet_deliveries(self._stored.spark, current)
-        return (self._newest_rows(rows) if len(current) > 1 else rows).drop(self._NUMBER)
+        return self._log.read().drop(self._NUMBER)
 
     def superseded_folders(self) -> list[str]:
         """The folders still on storage whose rows have been merged into later ones."""
-        return self._stored.superseded_folders(self._current_receipts())
-
-    def _current_receipts(self) -> list[Receipt]:
-        """The receipts that together cover every upsert once, newest first."""
-        current, number = [], self._stored.next_number() - 1
-        while number >= 0:
-            current.append(self._stored.receipt(number))
-            number = current[-1].notes["first_upsert"] - 1
-        return current
-
-    def _due_for_merging(self, current: list[Receipt]) -> list[Receipt]:
-        if len(current) < self._compact_every:
-            return []
-        sizes = list(map(self._stored.size_of, current))
-        larger = (at for at in range(2, len(sizes)) if sizes[at] > 2 * sum(sizes[:at]))
-        return current[: next(larger, None)]
+        return self._log.superseded_folders()
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]

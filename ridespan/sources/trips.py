@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -92,6 +92,15 @@ def _open(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> lis
     return list(map(_OpenFile, months, paths, frames))
 
 
+def _scans(spark: SparkSession, files: Iterable[_OpenFile]) -> Iterator[DataFrame]:
+    """One normalised table for all the files that share a schema."""
+    layouts = defaultdict(list)
+    for file in files:
+        layouts[file.raw.schema].append(file.path)
+    for layout, paths in layouts.items():
+        yield normalize_trips(spark.read.schema(layout).parquet(*paths))
+
+
 def read_trips(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> DataFrame:
     """Trip files as one normalised table.
 
@@ -99,28 +108,29 @@ def read_trips(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -
     were renamed or retyped. Files whose schemas agree share a scan, so the plan stays small
     however many months there are.
     """
-    layouts = defaultdict(list)
-    for file in _open(spark, files, strict):
-        layouts[file.raw.schema].append(file.path)
-    return union_by_name(
-        normalize_trips(spark.read.schema(layout).parquet(*paths))
-        for layout, paths in layouts.items()
-    )
+    return union_by_name(_scans(spark, _open(spark, files, strict)))
 
 
 def read_each_month(
     spark: SparkSession, files: MonthlyFiles, strict: bool = False
-) -> list[DataFrame]:
-    """One normalised table per file, with only its own columns, led by ``source_month``."""
+) -> list[tuple[str, DataFrame]]:
+    """Each month with its normalised table, which has only its own columns after ``source_month``.
+
+    A month's files share a scan. Only if their schemas differ is it listed once for each schema.
+    """
+    months = defaultdict(list)
+    for file in _open(spark, files, strict):
+        months[file.month].append(file)
     return [
-        normalize_trips(file.raw).select(F.lit(file.month).alias(MONTH), "*")
-        for file in _open(spark, files, strict)
+        (month, trips.select(F.lit(month).alias(MONTH), "*"))
+        for month, own_files in months.items()
+        for trips in _scans(spark, own_files)
     ]
 
 
 def read_months(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> DataFrame:
     """Like :func:`read_trips`, with ``source_month``; a filter on it skips the other files."""
-    return union_by_name(read_each_month(spark, files, strict))
+    return union_by_name(trips for _, trips in read_each_month(spark, files, strict))
 
 
 def schema_drift(spark: SparkSession, files: MonthlyFiles) -> DataFrame:

@@ -8,7 +8,7 @@ from ridespan.operators.columns import SchemaError
 from ridespan.session import CHECKPOINT_SETTING, fresh_path, shared_folder
 from ridespan.sources.files import Folder
 from ridespan.sources.monthly_table import MonthlyTable
-from ridespan.sources.tables import KeyedTable, StoredTable
+from ridespan.sources.tables import KeyedTable, LogTable, StoredTable
 from ridespan.sources.trips import month_of, months_and_paths, read_months, read_trips
 from tests.helpers import final_plan, table, trip, tuples, write_rows
 
@@ -43,6 +43,15 @@ def test_a_month_filter_skips_the_other_files(spark, tmp_path):
     assert "ReadSchema: struct<VendorID:bigint>" in plan
 
 
+def test_the_files_of_a_month_share_a_scan_for_each_layout(spark, tmp_path):
+    days = [write_rows(tmp_path / "2024-01" / f"day{day}", [trip()]) for day in range(5)]
+    days.append(write_rows(tmp_path / "2024-01" / "late", [trip(New_Fee=1.5)]))
+    days.append(write_rows(tmp_path / "2024-02" / "day0", [trip()]))
+    trips = read_months(spark, days).select("source_month", "new_fee")
+    assert tuples(trips) == [*[("2024-01", None)] * 5, ("2024-01", 1.5), ("2024-02", None)]
+    assert final_plan(trips).count("FileScan") == 3
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert fresh_path(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert fresh_path(spark, "x") != fresh_path(spark, "x")
@@ -91,6 +100,20 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert stored.read_all().count() == 1
 
 
+def test_a_long_log_keeps_every_row_and_is_opened_by_few_receipts(spark, tmp_path, monkeypatch):
+    StoredTable(spark, tmp_path).write(table(spark, "step int", [(0,)]))
+    log = LogTable(spark, tmp_path, compact_every=3)
+    for step in range(1, 12):
+        log.append(table(spark, "step int", [(step // 2,)]))
+    with pytest.raises(FileExistsError):
+        log.append(table(spark, "step int", [(99,)]), number=11)
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda *args: opened.append(args) or read_text(*args))
+    assert tuples(LogTable(spark, tmp_path).read()) == [(step // 2,) for step in range(12)]
+    assert len(opened) <= 3
+
+
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     keyed, expected = KeyedTable(spark, tmp_path, ["k"], compact_every=2), {}
     for changes in ({1: "a", 2: "b"}, {2: None, None: "c"}, {}, {1: "d"}, {3: "e", None: "f"}):
