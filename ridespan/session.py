@@ -151,6 +151,22 @@ def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
+def successive_stages(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`staged` for the state of a loop. Each finished table removes the one before it."""
+    own_folders = []
+
+    def advance(state: DataFrame) -> DataFrame:
+        own_folder = fresh_path(spark, "staged")
+        stored = _written(state, own_folder)
+        if own_folders:
+            file_system, path = hadoop_location(spark, own_folders.pop())
+            file_system.delete(path, True)
+        own_folders.append(own_folder)
+        return stored
+
+    return advance
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at the same time and return their results in order."""
     if len(jobs) == 1:
