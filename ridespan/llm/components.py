@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridespan.llm.arrays import gathered
 from ridespan.llm.batches import Batches
 from ridespan.operators.joins import join_lookup
-from ridespan.session import staged
+from ridespan.session import successive_stages
 
 _BUFFER_LINKS = 2**20
 _LINK_BYTES = 48
@@ -62,11 +62,13 @@ def _census(links: DataFrame) -> tuple[int, int]:
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two long columns, each linked ``node`` with the smallest it reaches, ``root``.
 
-    The smallest node of a component has no row. Loops and repeated links do no harm.
+    The smallest node of a component has no row. Loops and repeated links do no harm. However
+    many steps it takes, only the result stays in the shared folder.
     """
+    stored = successive_stages(links.sparkSession)
     while True:
-        links = staged(links.mapInArrow(_local_stars, "node bigint, root bigint"))
+        links = stored(links.mapInArrow(_local_stars, "node bigint, root bigint"))
         n_nodes, n_open = _census(links)
         if not n_open:
             return links
-        links = staged(_tighten(links, n_nodes))
+        links = stored(_tighten(links, n_nodes))

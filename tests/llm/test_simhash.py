@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +8,7 @@ from ridespan.llm import components as star_steps
 from ridespan.llm import queries, simhash
 from ridespan.llm.simhash import drop_near_duplicates, near_links
 from ridespan.operators import joins
+from ridespan.session import shared_folder
 from tests.helpers import table, tuples
 from tests.llm.brute_force import components, fingerprint, ordered
 from tests.llm.samples import prose
@@ -60,13 +62,16 @@ def test_a_crowd_is_spread_over_copies_of_the_small_cell_beside_it(spark, monkey
     assert sum(loads) == 401 and max(loads) < 100
 
 
-def test_star_steps_alone_join_long_chains(spark, monkeypatch):
+def test_star_steps_alone_join_long_chains_and_store_only_their_result(spark, monkeypatch):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     monkeypatch.setattr(star_steps, "_local_stars", lambda batches: batches)
     nodes = random.Random(4).sample(range(40), 40)
     links = [(max(pair), min(pair)) for at, pair in enumerate(zip(nodes, nodes[1:])) if at != 25]
     roots = star_steps.connected_components(table(spark, "node bigint, root bigint", links))
     expected = [(node, min(group)) for node, group in enumerate(components(40, links))]
     assert tuples(roots) == [(node, root) for node, root in expected if node != root]
+    assert len(set(shared.iterdir()) - before) == 1
 
 
 @pytest.mark.parametrize("max_broadcast", [joins.MAX_BROADCAST_BYTES, 0])
