@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ridespan.llm.documents import Carried, Keep, whole_text
 from ridespan.operators import joins
 from ridespan.session import staged
-from ridespan.sources.tables import StoredTable
+from ridespan.sources.tables import LogTable
 
 
 @dataclass(frozen=True)
@@ -99,24 +99,32 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 class SecretLedger:
     """The record of all scans so far, in a folder that every executor can reach.
 
-    An update takes effect whole or not at all, so a stopped scan is simply run again.
+    An update takes effect whole or not at all, so a stopped scan is simply run again. Small
+    updates are merged, so a scan opens at most ``compact_every`` folders however many came before.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: Sequence[Rule] = DEFAULT_RULES,
+        compact_every: int = 16,
     ) -> None:
         if not rules:
             raise ValueError("A scan needs at least one rule")
-        self._table = StoredTable(spark, path)
+        self._log = LogTable(spark, path, compact_every)
         self._rules = list(dict.fromkeys(rules))
         self._versions = F.lit([rule.version for rule in self._rules])
 
     def update(self, docs: DataFrame) -> DataFrame:
         """Scan the pairs of blob and rule version that are new, and return the rows recorded.
 
-        These hold ``blob_id``, the versions ``scanned`` and their ``findings``.
+        These hold ``blob_id``, the versions ``scanned``, their ``findings`` and ``scan_number``.
         """
-        return self._table.write(_scan(self._unseen(docs), self._rules))
+        number = self._log.next_number()
+        entries = _scan(self._unseen(docs), self._rules).withColumn("scan_number", F.lit(number))
+        self._log.append(entries, number=number)
+        return self._log.read().where(F.col("scan_number") == number)
 
     def scan(self, docs: DataFrame, keep: Keep = None) -> DataFrame:
         """Bring the ledger up to date, and add ``blob_id`` and ``findings`` to every row.
@@ -136,9 +144,9 @@ class SecretLedger:
 
     def _unseen(self, docs: DataFrame) -> DataFrame:
         blobs = docs.select(_blob_id().alias("blob_id"), whole_text().alias("text"))
-        if self._table.newest() is None:
+        if not self._log.next_number():
             return blobs.dropDuplicates(["blob_id"]).withColumn("scanned", self._versions)
-        entries = self._table.read_all().groupBy("blob_id")
+        entries = self._log.read().groupBy("blob_id")
         seen = entries.agg(F.flatten(F.collect_list("scanned")).alias("seen"))
         missing = F.array_except(self._versions, F.coalesce("seen", F.array()))
         due = blobs.select("blob_id").distinct().join(seen, "blob_id", "left")
@@ -150,7 +158,7 @@ class SecretLedger:
 
     def _findings(self) -> DataFrame:
         """The findings of the current rules, for each blob that has any."""
-        found = self._table.read_all().select("blob_id", F.inline("findings"))
+        found = self._log.read().select("blob_id", F.inline("findings"))
         rule = F.array_position(self._versions, F.col("version")).cast("int")
         current = found.withColumn("rule", rule).where(F.col("rule") > 0)
         ordered = F.array_sort(F.collect_set(F.struct("start", "rule", "end")))
