@@ -229,6 +229,7 @@ def count_ngram_model(
     with ExitStack() as tables:
         for order in range(ORDER, 0, -1):
             summarise = partial(_summarise, order, least_uses, n_buckets)
+            counts = packets.routed_sums(counts, n_buckets)
             summary = packets.per_bucket(counts, summarise, _SUMMARY)
             summary = tables.enter_context(staged_briefly(summary))
             levels.insert(0, _estimate(summary, n_languages))

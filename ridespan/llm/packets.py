@@ -3,22 +3,31 @@
 A record per word or per few dozen bytes of text would outweigh the corpus many times over as
 rows. Here a task packs all its records for one bucket into one compressed value, and Spark
 shuffles and groups those.
+
+Buckets grow in number with the corpus, while a task's buffer does not. So that packets stay full,
+a task addresses at most ``MAX_FAN_OUT`` spans of buckets, and further hops divide each span in the
+same way. Two hops reach 16 million buckets. The route has no effect on what a bucket receives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridespan.llm.arrays import gathered, run_starts, scramble, sum_equal_keys
 from ridespan.llm.batches import Batches
 
 PACKETS = "bucket bigint, packet binary"
+MAX_FAN_OUT = 4096
 
+Columns = Sequence[np.ndarray]
 Sums = tuple[np.ndarray, np.ndarray]
 
 _MIN_BUCKETS = 64
@@ -31,13 +40,23 @@ def bucket_count(n_records: int, per_bucket: int = _BUFFER_ROWS) -> int:
     return max(_MIN_BUCKETS, -(-n_records // per_bucket))
 
 
-def buckets_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Deal 64-bit keys evenly into buckets."""
-    return (scramble(keys) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+def _spans(n_buckets: int) -> list[int]:
+    """How many buckets share a packet on each hop, down to one on the last."""
+    spans = [1]
+    while spans[0] * MAX_FAN_OUT < n_buckets:
+        spans.insert(0, spans[0] * MAX_FAN_OUT)
+    return spans
+
 
+def _addressed(layout: np.dtype) -> np.dtype:
+    """The layout of records that have hops ahead of them, and so carry their bucket along."""
+    return np.dtype([*layout.descr, ("bucket", "<i8")])
 
-def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], layout: np.dtype) -> pa.RecordBatch:
-    """One packet per bucket. Records keep their order and are stored byte plane by byte plane."""
+
+def _pack(buckets: np.ndarray, columns: Columns, layout: np.dtype, span: int) -> pa.RecordBatch:
+    """One packet per span of buckets, with its records stored byte plane by byte plane."""
+    if span > 1:
+        buckets, columns, layout = buckets // span, [*columns, buckets], _addressed(layout)
     order = np.argsort(buckets, kind="stable")
     firsts = run_starts(buckets[order])
     records = np.rec.fromarrays([column[order] for column in columns], dtype=layout)
@@ -48,6 +67,12 @@ def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], layout: np.dtype) -
     return pa.record_batch({"bucket": numbers, "packet": pa.array(packets, pa.binary())})
 
 
+def pack(keys: np.ndarray, columns: Columns, layout: np.dtype, n_buckets: int) -> pa.RecordBatch:
+    """Deal records evenly into buckets by 64-bit keys, as packets for :func:`routed`."""
+    buckets = (scramble(keys) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    return _pack(buckets, columns, layout, _spans(n_buckets)[0])
+
+
 def unpack(batches: Batches, layout: np.dtype) -> Iterator[list[np.ndarray]]:
     """The columns of each packet."""
     decompress = zstandard.ZstdDecompressor().decompress
@@ -68,14 +93,50 @@ def per_bucket(table: DataFrame, reduce: Callable[[Batches], Batches], schema: s
     return table.groupBy("bucket").applyInArrow(streamed, schema)
 
 
+def _repack(layout: np.dtype, span: int, combine: Callable, batches: Batches) -> Batches:
+    for records in gathered(unpack(batches, _addressed(layout)), _BUFFER_ROWS):
+        *columns, buckets = combine(records)
+        yield _pack(buckets, columns, layout, span)
+
+
+def routed(
+    packets: DataFrame,
+    layout: np.dtype,
+    n_buckets: int,
+    combine: Callable[[Columns], Columns] = list,
+) -> DataFrame:
+    """Pass packets on until each holds the records of a single bucket.
+
+    On the way, ``combine`` may merge records; their last column is then their bucket. A span is
+    salted by the sending partition, so many tasks share it and a retry takes the same route.
+    """
+    for span, finer in pairwise(_spans(n_buckets)):
+        salted = F.col("bucket") * span + F.spark_partition_id() % span
+        repack = partial(_repack, layout, finer, combine)
+        packets = per_bucket(packets.withColumn("bucket", salted), repack, PACKETS)
+    return packets
+
+
 def pack_sums(parts: Iterable[Sums], n_buckets: int, free_bits: int = 0) -> Batches:
-    """Add up amounts by key within a task, and pack the partial sums.
+    """Add up amounts by key within a task, and pack the partial sums for :func:`routed_sums`.
 
     Keys that differ only in their lowest ``free_bits`` go to the same bucket.
     """
     for keys, amounts in gathered(parts, _BUFFER_ROWS):
         keys, amounts = sum_equal_keys(keys, amounts)
-        yield pack(buckets_of(keys >> free_bits, n_buckets), [keys, amounts], _SUM)
+        yield pack(keys >> free_bits, [keys, amounts], _SUM, n_buckets)
+
+
+def _add_up(records: Columns) -> Columns:
+    keys, amounts, buckets = records
+    order = np.argsort(keys, kind="stable")
+    firsts = run_starts(keys[order])
+    return keys[order[firsts]], np.add.reduceat(amounts[order], firsts), buckets[order[firsts]]
+
+
+def routed_sums(packets: DataFrame, n_buckets: int) -> DataFrame:
+    """Route partial sums and add them up at each hop, which thins out the frequent keys."""
+    return routed(packets, _SUM, n_buckets, _add_up)
 
 
 def merge_sums(batches: Batches) -> Sums:
@@ -95,4 +156,4 @@ def sum_by_key(
         yield pa.record_batch(list(merge_sums(batches)), ["key", "total"])
 
     packets = table.mapInArrow(lambda batches: pack_sums(amounts(batches), n_buckets), PACKETS)
-    return per_bucket(packets, totals, "key bigint, total bigint")
+    return per_bucket(routed_sums(packets, n_buckets), totals, "key bigint, total bigint")

@@ -100,7 +100,7 @@ def _send_keys(length: int, crowded: Broadcast, n_buckets: int, batches: Batches
             np.append(sizes[firsts], settled_sizes),
             np.arange(len(routes)) >= len(keys),
         ]
-        yield packets.pack(packets.buckets_of(routes, n_buckets), columns, _KEY_RECORD)
+        yield packets.pack(routes, columns, _KEY_RECORD, n_buckets)
 
 
 def _find_candidates(batches: Batches) -> Batches:
@@ -255,6 +255,7 @@ def remove_repeats(
     n_buckets = packets.bucket_count(total_text_bytes(keyed) * 3 // length, _BUFFER_KEYS)
     send_keys = partial(_send_keys, length, crowded, n_buckets)
     keys = keyed.select("doc", text).mapInArrow(send_keys, packets.PACKETS)
+    keys = packets.routed(keys, _KEY_RECORD, n_buckets)
     candidates = staged(packets.per_bucket(keys, _find_candidates, _RANGE))
 
     n_windows = candidates.agg(F.sum("n_windows")).first()[0] or 0

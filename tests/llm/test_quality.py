@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridespan.llm import kneser_ney, queries
+from ridespan.llm import kneser_ney, packets, queries
 from ridespan.llm.quality import judge_quality
 from ridespan.llm.words import split_words
 from tests.helpers import table, tuples
@@ -58,8 +58,11 @@ def test_counts_match_a_direct_count(spark, corpus, rows):
     assert sum(row[7] for row in found) >= 0.9 * sum(not row[6] for row in found)
 
 
-@pytest.mark.parametrize("min_count", [1, 3])
-def test_each_language_gets_the_textbook_model(spark, min_count):
+@pytest.mark.parametrize(
+    "min_count, fan_out", [(1, packets.MAX_FAN_OUT), (3, packets.MAX_FAN_OUT), (1, 8)]
+)
+def test_each_language_gets_the_textbook_model(spark, monkeypatch, min_count, fan_out):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", fan_out)
     groups = [[prose(i, 20 * i, lang) for i in range(12)] for lang in ("en", "fr")]
     texts = [(number, text.encode()) for number, group in enumerate(groups) for text in group]
     df = table(spark, "language int, text binary", texts).coalesce(2)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridespan.llm import anchors, queries, repeats
+from ridespan.llm import anchors, packets, queries, repeats
 from ridespan.llm.suffix_array import longest_previous_factors, previous_smaller
 from ridespan.session import session_settings
 from tests.helpers import table, tuples
@@ -39,8 +39,12 @@ def test_removal_matches_a_set_of_all_windows(spark, corpus, rows):
     assert tuples(queries.repeated_strings(spark, corpus)) == ordered(expected)
 
 
-@pytest.mark.parametrize("length, crowded_uses", [(1, 2048), (12, 2048), (12, 3), (40, 8)])
-def test_how_the_work_is_divided_changes_nothing(spark, monkeypatch, length, crowded_uses):
+@pytest.mark.parametrize(
+    "length, crowded_uses, fan_out",
+    [(1, 2048, 64), (12, 2048, 64), (12, 3, 64), (40, 8, 64), (40, 8, 8)],
+)
+def test_how_the_work_is_divided_changes_nothing(spark, monkeypatch, length, crowded_uses, fan_out):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(anchors, "_SLICE", 257)
     monkeypatch.setattr(repeats, "_BUFFER_KEYS", 300)
     monkeypatch.setattr(repeats, "_BUFFER_PIECES", 4)
