@@ -19,10 +19,27 @@ from ridespan.operators.columns import named
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under a power of two, since Arrow's buffers grow by doubling.
+BATCH_BYTES = 8_000_000
 CHUNK_BYTES = 2**20
 _ROW_BYTES = 64
 
 
+def map_texts(
+    texts: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts, which reach Python a few megabytes at a time.
+
+    A task holds several copies of a batch outside the heap, and Spark's default limit lets a batch
+    of documents grow large. So this lowers the session's limit, unless the user has set one.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return texts.mapInArrow(function, schema)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES) -> Batches:
     """Cut batches into runs of rows with ``n_bytes`` of ``text``; a longer text comes alone."""
     for batch in batches:
@@ -62,7 +79,7 @@ def annotate(
             columns = [pa.array(values, kind) for values, kind in zip(describe(chunk), types)]
             yield pa.record_batch(chunk.columns[: len(kept)] + columns, output.names)
 
-    return source.mapInArrow(describe_all, output).toDF(*kept, *added.names)
+    return map_texts(source, describe_all, output).toDF(*kept, *added.names)
 
 
 class _ByValue:

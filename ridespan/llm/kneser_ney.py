@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridespan.llm import packets
 from ridespan.llm.arrays import find_sorted, run_starts, scramble, segment_sums, sum_equal_keys
-from ridespan.llm.batches import Batches, chunks, share
+from ridespan.llm.batches import Batches, chunks, map_texts, share
 from ridespan.llm.documents import total_text_bytes
 from ridespan.llm.words import Words, split_words
 from ridespan.session import staged_briefly
@@ -225,7 +225,7 @@ def count_ngram_model(
     least_uses = _least_uses(n_tokens, max_ngrams, min_count)
     n_buckets = packets.bucket_count(int(n_tokens.sum()))
     count_trigrams = partial(_count_trigrams, share(texts.sparkSession, vocabulary), n_buckets)
-    counts, levels = texts.mapInArrow(count_trigrams, packets.PACKETS), []
+    counts, levels = map_texts(texts, count_trigrams, packets.PACKETS), []
     with ExitStack() as tables:
         for order in range(ORDER, 0, -1):
             summarise = partial(_summarise, order, least_uses, n_buckets)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridespan.llm.arrays import segment_sums
-from ridespan.llm.batches import Batches, annotate, chunks, share
+from ridespan.llm.batches import Batches, annotate, chunks, map_texts, share
 from ridespan.llm.documents import Keep, text_bytes
 
 UNDETERMINED = "und"
@@ -117,7 +117,8 @@ def train_language_model(
         raise ValueError(f"Over {max_languages} languages need feature_bits under {feature_bits}")
     languages = list(sizes)
 
-    partial_counts = labelled.mapInArrow(
+    partial_counts = map_texts(
+        labelled,
         lambda batches: _count_features(batches, languages, order, feature_bits),
         "cell bigint, uses bigint",
     )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ridespan.llm import packets
 from ridespan.llm.arrays import gathered, segment_sums
-from ridespan.llm.batches import Batches, annotate, chunks, share
+from ridespan.llm.batches import Batches, annotate, chunks, map_texts, share
 from ridespan.llm.documents import Carried, Keep, text_bytes
 from ridespan.llm.log_bilinear import LogBilinear, NoiseContrast
 from ridespan.llm.words import positions_in, split_words
@@ -219,7 +219,7 @@ def score_documents(
     Reruns agree, but the model depends a little on how the input is partitioned.
     """
     texts = docs.select(text_bytes().alias("text"), trains.eqNullSafe(True).alias("trains"))
-    partial_counts = texts.mapInArrow(_count_tokens, "token binary, uses bigint, train_uses bigint")
+    partial_counts = map_texts(texts, _count_tokens, "token binary, uses bigint, train_uses bigint")
     sums = [F.sum(name).alias(name) for name in ("uses", "train_uses")]
     counts = staged(partial_counts.groupBy("token").agg(*sums))
     is_known = F.col("train_uses") > 0

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridespan.llm.arrays import gathered, run_starts, scramble, sum_equal_keys
-from ridespan.llm.batches import Batches
+from ridespan.llm.batches import Batches, map_texts
 
 PACKETS = "bucket bigint, packet binary"
 MAX_FAN_OUT = 4096
@@ -155,5 +155,5 @@ def sum_by_key(
     def totals(batches: Batches) -> Batches:
         yield pa.record_batch(list(merge_sums(batches)), ["key", "total"])
 
-    packets = table.mapInArrow(lambda batches: pack_sums(amounts(batches), n_buckets), PACKETS)
+    packets = map_texts(table, lambda batches: pack_sums(amounts(batches), n_buckets), PACKETS)
     return per_bucket(routed_sums(packets, n_buckets), totals, "key bigint, total bigint")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ridespan.llm import packets
 from ridespan.llm.anchors import Pieces, cut_pieces
 from ridespan.llm.arrays import expand_ranges, gathered, merge_ranges, run_starts
-from ridespan.llm.batches import Batches, annotate, chunks, share
+from ridespan.llm.batches import Batches, annotate, chunks, map_texts, share
 from ridespan.llm.documents import Carried, Keep, text_bytes, total_text_bytes
 from ridespan.llm.suffix_array import longest_previous_factors
 from ridespan.llm.words import without_spans
@@ -66,7 +66,7 @@ def _crowded_anchors(texts: DataFrame, length: int, crowded_uses: int) -> np.nda
                 yield pa.record_batch({"key": pieces.key})
 
     sightings = min(_SIGHTINGS_OF_A_CROWD, crowded_uses)
-    seen = texts.sample(sightings / crowded_uses, seed=0).mapInArrow(anchors, "key bigint")
+    seen = map_texts(texts.sample(sightings / crowded_uses, seed=0), anchors, "key bigint")
     common = seen.groupBy("key").count().where(F.col("count") >= sightings)
     keys = common.orderBy(F.desc("count")).limit(_MAX_CROWDED_ANCHORS).toArrow()["key"]
     return np.sort(keys.to_numpy())
@@ -254,19 +254,17 @@ def remove_repeats(
 
     n_buckets = packets.bucket_count(total_text_bytes(keyed) * 3 // length, _BUFFER_KEYS)
     send_keys = partial(_send_keys, length, crowded, n_buckets)
-    keys = keyed.select("doc", text).mapInArrow(send_keys, packets.PACKETS)
+    keys = map_texts(keyed.select("doc", text), send_keys, packets.PACKETS)
     keys = packets.routed(keys, _KEY_RECORD, n_buckets)
     candidates = staged(packets.per_bucket(keys, _find_candidates, _RANGE))
 
     n_windows = candidates.agg(F.sum("n_windows")).first()[0] or 0
     bucket = F.pmod(F.xxhash64("key"), packets.bucket_count(n_windows, _BUCKET_WINDOWS))
     located = f"doc_id bigint, {_RANGE}"
-    pieces = (
-        keyed.join(_per_document(candidates), "doc")
-        .select(doc_id, "doc", text, "ranges")
-        .mapInArrow(partial(_send_pieces, length, crowded), f"{located}, key bigint, bytes binary")
-        .select(*_LOCATED, "bytes", bucket.alias("bucket"))
-    )
+    suspects = keyed.join(_per_document(candidates), "doc").select(doc_id, "doc", text, "ranges")
+    send_pieces = partial(_send_pieces, length, crowded)
+    pieces = map_texts(suspects, send_pieces, f"{located}, key bigint, bytes binary")
+    pieces = pieces.select(*_LOCATED, "bytes", bucket.alias("bucket"))
     repeats = packets.per_bucket(pieces, partial(_find_repeats, length), located)
 
     marked = keyed.join(_per_document(repeats), "doc", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridespan.llm.arrays import run_starts
-from ridespan.llm.batches import Batches, chunks, share
+from ridespan.llm.batches import Batches, chunks, map_texts, share
 from ridespan.llm.documents import whole_text, with_earlier_parts
 from ridespan.llm.encoding import TextEncoder
 from ridespan.llm.seekable import TokenFileReader, TokenFileWriter
@@ -101,7 +101,7 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_partition, encoder, _folder_uri(spark, path), end_id, file_tokens)
-    files = staged(ordered.mapInArrow(write, _FILES))
+    files = staged(map_texts(ordered, write, _FILES))
     manifest = with_earlier_parts(files, F.col("n_tokens"), "start")
     manifest.write.parquet(f"{path}/{_MANIFEST}")
     return spark.read.parquet(f"{path}/{_MANIFEST}")
