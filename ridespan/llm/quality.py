@@ -109,7 +109,8 @@ def judge_quality(
 
     A null or empty text has counts of 0 and fails. Rows with a null ``lang``, or one with under
     ``min_documents`` rows, share one model. Bands are null where all of a language's documents
-    fail. Repeated rows count repeatedly, and texts of any length are read whole.
+    fail. Texts of any length are read whole. Repeated rows count repeatedly, so a text with many
+    copies looks like boilerplate and loses them all; drop near duplicates first to keep one.
     """
     carried = Carried(docs, keep)
     language, n_languages = _number_languages(carried.docs, min_documents)
