@@ -1,11 +1,11 @@
 """Scoring documents with a neural language model that is trained on the corpus itself.
 
-1. Spark counts every token. Those above a fixed share of the corpus form the lexicon, which is
-   therefore small enough to broadcast. The rest stay in a table, where none can be a hot key.
+1. Spark counts every token. Each with a few uses in training gets vectors of its own, so the model
+   grows with the corpus, by about 160 bytes a word. It is broadcast, and every task holds it whole.
 2. A log-bilinear model sees every training token once. In each period of training, every task
-   improves its own copy, and Spark averages the changes.
-3. The model predicts the most frequent words and one symbol for all others, whose probability they
-   share by their counts. Scores are thus normalised over the whole, growing vocabulary.
+   improves its own copy, and Spark averages each vector's changes over the tasks that changed it.
+3. Words too rare to learn vectors from share one symbol's probability by their counts, which stay
+   in a table where none can be a hot key. Scores are thus normalised over the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridespan.llm import packets
-from ridespan.llm.arrays import gathered, segment_sums
+from ridespan.llm.arrays import gathered, segment_sums, sum_equal_keys
 from ridespan.llm.batches import Batches, annotate, chunks, map_texts, share
 from ridespan.llm.documents import Carried, Keep, text_bytes
 from ridespan.llm.log_bilinear import LogBilinear, NoiseContrast
@@ -40,7 +40,8 @@ _OTHER = 0
 _MAX_TOKEN_BYTES = 32
 _COUNT_BUFFER_ROWS = 2**20
 _SHUFFLED_TOKENS = 2**19
-_SCORED_TOKENS = 2**17
+_SCORED_TOKENS = 2**18
+_CHANGED_ROWS = 2**17
 # Changes are summed as integers, so that their order cannot affect the model.
 _FIXED_POINT = 2**12
 _PARTS = (
@@ -54,8 +55,8 @@ _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 class ScorerSettings:
     """The shape of the model and of its training."""
 
-    shortlist: int = 4096
-    """How many symbols the neural model predicts."""
+    min_count: int = 5
+    """How many uses in training give a word its own vectors, in a corpus of any size."""
     context: int = 3
     dimensions: int = 15
     n_noise: int = 2
@@ -65,6 +66,7 @@ class ScorerSettings:
     periods: int = 3
     """How often the tasks' models are averaged; each period has its own share of the documents."""
     max_lexicon: int = 2**21
+    """Rarer words' counts are broadcast, not joined, if they make up one in so many tokens."""
     seed: int = 42
 
 
@@ -92,7 +94,7 @@ class _Tokens(NamedTuple):
 
 
 class _Lexicon(NamedTuple):
-    """The frequent tokens by falling training count; the first ``n_listed`` are the shortlist."""
+    """The frequent tokens by falling training count; the first ``n_listed`` have vectors."""
 
     tokens: pa.Array
     counts: np.ndarray
@@ -126,19 +128,24 @@ def _count_tokens(batches: Batches) -> Batches:
         yield from combined(held)
 
 
+def _change_layout(width: int) -> np.dtype:
+    return np.dtype([("row", "<i8"), ("weight", "<i8"), ("change", "<i4", (width,))])
+
+
 def _train_in_task(
-    shared: Broadcast, settings: ScorerSettings, period: int, batches: Batches
-) -> Iterator[packets.Sums]:
-    """The change to each parameter times the number of tokens seen, and last that number."""
-    shortlist, start = shared.value
-    model = copy.deepcopy(start)
+    shared: Broadcast, settings: ScorerSettings, period: int, n_buckets: int, batches: Batches
+) -> Batches:
+    """Packets of the model's changed rows, each weighted by the number of tokens seen."""
+    lexicon, start = shared.value
+    model = copy.copy(start)
+    model.table = start.table.copy()
     seed = [settings.seed, period, TaskContext.get().partitionId()]
     trainer = NoiseContrast(model, settings.n_noise, settings.learning_rate, seed)
 
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in chunks(batches):
             tokens = _Tokens.of(chunk["text"])
-            symbols = shortlist.look_up(tokens)[1]
+            symbols = lexicon.look_up(tokens)[1]
             yield model.histories(symbols, tokens.bounds), symbols
 
     n_tokens, random = 0, np.random.default_rng([*seed, 1])
@@ -147,23 +154,46 @@ def _train_in_task(
         n_steps = math.ceil(len(symbols) / settings.batch_tokens)
         for batch in np.array_split(random.permutation(len(symbols)), n_steps):
             trainer.step(histories.take(batch, axis=0), symbols[batch])
-    if n_tokens:
-        change = np.rint((model.table - start.table).ravel() * _FIXED_POINT).astype(np.int64)
-        yield np.arange(len(change) + 1), np.append(change, 1) * n_tokens
+    changed = np.flatnonzero((model.table != start.table).any(axis=1))
+    for at in range(0, len(changed), _CHANGED_ROWS):
+        rows = changed[at : at + _CHANGED_ROWS]
+        change = np.rint((model.table[rows] - start.table[rows]) * _FIXED_POINT)
+        columns = [rows, np.full(len(rows), n_tokens), change]
+        yield packets.pack(rows, columns, _change_layout(model.width), n_buckets)
+
+
+def _average_changes(width: int, batches: Batches) -> Batches:
+    """Each row's mean change. Tasks that never met a word have no say, or they would drown it."""
+    rows, sums = np.zeros(0, np.int64), np.zeros((0, width + 1), np.int64)
+    records = packets.unpack(batches, _change_layout(width))
+    for more_rows, weights, changes in gathered(records, _CHANGED_ROWS):
+        more = np.column_stack([changes * weights[:, None], weights])
+        rows, sums = sum_equal_keys(np.append(rows, more_rows), np.vstack([sums, more]))
+    means = (sums[:, :-1] / sums[:, -1:] / _FIXED_POINT).astype(np.float32)
+    lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, means.ravel())
+    yield pa.record_batch({"row": rows, "change": lists})
+
+
+def _apply_changes(model: LogBilinear, changes: DataFrame) -> None:
+    for batch in changes.toArrow().to_batches():
+        change = batch["change"].flatten().to_numpy().reshape(-1, model.width)
+        model.table[batch["row"].to_numpy()] += change
 
 
 def _train(
-    texts: DataFrame, shortlist: _Lexicon, unigram: np.ndarray, settings: ScorerSettings
+    texts: DataFrame, lexicon: _Lexicon, unigram: np.ndarray, settings: ScorerSettings
 ) -> LogBilinear:
     model = LogBilinear(unigram, settings.context, settings.dimensions, settings.seed)
+    n_buckets = packets.bucket_count(model.table.size)
+    average = partial(_average_changes, model.width)
     for period in range(settings.periods):
-        shared = share(texts.sparkSession, (shortlist, model))
+        shared = share(texts.sparkSession, (lexicon, model))
         due = texts.where(F.pmod(F.xxhash64("text"), settings.periods) == period)
-        train = partial(_train_in_task, shared, settings, period)
-        sums = packets.sum_by_key(due, train, packets.bucket_count(model.table.size)).toArrow()
-        if len(sums):
-            totals = sums.sort_by("key")["total"].to_numpy()
-            model.table += (totals[:-1] / totals[-1] / _FIXED_POINT).reshape(model.table.shape)
+        train = partial(_train_in_task, shared, settings, period, n_buckets)
+        sent = map_texts(due, train, packets.PACKETS)
+        sent = packets.routed(sent, _change_layout(model.width), n_buckets)
+        _apply_changes(model, packets.per_bucket(sent, average, "row bigint, change array<float>"))
+        shared.destroy()
     return model
 
 
@@ -226,16 +256,17 @@ def score_documents(
     n_all, n_train, n_distinct = counts.agg(*sums, F.count_if(is_known)).fillna(0).first()
     all_mass = n_train + SMOOTHING * (n_distinct + 1)
 
-    is_frequent = F.col("uses") >= n_all / settings.max_lexicon
+    min_count = max(settings.min_count, 1)
+    has_vectors = F.col("train_uses") >= min_count
+    is_frequent = has_vectors | (F.col("uses") >= n_all / settings.max_lexicon)
     frequent = counts.where(is_frequent).drop("uses").toArrow()
     frequent = frequent.sort_by([("train_uses", "descending"), ("token", "ascending")])
     uses = frequent["train_uses"].to_numpy()
-    n_listed = min(settings.shortlist - 1, np.count_nonzero(uses))
+    n_listed = np.count_nonzero(uses >= min_count)
     lexicon = _Lexicon(frequent["token"].combine_chunks(), np.append(uses, 0), n_listed)
-    shortlist = _Lexicon(lexicon.tokens.take(np.arange(n_listed)), uses[:n_listed], n_listed)
-    other_mass = all_mass - shortlist.counts.sum() - SMOOTHING * n_listed
-    unigram = np.append(other_mass, shortlist.counts + SMOOTHING) / all_mass
-    model = _train(texts.where("trains").select("text"), shortlist, unigram, settings)
+    other_mass = all_mass - uses[:n_listed].sum() - SMOOTHING * n_listed
+    unigram = np.append(other_mass, uses[:n_listed] + SMOOTHING) / all_mass
+    model = _train(texts.where("trains").select("text"), lexicon, unigram, settings)
 
     carried = Carried(docs, keep)
     describe = partial(_score_chunk, share(docs.sparkSession, (lexicon, model)), other_mass)

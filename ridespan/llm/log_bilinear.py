@@ -16,28 +16,30 @@ import numpy as np
 
 from ridespan.llm.arrays import owners_of, run_starts
 
-_NOISE_SLOTS = 4096
 _INITIAL_SCALE = 0.1
-_CACHED_ROWS = 1000
+_CACHED_SCORES = 2**17
 
 
 def _log_normalisers(outputs: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     """For each predicted vector, the logarithm of its summed exponential scores."""
-    results = []
-    for start in range(0, len(predicted), _CACHED_ROWS):
-        scores = outputs @ predicted[start : start + _CACHED_ROWS].T
+    results, n_rows = [], math.ceil(_CACHED_SCORES / len(outputs))
+    for start in range(0, len(predicted), n_rows):
+        scores = outputs @ predicted[start : start + n_rows].T
         highest = scores.max(axis=0)
         scores -= highest
         results.append(highest + np.log(np.exp(scores, out=scores).sum(axis=0)))
     return np.concatenate(results)
 
 
-def _add_rows(totals: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the total of its key. As complex numbers, two columns go at a time."""
-    kind = np.float32 if totals.shape[1] % 2 else np.complex64
-    keys, rows = keys.ravel().astype(np.intp), rows.reshape(keys.size, -1)
+def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sums of their rows. As complex numbers, two columns go at once."""
+    distinct, positions = np.unique(keys.ravel(), return_inverse=True)
+    rows = rows.reshape(keys.size, -1)
+    totals = np.zeros((len(distinct), rows.shape[1]), np.float32)
+    kind = np.float32 if rows.shape[1] % 2 else np.complex64
     for total, column in zip(totals.view(kind).T, rows.view(kind).T):
-        np.add.at(total, keys, column)
+        np.add.at(total, positions, column)
+    return distinct, totals
 
 
 class LogBilinear:
@@ -88,51 +90,53 @@ class LogBilinear:
 
     def log_probabilities(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's normalised probability after its history."""
-        outputs = self.parts(self.table)[2].copy()
-        outputs[:, -1] += np.log(self.noise)
-        # Scoring against the first of each group makes a choice among one exactly certain.
-        firsts_of_groups = np.repeat(self.bounds, np.diff(self.bounds, append=len(outputs)))
-        outputs -= outputs[firsts_of_groups]
         # The predicted vector and the classes' normaliser are computed once per distinct history.
         order = np.lexsort(histories.T)
         histories, words = histories.take(order, axis=0), words[order]
         firsts = run_starts(*histories.T)
         owners = owners_of(np.append(firsts, len(words)))
         predicted = self.predict(histories.take(firsts, axis=0))[1]
-        normalisers = _log_normalisers(outputs[self.n_words :], predicted)[owners]
+        of_classes = self._choices(self.n_words, len(self.noise))
+        normalisers = _log_normalisers(of_classes, predicted)[owners]
 
         classes, predicted = self.classes[words], predicted.take(owners, axis=0)
+        chosen = of_classes.take(classes, axis=0)
         by_class = np.argsort(classes, kind="stable")
         for rows in np.split(by_class, run_starts(classes[by_class]))[1:]:
             first, stop = self.bounds[classes[rows[0]] :][:2]
-            normalisers[rows] += _log_normalisers(outputs[first:stop], predicted.take(rows, axis=0))
-        with_class = outputs[: self.n_words] + outputs[self.n_words :][self.classes]
+            of_words = self._choices(first, stop)
+            normalisers[rows] += _log_normalisers(of_words, predicted.take(rows, axis=0))
+            chosen[rows] += of_words.take(words[rows] - first, axis=0)
         result = np.empty(len(words))
-        result[order] = np.einsum("bd,bd->b", with_class.take(words, 0), predicted) - normalisers
+        result[order] = np.einsum("bd,bd->b", chosen, predicted) - normalisers
         return result
 
+    def _choices(self, first: int, stop: int) -> np.ndarray:
+        """The output vectors of one group of rivals, with the noise's share in their biases."""
+        outputs = self.parts(self.table)[2][first:stop].copy()
+        outputs[:, -1] += np.log(self.noise[first:stop])
+        # Scoring against the first of the group makes a choice among one exactly certain.
+        return outputs - outputs[0]
+
 
 class NoiseContrast:
-    """AdaGrad steps that teach a model to tell each word, and its class, from unigram noise."""
+    """AdaGrad steps that teach a model to tell each word, and its class, from unigram noise.
+
+    A step changes only the rows of the words that it meets, however large the vocabulary is.
+    """
 
     def __init__(self, model: LogBilinear, n_noise: int, rate: float, seed: list[int]) -> None:
         self._model, self._n_noise, self._rate = model, n_noise, rate
         self._random = np.random.default_rng(seed)
         self._squares = np.ones(len(model.table), np.float32)
-        # Row k lists the words of class k in proportion to their shares; the last, the classes.
-        bounds = np.append(model.bounds, len(model.noise))
-        slots = (np.arange(_NOISE_SLOTS) + 0.5) / _NOISE_SLOTS
-        self._urns = np.concatenate(
-            [
-                first + np.searchsorted(np.cumsum(model.noise[first:stop]), slots)
-                for first, stop in zip(bounds, bounds[1:])
-            ]
-        ).astype(np.min_scalar_type(len(model.table)))
+        # The shares of each class's words add up to 1, so class k runs from k to k + 1 here.
+        self._word_edges = np.cumsum(model.noise[: model.n_words])
+        self._class_edges = np.cumsum(model.noise[model.n_words : -1])
 
     def step(self, histories: np.ndarray, words: np.ndarray) -> None:
         """Learn from one minibatch."""
         model = self._model
-        _, mixer, outputs = model.parts(model.table)
+        inputs, mixer, outputs = model.parts(model.table)
         joined, predicted = model.predict(histories)
         # Every token chooses a class, and then a word unless its class has only one.
         choosers = np.flatnonzero(words)
@@ -147,20 +151,29 @@ class NoiseContrast:
         back, from_words = np.split(np.einsum("cb,cbd->bd", errors, vectors), [len(words)])
         back[choosers] += from_words
         back[:, -1] = 0
-        gradient = np.zeros_like(model.table)
-        to_inputs, to_mixer, to_outputs = model.parts(gradient)
-        _add_rows(to_inputs, histories, back @ mixer.T)
-        to_mixer += joined.T @ back
-        _add_rows(to_outputs, candidates, np.einsum("cb,bd->cbd", errors, predicted))
-        self._squares += np.square(gradient) @ np.full(model.width, 1 / model.width, np.float32)
-        model.table += np.einsum("r,rd->rd", self._rate / np.sqrt(self._squares), gradient)
+        input_rows, to_inputs = _sum_rows(histories, back @ mixer.T)
+        output_rows, to_outputs = _sum_rows(candidates, np.einsum("cb,bd->cbd", errors, predicted))
+        self._update(input_rows, to_inputs)
+        self._update(len(inputs) + np.arange(len(mixer)), joined.T @ back)
+        self._update(len(inputs) + len(mixer) + output_rows, to_outputs)
+
+    def _update(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Move these distinct rows of the table along their gradient."""
+        table = self._model.table
+        squares = self._squares[rows] + np.einsum("rd,rd->r", gradient, gradient) / table.shape[1]
+        self._squares[rows] = squares
+        steps = np.einsum("r,rd->rd", self._rate / np.sqrt(squares), gradient)
+        table[rows] = table.take(rows, axis=0) + steps
 
     def _candidates(self, words: np.ndarray, choosers: np.ndarray) -> np.ndarray:
         """Output rows, a column per choice of a class or word: the true one, then its noise."""
-        model, urns = self._model, self._urns
+        model = self._model
         classes = model.classes[words].astype(np.intp)
-        slots = self._random.integers(_NOISE_SLOTS, size=(len(words), 2, self._n_noise + 1))
-        of_classes = urns[-_NOISE_SLOTS:].take(slots[:, 1].T)
-        of_words = urns.take(classes * _NOISE_SLOTS + slots[:, 0].T)
-        of_classes[0], of_words[0] = model.n_words + classes, words
-        return np.hstack([of_classes, of_words.take(choosers, axis=1)])
+        # One draw from each equal slice of the noise: the same expectation, with less variance.
+        draws = self._random.random((2, self._n_noise, len(words)))
+        draws = (draws + np.arange(self._n_noise)[:, None]) / self._n_noise
+        of_classes = np.vstack([classes, np.searchsorted(self._class_edges, draws[0], "right")])
+        classes = classes[choosers]
+        rivals = np.searchsorted(self._word_edges, classes + draws[1][:, choosers], "right")
+        rivals = rivals.clip(model.bounds[classes], model.bounds[classes + 1] - 1)
+        return np.hstack([model.n_words + of_classes, np.vstack([words[choosers], rivals])])

@@ -52,7 +52,7 @@ def test_word_order_is_learned_and_rare_words_are_counted_outside_the_lexicon(sp
 
     rows = [(i, " ".join(counting(i))) for i in range(300)]
     rows += [(-1, " ".join(words := counting(3))), (-2, " ".join(dice.sample(words, len(words))))]
-    settings = ScorerSettings(shortlist=16, max_lexicon=100, batch_tokens=64)
+    settings = ScorerSettings(max_lexicon=100, batch_tokens=64)
     found = score_documents(table(spark, DOCS, rows).coalesce(2), F.col("doc_id") >= 0, settings)
     found = sorted(found.collect())
     assert_unigram_scores(found, rows, lambda doc_id: doc_id >= 0)
@@ -60,6 +60,18 @@ def test_word_order_is_learned_and_rare_words_are_counted_outside_the_lexicon(sp
     assert shuffled.score < shuffled.base_score < 2 * in_order.score
 
 
+def test_order_counts_among_the_rarest_words_of_a_large_vocabulary(spark):
+    common = [" ".join(f"c{i}" for i in range(at, at + 100)) for at in range(0, 5000, 100)]
+    phrase = [f"r{i}" for i in range(200)]
+    texts = [f"{text} copy{i}" for i in range(12) for text in common]
+    texts += [" ".join([*phrase, f"copy{i}"]) for i in range(9)]
+    rows = [*enumerate(texts), (-1, " ".join(phrase)), (-2, " ".join(reversed(phrase)))]
+    scored = score_documents(table(spark, DOCS, rows).coalesce(2), F.col("doc_id") >= 0)
+    backwards, in_order = sorted(scored.where("doc_id < 0").collect())
+    assert in_order.base_score == pytest.approx(backwards.base_score)
+    assert in_order.score > backwards.score + 0.1
+
+
 def test_noise_contrast_recovers_a_distribution_and_scores_are_normalised():
     dice, n_words = np.random.default_rng(0), 11
     truth = dice.dirichlet(np.ones(n_words), n_words)
