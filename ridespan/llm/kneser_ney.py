@@ -22,47 +22,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridespan.llm import packets
-from ridespan.llm.arrays import find_sorted, run_starts, scramble, segment_sums, sum_equal_keys
+from ridespan.llm.arrays import find_sorted, gathered, run_starts, scramble, segment_sums
 from ridespan.llm.batches import Batches, chunks, map_texts, share
 from ridespan.llm.documents import total_text_bytes
 from ridespan.llm.words import Words, split_words
+from ridespan.operators.columns import union_by_name
 from ridespan.session import staged_briefly
 
 ORDER = 3
 
-# An n-gram is one long: its language's number, then up to three word ids with the newest last.
-_WORD_BITS = 18
-_LANGUAGE_SHIFT = ORDER * _WORD_BITS
+# A word's key is one long: its language's number, then the hash of its spelling.
+_LANGUAGE_SHIFT = 54
 MAX_LANGUAGES = 2 ** (63 - _LANGUAGE_SHIFT)
-START, END, UNKNOWN, _FIRST_WORD = range(4)
-MAX_WORDS = 2**_WORD_BITS - _FIRST_WORD
+# Ids go to the markers of each language in turn, then to the words by falling frequency.
+_N_MARKERS = 3
+START, END, UNKNOWN = range(_N_MARKERS)
+# A context holds up to two ids with the newest last. That of a unigram is its language.
+_WORD_BITS = 32
+_GRAM = np.dtype([("context", "<i8"), ("word", "<i4"), ("uses", "<i8")])
 
 # For counts of 1, 2 and more, where too few n-grams exist to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _BYTES_PER_NEW_WORD = 32
-_SUMMARY = f"role string, key bigint, uses bigint, context_uses bigint, {packets.PACKETS}"
+_BUFFER_GRAMS = 2**20
+_LONGS = ["key", "context", "language", "uses", "context_uses", "bucket"]
+_SUMMARY = ", ".join(["role string", *(f"{name} bigint" for name in _LONGS), "packet binary"])
 
 
 class HashArray(NamedTuple):
-    """Numbers filed under the sorted hashes of their keys. The hash has no collisions."""
+    """Numbers filed under sorted 64-bit hashes."""
 
     hashes: np.ndarray
     values: np.ndarray
-    """One more than there are hashes; the last is the answer for an absent key."""
+    """One more than there are hashes; the last is NaN, the answer for an absent one."""
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> HashArray:
-        hashes = scramble(keys)
+    def of(cls, hashes: pa.Array, values: pa.Array) -> HashArray:
+        hashes, values = hashes.to_numpy(), values.to_numpy()
         order = np.argsort(hashes)
-        return cls(hashes[order], np.append(values[order], default).astype(np.float32))
+        return cls(hashes[order], np.append(values[order], np.nan).astype(np.float32))
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[find_sorted(self.hashes, scramble(keys))]
+    def get(self, hashes: np.ndarray) -> np.ndarray:
+        distinct, positions = np.unique(hashes, return_inverse=True)
+        return self.values[find_sorted(self.hashes, distinct)][positions]
 
 
-def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
-    """The language and the last ``order`` words of each n-gram."""
-    return grams & (-1 << _LANGUAGE_SHIFT | (1 << order * _WORD_BITS) - 1)
+class Vocabulary(NamedTuple):
+    """The words that reach the least count, however many they are."""
+
+    keys: np.ndarray
+    ids: np.ndarray
+    """The id for each of the sorted keys, and last -1 for an absent one."""
+    languages: np.ndarray
+    """The language of each id."""
+    spellings: np.ndarray
+    """How many spellings share the probability of each id; only ``UNKNOWN`` has more than one."""
+
+
+def _context_keys(contexts: np.ndarray, order: int) -> np.ndarray:
+    """The hashes under which the model files what contexts leave to the next lower order."""
+    return scramble(scramble(contexts if order == ORDER else ~contexts)).view(np.int64)
+
+
+def _gram_keys(context_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The hashes under which the model files the discounted shares of n-grams."""
+    return scramble(scramble(scramble(context_keys + ids + 1))).view(np.int64)
+
+
+def _entry_keys(contexts: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of each trigram's backoff and share as a bigram, and then as a trigram."""
+    for order, own in ((2, contexts % 2**_WORD_BITS), (3, contexts)):
+        yield (context_keys := _context_keys(own, order))
+        yield _gram_keys(context_keys, ids)
 
 
 def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,47 +113,46 @@ def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _trigrams(
-    words: Words, languages: np.ndarray, vocabulary: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each word and at each document's end, and the documents' bounds."""
+    words: Words, languages: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context and id of each word and each document's end, and the documents' bounds."""
     keys, positions = _word_keys(words, languages)
-    ids = np.insert(find_sorted(vocabulary, keys)[positions] + _FIRST_WORD, words.bounds[1:], END)
+    ids = vocabulary.ids[find_sorted(vocabulary.keys, keys)]
+    ids = np.where(ids < 0, (keys >> _LANGUAGE_SHIFT) * _N_MARKERS + UNKNOWN, ids)
+    markers = languages.astype(np.int64) * _N_MARKERS
+    ids = np.insert(ids[positions], words.bounds[1:], markers + END)
     bounds = words.bounds + np.arange(len(words.bounds))
-    grams = np.repeat(languages.astype(np.int64) << _LANGUAGE_SHIFT, np.diff(bounds))
-    for back in range(ORDER):
-        grams |= ids << back * _WORD_BITS
-        ids = np.roll(ids, 1)
-        ids[bounds[:-1]] = START
-    return grams, bounds
+    contexts, before = np.zeros_like(ids), ids
+    for back in range(ORDER - 1):
+        before = np.roll(before, 1)
+        before[bounds[:-1]] = markers + START
+        contexts |= before << back * _WORD_BITS
+    return contexts, ids, bounds
 
 
 class NgramModel(NamedTuple):
-    """What :func:`count_ngram_model` builds. The lists go from unigrams to trigrams."""
-
-    vocabulary: np.ndarray
-    n_symbols: np.ndarray
-    """Per language, its words plus the end and the unknown word."""
-    n_unknown: np.ndarray
-    """Per language, how many spellings share the probability of the unknown word."""
-    shares: list[HashArray]
-    backoffs: list[HashArray]
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each trigram's last word, given the two before it."""
-        result = 1 / self.n_symbols[grams >> _LANGUAGE_SHIFT]
-        for order, (shares, backoffs) in enumerate(zip(self.shares, self.backoffs), 1):
-            keys = _shortened(grams, order)
-            result = shares.get(keys) + backoffs.get(keys >> _WORD_BITS) * result
+    """What :func:`count_ngram_model` builds for a broadcast."""
+
+    vocabulary: Vocabulary
+    unigrams: np.ndarray
+    """The probability of each id without any context."""
+    entries: HashArray
+    """Shares and backoffs of bigrams and trigrams."""
+
+    def probabilities(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The probability of each word, given the two before it."""
+        values = [self.entries.get(keys) for keys in _entry_keys(contexts, ids)]
+        result = self.unigrams[ids]
+        for backoffs, shares in zip(values[::2], values[1::2]):
+            result = np.nan_to_num(shares) + np.nan_to_num(backoffs, nan=1) * result
         return result
 
     def perplexities(self, words: Words, languages: np.ndarray) -> np.ndarray:
         """The perplexity of each text in its language, over its words and its end."""
-        grams, bounds = _trigrams(words, languages, self.vocabulary)
-        grams, positions = np.unique(grams, return_inverse=True)
-        is_unknown = grams % 2**_WORD_BITS == UNKNOWN
-        spellings = np.where(is_unknown, self.n_unknown[grams >> _LANGUAGE_SHIFT], 1)
-        surprises = np.log(spellings / self.probabilities(grams))
-        return np.exp(segment_sums(surprises[positions], bounds) / np.diff(bounds))
+        contexts, ids, bounds = _trigrams(words, languages, self.vocabulary)
+        probabilities = self.probabilities(contexts, ids)
+        surprises = np.log(self.vocabulary.spellings[ids] / probabilities)
+        return np.exp(segment_sums(surprises, bounds) / np.diff(bounds))
 
 
 def _count_words(batches: Batches) -> Iterator[packets.Sums]:
@@ -131,16 +161,32 @@ def _count_words(batches: Batches) -> Iterator[packets.Sums]:
         yield keys, np.bincount(positions, minlength=len(keys))
 
 
+def _add_up(records: packets.Columns) -> packets.Columns:
+    """The distinct n-grams in order, with their total uses and any further columns."""
+    contexts, ids, uses, *others = records
+    keys = np.unique(contexts, return_inverse=True)[1] << _WORD_BITS | ids
+    order = np.argsort(keys)
+    firsts = run_starts(keys[order])
+    contexts, ids, *others = (column[order[firsts]] for column in (contexts, ids, *others))
+    return [contexts, ids, np.add.reduceat(uses[order], firsts), *others]
+
+
+def _pack_counts(contexts: np.ndarray, ids: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    records = _add_up([contexts, ids, np.ones_like(contexts)])
+    return packets.pack(records[0], records, _GRAM, n_buckets)
+
+
 def _count_trigrams(vocabulary: Broadcast, n_buckets: int, batches: Batches) -> Batches:
     grams = (
-        _trigrams(split_words(chunk["text"]), chunk["language"].to_numpy(), vocabulary.value)[0]
+        _trigrams(split_words(chunk["text"]), chunk["language"].to_numpy(), vocabulary.value)[:2]
         for chunk in chunks(batches)
     )
-    counts = (np.unique(part, return_counts=True) for part in grams)
-    return packets.pack_sums(counts, n_buckets, _WORD_BITS)
+    return (_pack_counts(*part, n_buckets) for part in gathered(grams, _BUFFER_GRAMS))
 
 
-def _summarise(order: int, least_uses: np.ndarray, n_buckets: int, batches: Batches) -> Batches:
+def _summarise(
+    vocabulary: Broadcast, order: int, least_uses: np.ndarray, n_buckets: int, batches: Batches
+) -> Batches:
     """Reduce a bucket of whole contexts to what the model needs from it, in rows of three roles.
 
     ``kept`` rows are the frequent n-grams, ``tally`` rows count those seen one to four times, and
@@ -149,23 +195,33 @@ def _summarise(order: int, least_uses: np.ndarray, n_buckets: int, batches: Batc
 
     def rows(role: str, **columns: np.ndarray) -> pa.RecordBatch:
         size = len(next(iter(columns.values())))
-        longs = dict.fromkeys(["key", "uses", "context_uses", "bucket"], pa.nulls(size, pa.int64()))
+        longs = dict.fromkeys(_LONGS, pa.nulls(size, pa.int64()))
         blank = {"role": pa.repeat(role, size), **longs, "packet": pa.nulls(size, pa.binary())}
         return pa.record_batch(blank | columns)
 
-    grams, uses = packets.merge_sums(batches)
-    languages = grams >> _LANGUAGE_SHIFT
-    bounds = np.append(run_starts(grams >> _WORD_BITS), len(grams))
+    records = [np.zeros(0, _GRAM[name]) for name in _GRAM.names]
+    for more in gathered(packets.unpack(batches, _GRAM), _BUFFER_GRAMS):
+        records = _add_up([np.append(*pair) for pair in zip(records, more)])
+    contexts, ids, uses = records
+    languages = vocabulary.value.languages[ids].astype(np.int64)
+    bounds = np.append(run_starts(contexts), len(contexts))
     context_uses = np.repeat(segment_sums(uses, bounds), np.diff(bounds))
     kept = uses >= (least_uses[languages] if order > 1 else 1)
-    yield rows("kept", key=grams[kept], uses=uses[kept], context_uses=context_uses[kept])
+    context_keys = _context_keys(contexts[kept], order)
+    yield rows(
+        "kept",
+        key=_gram_keys(context_keys, ids[kept]) if order > 1 else ids[kept].astype(np.int64),
+        context=context_keys,
+        language=languages[kept],
+        uses=uses[kept],
+        context_uses=context_uses[kept],
+    )
 
     cells, tally = np.unique((4 * languages + uses - 1)[uses <= 4], return_counts=True)
     yield rows("tally", key=cells, uses=tally)
     if order > 1:
-        continuations = np.unique(_shortened(grams, order - 1), return_counts=True)
-        for packed in packets.pack_sums([continuations], n_buckets, _WORD_BITS):
-            yield rows("shorter", bucket=packed["bucket"], packet=packed["packet"])
+        packed = _pack_counts(contexts % 2**_WORD_BITS if order > 2 else languages, ids, n_buckets)
+        yield rows("shorter", bucket=packed["bucket"], packet=packed["packet"])
 
 
 def _discounts(summary: DataFrame, n_languages: int) -> np.ndarray:
@@ -181,14 +237,26 @@ def _discounts(summary: DataFrame, n_languages: int) -> np.ndarray:
     return np.where(usable, discounts, _DEFAULT_DISCOUNTS)
 
 
-def _estimate(summary: DataFrame, n_languages: int) -> tuple[HashArray, HashArray]:
-    """The discounted share of each kept n-gram, and what each context leaves to the shorter one."""
-    kept = summary.where("role = 'kept'").select("key", "uses", "context_uses").toArrow()
-    grams, uses, context_uses = (column.to_numpy() for column in kept.sort_by("key").columns)
-    discounts = _discounts(summary, n_languages)[grams >> _LANGUAGE_SHIFT, np.minimum(uses, 3) - 1]
-    shares = (uses - discounts) / context_uses
-    contexts, spent = sum_equal_keys(grams >> _WORD_BITS, shares)
-    return HashArray.of(grams, shares, 0.0), HashArray.of(contexts, 1 - spent, 1.0)
+def _shares(summary: DataFrame, n_languages: int) -> DataFrame:
+    """The kept n-grams, each with its discounted share of its context as ``value``."""
+    discounts = F.lit(_discounts(summary, n_languages).ravel().tolist())
+    discount = discounts[F.expr("int(3 * language + least(uses, 3) - 1)")]
+    value = (F.col("uses") - discount) / F.col("context_uses")
+    return summary.where("role = 'kept'").withColumn("value", value)
+
+
+def _entries(shares: DataFrame) -> DataFrame:
+    """Rows of ``key``, ``value`` and ``uses`` for the shares, and for what each context leaves."""
+    backoffs = shares.groupBy("context").agg(1 - F.sum("value"), F.max("context_uses"))
+    return shares.select("key", "value", "uses").union(backoffs)
+
+
+def _unigrams(shares: DataFrame, languages: np.ndarray, n_languages: int) -> np.ndarray:
+    """Each id's share, plus an equal part of what its language leaves. No word is a ``START``."""
+    known, result = shares.select("key", "value").toArrow(), np.zeros(len(languages))
+    result[known["key"].to_numpy()] = known["value"].to_numpy()
+    left = 1 - np.bincount(languages, result, n_languages)
+    return result + (left / (np.bincount(languages) - 1))[languages]
 
 
 def _least_uses(n_tokens: np.ndarray, budget: int, min_count: int) -> np.ndarray:
@@ -196,8 +264,10 @@ def _least_uses(n_tokens: np.ndarray, budget: int, min_count: int) -> np.ndarray
     return np.maximum(min_count, n_tokens * np.count_nonzero(n_tokens) / budget)
 
 
-def _count_vocabulary(texts: DataFrame, n_languages: int, min_count: int) -> tuple[np.ndarray, ...]:
-    """The sorted keys of the frequent words, and each language's tokens and distinct words."""
+def _count_vocabulary(
+    texts: DataFrame, n_languages: int, min_count: int
+) -> tuple[Vocabulary, np.ndarray]:
+    """The words with ``min_count`` uses in their language, and each language's tokens."""
     n_tokens, n_spellings = np.zeros((2, n_languages), np.int64)
     for language, n_ends in texts.groupBy("language").count().collect():
         n_tokens[language] = n_ends
@@ -208,9 +278,16 @@ def _count_vocabulary(texts: DataFrame, n_languages: int, min_count: int) -> tup
         for language, uses, size in sizes.collect():
             n_tokens[language] += uses
             n_spellings[language] = size
-        least = F.lit(_least_uses(n_tokens, MAX_WORDS, min_count).tolist())[number]
-        frequent = words.where(F.col("total") >= least).toArrow()
-    return np.sort(frequent["key"].to_numpy()), n_tokens, n_spellings
+        frequent = words.where(F.col("total") >= min_count).toArrow()
+    keys = frequent.sort_by([("total", "descending"), ("key", "ascending")])["key"].to_numpy()
+    of_words, of_markers = keys >> _LANGUAGE_SHIFT, np.repeat(np.arange(n_languages), _N_MARKERS)
+    languages = np.append(of_markers, of_words).astype(np.int16)
+    spellings = np.ones(len(languages), np.float32)
+    n_unknown = n_spellings - np.bincount(of_words, minlength=n_languages)
+    spellings[UNKNOWN : len(of_markers) : _N_MARKERS] += n_unknown
+    order = np.argsort(keys)
+    ids = np.append(order + len(of_markers), -1).astype(np.int32)
+    return Vocabulary(keys[order], ids, languages, spellings), n_tokens
 
 
 def count_ngram_model(
@@ -218,21 +295,24 @@ def count_ngram_model(
 ) -> NgramModel:
     """Build the models from rows of ``text`` (bytes) and ``language`` (a number from 0).
 
-    A word, bigram or trigram is stored if its count reaches ``min_count`` and a share of its
-    language's tokens that at most ``MAX_WORDS`` words, or ``max_ngrams`` per order, can have.
+    A word is stored if its count reaches ``min_count``. A bigram or trigram also needs a share of
+    its language's tokens that at most ``max_ngrams`` per order can have.
     """
-    vocabulary, n_tokens, n_spellings = _count_vocabulary(texts, n_languages, min_count)
+    vocabulary, n_tokens = _count_vocabulary(texts, n_languages, min_count)
     least_uses = _least_uses(n_tokens, max_ngrams, min_count)
     n_buckets = packets.bucket_count(int(n_tokens.sum()))
-    count_trigrams = partial(_count_trigrams, share(texts.sparkSession, vocabulary), n_buckets)
+    shared = share(texts.sparkSession, vocabulary)
+    count_trigrams = partial(_count_trigrams, shared, n_buckets)
     counts, levels = map_texts(texts, count_trigrams, packets.PACKETS), []
     with ExitStack() as tables:
         for order in range(ORDER, 0, -1):
-            summarise = partial(_summarise, order, least_uses, n_buckets)
-            counts = packets.routed_sums(counts, n_buckets)
+            summarise = partial(_summarise, shared, order, least_uses, n_buckets)
+            counts = packets.routed(counts, _GRAM, n_buckets, _add_up)
             summary = packets.per_bucket(counts, summarise, _SUMMARY)
             summary = tables.enter_context(staged_briefly(summary))
-            levels.insert(0, _estimate(summary, n_languages))
+            levels.append(_shares(summary, n_languages))
             counts = summary.where("role = 'shorter'").select("bucket", "packet")
-    n_words = np.bincount(vocabulary >> _LANGUAGE_SHIFT, minlength=n_languages)
-    return NgramModel(vocabulary, n_words + 2, n_spellings - n_words + 1, *map(list, zip(*levels)))
+        unigrams = _unigrams(levels.pop(), vocabulary.languages, n_languages)
+        entries = union_by_name(map(_entries, levels))
+        held = HashArray.of(*entries.select("key", "value").toArrow().columns)
+    return NgramModel(vocabulary, unigrams, held)

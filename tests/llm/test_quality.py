@@ -73,13 +73,23 @@ def test_each_language_gets_the_textbook_model(spark, monkeypatch, min_count, fa
     np.testing.assert_allclose(found, expected, rtol=1e-5)
 
 
+def test_a_word_keeps_its_own_probability_among_many_words_and_languages(spark):
+    group = [" ".join(f"w{i}" for i in range(2**18 + 10)), prose(1, 300), prose(2, 300)]
+    texts = [(0, text.encode()) for text in group] + [(n, b"other") for n in range(1, 20)]
+    df = spark.createDataFrame(texts, "language int, text binary").coalesce(2)
+    model = kneser_ney.count_ngram_model(df, 20, max_ngrams=2**23, min_count=1)
+    words = split_words(pa.array([text.encode() for text in group]))
+    found = model.perplexities(words, np.zeros(3, int))
+    np.testing.assert_allclose(found, plain_perplexities(group, 1), rtol=1e-5)
+
+
 def test_a_model_keeps_its_size_bound_and_stays_normalised(spark):
     texts = table(spark, "language int, text binary", [(0, prose(0, 5000).encode())])
     model = kneser_ney.count_ngram_model(texts, 1, max_ngrams=1000, min_count=1)
-    assert all(0 < len(shares.hashes) <= 1000 for shares in model.shares[1:])
-    symbols = np.arange(kneser_ney.END, model.n_symbols[0] + 1)
-    contexts = [(older << 18 | newer) << 18 for older in symbols[::9] for newer in symbols[::3]]
-    sums = [model.probabilities(context | symbols).sum() for context in [0, *contexts]]
+    assert 0 < len(model.entries.hashes) <= 1000
+    symbols = np.arange(kneser_ney.END, len(model.unigrams))
+    contexts = [0, *(older << 32 | newer for older in symbols[::9] for newer in symbols[::3])]
+    sums = [model.probabilities(np.full_like(symbols, c), symbols).sum() for c in contexts]
     np.testing.assert_allclose(sums, 1, rtol=1e-5)
 
 
