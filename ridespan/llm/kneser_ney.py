@@ -1,9 +1,12 @@
 """Interpolated modified Kneser-Ney trigram models, one per language (Chen and Goodman, 1998).
 
 Spark counts every word and trigram of every document. Context totals, continuation counts and
-discounts all come from those full counts. The stored model then leaves out n-grams under a fixed
-share of their language's tokens and gives their probability to the shorter context, so it stays
-normalised and has a proven size at any size of corpus. It is kept in sorted arrays of hashes.
+discounts all come from those full counts. The model scores the texts it was counted from, so
+n-grams under one fixed count give their probability to the shorter context; else any text would
+vouch for itself. Nothing else is left out, at any size of corpus or number of languages.
+
+The vocabulary and the most used n-grams are broadcast as sorted arrays of hashes. N-grams beyond
+the room of the broadcast stay in a table, from which a join brings each text the ones it needs.
 """
 
 from __future__ import annotations
@@ -22,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridespan.llm import packets
-from ridespan.llm.arrays import find_sorted, gathered, run_starts, scramble, segment_sums
-from ridespan.llm.batches import Batches, chunks, map_texts, share
+from ridespan.llm.arrays import find_sorted, gathered, owners_of, run_starts, scramble, segment_sums
+from ridespan.llm.batches import Batches, annotate, chunks, map_texts, share
 from ridespan.llm.documents import total_text_bytes
 from ridespan.llm.words import Words, split_words
 from ridespan.operators.columns import union_by_name
-from ridespan.session import staged_briefly
+from ridespan.session import staged, staged_briefly
 
 ORDER = 3
 
@@ -137,20 +140,39 @@ class NgramModel(NamedTuple):
     unigrams: np.ndarray
     """The probability of each id without any context."""
     entries: HashArray
-    """Shares and backoffs of bigrams and trigrams."""
+    """Shares and backoffs of bigrams and trigrams. Methods take any others as ``joined``."""
+
+    def _look_up(self, keys: np.ndarray, joined: HashArray | None) -> np.ndarray:
+        values = self.entries.get(keys)
+        return values if joined is None else np.fmax(values, joined.get(keys))
 
-    def probabilities(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    def absent_keys(self, words: Words, languages: np.ndarray) -> pa.ListArray:
+        """Per text, the distinct keys that it asks for and ``entries`` does not hold."""
+        contexts, ids, bounds = _trigrams(words, languages, self.vocabulary)
+        keys = np.column_stack(list(_entry_keys(contexts, ids)))
+        owners, keys = owners_of(bounds * keys.shape[1]), keys.ravel()
+        absent = np.flatnonzero(np.isnan(self.entries.get(keys)))
+        absent = absent[np.lexsort([keys[absent], owners[absent]])]
+        absent = absent[run_starts(owners[absent], keys[absent])]
+        offsets = np.searchsorted(owners[absent], np.arange(len(bounds)))
+        return pa.ListArray.from_arrays(offsets, keys[absent])
+
+    def probabilities(
+        self, contexts: np.ndarray, ids: np.ndarray, joined: HashArray | None = None
+    ) -> np.ndarray:
         """The probability of each word, given the two before it."""
-        values = [self.entries.get(keys) for keys in _entry_keys(contexts, ids)]
+        values = [self._look_up(keys, joined) for keys in _entry_keys(contexts, ids)]
         result = self.unigrams[ids]
         for backoffs, shares in zip(values[::2], values[1::2]):
             result = np.nan_to_num(shares) + np.nan_to_num(backoffs, nan=1) * result
         return result
 
-    def perplexities(self, words: Words, languages: np.ndarray) -> np.ndarray:
+    def perplexities(
+        self, words: Words, languages: np.ndarray, joined: HashArray | None = None
+    ) -> np.ndarray:
         """The perplexity of each text in its language, over its words and its end."""
         contexts, ids, bounds = _trigrams(words, languages, self.vocabulary)
-        probabilities = self.probabilities(contexts, ids)
+        probabilities = self.probabilities(contexts, ids, joined)
         surprises = np.log(self.vocabulary.spellings[ids] / probabilities)
         return np.exp(segment_sums(surprises, bounds) / np.diff(bounds))
 
@@ -185,7 +207,7 @@ def _count_trigrams(vocabulary: Broadcast, n_buckets: int, batches: Batches) ->
 
 
 def _summarise(
-    vocabulary: Broadcast, order: int, least_uses: np.ndarray, n_buckets: int, batches: Batches
+    vocabulary: Broadcast, order: int, min_count: int, n_buckets: int, batches: Batches
 ) -> Batches:
     """Reduce a bucket of whole contexts to what the model needs from it, in rows of three roles.
 
@@ -206,7 +228,7 @@ def _summarise(
     languages = vocabulary.value.languages[ids].astype(np.int64)
     bounds = np.append(run_starts(contexts), len(contexts))
     context_uses = np.repeat(segment_sums(uses, bounds), np.diff(bounds))
-    kept = uses >= (least_uses[languages] if order > 1 else 1)
+    kept = uses >= (min_count if order > 1 else 1)
     context_keys = _context_keys(contexts[kept], order)
     yield rows(
         "kept",
@@ -259,9 +281,13 @@ def _unigrams(shares: DataFrame, languages: np.ndarray, n_languages: int) -> np.
     return result + (left / (np.bincount(languages) - 1))[languages]
 
 
-def _least_uses(n_tokens: np.ndarray, budget: int, min_count: int) -> np.ndarray:
-    """Per language, a count that at most ``budget`` entries of all languages together can reach."""
-    return np.maximum(min_count, n_tokens * np.count_nonzero(n_tokens) / budget)
+def _divide(entries: DataFrame, room: int) -> tuple[DataFrame, DataFrame | None]:
+    """The most used entries, ``room`` at most, and a stored table of the others if any."""
+    size, total = entries.agg(F.count("*"), F.sum("uses")).first()
+    if size <= room:
+        return entries, None
+    is_frequent = F.col("uses") >= total / room
+    return entries.where(is_frequent), staged(entries.where(~is_frequent).drop("uses"))
 
 
 def _count_vocabulary(
@@ -292,27 +318,40 @@ def _count_vocabulary(
 
 def count_ngram_model(
     texts: DataFrame, n_languages: int, max_ngrams: int = 2**22, min_count: int = 10
-) -> NgramModel:
+) -> tuple[NgramModel, DataFrame | None]:
     """Build the models from rows of ``text`` (bytes) and ``language`` (a number from 0).
 
-    A word is stored if its count reaches ``min_count``. A bigram or trigram also needs a share of
-    its language's tokens that at most ``max_ngrams`` per order can have.
+    A word, bigram or trigram is stored if its count reaches ``min_count``. At most ``max_ngrams``
+    entries are in the model itself. Any others are returned as a table for
+    :func:`with_joined_entries`, so that this limit has no effect on a score.
     """
     vocabulary, n_tokens = _count_vocabulary(texts, n_languages, min_count)
-    least_uses = _least_uses(n_tokens, max_ngrams, min_count)
     n_buckets = packets.bucket_count(int(n_tokens.sum()))
     shared = share(texts.sparkSession, vocabulary)
     count_trigrams = partial(_count_trigrams, shared, n_buckets)
     counts, levels = map_texts(texts, count_trigrams, packets.PACKETS), []
     with ExitStack() as tables:
         for order in range(ORDER, 0, -1):
-            summarise = partial(_summarise, shared, order, least_uses, n_buckets)
+            summarise = partial(_summarise, shared, order, min_count, n_buckets)
             counts = packets.routed(counts, _GRAM, n_buckets, _add_up)
             summary = packets.per_bucket(counts, summarise, _SUMMARY)
             summary = tables.enter_context(staged_briefly(summary))
             levels.append(_shares(summary, n_languages))
             counts = summary.where("role = 'shorter'").select("bucket", "packet")
         unigrams = _unigrams(levels.pop(), vocabulary.languages, n_languages)
-        entries = union_by_name(map(_entries, levels))
+        entries, overflow = _divide(union_by_name(map(_entries, levels)), max_ngrams)
         held = HashArray.of(*entries.select("key", "value").toArrow().columns)
-    return NgramModel(vocabulary, unigrams, held)
+    return NgramModel(vocabulary, unigrams, held), overflow
+
+
+def with_joined_entries(docs: DataFrame, model: Broadcast, overflow: DataFrame) -> DataFrame:
+    """Add ``joined``: the entries of ``overflow`` that a row's ``text`` and ``language`` need."""
+
+    def describe(chunk: pa.RecordBatch) -> list[pa.Array]:
+        return [model.value.absent_keys(split_words(chunk["text"]), chunk["language"].to_numpy())]
+
+    docs = staged(docs.withColumn("row", F.monotonically_increasing_id()))
+    wanted = annotate(docs, "keys array<bigint>", describe, ["row"], language=F.col("language"))
+    found = wanted.select("row", F.explode("keys").alias("key")).join(overflow, "key")
+    joined = found.groupBy("row").agg(F.collect_list(F.struct("key", "value")).alias("joined"))
+    return docs.join(joined, "row", "left").drop("row")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridespan.llm.arrays import owners_of, scramble, segment_sums
 from ridespan.llm.batches import annotate, share
 from ridespan.llm.documents import Carried, Keep, text_bytes
-from ridespan.llm.kneser_ney import MAX_LANGUAGES, count_ngram_model
+from ridespan.llm.kneser_ney import MAX_LANGUAGES, HashArray, count_ngram_model, with_joined_entries
 from ridespan.llm.words import Words, split_words
 from ridespan.session import staged
 
@@ -116,16 +116,21 @@ def judge_quality(
     language, n_languages = _number_languages(carried.docs, min_documents)
     numbered = carried.docs.withColumn("language", language)
     texts = numbered.select("language", text_bytes().alias("text"))
-    model = share(docs.sparkSession, count_ngram_model(texts, n_languages))
+    counted, overflow = count_ngram_model(texts, n_languages)
+    model, inputs = share(docs.sparkSession, counted), {"language": F.col("language")}
+    if has_overflow := overflow is not None:
+        numbered = with_joined_entries(numbered, model, overflow)
+        inputs["joined"] = F.col("joined")
 
     def describe(chunk: pa.RecordBatch) -> list[np.ndarray]:
         words = split_words(chunk["text"])
-        perplexities = model.value.perplexities(words, chunk["language"].to_numpy())
+        joined = HashArray.of(*chunk["joined"].flatten().flatten()) if has_overflow else None
+        perplexities = model.value.perplexities(words, chunk["language"].to_numpy(), joined)
         return [*_counts(chunk["text"].to_pylist(), words), perplexities]
 
     schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), "perplexity double"])
     columns = [*carried.columns, "language"]
-    scored = staged(annotate(numbered, schema, describe, columns, language=F.col("language")))
+    scored = staged(annotate(numbered, schema, describe, columns, **inputs))
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     bands = F.broadcast(_bands(scored.where(~failed), fence, min_ratio))

@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridespan.llm import kneser_ney, packets, queries
+from ridespan.llm import kneser_ney, packets, quality, queries
 from ridespan.llm.quality import judge_quality
 from ridespan.llm.words import split_words
 from tests.helpers import table, tuples
@@ -66,7 +67,7 @@ def test_each_language_gets_the_textbook_model(spark, monkeypatch, min_count, fa
     groups = [[prose(i, 20 * i, lang) for i in range(12)] for lang in ("en", "fr")]
     texts = [(number, text.encode()) for number, group in enumerate(groups) for text in group]
     df = table(spark, "language int, text binary", texts).coalesce(2)
-    model = kneser_ney.count_ngram_model(df, 3, min_count=min_count)
+    model, _ = kneser_ney.count_ngram_model(df, 3, min_count=min_count)
     languages, contents = zip(*texts)
     found = model.perplexities(split_words(pa.array(contents)), np.array(languages))
     expected = [value for group in groups for value in plain_perplexities(group, min_count)]
@@ -77,19 +78,29 @@ def test_a_word_keeps_its_own_probability_among_many_words_and_languages(spark):
     group = [" ".join(f"w{i}" for i in range(2**18 + 10)), prose(1, 300), prose(2, 300)]
     texts = [(0, text.encode()) for text in group] + [(n, b"other") for n in range(1, 20)]
     df = spark.createDataFrame(texts, "language int, text binary").coalesce(2)
-    model = kneser_ney.count_ngram_model(df, 20, max_ngrams=2**23, min_count=1)
+    model, _ = kneser_ney.count_ngram_model(df, 20, min_count=1)
     words = split_words(pa.array([text.encode() for text in group]))
     found = model.perplexities(words, np.zeros(3, int))
     np.testing.assert_allclose(found, plain_perplexities(group, 1), rtol=1e-5)
 
 
+def test_ngrams_beyond_the_room_of_the_broadcast_still_count(spark, monkeypatch):
+    cramped = partial(kneser_ney.count_ngram_model, max_ngrams=100, min_count=1)
+    monkeypatch.setattr(quality, "count_ngram_model", cramped)
+    texts = [prose(i % 10, 20 * (i % 10)) for i in range(12)]
+    docs = table(spark, SCHEMA, [(i, text or None, "en", "s") for i, text in enumerate(texts)])
+    found = [row.perplexity for row in sorted(judge_quality(docs.coalesce(2)).collect())]
+    np.testing.assert_allclose(found, plain_perplexities(texts, 1), rtol=1e-5)
+
+
 def test_a_model_keeps_its_size_bound_and_stays_normalised(spark):
     texts = table(spark, "language int, text binary", [(0, prose(0, 5000).encode())])
-    model = kneser_ney.count_ngram_model(texts, 1, max_ngrams=1000, min_count=1)
+    model, overflow = kneser_ney.count_ngram_model(texts, 1, max_ngrams=1000, min_count=1)
     assert 0 < len(model.entries.hashes) <= 1000
     symbols = np.arange(kneser_ney.END, len(model.unigrams))
     contexts = [0, *(older << 32 | newer for older in symbols[::9] for newer in symbols[::3])]
-    sums = [model.probabilities(np.full_like(symbols, c), symbols).sum() for c in contexts]
+    joined = kneser_ney.HashArray.of(*overflow.toArrow().columns)
+    sums = [model.probabilities(np.full_like(symbols, c), symbols, joined).sum() for c in contexts]
     np.testing.assert_allclose(sums, 1, rtol=1e-5)
 
 
