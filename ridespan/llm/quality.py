@@ -93,7 +93,7 @@ def _bands(scored: DataFrame, fence: float, min_ratio: float) -> DataFrame:
 
 def judge_quality(
     docs: DataFrame,
-    fence: float = 3.0,
+    fence: float = 1.5,
     min_ratio: float = 2.0,
     min_documents: int = 10,
     keep: Keep = None,
@@ -105,7 +105,7 @@ def judge_quality(
     three). ``base_failed`` marks texts under 50 words or with over half their words repeated. Of
     the others, those from ``lower_band`` to ``upper_band``, ties included, are kept. The bands lie
     ``fence`` interquartile ranges beyond their quartiles, and at least a factor of ``min_ratio``,
-    so a clean corpus loses next to nothing.
+    so a corpus of even quality loses little.
 
     A null or empty text has counts of 0 and fails. Rows with a null ``lang``, or one with under
     ``min_documents`` rows, share one model. Bands are null where all of a language's documents

@@ -116,3 +116,13 @@ def test_noise_and_boilerplate_fall_outside_the_bands_and_prose_stays(spark):
     assert (judged.perplexity < judged.lower_band)[2:14].all()
     assert judged.kept.tolist() == [False] * 14 + [True] * len(clean)
     assert judged.upper_band.nunique() == 2
+
+
+def test_word_lists_and_symbol_spam_fall_outside_the_default_bands(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    judged = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id").toPandas()
+    junk, clean = judged[judged.quality == 0], judged[judged.quality == 1]
+    for mark in (" | ", "$$$"):
+        assert junk.kept[junk.text.str.contains(mark, regex=False)].mean() <= 0.1
+    assert clean.kept.mean() >= 0.9
