@@ -127,3 +127,48 @@ def later_copies(docs, length):
         kept = bytes(byte for byte, mark in zip(data, marks) if not mark)
         results[doc_id, text] = len(data), sum(marks), len(re.findall(b"\1+", marks)), kept
     return results
+
+
+def one_edit_apart(first, second):
+    shorter, longer = sorted((first, second), key=len)
+    if len(shorter) == len(longer):
+        return sum(a != b for a, b in zip(shorter, longer)) == 1
+    shortened = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in shortened
+
+
+def spelling_groups(texts, min_length=7, min_count=2, ratio=10):
+    """Rows of word, form, root, uses, near words and the form's uses, by comparing all pairs."""
+    runs = Counter(run for text in texts for run in re.findall("[a-zÀ-ÿ]+", lowered(text)))
+    uses = {word: n for word, n in runs.items() if len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in uses if one_edit_apart(word, other)] for word in uses}
+    best = {word: min(near[word], key=lambda w: (-uses[w], w)) for word in uses if near[word]}
+    forms = {word: form for word, form in best.items() if uses[form] >= ratio * uses[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), uses.get(forms.get(word)))
+        for word, n in uses.items()
+    )
+
+
+def hard_negatives(rows, anchors, scale=256):
+    """The triples for rows of id, label and vector, by ranking all rows for each anchor."""
+    points = {key: (label, [math.floor(scale * x) for x in vector]) for key, label, vector in rows}
+    triples = []
+    for anchor in anchors:
+        own_label, own_vector = points[anchor]
+        ranked = sorted(
+            (-sum(a * b for a, b in zip(own_vector, vector)), key, label == own_label)
+            for key, (label, vector) in points.items()
+            if key != anchor
+        )
+        positives = [(key, -score) for score, key, is_same in ranked if is_same][:5]
+        others = [(key, -score) for score, key, is_same in ranked if not is_same]
+        for positive, high in positives:
+            inside = [other for other in others if 80 * high <= 100 * other[1] <= 100 * high]
+            for rank, (negative, score) in enumerate(inside[:5], start=1):
+                triples.append((anchor, positive, rank, negative, high, score))
+    return sorted(triples)
