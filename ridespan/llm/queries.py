@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, run on the tables of a data folder.
 
-These jobs report one compact row per document, with digests in place of texts, spans and ids.
+These jobs report one compact row per document or piece, with digests in place of texts, spans
+and ids.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from ridespan.llm.documents import is_held_out
 from ridespan.llm.language_id import identify_languages, train_language_model
 from ridespan.llm.lm_scoring import score_documents
 from ridespan.llm.mixing import plan_mix
+from ridespan.llm.packing import pack_sequences, pieces_of
 from ridespan.llm.quality import judge_quality
 from ridespan.llm.repeats import remove_repeats
 from ridespan.llm.secret_scan import BASE_RULES, SecretLedger
@@ -138,3 +140,12 @@ def write_and_verify_tokens(docs: DataFrame) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in the written token stream, with a checksum of its ids."""
     return write_and_verify_tokens(_documents(spark, data_dir)).drop("folder")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
+    docs, tokenizer = _documents(spark, data_dir), tokenizer_file(TRAINING_TOKENIZER)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces_of(pack_sequences(docs, tokenizer, END_ID)).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
