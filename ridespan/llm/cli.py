@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from ridespan.llm.decontamination import cut_passages
 from ridespan.llm.documents import Carried
+from ridespan.llm.hard_negatives import MiningSettings, mine_hard_negatives
 from ridespan.llm.language_id import identify_languages, train_language_model
 from ridespan.llm.lm_scoring import score_documents
 from ridespan.llm.mixing import mix_sources
+from ridespan.llm.packing import PackingSettings, pack_sequences
 from ridespan.llm.quality import judge_quality
 from ridespan.llm.repeats import cut_repeats
 from ridespan.llm.secret_scan import SecretLedger
 from ridespan.llm.simhash import drop_near_duplicates
+from ridespan.llm.spelling import group_spellings
 from ridespan.llm.token_counts import count_tokens, load_vocabulary
 from ridespan.llm.token_files import write_token_files
 from ridespan.session import build_session
@@ -89,20 +92,49 @@ def _tokens(docs: DataFrame, args: Arguments) -> None:
     write_token_files(docs, args.output, args.tokenizer, args.end_id)
 
 
+def _spellings(docs: DataFrame, args: Arguments) -> None:
+    """List every word with the much more frequent spelling that it is one edit away from."""
+    group_spellings(docs, args.min_length, ratio=args.ratio).write.parquet(args.output)
+
+
+def _pack(docs: DataFrame, args: Arguments) -> None:
+    """Write the documents' token ids as training sequences with little padding."""
+    settings = PackingSettings(args.capacity, cut_cost=args.cut_cost)
+    sequences = pack_sequences(docs, args.tokenizer, args.end_id, args.pad_id, settings)
+    sequences.write.parquet(args.output)
+
+
+def _negatives(embeddings: DataFrame, args: Arguments) -> None:
+    """From rows with vec_id, embedding and label, list anchors, positives and hard negatives."""
+    settings = MiningSettings(min_percent=args.min_percent)
+    mine_hard_negatives(embeddings, F.expr(args.anchors), settings).write.parquet(args.output)
+
+
 def _weight(text: str) -> tuple[str, float]:
     source, weight = text.rsplit("=", 1)
     return source, float(weight)
 
 
 _OPTIONS: dict[str, dict[str, Any]] = {
+    "--anchors": {"required": True, "help": "an SQL condition on the rows to mine for"},
     "--benchmark": {"required": True, "help": "Parquet items with item_id and text"},
+    "--capacity": {"type": int, "default": PackingSettings.capacity, "help": "tokens a sequence"},
+    "--cut-cost": {
+        "type": float,
+        "default": PackingSettings.cut_cost,
+        "help": "the padding that a cut must save; inf keeps whole every document that fits",
+    },
     "--end-id": {"type": int, "required": True, "help": "the id that ends each document"},
     "--labelled": {"help": "Parquet rows with text and lang to learn from; by default the input"},
     "--ledger": {"required": True, "help": "the folder that records all scans"},
     "--length": {"type": int, "default": 100, "help": "the shortest repeat to cut, in bytes"},
     "--max-distance": {"type": int, "default": 3, "help": "the most bits that near copies differ"},
+    "--min-length": {"type": int, "default": 7, "help": "the fewest letters of a listed word"},
+    "--min-percent": {"type": int, "default": 80, "help": "a negative's share of the positive"},
     "--min-score": {"type": float, "default": 0.5, "help": "the least probability of a language"},
     "--only": {"action": "append", "help": "a language to keep; repeatable"},
+    "--pad-id": {"type": int, "default": 0, "help": "the id that fills up a sequence"},
+    "--ratio": {"type": int, "default": 10, "help": "how many times as frequent a form must be"},
     "--share": {"type": float, "default": 1.0, "help": "the mix's words per word of the input"},
     "--tokenizer": {"required": True, "help": "a JSON file of the tokenizers library"},
     "--train-where": {"default": "true", "help": "an SQL condition on the rows to learn from"},
@@ -127,6 +159,9 @@ _COMMANDS: list[tuple[Callable[[DataFrame, Arguments], None], str]] = [
     (_score, "--train-where"),
     (_count, "--vocabulary"),
     (_tokens, "--tokenizer --end-id"),
+    (_spellings, "--min-length --ratio"),
+    (_pack, "--tokenizer --end-id --pad-id --capacity --cut-cost"),
+    (_negatives, "--anchors --min-percent"),
 ]
 
 
