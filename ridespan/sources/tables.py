@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from ridespan.operators.columns import select_columns, union_by_name
 from ridespan.sources.files import Folder, hadoop_location
 
+Notes = Mapping[str, Any]
+
 # The note in which a merged delivery names the oldest append that it holds.
 _FIRST_COVERED = "first_upsert"
 
@@ -37,7 +39,7 @@ class Receipt:
     number: int
     path: str
     schema: StructType
-    notes: Mapping[str, Any]
+    notes: Notes
 
     @property
     def folder(self) -> str:
@@ -98,30 +100,35 @@ class StoredTable:
         present -= {receipt.folder for receipt in (receipts[:1] if needed is None else needed)}
         return [receipt.path for receipt in receipts if receipt.folder in present]
 
-    def write(
+    def deliver(
         self,
         df: DataFrame,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | Callable[[str], Notes] | None = None,
         partition_by: Sequence[str] = (),
         number: int | None = None,
-    ) -> DataFrame:
-        """Deliver rows, with JSON ``notes`` that take effect with them, and read them back.
+    ) -> Receipt:
+        """Store rows, with JSON ``notes`` that take effect with them.
 
-        Of two writers that race for a number, the later fails with ``FileExistsError``, within the
-        limits that :meth:`Folder.create_text` states.
+        The notes may come from a function of the finished folder's name. Of two writers that race
+        for a number, the later fails with ``FileExistsError``, within the limits that
+        :meth:`Folder.create_text` states.
         """
         number = self.next_number() if number is None else number
         folder = f"{number:06d}-{uuid.uuid4().hex}"
-        receipt = Receipt(number, f"{self.path}/{folder}", df.schema, notes or {})
-        df.write.partitionBy(*partition_by).parquet(receipt.path)
-        entry = {"folder": folder, "schema": df.schema.jsonValue(), "notes": receipt.notes}
+        df.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        notes = notes(folder) if callable(notes) else notes or {}
+        entry = {"folder": folder, "schema": df.schema.jsonValue(), "notes": notes}
         self._receipts.create_text(f"{number:06d}", json.dumps(entry))
-        self._own_folders[number] = receipt.path
-        return self.read_delivery(receipt)
+        self._own_folders[number] = f"{self.path}/{folder}"
+        return Receipt(number, self._own_folders[number], df.schema, notes)
+
+    def write(self, df: DataFrame, notes: Notes | None = None, **options: Any) -> DataFrame:
+        """:meth:`deliver` rows and read them back."""
+        return self.read_delivery(self.deliver(df, notes, **options))
 
     def replace(self, df: DataFrame, **options: Any) -> None:
-        """:meth:`write` a new version, and discard this writer's from before the previous one."""
-        self.write(df, **options)
+        """:meth:`deliver` a new version, and discard this writer's from before the previous one."""
+        self.deliver(df, **options)
         previous = max(self._own_folders) - 1
         self.discard([number for number in self._own_folders if number < previous])
 

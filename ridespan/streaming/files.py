@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridespan.operators.literals import literal_table
-from ridespan.sources.tables import KeyedTable
+from ridespan.sources.buckets import BucketedTable
 
 
 def arriving_files(
@@ -70,20 +69,22 @@ class AppendSink(Sink):
 
 
 class UpsertSink(Sink):
-    """Upserts the groups of a streaming aggregate that each batch has changed."""
+    """Upserts the groups of a streaming aggregate that each batch has changed.
 
-    def __init__(self, stream: DataFrame, path: str, keys: Sequence[str]) -> None:
+    A batch rewrites only the buckets of those groups, which the SQL expression ``bucket_by`` picks.
+    """
+
+    def __init__(self, stream: DataFrame, path: str, keys: Sequence[str], bucket_by: str) -> None:
         super().__init__(stream, path)
-        self._table = KeyedTable(self._spark, self._table_path, keys)
+        schema = stream.schema.toDDL()
+        self._table = BucketedTable(self._spark, self._table_path, schema, keys, bucket_by)
 
     def read(self) -> DataFrame:
-        if self._table.notes() is None:
-            return literal_table(self._spark, [], self._stream.schema.toDDL())
         return self._table.read()
 
     def _writer(self) -> DataStreamWriter:
         return self._stream.writeStream.outputMode("update").foreachBatch(self._upsert)
 
-    def _upsert(self, changes: DataFrame, batch: int) -> None:
+    def _upsert(self, changes: DataFrame, _batch: int) -> None:
         # Rows are whole totals, not increments, so a replayed batch only writes them again.
-        self._table.upsert(changes, {"batch": batch})
+        self._table.upsert(changes)

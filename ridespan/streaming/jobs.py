@@ -44,7 +44,8 @@ def column_profile(raw_trips: DataFrame, path: str) -> UpsertSink:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    return UpsertSink(profile, path, ["column_name"])
+    # Every batch changes every row, so they share one bucket.
+    return UpsertSink(profile, path, ["column_name"], bucket_by="0")
 
 
 def hourly_durations(raw_trips: DataFrame, path: str) -> UpsertSink:
@@ -61,7 +62,7 @@ def hourly_durations(raw_trips: DataFrame, path: str) -> UpsertSink:
             F.max(DURATION).alias("max_duration"),
         )
     )
-    return UpsertSink(hours, path, ["hour_start", PICKUP_ZONE])
+    return UpsertSink(hours, path, ["hour_start", PICKUP_ZONE], bucket_by="date(hour_start)")
 
 
 def daily_model_errors(prediction_log: DataFrame, path: str) -> UpsertSink:
@@ -69,9 +70,10 @@ def daily_model_errors(prediction_log: DataFrame, path: str) -> UpsertSink:
     keys = [*VERSION_KEY, "pickup_date"]
     dated = scored_predictions(prediction_log).withColumn("pickup_date", F.col(PICKUP).cast("date"))
     errors = regression_errors(dated, ACTUAL, PREDICTED, keys)
-    return UpsertSink(errors.select(*keys, "n_scored", "mae", "rmse"), path, keys)
+    errors = errors.select(*keys, "n_scored", "mae", "rmse")
+    return UpsertSink(errors, path, keys, bucket_by="pickup_date")
 
 
 def latest_metrics(metrics: DataFrame, path: str) -> UpsertSink:
     """Keep the current record of every run's metrics."""
-    return UpsertSink(current_metrics(metrics), path, ["run_id", "metric_name"])
+    return UpsertSink(current_metrics(metrics), path, ["run_id", "metric_name"], bucket_by="run_id")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ridespan.plans import experiments, sql
 from ridespan.sources.csv_export import read_csv, write_csv
+from ridespan.sources.tables import StoredTable
+from ridespan.tracking.children import log_trials
 from ridespan.tracking.proposals import propose_trials
 from ridespan.tracking.runs import METRICS_SCHEMA, PARAMS_SCHEMA, RUNS_SCHEMA, newest_runs
 from ridespan.tracking.space import sample_candidates
 from ridespan.tracking.store import RunStore
 from ridespan.tracking.versions import describe_versions
-from tests.helpers import MONDAY, assert_same_rows, run_sql, table, tuples
+from tests.helpers import MONDAY, assert_same_rows, final_plan, run_sql, table, tuples
 
 # The true probability of a value at or below x, for each parameter.
 DISTRIBUTIONS = {
@@ -148,6 +150,40 @@ def test_a_reopened_run_keeps_its_records_and_strays_are_set_aside(spark, tmp_pa
     assert tuples(later.refused("metrics")) == metrics[1:]
 
 
+def test_logging_or_reading_one_trial_opens_one_bucket_of_each_table(spark, tmp_path, monkeypatch):
+    def log(first, end):
+        trials = spark.range(first, end).selectExpr(
+            "'search' AS run_id",
+            "id AS trial",
+            "id % 3 + 4 AS depth",
+            "id / 7 AS val_rmse",
+            "'FINISHED' AS run_status",
+            *(f"TIMESTAMP_NTZ '{MONDAY}' AS {name}" for name in ("start_time", "end_time")),
+        )
+        log_trials(store, trials, "night", ["depth"], ["val_rmse"])
+
+    def recording(stored, rows, *arguments):
+        scans.append((len(rows.inputFiles()), final_plan(rows).count("FileScan")))
+        return deliver(stored, rows, *arguments)
+
+    store, scans, deliver = RunStore(spark, tmp_path), [], StoredTable.deliver
+    log(0, 200)
+    assert len(store.state().inputFiles()) == 3 * 8
+    monkeypatch.setattr(StoredTable, "deliver", recording)
+    log(200, 201)
+    log(200, 201)
+    assert scans == [(1, 1)] * 6
+    assert [read().count() for read in (store.runs, store.params, store.metrics)] == [201, 402, 201]
+
+    state = store.state(store.newest_run("night", "trial_14")["run_id"])
+    assert len(state.inputFiles()) == 3
+    assert tuples(state.select("name", "text_value", "number_value")) == [
+        ("depth", "6", None),
+        ("model", "BoostedTrees", None),
+        ("val_rmse", None, 2.0),
+    ]
+
+
 def test_manifests_are_read_strictly(spark):
     # Made-up manifests, most of them damaged on purpose.
     broken = [None, "", "null", "[{}]", '{"a": 1', "{'a': 1}", '{"a": NaN}', "{} x", "{},{}", "{}]"]
