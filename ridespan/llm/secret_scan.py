@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from ridespan.llm.documents import Carried, Keep, whole_text
 from ridespan.operators import joins
 from ridespan.session import staged
-from ridespan.sources.tables import LogTable
+from ridespan.sources.buckets import BucketedTable
+
+_ENTRIES = (
+    "blob_id binary, scanned array<string>, "
+    "findings array<struct<version string, start bigint, end bigint>>, scan_number int"
+)
 
 
 @dataclass(frozen=True)
@@ -99,20 +104,16 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 class SecretLedger:
     """The record of all scans so far, in a folder that every executor can reach.
 
-    An update takes effect whole or not at all, so a stopped scan is simply run again. Small
-    updates are merged, so a scan opens at most ``compact_every`` folders however many came before.
+    An update takes effect whole or not at all, so a stopped scan is simply run again. The entries
+    are partitioned by a bucket of their blob, and a scan opens only the buckets of its own blobs.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        rules: Sequence[Rule] = DEFAULT_RULES,
-        compact_every: int = 16,
+        self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES
     ) -> None:
         if not rules:
             raise ValueError("A scan needs at least one rule")
-        self._log = LogTable(spark, path, compact_every)
+        self.entries = BucketedTable(spark, path, _ENTRIES, ["blob_id", "scanned"], "blob_id")
         self._rules = list(dict.fromkeys(rules))
         self._versions = F.lit([rule.version for rule in self._rules])
 
@@ -121,10 +122,10 @@ class SecretLedger:
 
         These hold ``blob_id``, the versions ``scanned``, their ``findings`` and ``scan_number``.
         """
-        number = self._log.next_number()
-        entries = _scan(self._unseen(docs), self._rules).withColumn("scan_number", F.lit(number))
-        self._log.append(entries, number=number)
-        return self._log.read().where(F.col("scan_number") == number)
+        number = self.entries.n_changes()
+        found = _scan(self._unseen(docs), self._rules)
+        self.entries.insert(found.withColumn("scan_number", F.lit(number)))
+        return self.entries.read().where(F.col("scan_number") == number)
 
     def scan(self, docs: DataFrame, keep: Keep = None) -> DataFrame:
         """Bring the ledger up to date, and add ``blob_id`` and ``findings`` to every row.
@@ -137,16 +138,16 @@ class SecretLedger:
         self.update(docs)
         carried = Carried(docs, keep)
         rows = carried.docs.select(*carried.columns, _blob_id().alias("blob_id"))
-        found = joins.join_lookup(rows, self._findings(), ["blob_id"]).withColumns(
+        found = joins.join_lookup(rows, self._findings(rows), ["blob_id"]).withColumns(
             {"blob_id": F.lower(F.hex("blob_id")), "findings": F.coalesce("findings", F.array())}
         )
         return carried.result(found, ["blob_id", "findings"])
 
     def _unseen(self, docs: DataFrame) -> DataFrame:
         blobs = docs.select(_blob_id().alias("blob_id"), whole_text().alias("text"))
-        if not self._log.next_number():
+        if not self.entries.n_changes():
             return blobs.dropDuplicates(["blob_id"]).withColumn("scanned", self._versions)
-        entries = self._log.read().groupBy("blob_id")
+        entries = self.entries.read(around=blobs).groupBy("blob_id")
         seen = entries.agg(F.flatten(F.collect_list("scanned")).alias("seen"))
         missing = F.array_except(self._versions, F.coalesce("seen", F.array()))
         due = blobs.select("blob_id").distinct().join(seen, "blob_id", "left")
@@ -156,9 +157,9 @@ class SecretLedger:
             return blobs.join(F.broadcast(due), "blob_id").dropDuplicates(["blob_id"])
         return blobs.dropDuplicates(["blob_id"]).join(due, "blob_id")
 
-    def _findings(self) -> DataFrame:
-        """The findings of the current rules, for each blob that has any."""
-        found = self._log.read().select("blob_id", F.inline("findings"))
+    def _findings(self, blobs: DataFrame) -> DataFrame:
+        """The findings of the current rules, for each blob in these blobs' buckets that has any."""
+        found = self.entries.read(around=blobs).select("blob_id", F.inline("findings"))
         rule = F.array_position(self._versions, F.col("version")).cast("int")
         current = found.withColumn("rule", rule).where(F.col("rule") > 0)
         ordered = F.array_sort(F.collect_set(F.struct("start", "rule", "end")))
