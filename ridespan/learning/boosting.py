@@ -20,6 +20,7 @@ import logging
 import math
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -37,13 +38,7 @@ from ridespan.learning.trees import Tree, predict, to_bins
 from ridespan.operators.columns import named
 from ridespan.operators.quantiles import equal_frequency_borders
 from ridespan.operators.split import DRAW, IS_VAL
-from ridespan.session import (
-    MAX_PARALLEL_JOBS,
-    checkpointed,
-    in_parallel,
-    rolling_checkpoint,
-    staged_briefly,
-)
+from ridespan.session import MAX_PARALLEL_JOBS, LoopState, checkpointed, in_parallel, staged_briefly
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +47,9 @@ cloudpickle.register_pickle_by_value(ridespan.learning)
 
 REPORT_EVERY = 100
 _MAX_FEATURES = 256
-# Tasks apply the finished trees anew in every pass, until so many that a checkpoint pays off.
-_CHECKPOINT_EVERY = 25
+# Tasks apply the finished trees anew in every pass, until so many that caching the residuals pays.
+_CARRY_EVERY = 6
+_CARRIES_PER_CHECKPOINT = 8
 # With fewer rows a task's sums outweigh its work; with more, losing it costs too much.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 24_000, 8_000_000
 # The most partial sums of one tree that a single task adds up.
@@ -120,8 +116,10 @@ class BinnedRows:
     val_variance: float | None
 
 
-def _partitions_for(spark: SparkSession, n_rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
+def _partitions_for(spark: SparkSession, n_rows: int, n_lanes: int = 1) -> int:
+    """The tasks of a pass, if so many lanes of passes share the cluster."""
+    own_cores = math.ceil(spark.sparkContext.defaultParallelism / n_lanes)
+    worthwhile = min(own_cores, math.ceil(n_rows / _MIN_TASK_ROWS))
     return max(2, worthwhile, math.ceil(n_rows / _MAX_TASK_ROWS))
 
 
@@ -170,7 +168,7 @@ class _Fit:
         if settings.border_count != rows.border_count:
             raise ValueError(f"The rows were binned with border_count={rows.border_count}")
         self._rows = rows
-        self._settings = settings
+        self.settings = settings
         self._growing: dict[int, Tree] = {}
         self._trees: list[Tree] = []
         self._line = 0
@@ -188,7 +186,7 @@ class _Fit:
         """What the next pass has to compute."""
         widths = [len(cuts) + 2 for cuts in self._rows.borders]
         recent = self._trees[self._n_stored :]
-        return tasks.Work(self._settings, widths, self._line, recent, self._growing)
+        return tasks.Work(self.settings, widths, self._line, recent, self._growing)
 
     def advance(self, decisions: Mapping[int, Any]) -> None:
         """Take in the results of a pass: the errors of the finished trees, and new levels."""
@@ -196,10 +194,11 @@ class _Fit:
             self._note_errors(*decisions[tasks.ERRORS])
         if self.finished:
             return
-        for number, (levels, _) in list(self._growing.items()):
-            level, means = decisions[number]
-            self._growing[number] = Tree((*levels, level), self._settings.learning_rate * means)
-            if len(levels) + 1 == self._settings.depth:
+        for number, tree in list(self._growing.items()):
+            level, means, counts = decisions[number]
+            levels = (*tree.levels, level)
+            self._growing[number] = Tree(levels, self.settings.learning_rate * means, counts)
+            if len(levels) == self.settings.depth:
                 self._trees.append(self._growing.pop(number))
         self._begin_tree()
 
@@ -209,8 +208,8 @@ class _Fit:
 
     def _begin_tree(self) -> None:
         number = len(self._trees) + len(self._growing)
-        if number < self._settings.iterations:
-            self._growing[number] = Tree((), np.zeros(1))
+        if number < self.settings.iterations:
+            self._growing[number] = Tree((), np.zeros(1), np.array([self._rows.n_train]))
 
     def _note_errors(self, train: np.ndarray, val: np.ndarray) -> None:
         rows, result, iteration = self._rows, self.result, len(self._trees) - 1
@@ -218,8 +217,8 @@ class _Fit:
         if rows.n_val:
             result.val_curve.append(math.sqrt(val[0] / rows.n_val))
             result.val_mae_curve.append(val[1] / rows.n_val)
-        out_of_patience = iteration - result.best_iteration == self._settings.patience
-        self.finished = out_of_patience or iteration + 1 == self._settings.iterations
+        out_of_patience = iteration - result.best_iteration == self.settings.patience
+        self.finished = out_of_patience or iteration + 1 == self.settings.iterations
         if rows.n_val and (self.finished or iteration % REPORT_EVERY == 0):
             log.info("Iteration %d: validation RMSE %.4f", iteration, result.val_curve[-1])
 
@@ -257,21 +256,34 @@ def _run_together(
     rows: BinnedRows, fits: Sequence[_Fit], report: Callable[[_Fit], None], stop: threading.Event
 ) -> None:
     """Run shared passes until all these fits have finished, and report each as it does."""
-    blocks = rows.blocks
-    with rolling_checkpoint(rows.spark) as checkpoint:
+    with closing(LoopState(rows.spark, rows.blocks, _CARRIES_PER_CHECKPOINT)) as blocks:
         while fits and not stop.is_set():
-            if max(fit.n_unstored for fit in fits) >= _CHECKPOINT_EVERY:
-                catch_up = partial(tasks.catch_up, works=[fit.work() for fit in fits])
-                blocks = checkpoint(blocks.map(catch_up))
+            if max(fit.n_unstored for fit in fits) >= _CARRY_EVERY:
+                blocks.advance(partial(tasks.catch_up, works=[fit.work() for fit in fits]))
                 for line, fit in enumerate(fits):
                     fit.residuals_stored(line)
-            _advance_together(blocks, rows.n_partitions, fits)
+            blocks.use(partial(_advance_together, n_partitions=rows.n_partitions, fits=fits))
             for fit in fits:
                 if fit.finished:
                     report(fit)
             fits = [fit for fit in fits if not fit.finished]
 
 
+def _lanes(rows: BinnedRows, n_fits: int) -> tuple[BinnedRows, int]:
+    """The rows as the passes should see them, and how many lanes of passes run side by side.
+
+    Every task sends a whole set of sums per fit. So the cores are shared out among fits first, and
+    the rows are cut only as finely as the remaining cores and the size of a task demand.
+    """
+    most = min(n_fits, MAX_PARALLEL_JOBS)
+    n_partitions = _partitions_for(rows.spark, rows.n_train + rows.n_val, max(most, 1))
+    if n_partitions < rows.n_partitions:
+        blocks = rows.blocks.coalesce(n_partitions).mapPartitions(tasks.enlarged)
+        rows = replace(rows, blocks=blocks, n_partitions=n_partitions)
+    # One lane more than fits keeps the cores busy while the driver decides another's splits.
+    return rows, min(most, rows.spark.sparkContext.defaultParallelism // rows.n_partitions + 1)
+
+
 def boost(
     rows: BinnedRows,
     candidates: Sequence[Settings],
@@ -297,12 +309,11 @@ def boost(
             stop.set()
             raise
 
-    # Where one pass cannot keep the cluster busy, the fits go through in several lanes at once.
-    room = rows.spark.sparkContext.defaultParallelism // rows.n_partitions + 1
-    n_lanes = min(room, len(fits), MAX_PARALLEL_JOBS)
-    rows.blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    rows, n_lanes = _lanes(rows, len(fits))
+    by_work = sorted(fits, key=lambda fit: fit.settings.iterations * fit.settings.depth)
+    rows.blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        in_parallel(rows.spark, *(partial(run_lane, fits[at::n_lanes]) for at in range(n_lanes)))
+        in_parallel(rows.spark, *(partial(run_lane, by_work[at::n_lanes]) for at in range(n_lanes)))
     finally:
         rows.blocks.unpersist()
     return [fit.result for fit in fits]

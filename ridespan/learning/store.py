@@ -52,8 +52,12 @@ class DamagedModelError(RuntimeError):
 
 def _ensemble_to_json(ensemble: Ensemble) -> str:
     trees = [
-        {"levels": [list(map(list, level)) for level in levels], "leaves": leaves.tolist()}
-        for levels, leaves in ensemble.trees
+        {
+            "levels": [list(map(list, level)) for level in levels],
+            "leaves": leaves.tolist(),
+            "counts": None if counts is None else counts.tolist(),
+        }
+        for levels, leaves, counts in ensemble.trees
     ]
     return json.dumps({"borders": ensemble.borders, "base": ensemble.base, "trees": trees})
 
@@ -61,7 +65,11 @@ def _ensemble_to_json(ensemble: Ensemble) -> str:
 def _ensemble_from_json(text: str) -> Ensemble:
     stored = json.loads(text)
     trees = [
-        Tree(tuple(tuple(map(bytes, level)) for level in tree["levels"]), np.array(tree["leaves"]))
+        Tree(
+            tuple(tuple(map(bytes, level)) for level in tree["levels"]),
+            np.array(tree["leaves"]),
+            np.array(tree["counts"]) if tree.get("counts") else None,
+        )
         for tree in stored["trees"]
     ]
     return Ensemble(stored["borders"], stored["base"], trees)

@@ -26,7 +26,10 @@ PACKED_BLOCKS = "is_val boolean, bins binary, residuals binary"
 # In place of a tree number, this marks the squared and absolute errors of both splits.
 ERRORS = -1
 
-_BLOCK_ROWS = 50_000
+_BLOCK_ROWS = 80_000
+_MANY_OBJECTS = 30_000
+# Picking out the other rows pays if a node holds this share of them all.
+_WORTH_SKIPPING = 1 / 3
 
 
 class Work(NamedTuple):
@@ -45,7 +48,7 @@ class Work(NamedTuple):
 
 def _spare_imports_from_collection() -> None:
     """A worker collects garbage after each task; walking its imports can outlast the task."""
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
 
 
@@ -79,6 +82,21 @@ def unpack(row: tuple[bool, bytes, bytes]) -> Block:
     return is_val, np.frombuffer(bins, np.uint8).reshape(-1, len(residuals)), residuals[None]
 
 
+def enlarged(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Join small blocks of the same split, as the tasks of merged partitions get them."""
+
+    def joined(is_val: bool) -> Block:
+        _, bins, residuals = zip(*waiting.pop(is_val))
+        return is_val, np.hstack(bins), np.hstack(residuals)
+
+    waiting = {}
+    for block in blocks:
+        waiting.setdefault(block[0], []).append(block)
+        if sum(bins.shape[1] for _, bins, _ in waiting[block[0]]) >= _BLOCK_ROWS:
+            yield joined(block[0])
+    yield from map(joined, list(waiting))
+
+
 def _residuals(block: Block, work: Work) -> np.ndarray:
     _, bins, stored = block
     return stored[work.line] - predict(bins, work.recent)
@@ -86,6 +104,7 @@ def _residuals(block: Block, work: Work) -> np.ndarray:
 
 def catch_up(block: Block, works: Sequence[Work]) -> Block:
     """The block with the current residuals, one line for each fit."""
+    _spare_imports_from_collection()
     return *block[:2], np.stack([_residuals(block, work) for work in works])
 
 
@@ -97,6 +116,28 @@ def add_up(parts: Iterable[Sums]) -> list[Sums]:
     return list(totals.items())
 
 
+def _histograms(bins: np.ndarray, residuals: np.ndarray, work: Work) -> Iterator[np.ndarray]:
+    """The histogram of each growing tree, on the residuals that the trees before it leave.
+
+    One tree's histogram and leaves tell what the next tree's nodes must add up to. So that tree's
+    largest node follows by subtraction, and only the rows outside it are visited.
+    """
+    whole = None
+    for levels, leaves, counts in work.growing.values():
+        nodes, n_nodes = locate(bins, levels), len(leaves)
+        if whole is None or counts.max() < _WORTH_SKIPPING * counts.sum():
+            cells = histogram(bins, residuals + 1j, nodes, n_nodes, work.widths)
+        else:
+            rows = np.flatnonzero(nodes != (largest := int(counts.argmax())))
+            others = bins.take(rows, axis=1, mode="clip"), residuals[rows] + 1j, nodes[rows]
+            cells = histogram(*others, n_nodes, work.widths)
+            cells[largest] = whole - cells.sum(axis=0)
+        yield cells
+        if levels:
+            residuals = residuals - leaves.take(nodes, mode="clip")
+            whole = cells.sum(axis=0) - leaves @ cells.imag
+
+
 def _block_sums(block: Block, works: Sequence[Work]) -> Iterator[Sums]:
     is_val, bins, _ = block
     for fit, work in enumerate(works):
@@ -105,11 +146,8 @@ def _block_sums(block: Block, works: Sequence[Work]) -> Iterator[Sums]:
         errors[int(is_val)] = residuals @ residuals, np.abs(residuals).sum()
         yield (fit, ERRORS), errors
         if not is_val:
-            tallies = residuals + 1j
-            for number, (levels, leaves) in work.growing.items():
-                nodes = locate(bins, levels)
-                yield (fit, number), histogram(bins, tallies, nodes, len(leaves), work.widths)
-                tallies.real -= leaves.take(nodes)
+            for number, cells in zip(work.growing, _histograms(bins, residuals, work)):
+                yield (fit, number), cells
 
 
 def partial_sums(blocks: Iterable[Block], works: Sequence[Work]) -> list[Sums]:

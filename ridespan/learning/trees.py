@@ -6,7 +6,9 @@ Bin 0 stands for a missing value, which thus ranks below all others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,10 @@ from ridespan.learning.settings import SYMMETRIC, Settings
 # No bin lies above this border, so a node that has it sends all its rows left.
 _NO_SPLIT = 255
 _TIE = 1e-9
+# Up to so many nodes, testing all rows against each split beats fetching each row's own value.
+_FEW_NODES = 32
+# A joint histogram of several features pays while it has this many rows per cell.
+_ROWS_PER_CELL = 4
 
 Level = tuple[bytes, bytes]
 """The features and the borders of the nodes at one depth; a single one if all nodes share it."""
@@ -26,6 +32,8 @@ class Tree(NamedTuple):
 
     levels: tuple[Level, ...]
     leaves: np.ndarray
+    counts: np.ndarray | None = None
+    """The training rows in each leaf. Predictions do not need them."""
 
 
 def to_bins(columns: Sequence[np.ndarray], borders: Sequence[Sequence[float]]) -> np.ndarray:
@@ -43,40 +51,70 @@ def _per_row(per_node: bytes, nodes: np.ndarray) -> np.ndarray:
     return np.frombuffer(per_node, np.uint8).take(nodes)
 
 
+def _goes_right(bins: np.ndarray, nodes: np.ndarray, features: bytes, borders: bytes) -> np.ndarray:
+    if 1 < len(features) <= _FEW_NODES:
+        right = np.zeros(len(nodes), bool)
+        for node, (line, border) in enumerate(zip(features, cycle(borders))):
+            if border != _NO_SPLIT:
+                right |= (nodes == node) & (bins[line] > border)
+        return right
+    limits = _per_row(borders, nodes) if len(borders) > 1 else borders[0]
+    if len(features) > 1:
+        return bins[_per_row(features, nodes), np.arange(len(nodes))] > limits
+    return bins[features[0]] > limits
+
+
 def locate(bins: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
     """The node that each row reaches below the given levels."""
     nodes = np.zeros(bins.shape[1], np.uint8 if len(levels) <= 8 else np.uint16)
-    for features, borders in levels:
-        values = bins[features[0]]
-        if len(features) > 1:
-            tested = _per_row(features, nodes)
-            values = sum(bins[line] * (tested == line).view(np.uint8) for line in set(features))
-        limits = _per_row(borders, nodes) if len(borders) > 1 else borders[0]
-        nodes += nodes + (values > limits).view(np.uint8)
-    return nodes.astype(np.intp)
+    for level in levels:
+        nodes += nodes + _goes_right(bins, nodes, *level).view(np.uint8)
+    return nodes
 
 
 def predict(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     """The summed output of the trees for each row."""
     total = np.zeros(bins.shape[1])
-    for levels, leaves in trees:
-        total += leaves.take(locate(bins, levels))
+    for tree in trees:
+        total += tree.leaves.take(locate(bins, tree.levels), mode="clip")
     return total
 
 
+def _bundles(widths: Sequence[int], max_cells: int) -> list[list[int]]:
+    """Group the features so that few groups, of up to ``max_cells`` joint bins, hold them all."""
+    bundles = []
+    for feature in sorted(range(len(widths)), key=lambda feature: -widths[feature]):
+        for bundle in bundles:
+            if math.prod([widths[other] for other in bundle]) * widths[feature] <= max_cells:
+                bundle.insert(0, feature)
+                break
+        else:
+            bundles.append([feature])
+    return bundles
+
+
 def histogram(
     bins: np.ndarray, tallies: np.ndarray, nodes: np.ndarray, n_nodes: int, widths: Sequence[int]
 ) -> np.ndarray:
-    """The rows' tallies summed by node and bin, with the bins of all features end to end.
+    """The rows' tallies summed with a line per node, and the bins of all features end to end.
 
-    A tally is ``residual + 1j``: one complex addition keeps both the sum and the row count.
+    A tally is ``residual + 1j``: one complex addition keeps both the sum and the row count. Each
+    row is added once per bundle of features, and a bundle's margins give each feature's sums.
     """
-    cells = np.zeros(n_nodes * sum(widths), complex)
-    starts, offset = nodes * sum(widths), 0
-    for line, width in zip(bins, widths):
-        np.add.at(cells[offset:], starts + line, tallies)
-        offset += width
-    return cells
+    room = len(nodes) // _ROWS_PER_CELL
+    index_type = np.min_scalar_type(max(room, n_nodes * max(widths)))
+    nodes, margins = nodes.astype(index_type), [None] * len(widths)
+    for bundle in _bundles(widths, room // n_nodes):
+        places = bins[bundle[0]].astype(index_type)
+        for feature in bundle[1:]:
+            places = places * widths[feature] + bins[feature]
+        cells = np.zeros(n_nodes * math.prod(widths[feature] for feature in bundle), complex)
+        np.add.at(cells, places * n_nodes + nodes, tallies)
+        for feature in bundle[:-1]:
+            cells = cells.reshape(widths[feature], -1, n_nodes)
+            margins[feature], cells = np.ones(cells.shape[1], complex) @ cells, cells.sum(axis=0)
+        margins[bundle[-1]] = cells.reshape(-1, n_nodes)
+    return np.ascontiguousarray(np.concatenate(margins).T)
 
 
 def _first_of_the_best(gains: np.ndarray) -> np.ndarray:
@@ -91,10 +129,9 @@ def _shared_if_equal(numbers: np.ndarray) -> bytes:
 
 def best_splits(
     cells: np.ndarray, widths: Sequence[int], settings: Settings
-) -> tuple[Level, np.ndarray]:
-    """The level that lowers the squared error most, and the mean residual of each new node."""
+) -> tuple[Level, np.ndarray, np.ndarray]:
+    """The level that lowers the squared error most, and each new node's mean residual and rows."""
     feature_of = np.repeat(np.arange(len(widths)), widths)
-    cells = cells.reshape(-1, len(feature_of))
     whole = cells[:, : widths[0]].sum(axis=1, keepdims=True)
     # Each feature's bins add up to the whole node, so earlier features are easy to take off.
     left = cells.cumsum(axis=1) - whole * feature_of
@@ -117,5 +154,6 @@ def best_splits(
     features = feature_of[best]
     borders = np.where(splits, best - np.searchsorted(feature_of, features), _NO_SPLIT)
     went_left = np.where(splits, left[nodes, best], whole[:, 0])
-    means = mean(np.column_stack([went_left, whole[:, 0] - went_left])).ravel()
-    return (_shared_if_equal(features), _shared_if_equal(borders)), means
+    children = np.column_stack([went_left, whole[:, 0] - went_left]).ravel()
+    level = _shared_if_equal(features), _shared_if_equal(borders)
+    return level, mean(children), children.imag.astype(np.int64)

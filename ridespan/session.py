@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import queue
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -101,34 +102,49 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[RDD], RDD]]:
-    """Checkpoints for the state of a loop, of which only the latest is needed.
+class LoopState:
+    """The RDD that a loop carries from step to step, each version derived from the one before.
 
-    Each is cached as well. It is released and removed once the next is complete, and the last
-    after the block.
+    Every version is cached, and every ``checkpoint_every``-th is also written to the shared folder,
+    so a lost executor repeats no more steps than that. Neither takes a job of the loop's own.
     """
-    shared_folder(spark)
-    own_states = []
 
-    def remove_all_but(n_kept: int) -> None:
-        while len(own_states) > n_kept:
-            if written_to := own_states.pop(0).unpersist().getCheckpointFile():
-                file_system, path = hadoop_location(spark, written_to)
+    def __init__(self, spark: SparkSession, first: RDD, checkpoint_every: int) -> None:
+        shared_folder(spark)
+        self._spark = spark
+        self._current = first
+        self._checkpoint_every = checkpoint_every
+        self._n_steps = 0
+        self._cached: list[RDD] = []
+        self._own_checkpoints: list[RDD] = []
+
+    def advance(self, step: Callable[[Any], Any]) -> None:
+        """Apply a function to every element, as part of the next job that uses the state."""
+        self._current = self._current.map(step).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._cached.append(self._current)
+        self._n_steps += 1
+        if self._n_steps % self._checkpoint_every == 0:
+            self._current.checkpoint()
+            self._own_checkpoints.append(self._current)
+
+    def use(self, job: Callable[[RDD], Any]) -> Any:
+        """Run a job over the whole state, and then let go of the versions that it supersedes."""
+        result = job(self._current)
+        self._release(n_kept=1)
+        return result
+
+    def close(self) -> None:
+        """Release all versions, and remove the checkpoints made for them."""
+        self._release(n_kept=0)
+
+    def _release(self, n_kept: int) -> None:
+        while len(self._cached) > n_kept:
+            self._cached.pop(0).unpersist()
+        while len(self._own_checkpoints) > n_kept:
+            if written_to := self._own_checkpoints.pop(0).getCheckpointFile():
+                file_system, path = hadoop_location(self._spark, written_to)
                 file_system.delete(path, True)
 
-    def advance(state: RDD) -> RDD:
-        own_states.append(state.persist(StorageLevel.MEMORY_AND_DISK))
-        state.checkpoint()
-        state.count()
-        remove_all_but(1)
-        return state
-
-    try:
-        yield advance
-    finally:
-        remove_all_but(0)
-
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
@@ -174,3 +190,32 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def background_writer(
+    spark: SparkSession, write: Callable[[list], None]
+) -> Iterator[Callable[[Any], None]]:
+    """A function that hands records to a thread of their own and returns at once.
+
+    The thread calls ``write`` with all records that have piled up since its last call. However the
+    block ends, it waits for them to be written. A failed write is raised to whoever hands in the
+    next record, or else at the end.
+    """
+    waiting, jobs = queue.SimpleQueue(), []
+
+    def write_waiting() -> None:
+        if records := [waiting.get() for _ in range(waiting.qsize())]:
+            write(records)
+
+    def hand_in(record: Any) -> None:
+        waiting.put(record)
+        jobs.append(pool.submit(in_session))
+        for job in filter(Future.done, jobs):
+            job.result()
+
+    in_session = inheritable_thread_target(spark)(write_waiting)
+    with ThreadPoolExecutor(1) as pool:
+        yield hand_in
+    for job in jobs:
+        job.result()
