@@ -31,6 +31,9 @@ _BORDER_RESOLUTION = 16
 # Lifts the logarithm of the smallest positive double above zero.
 _LOG_OFFSET = 750
 _PARTITIONS_PER_LOT = 1024
+# The rank error of a KLL sketch of size k has a standard deviation of about 1.15 / k.
+_SKETCH_MARGIN = 8
+_MAX_SKETCH_SIZE = 2**16 - 1
 
 
 def _cell(resolution: int) -> Column:
@@ -139,23 +142,21 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Per group, the exact ``n_present`` and an array of ``estimates`` from mergeable sketches.
 
-    Each estimate is a double whose rank is off by at most ``rank_error`` times ``n_present``.
-    Sketches are merged in lots of partitions, so that no task has to merge them all. Each lot hands
-    on evenly spaced values, weighted by its rows, and the quantiles are taken among those.
+    Each estimate is one of the values, as a double, whose rank is off by at most ``rank_error``
+    times ``n_present``. That is seven standard deviations of Spark's KLL sketch, which draws at
+    random, so reruns may differ within it. Sketches are merged in lots of partitions first, so
+    that no task has to merge them all.
     """
-    # The spacing uses half of the allowed error, and the sketches a quarter.
-    n_points = math.ceil(1 / rank_error)
-    shares = F.expr(f"array({', '.join(f'{(at + 0.5) / n_points}D' for at in range(n_points))})")
+    size = math.ceil(_SKETCH_MARGIN / rank_error)
+    if size > _MAX_SKETCH_SIZE:
+        raise ValueError(f"No sketch keeps a rank error of {rank_error}; take exact quantiles")
     lot = F.floor(F.spark_partition_id() / _PARTITIONS_PER_LOT).alias("lot")
-    values = df.select(*keys, lot, named(column).alias("value"))
-    lots = values.groupBy(*keys, "lot").agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", shares, 4 * n_points).alias("points"),
-    )
-    points = lots.select(*keys, "n", F.posexplode_outer("points").alias("position", "value"))
-    n_present = F.coalesce(F.sum(F.when(F.col("position") == 0, F.col("n"))), F.lit(0))
-    estimates = F.percentile("value", list(quantiles), F.col("n"))
-    return points.groupBy(*keys).agg(n_present.alias("n_present"), estimates.alias("estimates"))
+    values = df.select(*keys, lot, named(column).cast("double").alias("value"))
+    lots = values.groupBy(*keys, "lot").agg(F.kll_sketch_agg_double("value", size).alias("sketch"))
+    merged = lots.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(map(float, quantiles))))
+    counted = merged.withColumn("n_present", F.kll_sketch_get_n_double("sketch"))
+    return counted.withColumn("estimates", F.when(F.col("n_present") > 0, estimates)).drop("sketch")
 
 
 def _bucket_counts(df: DataFrame, borders: Mapping[str, Sequence[float]]) -> DataFrame:

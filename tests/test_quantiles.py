@@ -85,6 +85,11 @@ def test_unequal_lots_merge_within_the_error_and_keep_the_scan_apart(spark, monk
     assert tuples(estimated_quantiles(df.where("id < 0"), "id", shares, 0.002)) == [(0, None)]
 
 
+def test_an_error_that_no_sketch_can_keep_is_refused(spark):
+    with pytest.raises(ValueError, match="take exact quantiles"):
+        estimated_quantiles(spark.range(1), "id", [0.5], 1e-5)
+
+
 def test_estimated_borders_cover_constant_and_empty_columns(spark):
     df = table(spark, "flat int, void double", [(3, None)] * 4)
     assert tuples(estimated_borders(df, df.columns, 2, 0.01)) == [
