@@ -18,6 +18,12 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as the full URI under which PyArrow looks for it in any task."""
+    file_system, location = hadoop_location(spark, str(path))
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://")
+
+
 class Folder:
     """A folder seen through Hadoop's file system layer. It need not exist yet."""
 

@@ -6,15 +6,15 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridespan.operators.columns import normalize, normalize_names, require_names, union_by_name
 from ridespan.operators.literals import literal_table
-from ridespan.session import in_parallel
+from ridespan.sources.schemas import read_schemas
 
 MonthlyFiles = str | os.PathLike | Sequence[str | os.PathLike | tuple[str, str]]
 """One path or a list. Give a file as ``(month, path)`` if its path does not tell the month."""
@@ -60,7 +60,7 @@ LAYOUTS = {
 class _OpenFile(NamedTuple):
     month: str
     path: str
-    raw: DataFrame
+    schema: StructType
 
 
 def month_of(path: str) -> str:
@@ -83,20 +83,20 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
 
 
 def _open(spark: SparkSession, files: MonthlyFiles, strict: bool = False) -> list[_OpenFile]:
-    """Fetch the files' schemas side by side. With ``strict``, each needs all required columns."""
+    """Fetch the files' schemas. With ``strict``, each needs all required columns."""
     months, paths = zip(*months_and_paths(files))
-    frames = in_parallel(spark, *(partial(spark.read.parquet, path) for path in paths))
+    schemas = read_schemas(spark, paths)
     if strict:
-        for path, raw in zip(paths, frames):
-            require_names(normalize_names(raw.columns), REQUIRED_COLUMNS, path)
-    return list(map(_OpenFile, months, paths, frames))
+        for path, schema in zip(paths, schemas):
+            require_names(normalize_names(schema.names), REQUIRED_COLUMNS, path)
+    return list(map(_OpenFile, months, paths, schemas))
 
 
 def _scans(spark: SparkSession, files: Iterable[_OpenFile]) -> Iterator[DataFrame]:
     """One normalised table for all the files that share a schema."""
     layouts = defaultdict(list)
     for file in files:
-        layouts[file.raw.schema].append(file.path)
+        layouts[file.schema].append(file.path)
     for layout, paths in layouts.items():
         yield normalize_trips(spark.read.schema(layout).parquet(*paths))
 
@@ -135,9 +135,11 @@ def read_months(spark: SparkSession, files: MonthlyFiles, strict: bool = False)
 
 def schema_drift(spark: SparkSession, files: MonthlyFiles) -> DataFrame:
     """How each file spells and types every column that any of them has. No rows are read."""
-    months, _, frames = zip(*_open(spark, files))
+    months, _, schemas = zip(*_open(spark, files))
+    blanks = {schema: literal_table(spark, [], schema.toDDL()) for schema in dict.fromkeys(schemas)}
+    frames = [blanks[schema] for schema in schemas]
     layouts = [dict(zip(normalize_names(raw.columns), raw.dtypes)) for raw in frames]
-    stacked = union_by_name(raw.toDF(*layout) for raw, layout in zip(frames, layouts))
+    stacked = union_by_name(raw.toDF(*normalize_names(raw.columns)) for raw in blanks.values())
 
     report = []
     for name, common_type in stacked.dtypes:

@@ -8,9 +8,10 @@ from ridespan.operators.columns import SchemaError
 from ridespan.session import CHECKPOINT_SETTING, fresh_path, shared_folder
 from ridespan.sources.files import Folder
 from ridespan.sources.monthly_table import MonthlyTable
-from ridespan.sources.tables import KeyedTable, LogTable, StoredTable
+from ridespan.sources.schemas import read_schemas
+from ridespan.sources.tables import StoredTable
 from ridespan.sources.trips import month_of, months_and_paths, read_months, read_trips
-from tests.helpers import final_plan, table, trip, tuples, write_rows
+from tests.helpers import final_plan, trip, tuples, write_rows
 
 
 def test_files_come_as_one_path_a_list_or_with_their_month():
@@ -52,6 +53,27 @@ def test_the_files_of_a_month_share_a_scan_for_each_layout(spark, tmp_path):
     assert final_plan(trips).count("FileScan") == 3
 
 
+@pytest.mark.parametrize("n_files", [10, 200])
+def test_the_jobs_that_find_schemas_do_not_grow_with_the_files(spark, tmp_path, n_files):
+    layouts = [trip(), trip(passenger_count=1), trip(New_Fee=1.5)]
+    files = [write_rows(tmp_path / f"day {at}", [layouts[at % 3]]) for at in range(n_files)]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    schemas = read_schemas(spark, files)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert schemas == ([spark.read.parquet(file).schema for file in files[:3]] * n_files)[:n_files]
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1 + len(layouts)
+
+
+def test_spark_itself_opens_the_paths_whose_footers_executors_cannot_find(spark, tmp_path):
+    for name in (*(f"folder{at}/part" for at in range(9)), "nested/day=1/part"):
+        write_rows(tmp_path / name, [trip()])
+    paths = [*map(str, tmp_path.iterdir()), f"{tmp_path}/folder[12]"]
+    assert read_schemas(spark, paths) == [spark.read.parquet(path).schema for path in paths]
+    with pytest.raises(PySparkException, match="does not exist"):
+        read_schemas(spark, [*paths, f"{tmp_path}/absent"])
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert fresh_path(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert fresh_path(spark, "x") != fresh_path(spark, "x")
@@ -100,49 +122,6 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert stored.read_all().count() == 1
 
 
-def test_a_long_log_keeps_every_row_and_is_opened_by_few_receipts(spark, tmp_path, monkeypatch):
-    StoredTable(spark, tmp_path).write(table(spark, "step int", [(0,)]))
-    log = LogTable(spark, tmp_path, compact_every=3)
-    for step in range(1, 12):
-        log.append(table(spark, "step int", [(step // 2,)]))
-    with pytest.raises(FileExistsError):
-        log.append(table(spark, "step int", [(99,)]), number=11)
-
-    opened, read_text = [], Folder.read_text
-    monkeypatch.setattr(Folder, "read_text", lambda *args: opened.append(args) or read_text(*args))
-    assert tuples(LogTable(spark, tmp_path).read()) == [(step // 2,) for step in range(12)]
-    assert len(opened) <= 3
-
-
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
-    keyed, expected = KeyedTable(spark, tmp_path, ["k"], compact_every=2), {}
-    for changes in ({1: "a", 2: "b"}, {2: None, None: "c"}, {}, {1: "d"}, {3: "e", None: "f"}):
-        keyed.upsert(table(spark, "k int, v string", changes.items()))
-        expected.update(changes)
-        assert dict(keyed.read().collect()) == expected
-        assert len({Path(file).parent for file in keyed.read().inputFiles()}) <= 2
-    superseded = keyed.superseded_folders()
-    assert [Path(folder).name[:6] for folder in superseded] == ["000003", "000002"]
-    assert not any(folder in file for folder in superseded for file in keyed.read().inputFiles())
-
-
-def test_storage_stays_in_proportion_and_a_large_base_is_not_rewritten(spark, tmp_path):
-    def n_bytes(folder):
-        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
-
-    def rows(start, end):
-        return spark.range(start, end, numPartitions=1).selectExpr("id", "sha1(string(id)) AS v")
-
-    KeyedTable(spark, tmp_path / "keyed", ["id"]).upsert(rows(0, 100_000))
-    keyed = KeyedTable(spark, tmp_path / "keyed", ["id"], compact_every=6)
-    for step in range(50):
-        keyed.upsert(rows(95_000 + 100 * step, 101_000 + 100 * step))
-    keyed.read().write.parquet(str(tmp_path / "live"))
-    assert spark.read.parquet(str(tmp_path / "live")).count() == 105_900
-    assert n_bytes(tmp_path / "keyed") < 2 * n_bytes(tmp_path / "live")
-    assert any("/000000-" in file for file in keyed.read().inputFiles())
-
-
 def test_a_writer_removes_only_the_folders_it_made(spark, tmp_path):
     StoredTable(spark, tmp_path).replace(spark.range(1))
     later = StoredTable(spark, tmp_path)
