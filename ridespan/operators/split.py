@@ -77,13 +77,13 @@ def _draw_per_copy(groups: DataFrame) -> DataFrame:
 
 
 def _part_crowds(
-    drawn: DataFrame, max_sharing: int, seed: int, ignore: Sequence[str] = ()
+    drawn: DataFrame, draws: DataFrame, max_sharing: int, seed: int, ignore: Sequence[str] = ()
 ) -> DataFrame:
     """Where too many rows share a draw, give each the hash of its contents and its copy number.
 
-    Only the draws are counted, and only the rows of such crowds are regrouped.
+    Only the ``draws`` are counted, and only the rows of such crowds are regrouped.
     """
-    sizes = drawn.groupBy(DRAW).agg(F.count("*").alias("_size"))
+    sizes = draws.groupBy(DRAW).agg(F.count("*").alias("_size"))
     crowds = checkpointed(sizes.where(F.col("_size") > max_sharing))
     n_bytes = table_bytes(crowds)
     if not n_bytes:
@@ -93,22 +93,34 @@ def _part_crowds(
     return marked.where(alone).drop("_size").unionByName(_draw_per_copy(copies))
 
 
+def identity_draw(identity: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
+    """The draw that the rows of one identity share, unless they are a crowd."""
+    return F.expr(f"xxhash64({seed}, {', '.join(map(quoted, identity))})").alias(DRAW)
+
+
 def with_draws(
-    df: DataFrame, identity: Sequence[str], seed: int = DEFAULT_SEED, ignore: Sequence[str] = ()
+    df: DataFrame,
+    identity: Sequence[str],
+    seed: int = DEFAULT_SEED,
+    ignore: Sequence[str] = (),
+    stored_draws: DataFrame | None = None,
 ) -> DataFrame:
     """Add a draw that hashes the ``identity`` columns.
 
     Up to ``MAX_SHARING_ROWS`` rows of one identity share a draw, so a trip and its repeat fall on
     the same side. A larger group would tip the shares, so each of its rows gets a draw of its own,
-    which is the same with and without the columns in ``ignore``.
+    which is the same with and without the columns in ``ignore``. Such groups are looked for in
+    ``stored_draws``, if that holds the :func:`identity_draw` of every row, and else in the rows.
     """
-    draw = F.expr(f"xxhash64({seed}, {', '.join(map(quoted, identity))})")
-    return _part_crowds(df.withColumn(DRAW, draw), MAX_SHARING_ROWS, seed, ignore)
+    drawn = df.withColumn(DRAW, identity_draw(identity, seed))
+    draws = drawn if stored_draws is None else stored_draws
+    return _part_crowds(drawn, draws, MAX_SHARING_ROWS, seed, ignore)
 
 
 def with_own_draws(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a draw that no two rows share, not even copies."""
-    return _part_crowds(df.withColumn(DRAW, _row_hash(df.columns, seed)), 1, seed)
+    drawn = df.withColumn(DRAW, _row_hash(df.columns, seed))
+    return _part_crowds(drawn, drawn, 1, seed)
 
 
 def _check_share(share: float) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ridespan.operators.columns import select_columns
 from ridespan.operators.literals import fill_in_groups
 from ridespan.operators.profile import mode_hit_rates
-from ridespan.operators.quantiles import estimated_quantiles
 from ridespan.operators.split import IS_VAL, exact_split
 from ridespan.plans.data_folder import (
     ALL_MONTHS,
@@ -23,9 +22,7 @@ from ridespan.plans.data_folder import (
 )
 from ridespan.preparation import (
     DURATION,
-    MIN_DURATION,
     MINUTES_CATEGORIES,
-    TRIM_QUANTILE,
     ZONES,
     Recipe,
     cleaning_values,
@@ -42,13 +39,13 @@ from ridespan.preparation import (
     with_duration_sec,
     with_features,
 )
-from ridespan.session import fresh_path
+from ridespan.session import checkpointed, fresh_path
 from ridespan.sources.tables import StoredTable
 from ridespan.sources.trips import DROPOFF, MONTH, PASSENGERS, PICKUP, VENDOR
 from ridespan.training_set import TrainingSet
+from ridespan.trimming import trim_files
 
 _TRIP_OUTLINE = (VENDOR, PICKUP, DROPOFF, *ZONES, "trip_distance", "total_amount")
-_CUTOFF_RANK_ERROR = 0.0005
 
 
 def prepare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +110,7 @@ def trimmed_out_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What filling and trimming do to each month when it is prepared alone, as for scoring."""
-    values = count_by_month(trips_by_month(spark, data_dir, *ALL_MONTHS))
+    values = checkpointed(count_by_month(trips_by_month(spark, data_dir, *ALL_MONTHS)))
     of_duration, reason = F.col("column_name") == DURATION, trim_reason(F.col("limit"))
     counts = {
         "n_rows": of_duration,
@@ -138,21 +135,7 @@ def cleaning_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim all months at a sketched limit, store the kept trips and count them exactly."""
-    trips = with_duration(trips_by_month(spark, data_dir, *ALL_MONTHS))
-    sketch = estimated_quantiles(trips, DURATION, [TRIM_QUANTILE], _CUTOFF_RANK_ERROR)
-    cutoff = sketch.selectExpr("estimates[0]").first()[0]
-    StoredTable(spark, fresh_path(spark, "trimmed")).write(trips.where(in_range(cutoff)))
-
-    report = trips.groupBy(MONTH).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col(DURATION) > MIN_DURATION).alias("n_positive"),
-        F.count_if(in_range(cutoff)).alias("n_kept"),
-        F.avg(F.when(in_range(cutoff), F.col(DURATION))).alias("mean_duration"),
-    )
-    counts = ["n_rows", "n_positive", "n_kept"]
-    return fill_in_groups(report, {MONTH: ALL_MONTHS}, counts).select(
-        MONTH, *counts, F.lit(cutoff).cast("double").alias("cutoff"), "mean_duration"
-    )
+    return trim_files(spark, trip_files(data_dir, *ALL_MONTHS), fresh_path(spark, "trimmed"))
 
 
 def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:

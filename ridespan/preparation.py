@@ -144,24 +144,27 @@ def count_by_month(trips: DataFrame) -> DataFrame:
     duration and passenger count.
     """
     values = melt(with_duration(trips), [DURATION, PASSENGERS], [MONTH])
-    return checkpointed(values.groupBy(MONTH, "column_name", "value").agg(F.count("*").alias("n")))
+    return values.groupBy(MONTH, "column_name", "value").agg(F.count("*").alias("n"))
 
 
-def cleaning_values(counts: DataFrame, key: str) -> DataFrame:
-    """The ``fill_value`` and ``limit`` of each group of the rows of :func:`count_by_month`."""
+def _counts_of(counts: DataFrame, column: str, *keys: str) -> DataFrame:
+    own = counts.where((F.col("column_name") == column) & F.col("value").isNotNull())
+    return own.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
 
-    def counts_of(column: str) -> DataFrame:
-        own = counts.where((F.col("column_name") == column) & F.col("value").isNotNull())
-        return own.groupBy(key, "value").agg(F.sum("n").alias("n"))
 
-    fills = modes_of_counts(counts_of(PASSENGERS), [key]).selectExpr(key, "mode_value fill_value")
-    limits = quantiles_of_counts(counts_of(DURATION), {"limit": TRIM_QUANTILE}, [key], DURATIONS)
+def cleaning_values(counts: DataFrame, key: str) -> DataFrame:
+    """The ``fill_value`` and ``limit`` of each group of the rows of :func:`count_by_month`."""
+    passengers, durations = (_counts_of(counts, column, key) for column in (PASSENGERS, DURATION))
+    fills = modes_of_counts(passengers, [key]).selectExpr(key, "mode_value fill_value")
+    limits = quantiles_of_counts(durations, {"limit": TRIM_QUANTILE}, [key], DURATIONS)
     return fills.join(limits, key, "full")
 
 
-def with_split(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_split(
+    trips: DataFrame, seed: int = DEFAULT_SEED, stored_draws: DataFrame | None = None
+) -> DataFrame:
     """Add a draw and ``is_val``, which marks a random fifth, to raw trips."""
-    drawn = with_draws(trips, TRIP_IDENTITY, seed, ignore=[MONTH])
+    drawn = with_draws(trips, TRIP_IDENTITY, seed, [MONTH], stored_draws)
     return drawn.withColumn(IS_VAL, is_validation())
 
 
@@ -286,6 +289,20 @@ def prepare_table(trips: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
     return Prepared(recipe.apply(drawn).where(in_range(recipe.duration_limit)), recipe)
 
 
+def prepare_counted(trips: DataFrame, counts: DataFrame, draws: DataFrame) -> Prepared:
+    """:func:`prepare_table` without a pass over the trips, from what is stored about them.
+
+    That is their :func:`count_by_month`, and the identity draw of each.
+    """
+    fill = modes_of_counts(_counts_of(counts, PASSENGERS))
+    limit = quantiles_of_counts(_counts_of(counts, DURATION), {"at": TRIM_QUANTILE}, grid=DURATIONS)
+    fill, limit, drawn = in_parallel(
+        trips.sparkSession, fill.first, limit.first, lambda: with_split(trips, stored_draws=draws)
+    )
+    recipe = _minutes_recipe(trips, _required_fill(fill.mode_value), limit.at)
+    return Prepared(recipe.apply(drawn).where(in_range(recipe.duration_limit)), recipe)
+
+
 def prepare(spark: SparkSession, files: MonthlyFiles, seed: int = DEFAULT_SEED) -> Prepared:
     """Read monthly files and prepare them together for the minutes model."""
     return prepare_table(read_trips(spark, files, strict=True), seed)
@@ -303,7 +320,8 @@ def prepare_each(
     member = F.array([F.when(F.col(MONTH).isin(*choice), at) for at, choice in enumerate(choices)])
 
     def learn_values() -> dict[int, list]:
-        counts = count_by_month(trips).withColumn("at", F.explode(F.array_compact(member)))
+        counts = checkpointed(count_by_month(trips))
+        counts = counts.withColumn("at", F.explode(F.array_compact(member)))
         # One row per choice.
         return {at: found for at, *found in cleaning_values(counts, "at").collect()}
 

@@ -1,12 +1,22 @@
-"""A stored training set that is refreshed as months are added."""
+"""A stored training set that is refreshed as months are added.
+
+The fill value, the trim limit and the crowds of repeated trips depend on all months together. So
+each month's value counts and draws are stored when it arrives, and a refresh finds all three from
+those narrow tables. The months that the set already holds are read only once, to be written anew.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridespan.operators.split import IS_VAL
-from ridespan.preparation import Recipe, prepare_table
+from ridespan.operators.columns import union_by_name
+from ridespan.operators.split import IS_VAL, identity_draw
+from ridespan.preparation import TRIP_IDENTITY, Recipe, count_by_month, prepare_counted
+from ridespan.session import in_parallel
 from ridespan.sources.tables import StoredTable
 from ridespan.sources.trips import MONTH, MonthlyFiles, months_and_paths, read_months
 
@@ -17,13 +27,14 @@ class TrainingSet:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._stored = StoredTable(spark, path)
+        self._summaries = [StoredTable(spark, f"{path}/{name}") for name in ("counts", "draws")]
 
     def add_months(self, files: MonthlyFiles, replace: bool = False) -> None:
         """Bring months into the set. Files that it already holds change nothing.
 
         Other files for a month that it holds are refused, unless ``replace`` says that the given
-        files are to be all of that month. The fill value and trim limit depend on all months, so
-        the set is prepared anew. Until that has finished, readers see the earlier state.
+        files are to be all of that month. Afterwards the rows are those of preparing all months at
+        once. Until then, readers see the earlier state.
         """
         newest = self._stored.newest()
         held = [tuple(source) for source in newest.notes["sources"]] if newest else []
@@ -34,8 +45,12 @@ class TrainingSet:
         others = [source for source in held if not (replace and source[0] in dict(given))]
         sources = sorted({*others, *given})
         if sources != held:
-            prepared = prepare_table(read_months(self._spark, sources, strict=True))
-            notes = {"sources": sources, "recipe": prepared.recipe.to_dict()}
+            trips = read_months(self._spark, sources, strict=True)
+            changed = dict(set(sources) ^ set(held))
+            numbers = self._summarise(trips.where(F.col(MONTH).isin(*changed)))
+            counted = (newest.notes["counted"] if newest else {}) | dict.fromkeys(changed, numbers)
+            prepared = prepare_counted(trips, *self._read_summaries(counted))
+            notes = {"sources": sources, "counted": counted, "recipe": prepared.recipe.to_dict()}
             # Claiming the number after the state that was read makes a concurrent refresh fail.
             number = newest.number + 1 if newest else 0
             rows = prepared.table(MONTH)
@@ -58,3 +73,25 @@ class TrainingSet:
             F.lit(recipe.duration_limit).cast("double").alias("p99"),
             F.lit(recipe.fill_value).alias("fill_value"),
         )
+
+    def _summarise(self, trips: DataFrame) -> list[int]:
+        """Store the counts and the draws of new months, and return the numbers of both writes."""
+        counts, draws = self._summaries
+        return in_parallel(
+            self._spark,
+            lambda: counts.deliver(count_by_month(trips)).number,
+            lambda: draws.deliver(trips.select(MONTH, identity_draw(TRIP_IDENTITY))).number,
+        )
+
+    def _read_summaries(self, counted: Mapping[str, list[int]]) -> list[DataFrame]:
+        """The counts and the draws of all months, each month from the write that is its latest."""
+        months = defaultdict(list)
+        for month, numbers in counted.items():
+            months[tuple(numbers)].append(month)
+        return [
+            union_by_name(
+                table.read_delivery(table.receipt(numbers[at])).where(F.col(MONTH).isin(*own))
+                for numbers, own in months.items()
+            )
+            for at, table in enumerate(self._summaries)
+        ]

@@ -72,6 +72,23 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def recorded_plans(spark, monkeypatch):
+    """A list that from now on gets the plan of whatever is collected, checkpointed or written."""
+    plans, frame = [], spark.range(0)
+
+    def recording(action):
+        def run(target, *arguments):
+            df = vars(target).get("_df", target)
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return action(target, *arguments)
+
+        return run
+
+    for owner, name in ((frame, "collect"), (frame, "checkpoint"), (frame.write, "parquet")):
+        monkeypatch.setattr(type(owner), name, recording(getattr(type(owner), name)))
+    return plans
+
+
 def run_sql(data_dir, statement):
     """The result of DuckDB SQL over a data folder; it may use the library's shared steps."""
     with duckdb.connect() as database:

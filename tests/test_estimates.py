@@ -3,7 +3,9 @@
 import pytest
 
 from ridespan.plans import cleaning, durations, profiling
-from tests.helpers import assert_near_rank, run_sql
+from ridespan.sources.tables import StoredTable
+from ridespan.trimming import trim_files, trim_report
+from tests.helpers import assert_near_rank, run_sql, trip, tuples, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,22 @@ def test_trimming_at_an_estimated_limit(spark, data_dir, trips):
         assert row.mean_duration == pytest.approx(kept.mean())
 
 
+def test_the_account_of_a_trim_covers_split_empty_and_untimed_months(spark, tmp_path):
+    first = write_rows(tmp_path / "2024-01/a", [trip(minutes) for minutes in (None, -1, 2, 90)])
+    second = write_rows(tmp_path / "2024-01/b", [trip(4, New_Fee=1.0)])
+    empty, untimed = tmp_path / "2024-02", tmp_path / "2024-03"
+    spark.read.parquet(first).limit(0).write.parquet(str(empty))
+    spark.read.parquet(first).where("tpep_dropoff_datetime IS NULL").write.parquet(str(untimed))
+
+    trim_files(spark, [first, second, empty], tmp_path / "kept")
+    expected = [("2024-01", 5, 3, 2, 90.0, 3.0), ("2024-02", 0, 0, 0, 90.0, None)]
+    assert tuples(trim_report(spark, tmp_path / "kept")) == expected
+    kept = StoredTable(spark, tmp_path / "kept").read_newest()
+    assert tuples(kept.select("duration")) == [(2.0,), (4.0,)]
+    report = trim_files(spark, untimed, tmp_path / "none")
+    assert tuples(report) == [("2024-03", 1, 0, 0, None, None)]
+
+
 def test_zone_quantiles(spark, data_dir, trips):
     zones = dict(list(trips[trips.duration > 0.0001].groupby("pulocationid").duration))
     report = durations.approx_zone_quantiles(spark, data_dir).collect()

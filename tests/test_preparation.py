@@ -17,6 +17,7 @@ from tests.helpers import (
     assert_same_rows,
     assert_share,
     final_plan,
+    recorded_plans,
     run_sql,
     trip,
     tuples,
@@ -168,6 +169,27 @@ def test_a_training_set_survives_a_stopped_refresh(spark, tmp_path, monkeypatch)
     assert len(list((tmp_path / "set").glob("00000[02]-*"))) == 1
 
 
+def test_a_refresh_counts_only_the_new_month_and_equals_preparing_all(spark, tmp_path, monkeypatch):
+    def month(name, lengths, passengers):
+        # Three rows of one trip in each month make a crowd only once two months are together.
+        rows = [trip(length, MONDAY + timedelta(hours=length)) for length in (*lengths, 5, 5, 5)]
+        rows = [row | {"passenger_count": passengers} for row in rows]
+        return write_rows(tmp_path / name, [*rows, trip(3, passenger_count=None)])
+
+    old, new = month("2024-01", range(10, 20), 1.0), month("2024-02", range(20, 60), 4.0)
+    TrainingSet(spark, tmp_path / "set").add_months(old)
+    stored, plans = TrainingSet(spark, tmp_path / "set"), recorded_plans(spark, monkeypatch)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        stored.add_months(new)
+    reading_old = [plan for plan in plans if old in plan]
+    # One pass fetches the rows of the crowd, and one writes the set.
+    assert len(reading_old) == 2 and not any("column_name" in plan for plan in reading_old)
+
+    at_once = prepare(spark, [old, new])
+    assert stored.recipe() == at_once.recipe and at_once.recipe.fill_value == 4
+    assert tuples(stored.read().drop("source_month")) == tuples(at_once.table())
+
+
 def test_a_training_set_never_loses_a_month_to_a_guess(spark, tmp_path):
     def file(name):
         return write_rows(tmp_path / name, [trip(1), trip(2), trip(99)])
