@@ -1,7 +1,8 @@
 """One-table reports on a monthly file, for a first look before modelling.
 
 A report has one row per ``topic``, ``item`` and ``statistic``, with its ``stat_value``. It scans
-the file twice: once for pairs of columns, and once to count labels and passenger groups.
+the file twice, side by side and with no Python: once for each column beside the passenger count,
+and once to count labels and passenger groups.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridespan.operators.columns import melt, named, numeric_columns, union_by_name
-from ridespan.operators.profile import QUARTILES, correlations, mean_by_group, moments_of_counts
+from ridespan.operators.columns import melt, numeric_columns, union_by_name
+from ridespan.operators.profile import QUARTILES, anchor_profile, mean_by_group, moments_of_counts
 from ridespan.operators.quantiles import DURATIONS, quantiles_of_counts
 from ridespan.preparation import (
     DURATION,
@@ -30,9 +31,6 @@ SECONDS_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 MINUTES_QUANTILES = {**QUARTILES, "p90": 0.9, "p95": 0.95, "p98": 0.98, "p99": 0.99}
 TRIMMED_QUANTILES = {"p95": 0.95}
 
-# No normalised column name has a space.
-_FLAG = "has "
-
 
 def amounts_by_passengers(trips: DataFrame) -> DataFrame:
     """The mean total amount and the number of trips that have one, per passenger count."""
@@ -46,17 +44,15 @@ def _topic(name: str, table: DataFrame, item: Column, statistics: Sequence[str])
     return rows.withColumnRenamed("value", "stat_value")
 
 
-def _column_topics(derived: DataFrame, raw_columns: Sequence[str]) -> list[DataFrame]:
-    # Paired with itself, a flag that is null where its column is counts the missing values.
-    flags = {f"{_FLAG}{name}": F.when(named(name).isNotNull(), 0) for name in raw_columns}
-    pairs = [(name, PASSENGERS) for name in numeric_columns(derived, without=[PASSENGERS])]
-    measured = checkpointed(correlations(derived.withColumns(flags), [*pairs, *zip(flags, flags)]))
-    column, anchored = F.col("column_a"), F.col("column_b") == PASSENGERS
-    missing = measured.where(~anchored).withColumnRenamed("null_both", "count")
-    return [
-        _topic("missing", missing, F.substr(column, F.lit(len(_FLAG) + 1)), ["count"]),
-        _topic("anchor", measured.where(anchored), column, ["null_both", "correlation"]),
-    ]
+def _column_topics(derived: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
+    """The missing values of the raw columns, and how the numeric ones go with passenger count."""
+    numbers = numeric_columns(derived, without=[PASSENGERS])
+    profile = anchor_profile(derived, PASSENGERS, list(dict.fromkeys([*raw_columns, *numbers])))
+    profile = profile.withColumnRenamed("n_missing", "count")
+    rows = _topic("anchor", profile, F.col("column_name"), ["count", "null_both", "correlation"])
+    is_count, item = F.col("statistic") == "count", F.col("item")
+    shown = rows.where(F.when(is_count, item.isin(*raw_columns)).otherwise(item.isin(*numbers)))
+    return shown.withColumn("topic", F.when(is_count, "missing").otherwise(F.col("topic")))
 
 
 def _groups(derived: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
@@ -76,12 +72,12 @@ def _groups(derived: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
 
 def _scan(trips: DataFrame, derived: DataFrame, label: str) -> tuple[list[DataFrame], DataFrame]:
     """The topics that both reports have, and the label's value counts."""
-    topics, (amounts, counts) = in_parallel(
+    of_columns, (amounts, counts) = in_parallel(
         trips.sparkSession,
-        lambda: _column_topics(derived, trips.columns),
+        lambda: checkpointed(_column_topics(derived, trips.columns)),
         lambda: _groups(derived, label),
     )
-    return [*topics, amounts], counts
+    return [of_columns, amounts], counts
 
 
 def _quantiles(name: str, counts: DataFrame, label: str, wanted: Mapping[str, float]) -> DataFrame:

@@ -144,31 +144,65 @@ def mean_by_group(df: DataFrame, key: str, column: str) -> DataFrame:
     return groups.agg(F.avg(column).alias("mean"), F.count(column).alias("count"))
 
 
+def _correlation_columns(*counts: str) -> list[Column]:
+    """From a pair's moments, which are null without any rows, its counts and its correlation.
+
+    The correlation is null where a side is constant; ``F.corr`` would fail or return noise there.
+    """
+    varies = "min_x < max_x AND min_y < max_y"
+    ratio = F.expr(f"if({varies}, try_divide(sxy, sqrt(sxx) * sqrt(syy)), NULL)")
+    return [
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in (*counts, "null_both", "n_pairs")),
+        F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"),
+    ]
+
+
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's correlation for each listed ``(column_a, column_b)``, all in one scan.
 
     ``n_pairs`` counts the rows that have both values, over which ``correlation`` is taken, and
-    ``null_both`` the rows that have neither. The correlation is null where a side is constant;
-    ``F.corr`` would fail or return noise there.
+    ``null_both`` the rows that have neither. This suits many pairs per column, as in a matrix.
     """
-    varies = "min_x < max_x AND min_y < max_y"
-    ratio = F.expr(f"if({varies}, try_divide(sxy, sqrt(sxx) * sqrt(syy)), NULL)")
     entries = ({"pair": at, "column_a": a, "column_b": b} for at, (a, b) in enumerate(pairs))
     listed = literal_table(df.sparkSession, entries, "pair long, column_a string, column_b string")
-    return listed.join(pair_moments(df, pairs).withColumn("r", ratio), "pair", "left").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(null_both, 0) AS null_both",
-        "coalesce(n_pairs, 0) AS n_pairs",
-        "if(abs(r) > 1, signum(r), r) AS correlation",
-    )
+    measured = listed.join(pair_moments(df, pairs), "pair", "left")
+    return measured.select("column_a", "column_b", *_correlation_columns())
+
+
+def anchor_profile(df: DataFrame, anchor: str, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, its ``n_missing`` and its :func:`correlations` with one ``anchor``.
+
+    One narrow aggregate of built-in co-moments serves all columns, so the scan runs in generated
+    code and needs no Python. A column that is no number is only counted.
+    """
+    numbers = numeric_columns(df)
+
+    def value(name: str) -> str:
+        template = "nanvl(double({}), NULL)" if name in numbers else "nvl2({}, 0D, NULL)"
+        return template.format(quoted(name))
+
+    values = [f"{value(name)} AS `{at}`" for at, name in enumerate(columns or [anchor])]
+    pairs = df.selectExpr(f"{value(anchor)} AS b", *values).unpivot("b", None, "pair", "a")
+    pairs = pairs.selectExpr("*", "nvl2(b, a, NULL) AS x", "nvl2(a, b, NULL) AS y")
+    measures = [
+        "count_if(a IS NULL) AS n_missing",
+        "count_if(a IS NULL AND b IS NULL) AS null_both",
+        "count(x) AS n_pairs",
+        *(f"regr_{name}(y, x) AS {name}" for name in ("sxx", "syy", "sxy")),
+        *(f"{end}({side}) AS {end}_{side}" for end in ("min", "max") for side in "xy"),
+    ]
+    moments = pairs.groupBy("pair").agg(F.expr(f"struct({', '.join(measures)}) AS moments"))
+    # Gathered in one row, the few results can be listed by name even if the table is empty.
+    found = moments.coalesce(1).selectExpr("map_from_entries(collect_list(struct(*))) AS found")
+    names = F.posexplode(F.lit(list(columns)).cast("array<string>")).alias("pair", "column_name")
+    listed = found.select("found", names).withColumn("moments", F.expr("found[string(pair)]"))
+    return listed.select("*", "moments.*").select("column_name", *_correlation_columns("n_missing"))
 
 
 def correlations_with(df: DataFrame, anchor: str) -> DataFrame:
     """How each other numeric column goes with ``anchor``; ``place`` 1 is the strongest."""
     others = numeric_columns(df, without=[anchor])
-    measured = correlations(df, [(name, anchor) for name in others])
-    profile = measured.drop("column_b").withColumnRenamed("column_a", "column_name")
+    profile = anchor_profile(df, anchor, others).drop("n_missing")
     strength = F.round(F.abs("correlation"), _TIE_DECIMALS)
     return first_rows(profile, [strength.desc_nulls_last(), "column_name"], len(others))
 

@@ -1,9 +1,12 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ridespan.operators.histograms import shared_histograms, whole_number_histogram
 from ridespan.operators.profile import (
+    anchor_profile,
     compare_to_baseline,
     correlations,
     correlations_with,
@@ -15,7 +18,7 @@ from ridespan.operators.profile import (
 from ridespan.operators.ranking import head_and_tail, top_rows
 from ridespan.plans import cleaning, profiling
 from ridespan.session import session_settings
-from tests.helpers import final_plan, table, tuples
+from tests.helpers import NAN, final_plan, recorded_plans, table, tuples
 
 
 def test_missing_counts_list_every_column_of_an_empty_table(spark):
@@ -69,22 +72,36 @@ def test_correlations_keep_their_precision_across_batches_and_partitions(spark):
         (profiling.profile_month_minutes, 2),
         (profiling.correlation_matrix, 1),
         (cleaning.cleaning_audit_by_month, 6),
+        (cleaning.approx_trim_outliers, 2 * 6),
     ],
 )
 def test_reports_scan_their_files_as_seldom_as_stated(spark, tiny_dir, monkeypatch, job, n_scans):
-    plans, frame = [], type(spark.range(0))
+    plans = recorded_plans(spark, monkeypatch)
+    job(spark, tiny_dir).collect()
+    assert "".join(plans).count("FileScan") == n_scans
 
-    def recording(action):
-        def run(df):
-            plans.append(df._jdf.queryExecution().sparkPlan().toString())
-            return action(df)
 
-        return run
+@pytest.mark.parametrize(
+    "name", ["profile_month_seconds", "profile_month_minutes", "correlation_profile"]
+)
+def test_profiles_run_on_built_in_co_moments_without_python(spark, tiny_dir, monkeypatch, name):
+    plans = recorded_plans(spark, monkeypatch)
+    getattr(profiling, name)(spark, tiny_dir).collect()
+    assert "partial_regr_sxy" in "".join(plans)
+    assert not re.search("Python|Arrow|Pandas", "".join(plans))
 
-    for name in ("collect", "checkpoint"):
-        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
-    job(spark, tiny_dir).collect()
-    assert "".join(plans).count("FileScan") == n_scans
+
+def test_an_anchor_profile_keeps_its_precision_and_counts_columns_of_any_type(spark):
+    x, noise = np.random.default_rng(3).normal(size=(2, 500))
+    x, y = 1e9 + np.sort(x), np.sort(x) + noise - 1e8
+    rows = [*zip(x, y, "ab" * 250), (1e18, None, None), (NAN, NAN, "c")]
+    df = table(spark, "`x.1` double, y double, flag string", rows)
+    assert tuples(anchor_profile(df, "y", ["x.1", "flag"])) == [
+        ("flag", 1, 1, 500, None),
+        ("x.1", 1, 1, 500, pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-6)),
+    ]
+    assert tuples(anchor_profile(df.limit(0), "y", ["flag"])) == [("flag", 0, 0, 0, None)]
+    assert correlations_with(df.select("y"), "y").isEmpty()
 
 
 def test_undefined_correlations_are_null_and_rank_last(spark):
