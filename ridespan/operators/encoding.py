@@ -29,6 +29,8 @@ def encoded_name(feature: str) -> str:
 
 def categories(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``feature``, with its ``category`` as text."""
+    if not features:
+        return df.select(*keep, F.lit("").alias("feature"), F.lit("").alias("category")).limit(0)
     texts = [category_text(named(feature)).alias(feature) for feature in features]
     return df.select(*keep, *texts).unpivot(list(keep), None, "feature", "category")
 
