@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridespan import workflows
+from ridespan.learning.contributions import summarise_contributions
 from ridespan.learning.settings import PRODUCTION, QUICK, SEARCH, Settings
 from ridespan.learning.store import DamagedModelError, ModelRegistry, load_model
 from ridespan.month_profile import profile_minutes, profile_seconds
@@ -20,13 +21,16 @@ from ridespan.preparation import prepare, prepare_seconds
 from ridespan.promotion import retrain_and_promote
 from ridespan.session import build_session
 from ridespan.sources.monthly_table import MonthlyTable
+from ridespan.sources.tables import StoredTable
 from ridespan.sources.trips import LAYOUTS, MONTH, month_of, schema_drift
 from ridespan.streaming.files import arriving_files
 from ridespan.streaming.jobs import scored_trips
 from ridespan.streaming.trials import TrialTracker
 from ridespan.tracking.search import SearchPlan
+from ridespan.tracking.store import RunStore
 from ridespan.tracking.trials import RECORDS_SCHEMA
 from ridespan.training_set import TrainingSet
+from ridespan.trimming import trim_files
 
 Arguments = argparse.Namespace
 _ROWS_SHOWN = 200
@@ -57,6 +61,11 @@ def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     return training_set.summary().orderBy(MONTH)
 
 
+def _trim(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the trips that stay under an estimated limit, and count them per month."""
+    return trim_files(spark, args.files, args.output).orderBy(MONTH)
+
+
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train a model and measure it on the validation split."""
     settings = _settings(PRODUCTION, args)
@@ -73,6 +82,11 @@ def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     return trials.drop("loss", "start_time", "end_time").orderBy("trial")
 
 
+def _show_run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the parameters and current metrics of one tracked run."""
+    return RunStore(spark, args.store).state(args.run_id).orderBy("kind", "name")
+
+
 def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score each month with a model trained on all months before it."""
     return workflows.backtest(spark, args.files, _settings(QUICK, args)).orderBy(MONTH)
@@ -112,6 +126,25 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     return workflows.predict_files(spark, model, args.files, args.output).describe("prediction")
 
 
+def _explain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store what each feature contributes to the prediction for every trip of some files."""
+    explained = workflows.explain_files(spark, args.model, args.files, args.output)
+    return summarise_contributions(load_model(spark, args.model), explained).orderBy("place")
+
+
+def _train_ranges(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train and export a model together with how much durations vary around its predictions."""
+    prepared = prepare(spark, args.files).without(args.exclude)
+    ranges = workflows.learn_ranges(prepared, args.model, _settings(QUICK, args))
+    return ranges.coverage(ranges.score(prepared.validation()))
+
+
+def _ranges(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a range of durations for every trip of some files, and show how often it holds."""
+    workflows.score_ranges(spark, args.model, args.files, args.output)
+    return StoredTable(spark, f"{args.output}/coverage").read_newest().orderBy(MONTH)
+
+
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the files that have landed in a folder since the last time, or keep watching it."""
     trips = arriving_files(spark, args.landing, LAYOUTS.get(args.layout, args.layout))
@@ -164,7 +197,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--registry": {"help": "the folder of the model registry"},
     "--replace": {"action": "store_true", "help": "let the files replace their months"},
     "--report": {"help": "a folder for the error curve and the validation distributions"},
-    "--run-id": {"help": "the run that the model came from"},
+    "--run-id": {"help": "the id of a tracked run, such as the one a model came from"},
     "--run-name": {"help": "the name under which the search is recorded and resumed"},
     "--seconds": {"action": "store_true", "help": "label in seconds, with nothing trimmed"},
     "--set": {
@@ -186,8 +219,10 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], DataFrame], str, str]]
     (_profile, "file", "--seconds"),
     (_load, "file --table", "--month"),
     (_prepare, "files --output", "--replace"),
+    (_trim, "files --output", ""),
     (_train, "files", "--model --report --seconds --exclude --set"),
     (_tune, "files --store --experiment --run-name", "--trials --set"),
+    (_show_run, "--store --run-id", ""),
     (_backtest, "files", "--set"),
     (_register, "--model --registry --name", "--run-id"),
     (_retrain, "files --registry --name --held-out", "--set"),
@@ -195,6 +230,9 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], DataFrame], str, str]]
     (_evaluate, "files --model", ""),
     (_evaluate_version, "files --registry --name --version", ""),
     (_predict, "files --model --output", ""),
+    (_explain, "files --model --output", ""),
+    (_train_ranges, "files --model", "--exclude --set"),
+    (_ranges, "files --model --output", ""),
     (_watch, "landing --model --output", "--every --layout"),
     (_track, "landing --experiment --output", "--every"),
 ]

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridespan import promotion, workflows
+from ridespan.learning.contributions import BASE_VALUE, CONTRIBUTIONS
 from ridespan.learning.importance import permutation_importance
 from ridespan.learning.model import PREDICTION, train
+from ridespan.learning.ranges import LEVELS
 from ridespan.learning.settings import PRODUCTION, QUICK, TUNED, UNTIL_NO_BETTER
-from ridespan.learning.store import ModelRegistry, export_model, load_model
+from ridespan.learning.store import ModelRegistry, export_model, load_model, read_manifest
 from ridespan.operators.columns import select_columns, union_by_name
 from ridespan.operators.literals import literal_table
 from ridespan.plans.data_folder import (
@@ -180,6 +182,24 @@ def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_columns(predictions, [*model.recipe.features, DURATION, PREDICTION])
 
 
+def predict_duration_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every trip of a new month a median duration, and a range that holds four in five."""
+    files, path = trip_files(data_dir, *TRAINING_MONTHS), fresh_path(spark, "ranges")
+    trips = workflows.predict_ranges(spark, files, trip_file(data_dir, NEXT_MONTH), path)
+    features = read_manifest(spark, f"{path}/model")["feature_names"]
+    return select_columns(trips, [*features, DURATION, *LEVELS])
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the production model's prediction for each new trip into its features' minutes."""
+    model = train(prepare(spark, trip_files(data_dir, *TRAINING_MONTHS)), PRODUCTION).model
+    model_path, output_path = fresh_path(spark, "model"), fresh_path(spark, "explanations")
+    export_model(spark, model, model_path)
+    trips = workflows.explain_files(spark, model_path, trip_file(data_dir, NEXT_MONTH), output_path)
+    added = [DURATION, PREDICTION, BASE_VALUE, CONTRIBUTIONS]
+    return select_columns(trips, [*model.recipe.features, *added])
+
+
 def reload_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register two versions and show that each predicts the same after loading as before."""
     registry, name = ModelRegistry(spark, fresh_path(spark, "registry")), "duration"

@@ -4,6 +4,9 @@ from ridespan import cli
 from ridespan.operators.columns import SchemaError
 from ridespan.plans.data_folder import trip_files
 from ridespan.sources.tables import StoredTable
+from ridespan.tracking.runs import PARAMS_SCHEMA
+from ridespan.tracking.store import RunStore
+from tests.helpers import table
 
 SHORT_FIT = ["--set", "iterations=10", "--set", "depth=2", "--set", "grow_policy=Depthwise"]
 
@@ -23,6 +26,7 @@ def test_from_files_to_a_training_set(run, tiny_dir, tmp_path):
     assert "p999" in {row.statistic for row in run("profile", files[0], "--seconds")}
     assert [row[0] for row in run("load", files[1], "--table", tmp_path / "t")] == ["2024-01"]
     assert len(run("prepare", *files, "--output", tmp_path / "set")) == 2
+    assert [row[0] for row in run("trim", files[0], "--output", tmp_path / "kept")] == ["2021-01"]
 
 
 @pytest.mark.parametrize("label", [[], ["--seconds"]], ids=["minutes", "seconds"])
@@ -45,6 +49,25 @@ def test_from_training_to_predictions(spark, run, tiny_dir, tmp_path, label):
         run("train", old, *options)
 
 
+def test_one_export_gives_ranges_and_explanations(run, tiny_dir, tmp_path):
+    old, new = trip_files(tiny_dir, "2024-01", "2025-01")
+    model = "--model", tmp_path / "model"
+    (held_out,) = run("train-ranges", old, *model, *SHORT_FIT)
+    assert held_out.share_inside == pytest.approx(0.8, abs=0.01)
+    (coverage,) = run("ranges", new, *model, "--output", tmp_path / "ranges")
+    assert coverage.source_month == "2025-01" and 0.7 < coverage.share_inside < 0.9
+    ranked = run("explain", new, *model, "--output", tmp_path / "parts")
+    assert [row.place for row in ranked] == list(range(1, 15)) and ranked[0].mean_absolute > 0
+
+
+def test_one_run_can_be_shown(spark, run, tmp_path):
+    store = RunStore(spark, tmp_path)
+    run_id = store.start_run("night", "fit")["run_id"]
+    store.log_params(table(spark, PARAMS_SCHEMA, [(run_id, "depth", "4")]))
+    (shown,) = run("show-run", "--store", tmp_path, "--run-id", run_id)
+    assert (shown.name, shown.text_value) == ("depth", "4")
+
+
 def test_watching_reads_the_declared_layout(spark, run, tiny_dir, tmp_path):
     old, new = trip_files(tiny_dir, "2021-01", "2025-01")
     for file, layout in ((old, ["--layout", "older"]), (new, [])):

@@ -167,6 +167,35 @@ def test_batch_predictions(spark, tiny_dir):
     assert rows.groupby(result.column_names[:14], dropna=False).prediction.nunique().max() == 1
 
 
+def test_duration_ranges(spark, small_dir):
+    result = models.predict_duration_ranges(spark, small_dir).toArrow()
+    expected = run_sql(small_dir, sql.statement("prepare_with_training_stats"))
+    assert_same_rows(result.drop_columns(["p10", "p50", "p90"]), expected.drop_columns("in_range"))
+    rows = result.to_pandas()
+    assert rows.eval("0 <= p10 <= p50 <= p90 < 1e9").all()
+
+    rows = rows[rows.duration.between(1, 50)]
+    for name, share in {"p10": 0.1, "p50": 0.5, "p90": 0.9}.items():
+        assert (rows.duration <= rows[name]).mean() == pytest.approx(share, abs=0.05)
+    misses = [(rows.duration - guess).abs().mean() for guess in (rows.p50, rows.duration.median())]
+    assert misses[0] < 0.6 * misses[1]
+    widths = (rows.p90 - rows.p10).groupby(rows.p50 > rows.p50.median()).mean()
+    assert widths[True] > 1.3 * widths[False]
+
+
+def test_explained_predictions(spark, tiny_dir, trips):
+    result = models.explain_predictions(spark, tiny_dir).toArrow()
+    expected = run_sql(tiny_dir, sql.statement("prepare_with_training_stats"))
+    assert_same_rows(result.select(range(15)), expected.drop_columns("in_range"))
+    rows = result.to_pandas()
+    assert_predicts_ordinary_trips(rows)
+    parts, (base_value,) = np.stack(rows.contributions), set(rows.base_value)
+    np.testing.assert_allclose(base_value + parts.sum(axis=1), rows.prediction)
+    assert base_value == pytest.approx(kept(trips, *TRAINING_MONTHS).mean(), rel=0.05)
+    strongest = result.column_names[np.abs(parts).mean(axis=0).argmax()]
+    assert strongest in ("fare_amount", "trip_distance", "total_amount")
+
+
 def test_streamed_predictions(spark, awkward_dir):
     result = streams.stream_score_trips(spark, awkward_dir).toArrow()
     expected = run_sql(awkward_dir, "WITH {trips} FROM trips WHERE source_month = '2025-01'")
