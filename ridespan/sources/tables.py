@@ -20,7 +20,6 @@ from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridespan.operators.columns import select_columns, union_by_name
@@ -28,9 +27,6 @@ from ridespan.sources.files import Folder, hadoop_location
 
 Notes = Mapping[str, Any]
 
-# The note in which a merged delivery names the oldest append that it holds.
-_FIRST_COVERED = "first_upsert"
-
 
 @dataclass(frozen=True)
 class Receipt:
@@ -94,11 +90,10 @@ class StoredTable:
         limit = next(filter(is_free, (2**power - 1 for power in count())))
         return bisect_left(range(limit), True, lo=(limit + 1) // 2, key=is_free)
 
-    def superseded_folders(self, needed: Sequence[Receipt] | None = None) -> list[str]:
-        """The folders still on storage, but for the ``needed`` ones or else the newest."""
-        receipts, present = list(self.receipts()), set(self._folder.names())
-        present -= {receipt.folder for receipt in (receipts[:1] if needed is None else needed)}
-        return [receipt.path for receipt in receipts if receipt.folder in present]
+    def superseded_folders(self) -> list[str]:
+        """The folders still on storage, but for the newest."""
+        earlier, present = list(self.receipts())[1:], set(self._folder.names())
+        return [receipt.path for receipt in earlier if receipt.folder in present]
 
     def deliver(
         self,
@@ -130,18 +125,10 @@ class StoredTable:
         """:meth:`deliver` a new version, and discard this writer's from before the previous one."""
         self.deliver(df, **options)
         previous = max(self._own_folders) - 1
-        self.discard([number for number in self._own_folders if number < previous])
-
-    def discard(self, numbers: Iterable[int]) -> None:
-        """Remove the rows of those of these deliveries that this very object has written."""
-        for number in self._own_folders.keys() & numbers:
+        for number in [number for number in self._own_folders if number < previous]:
             file_system, own_folder = hadoop_location(self.spark, self._own_folders.pop(number))
             file_system.delete(own_folder, True)
 
-    def size_of(self, receipt: Receipt) -> int:
-        """The stored bytes of a delivery."""
-        return self._folder.size_of(receipt.folder)
-
     def read_delivery(self, receipt: Receipt) -> DataFrame:
         """The rows of one delivery, with the columns and types they were written with."""
         rows = self.spark.read.schema(receipt.schema).parquet(receipt.path)
@@ -162,115 +149,3 @@ class StoredTable:
         if newest is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return newest
-
-
-class LogTable:
-    """A table that grows by many appends and stays cheap to open.
-
-    Once ``compact_every`` deliveries are live, the newest are merged, up to one that is much larger
-    than they are together. A read thus opens few receipts and folders, and old rows are seldom
-    written again. ``condense`` may leave out rows of a merge that no reader needs any more.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        compact_every: int = 16,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        self.spark = spark
-        self._stored = StoredTable(spark, path)
-        self._compact_every = compact_every
-        self._condense = condense
-        self._last_merged: list[Receipt] = []
-
-    def next_number(self) -> int:
-        """The number that the next append takes; 0 while the table is empty."""
-        return self._stored.next_number()
-
-    def append(
-        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, number: int | None = None
-    ) -> None:
-        """Add rows. With a ``number``, this fails if another writer has taken it meanwhile."""
-        number = self.next_number() if number is None else number
-        merged = self._due_for_merging(self._covering(number))
-        if merged:
-            earlier = read_parquet_deliveries(rows.sparkSession, merged)
-            rows = self._condense(union_by_name([rows, earlier]))
-        first = self._first_covered(merged[-1]) if merged else number
-        self._stored.write(rows, {**(notes or {}), _FIRST_COVERED: first}, number=number)
-        if merged:
-            self._stored.discard([receipt.number for receipt in self._last_merged])
-            self._last_merged = merged
-
-    def live_receipts(self) -> list[Receipt]:
-        """The receipts that together cover every append once, newest first."""
-        return self._covering(self.next_number())
-
-    def read(self) -> DataFrame:
-        """All rows, as a merge of the live deliveries would leave them."""
-        live = self.live_receipts() or [self._stored.required_newest()]
-        rows = read_parquet_deliveries(self.spark, live)
-        return self._condense(rows) if len(live) > 1 else rows
-
-    def superseded_folders(self) -> list[str]:
-        """The folders still on storage whose rows have been merged into later ones."""
-        return self._stored.superseded_folders(self.live_receipts())
-
-    @staticmethod
-    def _first_covered(receipt: Receipt) -> int:
-        return receipt.notes.get(_FIRST_COVERED, receipt.number)
-
-    def _covering(self, n_appends: int) -> list[Receipt]:
-        live = []
-        while n_appends:
-            live.append(self._stored.receipt(n_appends - 1))
-            n_appends = self._first_covered(live[-1])
-        return live
-
-    def _due_for_merging(self, live: list[Receipt]) -> list[Receipt]:
-        if len(live) < self._compact_every:
-            return []
-        sizes = list(map(self._stored.size_of, live))
-        larger = (at for at in range(2, len(sizes)) if sizes[at] > 2 * sum(sizes[:at]))
-        return live[: next(larger, None)]
-
-
-class KeyedTable:
-    """A table of one row per key, changed by upserts.
-
-    An upsert appends only the changed rows to a :class:`LogTable`. Readers and merges keep the
-    newest row of each key.
-    """
-
-    _NUMBER = "_upsert"
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
-    ) -> None:
-        self._log = LogTable(spark, path, compact_every, self._newest_rows)
-        self._keys = list(keys)
-
-    def notes(self) -> Mapping[str, Any] | None:
-        """The notes of the last upsert, or None before the first."""
-        live = self._log.live_receipts()
-        return live[0].notes if live else None
-
-    def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Insert or replace rows; ``changes`` must hold each key at most once."""
-        number = self._log.next_number()
-        self._log.append(changes.withColumn(self._NUMBER, F.lit(number)), notes, number)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._log.read().drop(self._NUMBER)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders still on storage whose rows have been merged into later ones."""
-        return self._log.superseded_folders()
-
-    def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self._keys]
-        newest = [F.max_by(name, self._NUMBER).alias(name) for name in values]
-        return rows.groupBy(*self._keys).agg(*newest).select(*rows.columns)
