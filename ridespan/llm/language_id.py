@@ -23,6 +23,7 @@ from ridespan.llm.documents import Keep, text_bytes
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 2**25
+MIN_FAMILIARITY = 0.1
 
 _SPACE = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -39,6 +40,8 @@ class LanguageModel(NamedTuple):
     """A row per feature and a column per language. The last row, of zeros, is for no feature."""
     order: int
     feature_bits: int
+    entropies: np.ndarray
+    """How surprised each language is by an n-gram of its own training texts, on average."""
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,34 +132,51 @@ def train_language_model(
     weights = np.log((1 - smoothing) * shares + smoothing / 2**feature_bits).astype(np.float32)
     weights[-1] = 0
     n_docs = np.array(list(sizes.values()), float)
-    return LanguageModel(languages, np.log(n_docs / n_docs.sum()), weights, order, feature_bits)
+    log_priors, entropies = np.log(n_docs / n_docs.sum()), -(shares * weights).sum(axis=0)
+    return LanguageModel(languages, log_priors, weights, order, feature_bits, entropies)
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's likeliest language, that one's posterior, and the text's familiarity to it."""
     if not model.languages:
-        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        return np.full(len(texts), UNDETERMINED, object), *np.zeros((2, len(texts)))
     codes, bounds, has_letter = _letters(texts)
-    scores = np.tile(model.log_priors, (len(texts), 1))
+    scores, n_grams = np.tile(model.log_priors, (len(texts), 1)), np.zeros(len(texts), np.int64)
     for features, rows in _features(codes, bounds, model.order, model.feature_bits):
         scores += segment_sums(model.log_likelihoods.take(features, axis=0), rows)
-    best = np.array(model.languages, object)[scores.argmax(axis=1)]
-    posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-    return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
+        n_grams += segment_sums(features < 2**model.feature_bits, rows)
+    best, highest = scores.argmax(axis=1), scores.max(axis=1)
+    posterior = 1 / np.exp(scores - highest[:, None]).sum(axis=1)
+    surprise = (model.log_priors[best] - highest) / np.maximum(n_grams, 1)
+    by_chance = model.feature_bits * np.log(2)
+    familiarity = (by_chance - surprise) / (by_chance - model.entropies[best])
+    languages = np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED)
+    return languages, *np.where(has_letter, [posterior, familiarity], 0.0)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, keep: Keep = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    keep: Keep = None,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """Add ``lang_pred``, its posterior probability ``score``, and ``accepted``, from the text only.
+    """Add ``lang_pred``, its posterior ``score``, ``accepted`` and ``familiarity``, from the text.
 
-    A text that is null, empty or without a letter is ``und`` with score 0, and so is every text if
-    the model learned no language. Those and scores under ``min_score`` are not accepted. A tie goes
-    to the language that sorts first. Texts of any length are scored whole.
+    The posterior only compares the known languages, so it is often near 1 for a text in none of
+    them. Familiarity is the likelihood per n-gram, scaled so that a language's training texts have
+    1 and evenly drawn features 0. A text is accepted if both reach their minimum.
+
+    A text that is null, empty or without a letter is ``und`` with both at 0 and is not accepted,
+    and so is every text if the model learned no language. A tie goes to the language that sorts
+    first. Texts of any length are scored whole.
     """
     shared = share(docs.sparkSession, model)
 
     def describe(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        languages, scores = _predict(shared.value, chunk["text"])
-        return languages, scores, (languages != UNDETERMINED) & (scores >= min_score)
+        languages, scores, familiarity = _predict(shared.value, chunk["text"])
+        is_clear = (scores >= min_score) & (familiarity >= min_familiarity)
+        return languages, scores, (languages != UNDETERMINED) & is_clear, familiarity
 
-    return annotate(docs, "lang_pred string, score double, accepted boolean", describe, keep)
+    schema = "lang_pred string, score double, accepted boolean, familiarity double"
+    return annotate(docs, schema, describe, keep)

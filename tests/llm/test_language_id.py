@@ -1,5 +1,7 @@
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -40,7 +42,42 @@ def test_the_score_is_the_naive_bayes_posterior(spark):
     assert model.languages == ["x", "y"]
     x, y = joint("ab éa abb é", 2 / 3), joint("é ab ba", 1 / 3)
     found = identify_languages(table(spark, LABELLED, [("AB-é", "unused")]), model, 0.999).first()
-    assert found[2:] == ("x" if x > y else "y", pytest.approx(max(x, y) / (x + y), 1e-4), False)
+    assert found[2:5] == ("x" if x > y else "y", pytest.approx(max(x, y) / (x + y), 1e-4), False)
+
+
+def test_the_default_model_matches_counting_every_n_gram_of_a_corpus(spark, tiny_dir):
+    @cache
+    def feature(gram):
+        value = 0
+        for letter in gram:
+            value = (value ^ ord(letter)) * 0x9E3779B1 % 2**32
+        return value >> 15
+
+    def features(text):
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", (text or "").lower())]
+        grams = (w[at : at + n] for w in words for n in range(1, 5) for at in range(len(w) - n + 1))
+        return Counter(feature(gram) for gram in grams if gram != " ")
+
+    def log_likelihood(own, lang):
+        weight = 0.99 / uses[lang].total()
+        return sum(n * math.log(weight * uses[lang][at] + 0.01 / 2**17) for at, n in own.items())
+
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()
+    own = {doc.doc_id: features(doc.text) for doc in docs}
+    uses, sizes = defaultdict(Counter), Counter()
+    for doc in docs:
+        if doc.lang and own[doc.doc_id] and not held_out(doc.doc_id, 5):
+            uses[doc.lang].update(own[doc.doc_id])
+            sizes[doc.lang] += 1
+
+    for row in queries.predicted_languages(spark, tiny_dir).where("lang_pred != 'und'").collect():
+        text = own[row.doc_id]
+        joint = {lang: log_likelihood(text, lang) + math.log(sizes[lang]) for lang in uses}
+        best = max(joint, key=joint.get)
+        posterior = 1 / sum(math.exp(value - joint[best]) for value in joint.values())
+        gains = [log_likelihood(c, best) / c.total() + math.log(2**17) for c in (text, uses[best])]
+        assert (row.lang_pred, row.score) == (best, pytest.approx(posterior, abs=1e-3))
+        assert row.familiarity == pytest.approx(gains[0] / gains[1], abs=1e-4)
 
 
 def test_ties_go_to_the_first_language_and_an_empty_model_knows_none(spark):

@@ -51,6 +51,17 @@ def test_documents_are_drawn_with_their_unequal_probabilities(docs):
         assert drawn.mean() == pytest.approx(group.inclusion.mean(), abs=0.04)
 
 
+def test_the_sample_is_the_head_of_a_full_sort_by_pareto_rank(docs):
+    uniform = "(shiftrightunsigned(xxhash64(42, doc_id, text), 12) + 0.5D) / pow(2, 52) AS u"
+    drawn = docs.selectExpr("*", uniform)
+    plan = plan_mix(drawn, {"a": 1, "b": 1}, keep=["source", "u"]).toPandas()
+    plan["odds"] = plan.u / (1 - plan.u) / (plan.inclusion / (1 - plan.inclusion))
+    for _, source in plan.sort_values("odds").groupby("source"):
+        certain, wanted = divmod(source.target.iloc[0], source["size"].sum())
+        is_drawn = source["size"].cumsum() - source["size"] / 2 <= wanted
+        assert 0 < is_drawn.mean() < 1 and (source.copies == certain + is_drawn).all()
+
+
 def test_only_the_seed_changes_a_mix(docs, monkeypatch):
     def ids(table, **options):
         mixed = mix_sources(table, {"a": 1}, share=0.5, **options)
