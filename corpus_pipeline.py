@@ -7,8 +7,9 @@ included, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridespan.llm.decontamination import cut_passages
 from ridespan.llm.documents import Carried
@@ -17,22 +18,31 @@ from ridespan.llm.mixing import mix_sources
 from ridespan.llm.queries import SOURCE_WEIGHTS, write_and_verify_tokens
 from ridespan.llm.simhash import drop_near_duplicates
 from ridespan.plans.data_folder import read_table
-from ridespan.session import staged
+from ridespan.session import successive_stages
+
+log = logging.getLogger(__name__)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is unclear, such as null texts and texts without a letter.
+    """Drop documents that are in no known language, such as foreign scripts and random letters.
 
-    The model learns from the rows that have a ``lang``; rows without one are judged like the rest.
-    If no row has one, no language is known and nothing stays.
+    Null and empty texts and those without a letter go too; long ones are judged whole, and repeated
+    rows alike. The model learns from the rows that have a ``lang``, and judges the others like
+    them. If no row has one, a warning is logged and every text with a letter stays.
     """
     carried = Carried(docs)
-    judged = identify_languages(carried.docs, train_language_model(carried.docs))
-    return carried.result(judged.where("accepted"), [])
+    model = train_language_model(carried.docs)
+    if not model.languages:
+        log.warning("No document has a language to learn from; only texts without letters go")
+        return carried.result(carried.docs.where(r"text RLIKE r'\p{L}'"), [])
+    return carried.result(identify_languages(carried.docs, model).where("accepted"), [])
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the one row with the smallest id."""
+    """Of exact copies, near copies and repeated rows, keep the one row with the smallest id.
+
+    Long texts are fingerprinted whole. All null, empty and blank texts count as copies of one.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +50,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of the folder's benchmark out of the texts, and update ``n_chars`` to match.
 
     A document with no word left goes. Clean documents, null and empty ones too, stay as they are.
+    Long texts are searched whole, and repeated rows are cut alike.
     """
     return cut_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -47,15 +58,17 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source, null included, has its share of the words.
 
-    The copies of a document keep its id.
+    The copies of a document keep its id. A null or empty text has no words and is drawn like any
+    other, a long one is taken whole or not at all, and rows equal in id and text go together.
     """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, copies included, as token ids; a null text is just the end id.
+    """Write every row, copies included, as token ids, however long its text is.
 
-    Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back, and the ``folder``.
+    A null or empty text is just the end id. Returns ``doc_id``, ``start``, ``n_tokens`` and
+    ``ids_crc32`` as read back, and the ``folder``.
     """
     return write_and_verify_tokens(docs)
 
@@ -70,8 +83,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet for the next stage, and removed once that stage has finished.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), successive_stages(spark)
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = stored(stage(spark, docs, sf_dir))
     return docs
