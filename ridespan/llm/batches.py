@@ -23,6 +23,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Just under a power of two, since Arrow's buffers grow by doubling.
 BATCH_BYTES = 8_000_000
 CHUNK_BYTES = 2**20
+MAX_SHARED_BYTES = 2**29
 _ROW_BYTES = 64
 
 
@@ -83,15 +84,18 @@ def annotate(
 
 
 class _ByValue:
-    """Unpickles as the wrapped object, even where the object's class cannot be imported."""
+    """Unpickles as the object that was pickled, even where its class cannot be imported."""
 
-    def __init__(self, value: Any) -> None:
-        self._value = value
+    def __init__(self, pickled: bytes) -> None:
+        self._pickled = pickled
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        return pickle.loads, (self._pickled,)
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model to tasks. The caller answers for the bound on its size."""
-    return spark.sparkContext.broadcast(_ByValue(model))
+    """Broadcast a model to tasks, unless it is larger than any of them should hold."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > MAX_SHARED_BYTES:
+        raise ValueError(f"A model of {len(pickled):,} bytes is too large to broadcast")
+    return spark.sparkContext.broadcast(_ByValue(pickled))

@@ -41,16 +41,18 @@ def is_held_out(n_folds: int) -> Column:
 class Carried:
     """Hides a table's extra columns under names that no operator uses, and brings them back.
 
-    ``docs`` is the table to work on, and ``columns`` names what to hand on from it.
+    ``docs`` is the table to work on, and ``columns`` names what to hand on from it. It also has
+    any ``derived`` columns, which are computed while the extra ones still have their own names.
     """
 
-    def __init__(self, docs: DataFrame, keep: Keep = None) -> None:
+    def __init__(self, docs: DataFrame, keep: Keep = None, **derived: Column) -> None:
         aliases = {
             name: name if name.lower() in _STANDARD_COLUMNS else f"_extra_{position}"
             for position, name in enumerate(docs.columns)
         }
         self._names = list(docs.columns if keep is None else keep)
-        self.docs = require_columns(docs, self._names).toDF(*aliases.values())
+        widened = require_columns(docs, self._names).select("*", *derived.values())
+        self.docs = widened.toDF(*aliases.values(), *derived)
         self.columns = [aliases[name] for name in self._names]
 
     def result(self, table: DataFrame, added: Sequence[str]) -> DataFrame:

@@ -1,37 +1,38 @@
 """Scoring documents with a neural language model that is trained on the corpus itself.
 
-1. Spark counts every token. Each with a few uses in training gets vectors of its own, so the model
-   grows with the corpus, by about 160 bytes a word. It is broadcast, and every task holds it whole.
-2. A log-bilinear model sees every training token once. In each period of training, every task
-   improves its own copy, and Spark averages each vector's changes over the tasks that changed it.
+1. Spark counts and ranks every token. Each with a few uses in training gets vectors of its own, so
+   the model grows with the corpus. The texts are stored once as those ranks.
+2. A log-bilinear model sees every training token once (:mod:`ridespan.llm.lm_training`).
 3. Words too rare to learn vectors from share one symbol's probability by their counts, which stay
    in a table where none can be a hot key. Scores are thus normalised over the whole vocabulary.
+
+The driver and the tasks hold only a bounded part of the vocabulary and of the model; see
+:mod:`ridespan.llm.word_ids`.
 """
 
 from __future__ import annotations
 
-import copy
 import hashlib
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridespan.llm import packets
-from ridespan.llm.arrays import gathered, segment_sums, sum_equal_keys
+from ridespan.llm import word_ids
+from ridespan.llm.arrays import segment_sums
 from ridespan.llm.batches import Batches, annotate, chunks, map_texts, share
-from ridespan.llm.documents import Carried, Keep, text_bytes
-from ridespan.llm.log_bilinear import LogBilinear, NoiseContrast
+from ridespan.llm.documents import Carried, Keep, text_bytes, with_total_before
+from ridespan.llm.lm_training import ScorerSettings, trained_model
 from ridespan.llm.words import positions_in, split_words
-from ridespan.session import parallelism, staged
+from ridespan.operators.literals import literal_table
+from ridespan.session import staged, staged_briefly
 
 SMOOTHING = 0.1
 END = b""
@@ -39,37 +40,11 @@ END = b""
 _OTHER = 0
 _MAX_TOKEN_BYTES = 32
 _COUNT_BUFFER_ROWS = 2**20
-_SHUFFLED_TOKENS = 2**19
-_SCORED_TOKENS = 2**18
-_CHANGED_ROWS = 2**17
-# Changes are summed as integers, so that their order cannot affect the model.
-_FIXED_POINT = 2**12
-_PARTS = (
-    "n_tokens bigint, n_known bigint, log_counts double, log_model double, "
-    "rare_tokens array<binary>"
-)
+_SCORED_TOKENS = 2**19
+_SUMS = "n_tokens bigint, n_known bigint, log_counts double, log_shares double"
 _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
-@dataclass(frozen=True)
-class ScorerSettings:
-    """The shape of the model and of its training."""
-
-    min_count: int = 5
-    """How many uses in training give a word its own vectors, in a corpus of any size."""
-    context: int = 3
-    dimensions: int = 15
-    n_noise: int = 2
-    """Noise draws per token, both for its class and for its word."""
-    learning_rate: float = 0.1
-    batch_tokens: int = 2048
-    periods: int = 3
-    """How often the tasks' models are averaged; each period has its own share of the documents."""
-    max_lexicon: int = 2**21
-    """Rarer words' counts are broadcast, not joined, if they make up one in so many tokens."""
-    seed: int = 42
-
-
 class _Tokens(NamedTuple):
     """The tokens of a chunk: each text's lower-cased words, then its end."""
 
@@ -94,24 +69,23 @@ class _Tokens(NamedTuple):
 
 
 class _Lexicon(NamedTuple):
-    """The frequent tokens by falling training count; the first ``n_listed`` have vectors."""
+    """The broadcast tokens. A last count and id, both 0, stand for all others."""
 
     tokens: pa.Array
     counts: np.ndarray
-    """One more than there are tokens; the last is 0, for all others."""
-    n_listed: int
+    ids: np.ndarray
 
-    def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank in the lexicon or -1, and its symbol in the neural model."""
-        ranks = positions_in(self.tokens, tokens.distinct)[tokens.positions]
-        return ranks, np.where(ranks < self.n_listed, ranks + 1, _OTHER)
+    @classmethod
+    def of(cls, entries: DataFrame) -> _Lexicon:
+        tokens, *numbers = entries.select("key", "train_uses", "id").toArrow().columns
+        return cls(tokens.combine_chunks(), *(np.append(own.to_numpy(), 0) for own in numbers))
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    names = ["token", "uses", "train_uses"]
+    names = ["key", "uses", "train_uses"]
 
     def combined(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        groups = pa.concat_tables(tables).group_by("token", use_threads=False)
+        groups = pa.concat_tables(tables).group_by("key", use_threads=False)
         sums = groups.aggregate([("uses", "sum"), ("train_uses", "sum")])
         return sums.rename_columns(names).to_batches(2**16)
 
@@ -128,108 +102,44 @@ def _count_tokens(batches: Batches) -> Batches:
         yield from combined(held)
 
 
-def _change_layout(width: int) -> np.dtype:
-    return np.dtype([("row", "<i8"), ("weight", "<i8"), ("change", "<i4", (width,))])
-
-
-def _train_in_task(
-    shared: Broadcast, settings: ScorerSettings, period: int, n_buckets: int, batches: Batches
-) -> Batches:
-    """Packets of the model's changed rows, each weighted by the number of tokens seen."""
-    lexicon, start = shared.value
-    model = copy.copy(start)
-    model.table = start.table.copy()
-    seed = [settings.seed, period, TaskContext.get().partitionId()]
-    trainer = NoiseContrast(model, settings.n_noise, settings.learning_rate, seed)
-
-    def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in chunks(batches):
-            tokens = _Tokens.of(chunk["text"])
-            symbols = lexicon.look_up(tokens)[1]
-            yield model.histories(symbols, tokens.bounds), symbols
-
-    n_tokens, random = 0, np.random.default_rng([*seed, 1])
-    for histories, symbols in gathered(examples(), _SHUFFLED_TOKENS):
-        n_tokens += len(symbols)
-        n_steps = math.ceil(len(symbols) / settings.batch_tokens)
-        for batch in np.array_split(random.permutation(len(symbols)), n_steps):
-            trainer.step(histories.take(batch, axis=0), symbols[batch])
-    changed = np.flatnonzero((model.table != start.table).any(axis=1))
-    for at in range(0, len(changed), _CHANGED_ROWS):
-        rows = changed[at : at + _CHANGED_ROWS]
-        change = np.rint((model.table[rows] - start.table[rows]) * _FIXED_POINT)
-        columns = [rows, np.full(len(rows), n_tokens), change]
-        yield packets.pack(rows, columns, _change_layout(model.width), n_buckets)
-
-
-def _average_changes(width: int, batches: Batches) -> Batches:
-    """Each row's mean change. Tasks that never met a word have no say, or they would drown it."""
-    rows, sums = np.zeros(0, np.int64), np.zeros((0, width + 1), np.int64)
-    records = packets.unpack(batches, _change_layout(width))
-    for more_rows, weights, changes in gathered(records, _CHANGED_ROWS):
-        more = np.column_stack([changes * weights[:, None], weights])
-        rows, sums = sum_equal_keys(np.append(rows, more_rows), np.vstack([sums, more]))
-    means = (sums[:, :-1] / sums[:, -1:] / _FIXED_POINT).astype(np.float32)
-    lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, means.ravel())
-    yield pa.record_batch({"row": rows, "change": lists})
-
-
-def _apply_changes(model: LogBilinear, changes: DataFrame) -> None:
-    for batch in changes.toArrow().to_batches():
-        change = batch["change"].flatten().to_numpy().reshape(-1, model.width)
-        model.table[batch["row"].to_numpy()] += change
-
-
-def _train(
-    texts: DataFrame, lexicon: _Lexicon, unigram: np.ndarray, settings: ScorerSettings
-) -> LogBilinear:
-    model = LogBilinear(unigram, settings.context, settings.dimensions, settings.seed)
-    n_buckets = packets.bucket_count(model.table.size)
-    average = partial(_average_changes, model.width)
-    for period in range(settings.periods):
-        shared = share(texts.sparkSession, (lexicon, model))
-        due = texts.where(F.pmod(F.xxhash64("text"), settings.periods) == period)
-        train = partial(_train_in_task, shared, settings, period, n_buckets)
-        sent = map_texts(due, train, packets.PACKETS)
-        sent = packets.routed(sent, _change_layout(model.width), n_buckets)
-        _apply_changes(model, packets.per_bucket(sent, average, "row bigint, change array<float>"))
-        shared.destroy()
-    return model
-
-
-def _score_chunk(shared: Broadcast, other_mass: float, chunk: pa.RecordBatch) -> list:
-    """The ``_PARTS`` of each text, with tokens outside the lexicon taken as unseen for now."""
-    lexicon, model = shared.value
-    tokens = _Tokens.of(chunk["text"])
-    ranks, symbols = lexicon.look_up(tokens)
-    histories = model.histories(symbols, tokens.bounds)
-    slabs = (slice(at, at + _SCORED_TOKENS) for at in range(0, len(symbols), _SCORED_TOKENS))
-    neural = np.concatenate([model.log_probabilities(histories[at], symbols[at]) for at in slabs])
-
-    counts = lexicon.counts[ranks]
+def _encode_chunk(shared: Broadcast, other_mass: float, chunk: pa.RecordBatch) -> list:
+    """The ``_SUMS`` and ids of each text, with tokens outside the lexicon taken as unseen for now.
+
+    ``log_shares`` sums what share of the symbol for other words each of those words has.
+    """
+    lexicon, tokens = shared.value, _Tokens.of(chunk["text"])
+    entries = positions_in(lexicon.tokens, tokens.distinct)[tokens.positions]
+    counts, ids, strays = lexicon.counts[entries], lexicon.ids[entries], np.flatnonzero(entries < 0)
     log_counts = np.log10(counts + SMOOTHING)
-    log_model = neural / math.log(10) + (symbols == _OTHER) * (log_counts - math.log10(other_mass))
-    rare_bounds = np.cumsum([0, *segment_sums(ranks < 0, tokens.bounds)])
+    log_shares = (ids == _OTHER) * (log_counts - math.log10(other_mass))
+    stray_tokens = tokens.distinct.take(tokens.positions[strays])
     return [
         np.diff(tokens.bounds),
-        *(segment_sums(values, tokens.bounds) for values in (counts > 0, log_counts, log_model)),
-        pa.ListArray.from_arrays(rare_bounds, tokens.distinct.take(tokens.positions[ranks < 0])),
+        *(segment_sums(values, tokens.bounds) for values in (counts > 0, log_counts, log_shares)),
+        *word_ids.id_columns(ids, tokens.bounds, strays, stray_tokens),
     ]
 
 
-def _with_rare_counts(parts: DataFrame, rare_counts: DataFrame, n_distinct: int) -> DataFrame:
-    """Add what the true counts of a row's ``rare_tokens`` change: ``n_found`` and ``gain``."""
-    parts = staged(parts.withColumn("row", F.monotonically_increasing_id()))
-    uses = parts.select("row", F.explode("rare_tokens").alias("token"))
-    # With a bounded share of the counts per task, a hash join spares sorting all those uses.
-    n_tasks = max(parallelism(parts.sparkSession), n_distinct // _COUNT_BUFFER_ROWS)
-    counts = rare_counts.repartition(n_tasks, "token").hint("shuffle_hash")
-    found = uses.repartition(n_tasks, "token").join(counts, "token")
-    gains = found.groupBy("row").agg(
+def _corrections(rows: DataFrame, other_words: DataFrame, other_mass: float) -> DataFrame:
+    """What the true counts of a ``row``'s strays add to its sums."""
+    found = rows.select("row", F.explode("strays.key").alias("key")).join(other_words, "key")
+    gain = F.log10(1 + F.col("train_uses") / SMOOTHING)
+    share_gain = F.when(F.col("id") == _OTHER, gain).otherwise(math.log10(other_mass / SMOOTHING))
+    return found.groupBy("row").agg(
         F.count("*").alias("n_found"),
-        F.sum(F.log10(1 + F.col("train_uses") / SMOOTHING)).alias("gain"),
+        F.sum(gain).alias("count_gain"),
+        F.sum(share_gain).alias("share_gain"),
     )
-    return parts.drop("rare_tokens").join(gains, "row", "left").fillna(0, ["n_found", "gain"])
+
+
+def _neural_scores(shared: Broadcast, texts: word_ids.Blobs, joined: pa.Table | None) -> np.ndarray:
+    """The log10 probability of each text's ids."""
+    ids, bounds = word_ids.from_blobs(texts)
+    model = shared.value.opened(ids, joined)
+    n_slabs = len(ids) // _SCORED_TOKENS + 1
+    slabs = (np.array_split(column, n_slabs) for column in model.examples(ids, bounds))
+    scores = np.concatenate(list(map(model.log_probabilities, *slabs)))
+    return segment_sums(scores, bounds) / math.log(10)
 
 
 def score_documents(
@@ -246,36 +156,52 @@ def score_documents(
 
     A null or empty text is just its end. Equal texts score alike, and repeated rows are learned
     repeatedly. With nothing to learn from, both scores are 0. Texts of any length are scored whole.
-    Reruns agree, but the model depends a little on how the input is partitioned.
+    Words of equal count are ranked by their bytes. The model depends only on the training texts,
+    not on their order or partitioning.
     """
-    texts = docs.select(text_bytes().alias("text"), trains.eqNullSafe(True).alias("trains"))
-    partial_counts = map_texts(texts, _count_tokens, "token binary, uses bigint, train_uses bigint")
+    spark, min_count = docs.sparkSession, max(settings.min_count, 1)
+    carried = Carried(docs, keep, trains=trains.eqNullSafe(True))
+    texts = carried.docs.select(text_bytes().alias("text"), "trains")
+    partial_counts = map_texts(texts, _count_tokens, "key binary, uses bigint, train_uses bigint")
     sums = [F.sum(name).alias(name) for name in ("uses", "train_uses")]
-    counts = staged(partial_counts.groupBy("token").agg(*sums))
-    is_known = F.col("train_uses") > 0
-    n_all, n_train, n_distinct = counts.agg(*sums, F.count_if(is_known)).fillna(0).first()
-    all_mass = n_train + SMOOTHING * (n_distinct + 1)
-
-    min_count = max(settings.min_count, 1)
-    has_vectors = F.col("train_uses") >= min_count
-    is_frequent = has_vectors | (F.col("uses") >= n_all / settings.max_lexicon)
-    frequent = counts.where(is_frequent).drop("uses").toArrow()
-    frequent = frequent.sort_by([("train_uses", "descending"), ("token", "ascending")])
-    uses = frequent["train_uses"].to_numpy()
-    n_listed = np.count_nonzero(uses >= min_count)
-    lexicon = _Lexicon(frequent["token"].combine_chunks(), np.append(uses, 0), n_listed)
-    other_mass = all_mass - uses[:n_listed].sum() - SMOOTHING * n_listed
-    unigram = np.append(other_mass, uses[:n_listed] + SMOOTHING) / all_mass
-    model = _train(texts.where("trains").select("text"), lexicon, unigram, settings)
-
-    carried = Carried(docs, keep)
-    describe = partial(_score_chunk, share(docs.sparkSession, (lexicon, model)), other_mass)
-    parts = annotate(carried.docs, _PARTS, describe, carried.columns)
-    scores = {
-        "n_known": F.col("n_known") + F.col("n_found"),
-        "train_tokens": F.lit(n_train).cast("long"),
-        "base_score": F.expr("log_counts + gain") - F.col("n_tokens") * math.log10(all_mass),
-        "score": F.expr("log_model + gain"),
-    }
-    completed = _with_rare_counts(parts, counts.where(~is_frequent & is_known), n_distinct)
-    return carried.result(completed.withColumns(scores), _ADDED)
+    uses, ids = F.col("train_uses"), F.col("id")
+    has_vectors = uses >= min_count
+    with word_ids.sparing_disk(spark), ExitStack() as tables:
+        counts = tables.enter_context(staged_briefly(partial_counts.groupBy("key").agg(*sums)))
+        sizes = [F.count_if(uses > 0), F.count_if(has_vectors), F.sum(F.when(has_vectors, uses))]
+        n_all, n_train, n_known, n_listed, listed_uses = counts.agg(*sums, *sizes).fillna(0).first()
+        word_ids.require_id_room(n_listed + 1)
+        other_mass = n_train - listed_uses + SMOOTHING * (n_known - n_listed + 1)
+
+        ranked = with_total_before(counts.where(has_vectors), [uses.desc(), "key"], F.lit(1), "id")
+        listed = ranked.withColumn("id", ids + 1)
+        vocabulary = listed.union(counts.where(~has_vectors).withColumn("id", F.lit(_OTHER)))
+        # The second condition holds for at most max_words too, and leaves no hot key to join on.
+        is_held = ids.between(1, settings.max_words) | (F.col("uses") >= n_all / settings.max_words)
+        others = vocabulary.where(~is_held & (uses > 0))
+        lexicon = share(spark, _Lexicon.of(vocabulary.where(is_held)))
+        schema, columns = f"{_SUMS}, {word_ids.id_schema('binary')}", [*carried.columns, "trains"]
+        encode = partial(_encode_chunk, lexicon, other_mass)
+        encoded = annotate(carried.docs, schema, encode, columns)
+        with_vectors = others.where(has_vectors) if n_listed > settings.max_words else None
+        rows = tables.enter_context(word_ids.staged_ids(encoded, with_vectors))
+        lexicon.destroy()
+
+        other = {"id": _OTHER, "mass": round(other_mass / SMOOTHING)}
+        words = listed.select("id", (F.round(uses / SMOOTHING).cast("long") + 1).alias("mass"))
+        words = words.union(literal_table(spark, [other], "id bigint, mass bigint"))
+        training = trained_model(rows.where("trains"), words, n_train, settings)
+        model, overflow = tables.enter_context(training)
+        measure, n_shards = partial(_neural_scores, model), n_all // settings.shard_tokens + 1
+        scored = word_ids.with_measure(rows, "neural", measure, overflow, n_shards)
+
+        log_mass = math.log10(n_train + SMOOTHING * (n_known + 1))
+        scores = {
+            "n_known": F.expr("n_known + nvl(n_found, 0)"),
+            "train_tokens": F.lit(n_train).cast("long"),
+            "base_score": F.expr("log_counts + nvl(count_gain, 0)") - F.col("n_tokens") * log_mass,
+            "score": F.expr("neural + log_shares + nvl(share_gain, 0)"),
+        }
+        completed = scored.join(_corrections(rows, others, other_mass), "row", "left")
+        result = staged(completed.withColumns(scores).select(*carried.columns, *_ADDED))
+    return carried.result(result, _ADDED)

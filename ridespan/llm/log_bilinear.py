@@ -1,179 +1,217 @@
-"""A log-bilinear language model (Mnih and Hinton, 2007) with its words in classes.
+"""A log-bilinear language model with its words in a tree (Mnih and Hinton, 2007 and 2008).
 
 The vectors of the last few words are mapped linearly to a predicted vector, whose inner products
-score first a class and then a word within it. Both choices are learned by noise-contrastive
-estimation (Mnih and Teh, 2012), and both are normalised exactly when a text is scored.
+score each choice on the way to the next word. The choices are learned by noise-contrastive
+estimation (Mnih and Teh, 2012), and normalised exactly when a text is scored.
 
-Words are numbered by falling frequency, and class ``k`` holds those from ``k**2`` up to
-``(k + 1)**2``. Normalising thus costs about the square root of the vocabulary per token.
+Words are numbered by falling frequency and fill groups of 32. In a group, the choice is among its
+words and up to 64 branches to later groups, so a token costs the logarithm of the vocabulary. The
+vectors of a group form a *page*, and a task needs only the pages on the paths of its own words.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from ridespan.llm.arrays import owners_of, run_starts
+from ridespan.llm.arrays import expand_ranges, owners_of, run_starts
+
+GROUP_WORDS, GROUP_BRANCHES = 32, 64
+# The page above the first group. It holds the vector for the start of a text, then the linear map.
+TOP_PAGE = -1
 
 _INITIAL_SCALE = 0.1
-_CACHED_SCORES = 2**17
+_CACHED_ROWS = 2**11
+_NOISE_LOTS = 256
+_SETTLING_SHARE = 0.25
 
 
-def _log_normalisers(outputs: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    """For each predicted vector, the logarithm of its summed exponential scores."""
-    results, n_rows = [], math.ceil(_CACHED_SCORES / len(outputs))
-    for start in range(0, len(predicted), n_rows):
-        scores = outputs @ predicted[start : start + n_rows].T
-        highest = scores.max(axis=0)
-        scores -= highest
-        results.append(highest + np.log(np.exp(scores, out=scores).sum(axis=0)))
-    return np.concatenate(results)
+class WordTree(NamedTuple):
+    """The shape of a model. Vectors are ``width`` long, and an output vector ends in its bias.
 
+    A page has its words' context vectors, their output vectors, and then those of its branches.
+    """
 
-def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and the sums of their rows. As complex numbers, two columns go at once."""
-    distinct, positions = np.unique(keys.ravel(), return_inverse=True)
-    rows = rows.reshape(keys.size, -1)
-    totals = np.zeros((len(distinct), rows.shape[1]), np.float32)
-    kind = np.float32 if rows.shape[1] % 2 else np.complex64
-    for total, column in zip(totals.view(kind).T, rows.view(kind).T):
-        np.add.at(total, positions, column)
-    return distinct, totals
+    n_words: int
+    context: int
+    width: int
+
+    def members(self, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of words and of branches in each of these groups."""
+        n_groups = -(-self.n_words // GROUP_WORDS)
+        words = np.clip(self.n_words - pages * GROUP_WORDS, 0, GROUP_WORDS)
+        return words, np.clip(n_groups - pages * GROUP_BRANCHES - 1, 0, GROUP_BRANCHES)
+
+    def bounds(self, pages: np.ndarray) -> np.ndarray:
+        """Where each page's rows begin and end if the pages are stacked."""
+        words, branches = self.members(pages)
+        sizes = np.where(pages == TOP_PAGE, 1 + self.context * self.width, 2 * words + branches)
+        return np.append(0, np.cumsum(sizes))
+
+    def pages_for(self, words: np.ndarray) -> np.ndarray:
+        """The pages on the paths to these words, in order."""
+        levels = [np.unique(np.append(words // GROUP_WORDS, 0))]
+        while levels[-1][-1] != TOP_PAGE:
+            levels.append(np.unique((levels[-1] - 1) // GROUP_BRANCHES))
+        return np.unique(np.concatenate(levels))
+
+    def new_page(self, page: int, masses: Sequence[float], seed: int) -> np.ndarray:
+        """Random vectors, under which words and branches are about as likely as their masses."""
+        random = np.random.default_rng([seed, page - TOP_PAGE])
+        if page == TOP_PAGE:
+            mixer = np.tile(np.eye(self.width) / math.sqrt(self.context), (self.context, 1))
+            return np.vstack([random.normal(0, _INITIAL_SCALE, self.width), mixer])
+        inputs = random.normal(0, _INITIAL_SCALE, (min(len(masses), GROUP_WORDS), self.width))
+        outputs = random.normal(0, _INITIAL_SCALE / 10, (len(masses), self.width))
+        outputs[:, -1] = np.log(np.divide(masses, sum(masses)))
+        return np.vstack([inputs, outputs])
 
 
 class LogBilinear:
-    """The model's parameters, which start out as nearly the given unigram distribution.
-
-    ``table`` stacks three kinds of rows: context vectors (the last for the start of a text), the
-    linear map, and one output vector per word and per class, which ends in its bias.
-    """
-
-    def __init__(self, unigram: np.ndarray, context: int, dimensions: int, seed: int) -> None:
-        self.n_words, self.context, self.width = len(unigram), context, dimensions + 1
-        self.classes = np.sqrt(np.arange(self.n_words)).astype(np.int16)
-        self.bounds = np.minimum(np.arange(self.classes[-1] + 2) ** 2, self.n_words)
-        class_shares = np.bincount(self.classes, unigram)
-        self.noise = np.append(unigram / class_shares[self.classes], class_shares)
-
-        random = np.random.default_rng(seed)
-        self.table = np.vstack(
-            [
-                random.normal(0, _INITIAL_SCALE, (self.n_words + 1, self.width)),
-                np.tile(np.eye(self.width) / math.sqrt(context), (context, 1)),
-                random.normal(0, _INITIAL_SCALE / 10, (len(self.noise), self.width)),
-            ],
-            dtype=np.float32,
-        )
-
-    def parts(self, table: np.ndarray) -> list[np.ndarray]:
-        """Views of the three kinds of rows, in the table or anything shaped like it."""
-        first, last = self.n_words + 1, len(table) - len(self.noise)
-        return [table[:first], table[first:last], table[last:]]
-
-    def histories(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each word of the texts ``bounds[i]:bounds[i + 1]``, its predecessors."""
-        columns, words = [], words.astype(np.min_scalar_type(self.n_words))
-        for _ in range(self.context):
-            words = np.roll(words, 1)
-            words[bounds[:-1]] = self.n_words
-            columns.append(words)
-        return np.column_stack(columns)
+    """Some pages of a model, stacked in ``table``. A word goes by its context vector's row."""
+
+    def __init__(self, tree: WordTree, pages: np.ndarray, table: np.ndarray) -> None:
+        self.tree, self.pages, self.bounds = tree, pages, tree.bounds(pages)
+        self.table = table.astype(np.float32)
+        self.mixer = self.table[1 : self.bounds[1]]
+        self._n_words, n_branches = tree.members(pages)
+        self.first_rivals = self.bounds[:-1] + self._n_words
+        self.n_rivals = self._n_words + n_branches
+        self._page_of = owners_of(self.bounds).astype(np.int32)
+        parents, branches = np.divmod(pages - 1, GROUP_BRANCHES)
+        self._parents = np.searchsorted(pages, parents)
+        self._branch_rows = (self.first_rivals + self._n_words)[self._parents] + branches
+
+    def examples(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the word ids of the texts ``bounds[i]:bounds[i + 1]``, their histories and rows."""
+        starts = self.bounds[np.searchsorted(self.pages, ids // GROUP_WORDS)]
+        columns = [(starts + ids % GROUP_WORDS).astype(np.int32)]
+        for _ in range(self.tree.context):
+            columns.append(np.roll(columns[-1], 1))
+            columns[-1][bounds[:-1]] = 0
+        return np.column_stack(columns[1:]), columns[0]
 
     def predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The joined context vectors, and the predicted vectors, which end in 1 for the bias."""
-        inputs, mixer, _ = self.parts(self.table)
-        joined = inputs.take(histories, axis=0).reshape(len(histories), -1)
-        predicted = joined @ mixer
+        joined = _rows_at(self.table, histories).reshape(len(histories), -1)
+        predicted = joined @ self.mixer
         predicted[:, -1] = 1
         return joined, predicted
 
+    def choices(self, words: np.ndarray) -> list[np.ndarray]:
+        """All choices that lead to the words: for which, in which page, and the row to choose."""
+        pages = self._page_of[words]
+        levels = [(np.arange(len(words)), pages, words + self._n_words[pages])]
+        while len(below := np.flatnonzero(self._parents[pages])):
+            chosen, pages = self._branch_rows[pages[below]], self._parents[pages[below]]
+            levels.append((levels[-1][0][below], pages, chosen))
+        return [np.concatenate(column) for column in zip(*levels)]
+
     def log_probabilities(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's normalised probability after its history."""
-        # The predicted vector and the classes' normaliser are computed once per distinct history.
-        order = np.lexsort(histories.T)
-        histories, words = histories.take(order, axis=0), words[order]
-        firsts = run_starts(*histories.T)
-        owners = owners_of(np.append(firsts, len(words)))
-        predicted = self.predict(histories.take(firsts, axis=0))[1]
-        of_classes = self._choices(self.n_words, len(self.noise))
-        normalisers = _log_normalisers(of_classes, predicted)[owners]
-
-        classes, predicted = self.classes[words], predicted.take(owners, axis=0)
-        chosen = of_classes.take(classes, axis=0)
-        by_class = np.argsort(classes, kind="stable")
-        for rows in np.split(by_class, run_starts(classes[by_class]))[1:]:
-            first, stop = self.bounds[classes[rows[0]] :][:2]
-            of_words = self._choices(first, stop)
-            normalisers[rows] += _log_normalisers(of_words, predicted.take(rows, axis=0))
-            chosen[rows] += of_words.take(words[rows] - first, axis=0)
-        result = np.empty(len(words))
-        result[order] = np.einsum("bd,bd->b", chosen, predicted) - normalisers
-        return result
-
-    def _choices(self, first: int, stop: int) -> np.ndarray:
-        """The output vectors of one group of rivals, with the noise's share in their biases."""
-        outputs = self.parts(self.table)[2][first:stop].copy()
-        outputs[:, -1] += np.log(self.noise[first:stop])
-        # Scoring against the first of the group makes a choice among one exactly certain.
-        return outputs - outputs[0]
+        slabs = np.array_split(histories, len(words) // _CACHED_ROWS + 1)
+        predicted = np.concatenate([self.predict(slab)[1] for slab in slabs])
+        choosers, pages, chosen = self.choices(words)
+        order = np.argsort(pages.astype(np.min_scalar_type(len(self.pages))), kind="stable")
+        choosers, pages, chosen = choosers[order], pages[order], chosen[order]
+        cuts = np.union1d(run_starts(pages), np.arange(0, len(pages), _CACHED_ROWS))
+        firsts, n_rivals = self.first_rivals[pages[cuts]].tolist(), self.n_rivals[pages[cuts]]
+
+        results, columns = np.empty(len(pages), np.float32), np.arange(_CACHED_ROWS)
+        for (start, stop), first, size in zip(pairwise([*cuts, len(pages)]), firsts, n_rivals):
+            scores = self.table[first : first + size] @ _rows_at(predicted, choosers[start:stop]).T
+            scores -= scores.max(axis=0)
+            own = scores[chosen[start:stop] - first, columns[: stop - start]]
+            results[start:stop] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
+        return np.bincount(choosers, results)
 
 
 class NoiseContrast:
-    """AdaGrad steps that teach a model to tell each word, and its class, from unigram noise.
+    """AdaGrad steps that teach a model to tell each true choice from noise among its rivals.
 
-    A step changes only the rows of the words that it meets, however large the vocabulary is.
+    A step changes only the rows that it meets, however large the vocabulary is.
     """
 
     def __init__(self, model: LogBilinear, n_noise: int, rate: float, seed: list[int]) -> None:
         self._model, self._n_noise, self._rate = model, n_noise, rate
         self._random = np.random.default_rng(seed)
         self._squares = np.ones(len(model.table), np.float32)
-        # The shares of each class's words add up to 1, so class k runs from k to k + 1 here.
-        self._word_edges = np.cumsum(model.noise[: model.n_words])
-        self._class_edges = np.cumsum(model.noise[model.n_words : -1])
-
-    def step(self, histories: np.ndarray, words: np.ndarray) -> None:
-        """Learn from one minibatch."""
+        self._slots = np.zeros(len(model.table), np.int32)
+        self._log_noise = np.zeros(len(model.table), np.float32)
+        self._deal_lots()
+
+    def _deal_lots(self) -> None:
+        """Share each group's lots of noise among its rivals: one each, the rest by their biases."""
+        model, sizes = self._model, self._model.n_rivals[1:]
+        rows, bounds = expand_ranges(model.first_rivals[1:], sizes), np.append(0, np.cumsum(sizes))
+        groups, weights = owners_of(bounds), np.exp(model.table[rows, -1], dtype=float)
+        shares = weights / np.bincount(groups, weights)[groups]
+        lots = np.diff(np.rint(np.cumsum(shares * (_NOISE_LOTS - sizes[groups]))), prepend=0) + 1
+        places = (np.arange(len(rows)) - bounds[groups]).astype(np.uint8)
+        self._lots = np.repeat(places, lots.astype(np.intp))
+        self._log_noise[rows] = np.log(self._n_noise * lots / _NOISE_LOTS)
+
+    def learn(self, histories: np.ndarray, words: np.ndarray, batch_size: int) -> None:
+        """Take every example once, in random order. The last steps shrink, so the model settles."""
+        n_steps = math.ceil(len(words) / batch_size)
+        for step, batch in enumerate(np.array_split(self._random.permutation(len(words)), n_steps)):
+            rate = self._rate * min(1, (1 - step / n_steps) / _SETTLING_SHARE)
+            self._step(_rows_at(histories, batch), words[batch], rate)
+
+    def _step(self, histories: np.ndarray, words: np.ndarray, rate: float) -> None:
         model = self._model
-        inputs, mixer, outputs = model.parts(model.table)
         joined, predicted = model.predict(histories)
-        # Every token chooses a class, and then a word unless its class has only one.
-        choosers = np.flatnonzero(words)
-        candidates = self._candidates(words, choosers)
-        predicted = np.vstack([predicted, predicted.take(choosers, axis=0)])
-        vectors = outputs.take(candidates, axis=0)
-        # A score is the model's log-ratio to the noise, so the noise's probability cancels here.
-        logits = np.einsum("cbd,bd->cb", vectors, predicted) - math.log(self._n_noise)
+        choosers, pages, chosen = model.choices(words)
+        candidates = np.vstack([chosen, self._noise(pages)])
+        predicted, vectors = _rows_at(predicted, choosers), _rows_at(model.table, candidates)
+        logits = np.einsum("cbd,bd->cb", vectors, predicted) - self._log_noise[candidates]
         errors = -0.5 - 0.5 * np.tanh(0.5 * logits)
         errors[0] += 1
 
-        back, from_words = np.split(np.einsum("cb,cbd->bd", errors, vectors), [len(words)])
-        back[choosers] += from_words
+        back = _sum_rows(choosers, np.einsum("cb,cbd->bd", errors, vectors), len(words))
         back[:, -1] = 0
-        input_rows, to_inputs = _sum_rows(histories, back @ mixer.T)
-        output_rows, to_outputs = _sum_rows(candidates, np.einsum("cb,bd->cbd", errors, predicted))
-        self._update(input_rows, to_inputs)
-        self._update(len(inputs) + np.arange(len(mixer)), joined.T @ back)
-        self._update(len(inputs) + len(mixer) + output_rows, to_outputs)
-
-    def _update(self, rows: np.ndarray, gradient: np.ndarray) -> None:
-        """Move these distinct rows of the table along their gradient."""
-        table = self._model.table
-        squares = self._squares[rows] + np.einsum("rd,rd->r", gradient, gradient) / table.shape[1]
-        self._squares[rows] = squares
-        steps = np.einsum("r,rd->rd", self._rate / np.sqrt(squares), gradient)
-        table[rows] = table.take(rows, axis=0) + steps
-
-    def _candidates(self, words: np.ndarray, choosers: np.ndarray) -> np.ndarray:
-        """Output rows, a column per choice of a class or word: the true one, then its noise."""
-        model = self._model
-        classes = model.classes[words].astype(np.intp)
-        # One draw from each equal slice of the noise: the same expectation, with less variance.
-        draws = self._random.random((2, self._n_noise, len(words)))
-        draws = (draws + np.arange(self._n_noise)[:, None]) / self._n_noise
-        of_classes = np.vstack([classes, np.searchsorted(self._class_edges, draws[0], "right")])
-        classes = classes[choosers]
-        rivals = np.searchsorted(self._word_edges, classes + draws[1][:, choosers], "right")
-        rivals = rivals.clip(model.bounds[classes], model.bounds[classes + 1] - 1)
-        return np.hstack([model.n_words + of_classes, np.vstack([words[choosers], rivals])])
+        self._update(histories, back @ model.mixer.T, rate)
+        self._update(1 + np.arange(len(model.mixer)), joined.T @ back, rate)
+        self._update(candidates, np.einsum("cb,bd->cbd", errors, predicted), rate)
+
+    def _noise(self, pages: np.ndarray) -> np.ndarray:
+        """One row from each equal slice of the lots: the same expectation, with less variance."""
+        draws = self._random.integers(_NOISE_LOTS, size=(self._n_noise, len(pages)))
+        lots = (draws + np.arange(self._n_noise)[:, None] * _NOISE_LOTS) // self._n_noise
+        return self._model.first_rivals[pages] + self._lots[(pages - 1) * _NOISE_LOTS + lots]
+
+    def _update(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        """Move rows of the table along the sums of their gradients."""
+        table, rows = self._model.table, rows.ravel().astype(np.intp)
+        # One use of each row wins its slot, which finds the distinct rows without a sort.
+        uses = self._slots[rows] = np.arange(len(rows), dtype=np.int32)
+        distinct = rows[self._slots[rows] == uses]
+        self._slots[distinct] = uses[: len(distinct)]
+        gradient = _sum_rows(self._slots[rows].astype(np.intp), gradients, len(distinct))
+
+        width = table.shape[1]
+        squares = self._squares[distinct] + np.einsum("rd,rd->r", gradient, gradient) / width
+        self._squares[distinct] = squares
+        moved = np.einsum("r,rd->rd", rate / np.sqrt(squares), gradient)
+        moved += _rows_at(table, distinct)
+        # Stored as single values, rows are written twice as fast.
+        whole_row = f"V{table[0].nbytes}"
+        table.view(whole_row).ravel()[distinct] = moved.view(whole_row).ravel()
+
+
+def _rows_at(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return table.take(rows, axis=0, mode="clip")
+
+
+def _sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of each group's rows. As complex numbers, two columns go at once."""
+    rows = rows.reshape(len(groups), -1)
+    totals = np.zeros((n_groups, rows.shape[1]), np.float32)
+    kind = np.float32 if rows.shape[1] % 2 else np.complex64
+    for total, column in zip(totals.view(kind).T, rows.view(kind).T):
+        np.add.at(total, groups, column)
+    return totals

@@ -1,12 +1,14 @@
 import pyarrow as pa
+import pytest
 
+from ridespan.llm import batches
 from ridespan.llm.batches import BATCH_BYTES, BATCH_SETTING, map_texts
 from ridespan.session import session_settings
 
 
 def rows_per_batch(spark, n_rows, text_bytes):
-    def sizes(batches):
-        return (pa.record_batch({"n_rows": [len(batch)]}) for batch in batches)
+    def sizes(arriving):
+        return (pa.record_batch({"n_rows": [len(batch)]}) for batch in arriving)
 
     texts = spark.range(0, n_rows, numPartitions=1).selectExpr(f"repeat('a', {text_bytes}) AS text")
     return [row.n_rows for row in map_texts(texts, sizes, "n_rows bigint").collect()]
@@ -21,3 +23,9 @@ def test_texts_arrive_in_small_batches_and_an_oversized_one_comes_alone(spark):
 def test_a_limit_that_the_user_has_set_stays(spark):
     with session_settings(spark, {BATCH_SETTING: str(2 * BATCH_BYTES)}):
         assert rows_per_batch(spark, 10, BATCH_BYTES // 4) == [8, 2]
+
+
+def test_an_oversized_model_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_SHARED_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        batches.share(spark, bytes(1000))

@@ -1,17 +1,22 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ridespan.llm import queries
-from ridespan.llm.lm_scoring import ScorerSettings, score_documents
-from ridespan.llm.log_bilinear import LogBilinear, NoiseContrast
+from ridespan.llm import lm_training, queries
+from ridespan.llm.documents import is_held_out
+from ridespan.llm.lm_scoring import score_documents
+from ridespan.llm.lm_training import ScorerSettings
+from ridespan.llm.log_bilinear import LogBilinear, NoiseContrast, WordTree
 from tests.helpers import table, tuples
 from tests.llm.brute_force import held_out, lowered, ordered, words_of
+from tests.llm.samples import CLASHING
 
 DOCS = "doc_id bigint, text string"
 
@@ -52,7 +57,7 @@ def test_word_order_is_learned_and_rare_words_are_counted_outside_the_lexicon(sp
 
     rows = [(i, " ".join(counting(i))) for i in range(300)]
     rows += [(-1, " ".join(words := counting(3))), (-2, " ".join(dice.sample(words, len(words))))]
-    settings = ScorerSettings(max_lexicon=100, batch_tokens=64)
+    settings = ScorerSettings(max_words=32, batch_tokens=64)
     found = score_documents(table(spark, DOCS, rows).coalesce(2), F.col("doc_id") >= 0, settings)
     found = sorted(found.collect())
     assert_unigram_scores(found, rows, lambda doc_id: doc_id >= 0)
@@ -72,16 +77,83 @@ def test_order_counts_among_the_rarest_words_of_a_large_vocabulary(spark):
     assert in_order.score > backwards.score + 0.1
 
 
+def test_scores_equal_a_plain_softmax_at_every_step_down_the_tree(spark, tiny_dir, monkeypatch):
+    shared, share = [], lm_training.share
+    monkeypatch.setattr(lm_training, "share", lambda *args: shared.append(args[1]) or share(*args))
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    found = score_documents(docs, F.col("doc_id") % 4 > 0, ScorerSettings(min_count=2)).collect()
+    tokens = {row.doc_id: [*words_of(lowered(row.text)), ""] for row in found}
+    uses = Counter(token for doc_id, own in tokens.items() if doc_id % 4 for token in own)
+    listed = sorted((word for word in uses if uses[word] > 1), key=lambda w: (-uses[w], w))
+    ids = {word: rank for rank, word in enumerate(listed, start=1)}
+    assert len(ids) > 32 + 32 * 64
+    other_mass = 0.1 + 1.1 * (len(uses) - len(ids))
+    top, *pages = np.split(shared[-1].vectors.astype(float), shared[-1].bounds[1:-1])
+
+    def probability(predicted, group, slot):
+        scores = np.exp(pages[group][min(32, len(ids) + 1 - 32 * group) :] @ predicted)
+        parent, branch = divmod(group - 1, 64)
+        above = probability(predicted, parent, 32 + branch) if group else 1
+        return above * scores[slot] / scores.sum()
+
+    for row in sorted(found, key=lambda row: row.n_tokens)[:80]:
+        history, expected = [top[0]] * 3, 0
+        for token in tokens[row.doc_id]:
+            group, slot = divmod(ids.get(token, 0), 32)
+            predicted = np.append((np.concatenate(history) @ top[1:])[:-1], 1)
+            part = 1 if token in ids else (uses[token] + 0.1) / other_mass
+            expected += math.log10(part * probability(predicted, group, slot))
+            history = [pages[group][slot], *history[:2]]
+        assert row.score == pytest.approx(expected, rel=1e-5)
+    whole = sum(probability(predicted, *divmod(word, 32)) for word in range(len(ids) + 1))
+    assert whole == pytest.approx(1)
+
+
+def test_layout_broadcast_size_and_lost_tasks_change_no_score(spark, small_dir, monkeypatch):
+    def scored(n_partitions, settings):
+        docs = spark.read.parquet(f"{small_dir}/documents.parquet").repartition(n_partitions)
+        rows = score_documents(docs, ~is_held_out(10), settings, ["doc_id"]).toPandas()
+        return rows.set_index("doc_id").sort_index()
+
+    def perplexity(rows, column):
+        rows = rows[[held_out(doc_id, 10) for doc_id in rows.index]]
+        return 10 ** (-rows[column].sum() / rows.n_tokens.sum())
+
+    def fails_once(*arguments):
+        if arguments[2]["shard"][0].as_py() == TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("A failure made up for the test")
+        return train_shard(*arguments)
+
+    settings, train_shard = ScorerSettings(shard_tokens=2**15), lm_training._train_shard
+    first = scored(2, settings)
+    assert perplexity(first, "score") < 0.9 * perplexity(first, "base_score")
+    with monkeypatch.context() as patch:
+        patch.setattr(lm_training, "_train_shard", fails_once)
+        np.testing.assert_allclose(scored(32, replace(settings, max_words=500)), first, rtol=1e-6)
+
+    monkeypatch.setattr(lm_training, "_FAN_IN", 2)
+    np.testing.assert_allclose(scored(2, settings), first, rtol=1e-3)
+
+
+def test_extra_columns_come_through_unless_a_result_has_their_name(odd_docs):
+    extra = [name for name in CLASHING if name != "score"]
+    for row in score_documents(odd_docs.where("n_chars < 999"), F.col("row") == "extra").collect():
+        assert {row[name] for name in extra} == {"extra"} and row.score < 0 < row.train_tokens
+
+
 def test_noise_contrast_recovers_a_distribution_and_scores_are_normalised():
     dice, n_words = np.random.default_rng(0), 11
     truth = dice.dirichlet(np.ones(n_words), n_words)
     before = dice.integers(n_words, size=200_000)
     words = (truth.cumsum(axis=1)[before] < dice.random(len(before))[:, None]).sum(axis=1)
-    model = LogBilinear(truth.mean(axis=0), context=1, dimensions=12, seed=1)
+    tree = WordTree(n_words, context=1, width=13)
+    pages = [tree.new_page(page, truth.mean(axis=0), seed=1) for page in (-1, 0)]
+    model = LogBilinear(tree, np.array([-1, 0]), np.vstack(pages))
+    rows = model.examples(np.arange(n_words), np.array([0, n_words]))[1]
     trainer = NoiseContrast(model, n_noise=3, rate=ScorerSettings.learning_rate, seed=[2])
-    for batch in 3 * np.split(np.arange(len(words)), 400):
-        trainer.step(before[batch, None], words[batch])
-    pairs = np.array(list(product(range(n_words), repeat=2)))
+    for _ in range(3):
+        trainer.learn(rows[before, None], rows[words], batch_size=500)
+    pairs = np.array(list(product(rows, repeat=2)))
     learned = np.exp(model.log_probabilities(pairs[:, :1], pairs[:, 1])).reshape(truth.shape)
     np.testing.assert_allclose(learned.sum(axis=1), 1, rtol=1e-5)
     np.testing.assert_allclose(learned, truth, atol=0.03)
