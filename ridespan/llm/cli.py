@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ridespan.llm.decontamination import cut_passages
 from ridespan.llm.documents import Carried
 from ridespan.llm.hard_negatives import MiningSettings, mine_hard_negatives
+from ridespan.llm.kneser_ney import NgramSettings
 from ridespan.llm.language_id import identify_languages, train_language_model
 from ridespan.llm.lm_scoring import score_documents
 from ridespan.llm.mixing import mix_sources
@@ -46,7 +47,8 @@ def _language(docs: DataFrame, args: Arguments) -> None:
 def _quality(docs: DataFrame, args: Arguments) -> None:
     """Keep the documents that are long and varied enough, and of usual perplexity."""
     carried = Carried(docs)
-    carried.result(judge_quality(carried.docs).where("kept"), []).write.parquet(args.output)
+    judged = judge_quality(carried.docs, ngrams=NgramSettings(args.min_count))
+    carried.result(judged.where("kept"), []).write.parquet(args.output)
 
 
 def _near_dedup(docs: DataFrame, args: Arguments) -> None:
@@ -129,6 +131,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--ledger": {"required": True, "help": "the folder that records all scans"},
     "--length": {"type": int, "default": 100, "help": "the shortest repeat to cut, in bytes"},
     "--max-distance": {"type": int, "default": 3, "help": "the most bits that near copies differ"},
+    "--min-count": {
+        "type": int,
+        "default": NgramSettings.min_count,
+        "help": "the count from which an n-gram is stored; 1 stores all",
+    },
     "--min-length": {"type": int, "default": 7, "help": "the fewest letters of a listed word"},
     "--min-percent": {"type": int, "default": 80, "help": "a negative's share of the positive"},
     "--min-score": {"type": float, "default": 0.5, "help": "the least probability of a language"},
@@ -150,7 +157,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 
 _COMMANDS: list[tuple[Callable[[DataFrame, Arguments], None], str]] = [
     (_language, "--labelled --min-score --only"),
-    (_quality, ""),
+    (_quality, "--min-count"),
     (_near_dedup, "--max-distance"),
     (_repeats, "--length"),
     (_decontaminate, "--benchmark"),

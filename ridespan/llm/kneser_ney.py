@@ -5,14 +5,16 @@ discounts all come from those full counts. The model scores the texts it was cou
 n-grams under one fixed count give their probability to the shorter context; else any text would
 vouch for itself. Nothing else is left out, at any size of corpus or number of languages.
 
-The vocabulary and the most used n-grams are broadcast as sorted arrays of hashes. N-grams beyond
-the room of the broadcast stay in a table, from which a join brings each text the ones it needs.
+The most used words and n-grams are broadcast as sorted arrays of hashes. Any beyond the room of the
+broadcast stay in tables and are joined in (:mod:`ridespan.llm.word_ids`), which changes no score.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -20,24 +22,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridespan.llm import packets
-from ridespan.llm.arrays import find_sorted, gathered, owners_of, run_starts, scramble, segment_sums
-from ridespan.llm.batches import Batches, annotate, chunks, map_texts, share
-from ridespan.llm.documents import total_text_bytes
+from ridespan.llm import packets, word_ids
+from ridespan.llm.arrays import find_sorted, gathered, run_starts, scramble, segment_sums
+from ridespan.llm.batches import Batches, chunks, map_texts, share
+from ridespan.llm.documents import total_text_bytes, with_total_before
 from ridespan.llm.words import Words, split_words
 from ridespan.operators.columns import union_by_name
 from ridespan.session import staged, staged_briefly
 
 ORDER = 3
 
-# A word's key is one long: its language's number, then the hash of its spelling.
+# A word's key is one long: its language's number, the hash of its spelling, and a bit that is set
+# if it is only punctuation.
 _LANGUAGE_SHIFT = 54
 MAX_LANGUAGES = 2 ** (63 - _LANGUAGE_SHIFT)
-# Ids go to the markers of each language in turn, then to the words by falling frequency.
+# Each language has a range of ids: first these markers, then its words by falling frequency.
 _N_MARKERS = 3
 START, END, UNKNOWN = range(_N_MARKERS)
 # A context holds up to two ids with the newest last. That of a unigram is its language.
@@ -46,12 +48,26 @@ _GRAM = np.dtype([("context", "<i8"), ("word", "<i4"), ("uses", "<i8")])
 
 # For counts of 1, 2 and more, where too few n-grams exist to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# The contexts are counted in so many waves, and only one wave's shuffle is on disk at a time.
+_WAVES = 3
 _BYTES_PER_NEW_WORD = 32
 _BUFFER_GRAMS = 2**20
+_SLAB_GRAMS = 2**18
+_MAX_FILTER_CELLS = 2**23
 _LONGS = ["key", "context", "language", "uses", "context_uses", "bucket"]
 _SUMMARY = ", ".join(["role string", *(f"{name} bigint" for name in _LONGS), "packet binary"])
 
 
+@dataclass(frozen=True)
+class NgramSettings:
+    """What the models store, and how much of that is broadcast."""
+
+    min_count: int = 10
+    """The count from which a word, bigram or trigram is stored; 1 gives the textbook model."""
+    max_words: int = 2**22
+    max_ngrams: int = 2**22
+
+
 class HashArray(NamedTuple):
     """Numbers filed under sorted 64-bit hashes."""
 
@@ -70,21 +86,65 @@ class HashArray(NamedTuple):
         return self.values[find_sorted(self.hashes, distinct)][positions]
 
 
+class KeyFilter(NamedTuple):
+    """A Bloom filter of bounded size, with three bits of one 64-bit cell for each key."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame) -> KeyFilter:
+        cells = np.zeros(min(table.count() // 4 + 1, _MAX_FILTER_CELLS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in (0, 6, 12))
+        groups = table.groupBy(F.expr(f"pmod(shiftright(key, 18), {len(cells)})"))
+        places, values = groups.agg(F.expr(f"bit_or({bits})")).toArrow().columns
+        cells[places.to_numpy()] = values.to_numpy()
+        return cls(cells)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        bits = np.bitwise_or.reduce([1 << (keys >> at & 63) for at in (0, 6, 12)])
+        return self.cells[(keys >> 18) % len(self.cells)] & bits == bits
+
+
+class Languages(NamedTuple):
+    """What is known of each language as a whole."""
+
+    starts: np.ndarray
+    """The first id of each, and last the number of all ids."""
+    n_unknown: np.ndarray
+    """How many spellings share the probability of ``UNKNOWN``."""
+    n_tokens: int
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, ids, "right") - 1
+
+
 class Vocabulary(NamedTuple):
-    """The words that reach the least count, however many they are."""
+    """The broadcast words."""
 
+    languages: Languages
     keys: np.ndarray
     ids: np.ndarray
     """The id for each of the sorted keys, and last -1 for an absent one."""
-    languages: np.ndarray
-    """The language of each id."""
-    spellings: np.ndarray
-    """How many spellings share the probability of each id; only ``UNKNOWN`` has more than one."""
+    is_whole: bool
+
+    def encode(self, words: Words, languages: np.ndarray) -> list[pa.Array]:
+        """The :func:`word_ids.id_columns` of some texts: each one's words, then its end."""
+        keys, positions = _word_keys(words, languages)
+        starts, ids = self.languages.starts, self.ids[find_sorted(self.keys, keys)]
+        strays = np.flatnonzero((ids < 0)[positions] & (not self.is_whole))
+        ids = np.where(ids < 0, starts[keys >> _LANGUAGE_SHIFT] + UNKNOWN, ids)
+        return word_ids.id_columns(
+            np.insert(ids[positions], words.bounds[1:], starts[languages] + END),
+            words.bounds + np.arange(len(words.bounds)),
+            strays + np.searchsorted(words.bounds[1:], strays, "right"),
+            keys[positions[strays]],
+        )
 
 
 def _context_keys(contexts: np.ndarray, order: int) -> np.ndarray:
     """The hashes under which the model files what contexts leave to the next lower order."""
-    return scramble(scramble(contexts if order == ORDER else ~contexts)).view(np.int64)
+    tagged = contexts if order == ORDER else ~(contexts | order << _WORD_BITS)
+    return scramble(scramble(tagged)).view(np.int64)
 
 
 def _gram_keys(context_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -92,9 +152,9 @@ def _gram_keys(context_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return scramble(scramble(scramble(context_keys + ids + 1))).view(np.int64)
 
 
-def _entry_keys(contexts: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
-    """The keys of each trigram's backoff and share as a bigram, and then as a trigram."""
-    for order, own in ((2, contexts % 2**_WORD_BITS), (3, contexts)):
+def _entry_keys(contexts: np.ndarray, ids: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """For trigrams of the languages with these numbers, the backoff and share keys by order."""
+    for order, own in enumerate((numbers, contexts % 2**_WORD_BITS, contexts), start=1):
         yield (context_keys := _context_keys(own, order))
         yield _gram_keys(context_keys, ids)
 
@@ -102,9 +162,11 @@ def _entry_keys(contexts: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
 def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Longs made of a language and a lower-cased word's hash, and which of them each word has."""
     distinct, positions = words.distinct()
-    lowered = pc.ascii_lower(distinct.view(pa.large_string())).view(distinct.type)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered.to_numpy(False)), np.uint64)
-    hashes = (hashes >> np.uint64(64 - _LANGUAGE_SHIFT)).astype(np.int64)
+    lowered = pc.ascii_lower(distinct.view(pa.large_string()))
+    is_mark = pc.binary_length(pc.ascii_ltrim(lowered, string.punctuation)).to_numpy() == 0
+    digests = map(xxhash.xxh3_64_intdigest, lowered.view(distinct.type).to_numpy(False))
+    hashes = np.fromiter(digests, np.uint64) >> np.uint64(64 - _LANGUAGE_SHIFT)
+    hashes = hashes.astype(np.int64) & ~1 | is_mark
     # A spelling nearly always belongs to one language; other uses get entries of their own.
     used_in = np.repeat(languages.astype(np.int64) << _LANGUAGE_SHIFT, np.diff(words.bounds))
     usual = np.zeros(len(hashes), np.int64)
@@ -116,65 +178,58 @@ def _word_keys(words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _trigrams(
-    words: Words, languages: np.ndarray, vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context and id of each word and each document's end, and the documents' bounds."""
-    keys, positions = _word_keys(words, languages)
-    ids = vocabulary.ids[find_sorted(vocabulary.keys, keys)]
-    ids = np.where(ids < 0, (keys >> _LANGUAGE_SHIFT) * _N_MARKERS + UNKNOWN, ids)
-    markers = languages.astype(np.int64) * _N_MARKERS
-    ids = np.insert(ids[positions], words.bounds[1:], markers + END)
-    bounds = words.bounds + np.arange(len(words.bounds))
-    contexts, before = np.zeros_like(ids), ids
-    for back in range(ORDER - 1):
-        before = np.roll(before, 1)
-        before[bounds[:-1]] = markers + START
-        contexts |= before << back * _WORD_BITS
-    return contexts, ids, bounds
+    ids: np.ndarray, bounds: np.ndarray, languages: Languages
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The context and id of every token of the texts ``bounds[i]:bounds[i + 1]``, in slabs."""
+    columns, markers = [ids], languages.starts[languages.of(ids[bounds[:-1]])] + START
+    for _ in range(ORDER - 1):
+        columns.append(np.roll(columns[-1], 1))
+        columns[-1][bounds[:-1]] = markers
+    for at in range(0, len(ids), _SLAB_GRAMS):
+        own, newer, older = (column[at : at + _SLAB_GRAMS].astype(np.int64) for column in columns)
+        yield older << _WORD_BITS | newer, own
 
 
 class NgramModel(NamedTuple):
     """What :func:`count_ngram_model` builds for a broadcast."""
 
-    vocabulary: Vocabulary
-    unigrams: np.ndarray
-    """The probability of each id without any context."""
+    languages: Languages
     entries: HashArray
-    """Shares and backoffs of bigrams and trigrams. Methods take any others as ``joined``."""
+    """Shares and backoffs of all orders. Methods take any others as ``joined``."""
 
     def _look_up(self, keys: np.ndarray, joined: HashArray | None) -> np.ndarray:
         values = self.entries.get(keys)
         return values if joined is None else np.fmax(values, joined.get(keys))
 
-    def absent_keys(self, words: Words, languages: np.ndarray) -> pa.ListArray:
-        """Per text, the distinct keys that it asks for and ``entries`` does not hold."""
-        contexts, ids, bounds = _trigrams(words, languages, self.vocabulary)
-        keys = np.column_stack(list(_entry_keys(contexts, ids)))
-        owners, keys = owners_of(bounds * keys.shape[1]), keys.ravel()
-        absent = np.flatnonzero(np.isnan(self.entries.get(keys)))
-        absent = absent[np.lexsort([keys[absent], owners[absent]])]
-        absent = absent[run_starts(owners[absent], keys[absent])]
-        offsets = np.searchsorted(owners[absent], np.arange(len(bounds)))
-        return pa.ListArray.from_arrays(offsets, keys[absent])
+    def absent_keys(self, texts: word_ids.Blobs, stored: KeyFilter) -> np.ndarray:
+        """The distinct keys that texts ask for, that ``entries`` lacks, and that may be stored."""
+        wanted = []
+        for contexts, ids in _trigrams(*word_ids.from_blobs(texts), self.languages):
+            for keys in _entry_keys(contexts, ids, self.languages.of(ids)):
+                keys = keys[stored.may_hold(keys)]
+                wanted.append(keys[np.isnan(self.entries.get(keys))])
+        return pc.unique(np.concatenate(wanted)).to_numpy()
 
     def probabilities(
         self, contexts: np.ndarray, ids: np.ndarray, joined: HashArray | None = None
     ) -> np.ndarray:
-        """The probability of each word, given the two before it."""
-        values = [self._look_up(keys, joined) for keys in _entry_keys(contexts, ids)]
-        result = self.unigrams[ids]
+        """The probability of each word, given the two before it. No word is a ``START``."""
+        numbers = self.languages.of(ids)
+        values = [self._look_up(keys, joined) for keys in _entry_keys(contexts, ids, numbers)]
+        result = (1 / (np.diff(self.languages.starts) - 1))[numbers]
         for backoffs, shares in zip(values[::2], values[1::2]):
-            result = np.nan_to_num(shares) + np.nan_to_num(backoffs, nan=1) * result
+            result = np.fmax(shares, 0) + np.fmin(backoffs, 1) * result
         return result
 
-    def perplexities(
-        self, words: Words, languages: np.ndarray, joined: HashArray | None = None
-    ) -> np.ndarray:
+    def perplexities(self, texts: word_ids.Blobs, joined: HashArray | None = None) -> np.ndarray:
         """The perplexity of each text in its language, over its words and its end."""
-        contexts, ids, bounds = _trigrams(words, languages, self.vocabulary)
-        probabilities = self.probabilities(contexts, ids, joined)
-        surprises = np.log(self.vocabulary.spellings[ids] / probabilities)
-        return np.exp(segment_sums(surprises, bounds) / np.diff(bounds))
+        (tokens, bounds), languages, surprises = word_ids.from_blobs(texts), self.languages, []
+        for contexts, ids in _trigrams(tokens, bounds, languages):
+            numbers = languages.of(ids)
+            is_unknown = ids == languages.starts[numbers] + UNKNOWN
+            spellings = np.where(is_unknown, languages.n_unknown[numbers], 1)
+            surprises.append(np.log(spellings / self.probabilities(contexts, ids, joined)))
+        return np.exp(segment_sums(np.concatenate(surprises), bounds) / np.diff(bounds))
 
 
 def _count_words(batches: Batches) -> Iterator[packets.Sums]:
@@ -198,16 +253,18 @@ def _pack_counts(contexts: np.ndarray, ids: np.ndarray, n_buckets: int) -> pa.Re
     return packets.pack(records[0], records, _GRAM, n_buckets)
 
 
-def _count_trigrams(vocabulary: Broadcast, n_buckets: int, batches: Batches) -> Batches:
-    grams = (
-        _trigrams(split_words(chunk["text"]), chunk["language"].to_numpy(), vocabulary.value)[:2]
-        for chunk in chunks(batches)
-    )
-    return (_pack_counts(*part, n_buckets) for part in gathered(grams, _BUFFER_GRAMS))
+def _count_trigrams(languages: Languages, wave: int, n_buckets: int, batches: Batches) -> Batches:
+    def of_wave() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for contexts, ids in _trigrams(*word_ids.from_blobs(batch["ids"]), languages):
+                is_due = contexts % _WAVES == wave
+                yield contexts[is_due], ids[is_due]
+
+    return (_pack_counts(*part, n_buckets) for part in gathered(of_wave(), _BUFFER_GRAMS))
 
 
 def _summarise(
-    vocabulary: Broadcast, order: int, min_count: int, n_buckets: int, batches: Batches
+    known: Languages, order: int, min_count: int, n_buckets: int, batches: Batches
 ) -> Batches:
     """Reduce a bucket of whole contexts to what the model needs from it, in rows of three roles.
 
@@ -225,14 +282,14 @@ def _summarise(
     for more in gathered(packets.unpack(batches, _GRAM), _BUFFER_GRAMS):
         records = _add_up([np.append(*pair) for pair in zip(records, more)])
     contexts, ids, uses = records
-    languages = vocabulary.value.languages[ids].astype(np.int64)
+    languages = known.of(ids)
     bounds = np.append(run_starts(contexts), len(contexts))
     context_uses = np.repeat(segment_sums(uses, bounds), np.diff(bounds))
     kept = uses >= (min_count if order > 1 else 1)
     context_keys = _context_keys(contexts[kept], order)
     yield rows(
         "kept",
-        key=_gram_keys(context_keys, ids[kept]) if order > 1 else ids[kept].astype(np.int64),
+        key=_gram_keys(context_keys, ids[kept]),
         context=context_keys,
         language=languages[kept],
         uses=uses[kept],
@@ -273,85 +330,92 @@ def _entries(shares: DataFrame) -> DataFrame:
     return shares.select("key", "value", "uses").union(backoffs)
 
 
-def _unigrams(shares: DataFrame, languages: np.ndarray, n_languages: int) -> np.ndarray:
-    """Each id's share, plus an equal part of what its language leaves. No word is a ``START``."""
-    known, result = shares.select("key", "value").toArrow(), np.zeros(len(languages))
-    result[known["key"].to_numpy()] = known["value"].to_numpy()
-    left = 1 - np.bincount(languages, result, n_languages)
-    return result + (left / (np.bincount(languages) - 1))[languages]
-
-
 def _divide(entries: DataFrame, room: int) -> tuple[DataFrame, DataFrame | None]:
     """The most used entries, ``room`` at most, and a stored table of the others if any."""
-    size, total = entries.agg(F.count("*"), F.sum("uses")).first()
-    if size <= room:
-        return entries, None
-    is_frequent = F.col("uses") >= total / room
-    return entries.where(is_frequent), staged(entries.where(~is_frequent).drop("uses"))
-
-
-def _count_vocabulary(
-    texts: DataFrame, n_languages: int, min_count: int
-) -> tuple[Vocabulary, np.ndarray]:
-    """The words with ``min_count`` uses in their language, and each language's tokens."""
-    n_tokens, n_spellings = np.zeros((2, n_languages), np.int64)
-    for language, n_ends in texts.groupBy("language").count().collect():
-        n_tokens[language] = n_ends
+    # A few hundred classes of about equal use, however many entries there are.
+    level = F.floor(F.log2("uses") * 8)
+    for least, size in sorted(entries.groupBy(level).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return entries.where(level > least), staged(entries.where(level <= least).drop("uses"))
+    return entries, None
+
+
+def count_vocabulary(
+    texts: DataFrame, n_languages: int, settings: NgramSettings
+) -> tuple[Vocabulary, DataFrame | None]:
+    """Number the words of rows with ``text`` (bytes) and ``language`` (a number from 0).
+
+    Words under the least count are unknown, and so is bare punctuation: a model that had learned
+    the bars of word lists would find those lists likelier than prose. Any words beyond the room
+    of the broadcast are returned as a table of ``key`` and ``id``.
+    """
+    n_spellings, n_listed = np.zeros((2, n_languages), np.int64)
+    n_tokens = texts.count()
     n_buckets = packets.bucket_count(total_text_bytes(texts) // _BYTES_PER_NEW_WORD)
-    number = F.shiftright("key", _LANGUAGE_SHIFT).cast("int")
-    with staged_briefly(packets.sum_by_key(texts, _count_words, n_buckets)) as words:
-        sizes = words.groupBy(number).agg(F.sum("total"), F.count("*"))
-        for language, uses, size in sizes.collect():
-            n_tokens[language] += uses
-            n_spellings[language] = size
-        frequent = words.where(F.col("total") >= min_count).toArrow()
-    keys = frequent.sort_by([("total", "descending"), ("key", "ascending")])["key"].to_numpy()
-    of_words, of_markers = keys >> _LANGUAGE_SHIFT, np.repeat(np.arange(n_languages), _N_MARKERS)
-    languages = np.append(of_markers, of_words).astype(np.int16)
-    spellings = np.ones(len(languages), np.float32)
-    n_unknown = n_spellings - np.bincount(of_words, minlength=n_languages)
-    spellings[UNKNOWN : len(of_markers) : _N_MARKERS] += n_unknown
-    order = np.argsort(keys)
-    ids = np.append(order + len(of_markers), -1).astype(np.int32)
-    return Vocabulary(keys[order], ids, languages, spellings), n_tokens
+    number, uses = F.shiftright("key", _LANGUAGE_SHIFT), F.col("uses")
+    is_listed = (uses >= settings.min_count) & (F.col("key") % 2 == 0)
+    counted = packets.sum_by_key(texts, _count_words, n_buckets).toDF("key", "uses")
+    with staged_briefly(counted) as words:
+        sizes = words.groupBy(number).agg(F.sum(uses), F.count("*"), F.count_if(is_listed))
+        for language, n_uses, *counts in sizes.collect():
+            n_tokens += n_uses
+            n_spellings[language], n_listed[language] = counts
+        order = [number, uses.desc(), "key"]
+        ranked = with_total_before(words.where(is_listed), order, F.lit(1), "id")
+    starts = np.append(0, np.cumsum(n_listed + _N_MARKERS))
+    word_ids.require_id_room(starts[-1])
+    numbered = ranked.withColumn("id", F.col("id") + (number + 1) * _N_MARKERS)
+    held, others = _divide(numbered, settings.max_words)
+    keys, ids = held.select("key", "id").toArrow().sort_by("key").columns
+    languages = Languages(starts, n_spellings - n_listed + 1, n_tokens)
+    ids = np.append(ids.to_numpy(), -1).astype(np.int32)
+    return Vocabulary(languages, keys.to_numpy(), ids, others is None), others
 
 
 def count_ngram_model(
-    texts: DataFrame, n_languages: int, max_ngrams: int = 2**22, min_count: int = 10
+    texts: DataFrame, languages: Languages, settings: NgramSettings
 ) -> tuple[NgramModel, DataFrame | None]:
-    """Build the models from rows of ``text`` (bytes) and ``language`` (a number from 0).
+    """Build the models from the ``ids`` of all texts.
 
-    A word, bigram or trigram is stored if its count reaches ``min_count``. At most ``max_ngrams``
-    entries are in the model itself. Any others are returned as a table for
-    :func:`with_joined_entries`, so that this limit has no effect on a score.
+    Any entries beyond the room of the broadcast are returned as a table of ``key`` and ``value``.
     """
-    vocabulary, n_tokens = _count_vocabulary(texts, n_languages, min_count)
-    n_buckets = packets.bucket_count(int(n_tokens.sum()))
-    shared = share(texts.sparkSession, vocabulary)
-    count_trigrams = partial(_count_trigrams, shared, n_buckets)
-    counts, levels = map_texts(texts, count_trigrams, packets.PACKETS), []
+    n_buckets = packets.bucket_count(languages.n_tokens)
     with ExitStack() as tables:
-        for order in range(ORDER, 0, -1):
-            summarise = partial(_summarise, shared, order, min_count, n_buckets)
+
+        def summarised(counts: DataFrame, order: int) -> DataFrame:
+            summarise = partial(_summarise, languages, order, settings.min_count, n_buckets)
             counts = packets.routed(counts, _GRAM, n_buckets, _add_up)
             summary = packets.per_bucket(counts, summarise, _SUMMARY)
-            summary = tables.enter_context(staged_briefly(summary))
-            levels.append(_shares(summary, n_languages))
-            counts = summary.where("role = 'shorter'").select("bucket", "packet")
-        unigrams = _unigrams(levels.pop(), vocabulary.languages, n_languages)
-        entries, overflow = _divide(union_by_name(map(_entries, levels)), max_ngrams)
+            return tables.enter_context(staged_briefly(summary))
+
+        waves = (partial(_count_trigrams, languages, wave, n_buckets) for wave in range(_WAVES))
+        counts = (map_texts(texts.select("ids"), wave, packets.PACKETS) for wave in waves)
+        levels = [union_by_name(summarised(wave, ORDER) for wave in counts)]
+        for order in range(ORDER - 1, 0, -1):
+            counts = levels[-1].where("role = 'shorter'").select("bucket", "packet")
+            levels.append(summarised(counts, order))
+        shares = (_shares(level, len(languages.n_unknown)) for level in levels)
+        entries, overflow = _divide(union_by_name(map(_entries, shares)), settings.max_ngrams)
         held = HashArray.of(*entries.select("key", "value").toArrow().columns)
-    return NgramModel(vocabulary, unigrams, held), overflow
+    return NgramModel(languages, held), overflow
 
 
-def with_joined_entries(docs: DataFrame, model: Broadcast, overflow: DataFrame) -> DataFrame:
-    """Add ``joined``: the entries of ``overflow`` that a row's ``text`` and ``language`` need."""
+def with_perplexity(texts: DataFrame, model: NgramModel, others: DataFrame | None) -> DataFrame:
+    """Put each text's ``perplexity`` in place of its ids.
+
+    Most n-grams of a text are stored nowhere, so a Bloom filter keeps them from the join.
+    """
+    shared = share(texts.sparkSession, model)
+    stored = None if others is None else share(texts.sparkSession, KeyFilter.of(others))
+
+    def needed_by(ids: word_ids.Blobs) -> np.ndarray:
+        return shared.value.absent_keys(ids, stored.value)
 
-    def describe(chunk: pa.RecordBatch) -> list[pa.Array]:
-        return [model.value.absent_keys(split_words(chunk["text"]), chunk["language"].to_numpy())]
+    def measure(ids: word_ids.Blobs, found: pa.Table | None) -> np.ndarray:
+        joined = None if found is None else HashArray.of(found["key"], found["value"])
+        return shared.value.perplexities(ids, joined)
 
-    docs = staged(docs.withColumn("row", F.monotonically_increasing_id()))
-    wanted = annotate(docs, "keys array<bigint>", describe, ["row"], language=F.col("language"))
-    found = wanted.select("row", F.explode("keys").alias("key")).join(overflow, "key")
-    joined = found.groupBy("row").agg(F.collect_list(F.struct("key", "value")).alias("joined"))
-    return docs.join(joined, "row", "left").drop("row")
+    overflow = None if others is None else word_ids.Overflow(others, needed_by)
+    n_shards = model.languages.n_tokens // _BUFFER_GRAMS + 1
+    return word_ids.with_measure(texts, "perplexity", measure, overflow, n_shards)

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridespan.llm import kneser_ney, word_ids
 from ridespan.llm.arrays import owners_of, scramble, segment_sums
 from ridespan.llm.batches import annotate, share
 from ridespan.llm.documents import Carried, Keep, text_bytes
-from ridespan.llm.kneser_ney import MAX_LANGUAGES, HashArray, count_ngram_model, with_joined_entries
+from ridespan.llm.kneser_ney import MAX_LANGUAGES, NgramSettings
 from ridespan.llm.words import Words, split_words
 from ridespan.session import staged
 
@@ -74,11 +75,31 @@ def _number_languages(docs: DataFrame, min_documents: int) -> tuple[Column, int]
     name = F.col("lang").cast("string")
     sizes = docs.where(name.isNotNull()).groupBy(name.alias("name")).count()
     common = sizes.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "name")
-    names = [row.name for row in common.limit(MAX_LANGUAGES - 1).collect()]
+    names = [row.name for row in common.limit(MAX_LANGUAGES).collect()]
+    if len(names) == MAX_LANGUAGES:
+        raise ValueError(f"Only {len(names) - 1} languages can have a model; raise min_documents")
     position = F.array_position(F.lit(names).cast("array<string>"), name)
     return F.coalesce(position, F.lit(0)), len(names) + 1
 
 
+def _measure(docs: DataFrame, n_languages: int, ngrams: NgramSettings, keep: Keep) -> DataFrame:
+    """A stored table of the columns to ``keep``, the counts and the ``perplexity``."""
+    texts = docs.select("language", text_bytes().alias("text"))
+    vocabulary, other_words = kneser_ney.count_vocabulary(texts, n_languages, ngrams)
+    shared = share(docs.sparkSession, vocabulary)
+
+    def describe(chunk: pa.RecordBatch) -> list:
+        words = split_words(chunk["text"])
+        ids = shared.value.encode(words, chunk["language"].to_numpy())
+        return [*_counts(chunk["text"].to_pylist(), words), *ids]
+
+    schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), word_ids.id_schema("bigint")])
+    encoded = annotate(docs, schema, describe, keep, language=F.col("language"))
+    with word_ids.staged_ids(encoded, other_words) as rows:
+        model, other_entries = kneser_ney.count_ngram_model(rows, vocabulary.languages, ngrams)
+        return staged(kneser_ney.with_perplexity(rows, model, other_entries))
+
+
 def _bands(scored: DataFrame, fence: float, min_ratio: float) -> DataFrame:
     """Tukey's fences of log-perplexity per language, from a histogram of all its documents."""
     step = F.round(F.log("perplexity") * _STEPS_PER_NAT) / _STEPS_PER_NAT
@@ -97,6 +118,7 @@ def judge_quality(
     min_ratio: float = 2.0,
     min_documents: int = 10,
     keep: Keep = None,
+    ngrams: NgramSettings = NgramSettings(),
 ) -> DataFrame:
     """Add counts, the ``perplexity`` under a model of the document's ``lang``, and ``kept``.
 
@@ -105,32 +127,20 @@ def judge_quality(
     three). ``base_failed`` marks texts under 50 words or with over half their words repeated. Of
     the others, those from ``lower_band`` to ``upper_band``, ties included, are kept. The bands lie
     ``fence`` interquartile ranges beyond their quartiles, and at least a factor of ``min_ratio``,
-    so a corpus of even quality loses little.
+    so a corpus of even quality loses little. ``ngrams.min_count`` says which n-grams the models
+    store: with 1 they store all, but junk then vouches for itself.
 
     A null or empty text has counts of 0 and fails. Rows with a null ``lang``, or one with under
-    ``min_documents`` rows, share one model. Bands are null where all of a language's documents
-    fail. Texts of any length are read whole. Repeated rows count repeatedly, so a text with many
-    copies looks like boilerplate and loses them all; drop near duplicates first to keep one.
+    ``min_documents`` rows, share one model; over 511 other languages are refused. Bands are null
+    where all of a language's documents fail. Texts of any length are read whole. Repeated rows
+    count repeatedly, so a text with many copies looks like boilerplate and loses them all; drop
+    near duplicates first to keep one.
     """
     carried = Carried(docs, keep)
     language, n_languages = _number_languages(carried.docs, min_documents)
     numbered = carried.docs.withColumn("language", language)
-    texts = numbered.select("language", text_bytes().alias("text"))
-    counted, overflow = count_ngram_model(texts, n_languages)
-    model, inputs = share(docs.sparkSession, counted), {"language": F.col("language")}
-    if has_overflow := overflow is not None:
-        numbered = with_joined_entries(numbered, model, overflow)
-        inputs["joined"] = F.col("joined")
-
-    def describe(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        words = split_words(chunk["text"])
-        joined = HashArray.of(*chunk["joined"].flatten().flatten()) if has_overflow else None
-        perplexities = model.value.perplexities(words, chunk["language"].to_numpy(), joined)
-        return [*_counts(chunk["text"].to_pylist(), words), perplexities]
-
-    schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), "perplexity double"])
-    columns = [*carried.columns, "language"]
-    scored = staged(annotate(numbered, schema, describe, columns, **inputs))
+    with word_ids.sparing_disk(docs.sparkSession):
+        scored = _measure(numbered, n_languages, ngrams, [*carried.columns, "language"])
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     bands = F.broadcast(_bands(scored.where(~failed), fence, min_ratio))

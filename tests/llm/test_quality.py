@@ -1,24 +1,26 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
-from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ridespan.llm import kneser_ney, packets, quality, queries
+from ridespan.llm.kneser_ney import NgramSettings
 from ridespan.llm.quality import judge_quality
 from ridespan.llm.words import split_words
-from tests.helpers import table, tuples
+from tests.helpers import recorded_plans, table, tuples
 from tests.llm.brute_force import ordered, quality_counts, windows
-from tests.llm.samples import SCHEMA, prose
+from tests.llm.samples import CLASHING, SCHEMA, prose
 
 
 def plain_perplexities(texts, min_count):
     """Textbook modified Kneser-Ney with dictionaries, leaving out counts under ``min_count``."""
     uses = Counter(word for text in texts for word in text.split())
-    known = {word for word in uses if uses[word] >= min_count}
+    known = {word for word in uses if uses[word] >= min_count and word.strip(string.punctuation)}
     padded = [["^", "^", *(w if w in known else "?" for w in t.split()), "$"] for t in texts]
     counts = {3: Counter(gram for tokens in padded for gram in windows(tokens, 3))}
     for order in (2, 1):
@@ -51,6 +53,14 @@ def plain_perplexities(texts, min_count):
     return [math.exp(np.mean(list(map(surprise, windows(tokens, 3))))) for tokens in padded]
 
 
+def judged_groups(spark, groups, **settings):
+    """The verdicts on lists of texts, each list a language, in the order given."""
+    labelled = [(text or None, f"l{at}") for at, group in enumerate(groups) for text in group]
+    docs = table(spark, SCHEMA, [(at, *pair, "s") for at, pair in enumerate(labelled)]).coalesce(2)
+    judged = judge_quality(docs, min_documents=1, keep=["doc_id"], ngrams=NgramSettings(**settings))
+    return judged.toPandas().sort_values("doc_id")
+
+
 def test_counts_match_a_direct_count(spark, corpus, rows):
     found = tuples(queries.quality_verdicts(spark, corpus))
     assert [row[:7] for row in found] == ordered((row[0], *quality_counts(row[1])) for row in rows)
@@ -65,45 +75,82 @@ def test_counts_match_a_direct_count(spark, corpus, rows):
 def test_each_language_gets_the_textbook_model(spark, monkeypatch, min_count, fan_out):
     monkeypatch.setattr(packets, "MAX_FAN_OUT", fan_out)
     groups = [[prose(i, 20 * i, lang) for i in range(12)] for lang in ("en", "fr")]
-    texts = [(number, text.encode()) for number, group in enumerate(groups) for text in group]
-    df = table(spark, "language int, text binary", texts).coalesce(2)
-    model, _ = kneser_ney.count_ngram_model(df, 3, min_count=min_count)
-    languages, contents = zip(*texts)
-    found = model.perplexities(split_words(pa.array(contents)), np.array(languages))
+    found = judged_groups(spark, groups, min_count=min_count).perplexity
     expected = [value for group in groups for value in plain_perplexities(group, min_count)]
     np.testing.assert_allclose(found, expected, rtol=1e-5)
 
 
+def test_default_verdicts_follow_from_textbook_perplexities_and_fences(spark):
+    word_list = " | ".join(prose("list", 60).split())
+    texts = [prose(i, 100 + i) for i in range(80)]
+    texts += [word_list, *[prose("footer", 90)] * 12, "stub"]
+    logs = np.log(plain_perplexities(texts, 10))
+    passes = ~np.array([quality_counts(text)[-1] for text in texts])
+    low, high = np.quantile(logs[passes], [0.25, 0.75])
+    margin = max(1.5 * (high - low), math.log(2))
+    inside = (low - margin <= logs) & (logs <= high + margin)
+
+    judged = judged_groups(spark, [texts])
+    np.testing.assert_allclose(np.log(judged.perplexity), logs, atol=1e-5)
+    np.testing.assert_allclose(np.log(judged.lower_band), low - margin, atol=3e-3)
+    np.testing.assert_allclose(np.log(judged.upper_band), high + margin, atol=3e-3)
+    assert judged.kept.tolist() == (passes & inside).tolist() == [True] * 80 + [False] * 14
+
+
 def test_a_word_keeps_its_own_probability_among_many_words_and_languages(spark):
     group = [" ".join(f"w{i}" for i in range(2**18 + 10)), prose(1, 300), prose(2, 300)]
-    texts = [(0, text.encode()) for text in group] + [(n, b"other") for n in range(1, 20)]
-    df = spark.createDataFrame(texts, "language int, text binary").coalesce(2)
-    model, _ = kneser_ney.count_ngram_model(df, 20, min_count=1)
-    words = split_words(pa.array([text.encode() for text in group]))
-    found = model.perplexities(words, np.zeros(3, int))
-    np.testing.assert_allclose(found, plain_perplexities(group, 1), rtol=1e-5)
+    found = judged_groups(spark, [group, *[["other"]] * 19], min_count=1).perplexity
+    np.testing.assert_allclose(found[:3], plain_perplexities(group, 1), rtol=1e-5)
 
 
-def test_ngrams_beyond_the_room_of_the_broadcast_still_count(spark, monkeypatch):
-    cramped = partial(kneser_ney.count_ngram_model, max_ngrams=100, min_count=1)
-    monkeypatch.setattr(quality, "count_ngram_model", cramped)
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_entries_beyond_the_broadcast_count_and_move_no_text(spark, monkeypatch, min_count):
+    monkeypatch.setattr(kneser_ney, "_BUFFER_GRAMS", 300)
     texts = [prose(i % 10, 20 * (i % 10)) for i in range(12)]
-    docs = table(spark, SCHEMA, [(i, text or None, "en", "s") for i, text in enumerate(texts)])
-    found = [row.perplexity for row in sorted(judge_quality(docs.coalesce(2)).collect())]
-    np.testing.assert_allclose(found, plain_perplexities(texts, 1), rtol=1e-5)
-
-
-def test_a_model_keeps_its_size_bound_and_stays_normalised(spark):
-    texts = table(spark, "language int, text binary", [(0, prose(0, 5000).encode())])
-    model, overflow = kneser_ney.count_ngram_model(texts, 1, max_ngrams=1000, min_count=1)
+    plans = recorded_plans(spark, monkeypatch)
+    judged = judged_groups(spark, [texts], min_count=min_count, max_words=30, max_ngrams=100)
+    np.testing.assert_allclose(judged.perplexity, plain_perplexities(texts, min_count), rtol=1e-5)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert any("CoGroups" in plan for plan in joins) and not any(" text#" in plan for plan in joins)
+
+
+def test_a_model_keeps_its_size_bounds_and_stays_normalised(spark):
+    text, settings = prose(0, 5000).encode(), NgramSettings(min_count=1, max_ngrams=1000)
+    texts = table(spark, "language int, text binary", [(0, text)])
+    vocabulary, _ = kneser_ney.count_vocabulary(texts, 1, settings)
+    part, others = kneser_ney.count_vocabulary(texts, 1, NgramSettings(1, max_words=100))
+    assert 0 < len(part.keys) == len(vocabulary.keys) - others.count() <= 100
+
+    ids, _ = vocabulary.encode(split_words(pa.array([text])), np.zeros(1, int))
+    rows = table(spark, "ids binary", zip(ids.to_pylist()))
+    model, overflow = kneser_ney.count_ngram_model(rows, vocabulary.languages, settings)
     assert 0 < len(model.entries.hashes) <= 1000
-    symbols = np.arange(kneser_ney.END, len(model.unigrams))
+    symbols = np.arange(kneser_ney.END, model.languages.starts[-1])
     contexts = [0, *(older << 32 | newer for older in symbols[::9] for newer in symbols[::3])]
     joined = kneser_ney.HashArray.of(*overflow.toArrow().columns)
     sums = [model.probabilities(np.full_like(symbols, c), symbols, joined).sum() for c in contexts]
     np.testing.assert_allclose(sums, 1, rtol=1e-5)
 
 
+def test_the_filter_passes_every_stored_key_and_few_others(spark):
+    stored = spark.range(5000).selectExpr("xxhash64(id) AS key")
+    known = kneser_ney.KeyFilter.of(stored)
+    assert known.may_hold(stored.toArrow()["key"].to_numpy()).all()
+    assert known.may_hold(np.random.default_rng(0).integers(-(2**63), 2**63, 5000)).mean() < 0.03
+
+
+def test_more_languages_than_can_have_a_model_are_refused(odd_docs, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_LANGUAGES", 3)
+    with pytest.raises(ValueError, match="Only 2 languages"):
+        judge_quality(odd_docs)
+
+
+def test_extra_columns_come_through_unless_a_result_has_their_name(odd_docs):
+    extra = [name for name in CLASHING if name != "n_words"]
+    for row in judge_quality(odd_docs.where("n_chars < 999")).collect():
+        assert {row[name] for name in extra} == {"extra"} and row.n_words >= 0
+
+
 def test_noise_and_boilerplate_fall_outside_the_bands_and_prose_stays(spark):
     dice = random.Random(3)
     clean = [(prose(i, 120, lang), lang) for i in range(60) for lang in ("en", "de")]
@@ -118,9 +165,11 @@ def test_noise_and_boilerplate_fall_outside_the_bands_and_prose_stays(spark):
     assert judged.upper_band.nunique() == 2
 
 
-def test_word_lists_and_symbol_spam_fall_outside_the_default_bands(spark, small_dir):
-    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_word_lists_and_symbol_spam_fall_outside_the_default_bands(spark, small_dir, scale):
+    folder = Path(small_dir).with_name(scale)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
     judged = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id").toPandas()
     junk, clean = judged[judged.quality == 0], judged[judged.quality == 1]
     for mark in (" | ", "$$$"):
