@@ -163,7 +163,8 @@ def test_logging_or_reading_one_trial_opens_one_bucket_of_each_table(spark, tmp_
         log_trials(store, trials, "night", ["depth"], ["val_rmse"])
 
     def recording(stored, rows, *arguments):
-        scans.append((len(rows.inputFiles()), final_plan(rows).count("FileScan")))
+        stored_files = [file for file in rows.inputFiles() if store.path in file]
+        scans.append((len(stored_files), final_plan(rows).count("FileScan")))
         return deliver(stored, rows, *arguments)
 
     store, scans, deliver = RunStore(spark, tmp_path), [], StoredTable.deliver
@@ -172,7 +173,8 @@ def test_logging_or_reading_one_trial_opens_one_bucket_of_each_table(spark, tmp_
     monkeypatch.setattr(StoredTable, "deliver", recording)
     log(200, 201)
     log(200, 201)
-    assert scans == [(1, 1)] * 6
+    # Each of the six writes scans its own new rows, and one file of the store.
+    assert scans == [(1, 2)] * 6
     assert [read().count() for read in (store.runs, store.params, store.metrics)] == [201, 402, 201]
 
     state = store.state(store.newest_run("night", "trial_14")["run_id"])
