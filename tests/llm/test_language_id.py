@@ -83,9 +83,9 @@ def test_the_default_model_matches_counting_every_n_gram_of_a_corpus(spark, tiny
 def test_ties_go_to_the_first_language_and_an_empty_model_knows_none(spark):
     docs = table(spark, LABELLED, [("same", "b"), ("same", "a")])
     tied = identify_languages(docs, train_language_model(docs), keep=[])
-    assert tuples(tied) == [("a", 0.5, True)] * 2
+    assert tuples(tied) == [("a", 0.5, True, pytest.approx(1))] * 2
     ignorant = identify_languages(docs, train_language_model(docs.limit(0)), keep=[])
-    assert tuples(ignorant) == [("und", 0.0, False)] * 2
+    assert tuples(ignorant) == [("und", 0.0, False, 0.0)] * 2
 
 
 def test_a_model_too_large_to_broadcast_is_refused(odd_docs, monkeypatch):
