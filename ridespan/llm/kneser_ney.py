@@ -394,7 +394,9 @@ def count_ngram_model(
         levels = [union_by_name(summarised(wave, ORDER) for wave in counts)]
         for order in range(ORDER - 1, 0, -1):
             counts = levels[-1].where("role = 'shorter'").select("bucket", "packet")
-            levels.append(summarised(counts, order))
+            n_waves = _WAVES if order > 1 else 1
+            waves = [counts.where(F.col("bucket") % n_waves == wave) for wave in range(n_waves)]
+            levels.append(union_by_name(summarised(wave, order) for wave in waves))
         shares = (_shares(level, len(languages.n_unknown)) for level in levels)
         entries, overflow = _divide(union_by_name(map(_entries, shares)), settings.max_ngrams)
         held = HashArray.of(*entries.select("key", "value").toArrow().columns)
