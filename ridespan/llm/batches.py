@@ -59,6 +59,7 @@ def annotate(
     schema: str,
     describe: Callable[[pa.RecordBatch], Sequence[Any]],
     keep: Keep = None,
+    chunk_bytes: int = CHUNK_BYTES,
     **inputs: Column,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` computes chunk by chunk, with no shuffle.
@@ -76,7 +77,7 @@ def annotate(
     output = StructType(source.schema.fields[: len(kept)] + added.fields)
 
     def describe_all(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_bytes):
             columns = [pa.array(values, kind) for values, kind in zip(describe(chunk), types)]
             yield pa.record_batch(chunk.columns[: len(kept)] + columns, output.names)
 

@@ -39,8 +39,10 @@ END = b""
 
 _OTHER = 0
 _MAX_TOKEN_BYTES = 32
+# Each chunk goes through the whole lexicon once, so chunks are larger than usual.
+_CHUNK_BYTES = 2**22
 _COUNT_BUFFER_ROWS = 2**20
-_SCORED_TOKENS = 2**19
+_SCORED_TOKENS = 2**20
 _SUMS = "n_tokens bigint, n_known bigint, log_counts double, log_shares double"
 _ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
@@ -90,7 +92,7 @@ def _count_tokens(batches: Batches) -> Batches:
         return sums.rename_columns(names).to_batches(2**16)
 
     held = []
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _CHUNK_BYTES):
         tokens = _Tokens.of(chunk["text"])
         trains = np.repeat(chunk["trains"].to_numpy(False), np.diff(tokens.bounds))
         train_uses = np.bincount(tokens.positions[trains], minlength=len(tokens.distinct))
@@ -135,7 +137,7 @@ def _corrections(rows: DataFrame, other_words: DataFrame, other_mass: float) ->
 def _neural_scores(shared: Broadcast, texts: word_ids.Blobs, joined: pa.Table | None) -> np.ndarray:
     """The log10 probability of each text's ids."""
     ids, bounds = word_ids.from_blobs(texts)
-    model = shared.value.opened(ids, joined)
+    model = shared.value.opened(ids, joined)[0]
     n_slabs = len(ids) // _SCORED_TOKENS + 1
     slabs = (np.array_split(column, n_slabs) for column in model.examples(ids, bounds))
     scores = np.concatenate(list(map(model.log_probabilities, *slabs)))
@@ -182,7 +184,7 @@ def score_documents(
         lexicon = share(spark, _Lexicon.of(vocabulary.where(is_held)))
         schema, columns = f"{_SUMS}, {word_ids.id_schema('binary')}", [*carried.columns, "trains"]
         encode = partial(_encode_chunk, lexicon, other_mass)
-        encoded = annotate(carried.docs, schema, encode, columns)
+        encoded = annotate(carried.docs, schema, encode, columns, _CHUNK_BYTES)
         with_vectors = others.where(has_vectors) if n_listed > settings.max_words else None
         rows = tables.enter_context(word_ids.staged_ids(encoded, with_vectors))
         lexicon.destroy()

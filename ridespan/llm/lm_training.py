@@ -37,6 +37,7 @@ from ridespan.session import staged_briefly
 
 # One task averages so many pages from so many senders; more senders take further rounds.
 _MERGED_PAGES, _FAN_IN = 128, 128
+_SUBTRACTED_ROWS = 2**14
 _NUMBER = np.dtype("<f2")
 _CHANGES = "sender bigint, key bigint, votes binary, change binary"
 
@@ -57,7 +58,7 @@ class ScorerSettings:
     """How often the shards' models are averaged; each period has its own share of the shards."""
     shard_tokens: int = 2**21
     """The most tokens in a shard, on average. This bounds the pages that a task works on."""
-    max_words: int = 2**20
+    max_words: int = 2**21
     """The most words whose vectors are broadcast. Others are joined, and no score changes."""
     seed: int = 42
 
@@ -69,16 +70,27 @@ class PagedModel(NamedTuple):
     bounds: np.ndarray
     vectors: np.ndarray
 
-    def opened(self, ids: np.ndarray, joined: pa.Table | None) -> LogBilinear:
-        """The pages for these words, of which ``joined`` has those beyond the first."""
+    @classmethod
+    def of(cls, pages: DataFrame, tree: WordTree, n_held: int) -> PagedModel:
+        """Fetch the pages of so many groups, a partition at a time and straight into place."""
+        n_groups = min(n_held, math.ceil(tree.n_words / GROUP_WORDS))
+        bounds = tree.bounds(np.arange(TOP_PAGE, n_groups))
+        vectors, row = np.empty((bounds[-1], tree.width), _NUMBER), _row_type(tree)
+        for key, page in pages.where(F.col("key") < n_held).toLocalIterator(True):
+            vectors[bounds[key - TOP_PAGE] : bounds[key - TOP_PAGE + 1]] = np.frombuffer(page, row)
+        return cls(tree, bounds, vectors)
+
+    def opened(self, ids: np.ndarray, joined: pa.Table | None) -> tuple[LogBilinear, np.ndarray]:
+        """A model for these words, and its vectors as stored. ``joined`` has its later pages."""
         # Arrow keeps what a worker's earlier tasks have freed, and NumPy could not use that.
         pa.default_memory_pool().release_unused()
         pages = self.tree.pages_for(ids)
         held = pages[pages - TOP_PAGE < len(self.bounds) - 1] - TOP_PAGE
-        parts = [self.vectors.take(expand_ranges(self.bounds[held], np.diff(self.bounds)[held]), 0)]
+        stored = self.vectors.take(expand_ranges(self.bounds[held], np.diff(self.bounds)[held]), 0)
         if joined is not None:
-            parts.append(from_blobs(joined.sort_by("key")["vectors"], _row_type(self.tree))[0])
-        return LogBilinear(self.tree, pages, np.concatenate(parts))
+            later, _ = from_blobs(joined.sort_by("key")["vectors"], _row_type(self.tree))
+            stored = np.concatenate([stored, later])
+        return LogBilinear(self.tree, pages, stored), stored
 
 
 def _row_type(tree: WordTree) -> np.dtype:
@@ -110,9 +122,7 @@ def _hand_out(
 ) -> tuple[Broadcast, Overflow | None]:
     """A broadcast :class:`PagedModel` of at most ``max_words``, and the pages beyond it if any."""
     n_held = max_words // GROUP_WORDS
-    held = pages.where(F.col("key") < n_held).toArrow().sort_by("key")
-    vectors, bounds = from_blobs(held["vectors"], _row_type(tree))
-    shared = share(pages.sparkSession, PagedModel(tree, bounds, vectors))
+    shared = share(pages.sparkSession, PagedModel.of(pages, tree, n_held))
     if tree.n_words <= n_held * GROUP_WORDS:
         return shared, None
 
@@ -128,15 +138,16 @@ def _train_shard(
 ) -> pa.Table:
     """The change of each page after one pass over a shard, with a vote for each changed vector."""
     ids, bounds = from_blobs(shard.sort_by(DRAW)["ids"])
-    model, number = shared.value.opened(ids, joined), shard["shard"][0]
-    start, seed = model.table.astype(_NUMBER), [settings.seed, number.as_py()]
+    (model, stored), number = shared.value.opened(ids, joined), shard["shard"][0].as_py()
+    seed = [settings.seed, number]
     trainer = NoiseContrast(model, settings.n_noise, settings.learning_rate, seed)
     trainer.learn(*model.examples(ids, bounds), settings.batch_tokens)
 
-    change = np.subtract(model.table, start, out=start)
-    votes = change.view(np.uint16).any(axis=1).astype(ID)
+    votes, change = trainer.changed_rows().astype(ID), np.zeros_like(stored)
+    for rows in np.array_split(np.flatnonzero(votes), len(votes) // _SUBTRACTED_ROWS + 1):
+        change[rows] = model.table.take(rows, axis=0) - stored.take(rows, axis=0)
     blobs = {"votes": as_blobs(votes, model.bounds), "change": as_blobs(change, model.bounds)}
-    sender = pa.repeat(number.as_py() // settings.periods, len(model.pages))
+    sender = pa.repeat(number // settings.periods, len(model.pages))
     return pa.table({"sender": sender, "key": model.pages, **blobs})
 
 

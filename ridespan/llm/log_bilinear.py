@@ -12,7 +12,7 @@ vectors of a group form a *page*, and a task needs only the pages on the paths o
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,9 +25,12 @@ GROUP_WORDS, GROUP_BRANCHES = 32, 64
 TOP_PAGE = -1
 
 _INITIAL_SCALE = 0.1
-_CACHED_ROWS = 2**11
+_CACHED_ROWS = 2**10
+_SAFE_EXPONENT = 60
 _NOISE_LOTS = 256
-_SETTLING_SHARE = 0.25
+_SETTLING_SHARE = 1 / 3
+# Neighbours share most of their context, so examples are shuffled in runs of this many.
+_RUN = 8
 
 
 class WordTree(NamedTuple):
@@ -85,6 +88,10 @@ class LogBilinear:
         parents, branches = np.divmod(pages - 1, GROUP_BRANCHES)
         self._parents = np.searchsorted(pages, parents)
         self._branch_rows = (self.first_rivals + self._n_words)[self._parents] + branches
+        self.first_group = self.table[self.first_rivals[1] : self.bounds[2]]
+        while (pages > GROUP_BRANCHES).any():
+            pages = np.where(pages > GROUP_BRANCHES, (pages - 1) // GROUP_BRANCHES, pages)
+        self._first_branches = GROUP_WORDS + pages - 1
 
     def examples(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the word ids of the texts ``bounds[i]:bounds[i + 1]``, their histories and rows."""
@@ -102,32 +109,60 @@ class LogBilinear:
         predicted[:, -1] = 1
         return joined, predicted
 
-    def choices(self, words: np.ndarray) -> list[np.ndarray]:
-        """All choices that lead to the words: for which, in which page, and the row to choose."""
+    def first_choices(self, words: np.ndarray) -> np.ndarray:
+        """For each word, which of the ``first_group`` leads to it."""
         pages = self._page_of[words]
-        levels = [(np.arange(len(words)), pages, words + self._n_words[pages])]
-        while len(below := np.flatnonzero(self._parents[pages])):
-            chosen, pages = self._branch_rows[pages[below]], self._parents[pages[below]]
-            levels.append((levels[-1][0][below], pages, chosen))
-        return [np.concatenate(column) for column in zip(*levels)]
+        return np.where(pages == 1, words - self.bounds[1], self._first_branches[pages])
+
+    def later_choices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The other choices, from the last upwards: for which words, in which page, which row."""
+        choosers = np.flatnonzero(words >= self.bounds[2])
+        pages = self._page_of[words[choosers]]
+        chosen = words[choosers] + self._n_words[pages]
+        while len(choosers):
+            yield choosers, pages, chosen
+            below = np.flatnonzero(self._parents[pages] > 1)
+            choosers, pages = choosers[below], pages[below]
+            chosen, pages = self._branch_rows[pages], self._parents[pages]
 
     def log_probabilities(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's normalised probability after its history."""
-        slabs = np.array_split(histories, len(words) // _CACHED_ROWS + 1)
-        predicted = np.concatenate([self.predict(slab)[1] for slab in slabs])
-        choosers, pages, chosen = self.choices(words)
-        order = np.argsort(pages.astype(np.min_scalar_type(len(self.pages))), kind="stable")
-        choosers, pages, chosen = choosers[order], pages[order], chosen[order]
-        cuts = np.union1d(run_starts(pages), np.arange(0, len(pages), _CACHED_ROWS))
-        firsts, n_rivals = self.first_rivals[pages[cuts]].tolist(), self.n_rivals[pages[cuts]]
-
-        results, columns = np.empty(len(pages), np.float32), np.arange(_CACHED_ROWS)
-        for (start, stop), first, size in zip(pairwise([*cuts, len(pages)]), firsts, n_rivals):
-            scores = self.table[first : first + size] @ _rows_at(predicted, choosers[start:stop]).T
-            scores -= scores.max(axis=0)
-            own = scores[chosen[start:stop] - first, columns[: stop - start]]
-            results[start:stop] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return np.bincount(choosers, results)
+        results = np.empty(len(words))
+        predicted = np.empty((len(words), self.tree.width), np.float32)
+        for at in range(0, len(words), _CACHED_ROWS):
+            own = slice(at, at + _CACHED_ROWS)
+            predicted[own] = self.predict(histories[own])[1]
+            scores = predicted[own] @ self.first_group.T
+            results[own] = _log_softmax_at(scores, self.first_choices(words[own]))
+        for choosers, pages, chosen in self.later_choices(words):
+            order = np.argsort(pages.astype(np.min_scalar_type(len(self.pages))), kind="stable")
+            choosers, pages, chosen = choosers[order], pages[order], chosen[order]
+            results[choosers] += self._score_by_page(predicted, choosers, pages, chosen)
+        return results
+
+    def _score_by_page(
+        self, predicted: np.ndarray, choosers: np.ndarray, pages: np.ndarray, chosen: np.ndarray
+    ) -> np.ndarray:
+        """Choices in page order: a product per page, and one softmax for many pages of one size."""
+        firsts, sizes, results = self.first_rivals[pages], self.n_rivals[pages], []
+        cuts = np.union1d(run_starts(sizes), np.arange(0, len(pages), _CACHED_ROWS)).tolist()
+        for own in map(slice, cuts, [*cuts[1:], None]):
+            vectors, size = _rows_at(predicted, choosers[own]), int(sizes[own.start])
+            scores, runs = np.empty((len(vectors), size), np.float32), run_starts(pages[own])
+            spans = pairwise([*runs.tolist(), None])
+            for first, (start, stop) in zip(firsts[own][runs].tolist(), spans):
+                vectors[start:stop].dot(self.table[first : first + size].T, scores[start:stop])
+            results.append(_log_softmax_at(scores, chosen[own] - firsts[own]))
+        return np.concatenate(results)
+
+
+def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of one column in each row of scores, which are overwritten."""
+    own = np.arange(len(scores)), chosen
+    if max(scores.max(), -scores[own].min()) > _SAFE_EXPONENT:
+        scores -= scores.max(axis=1, keepdims=True)
+    weights = np.exp(scores, out=scores)
+    return np.log(weights[own] / (weights @ np.ones(scores.shape[1], np.float32)).astype(float))
 
 
 class NoiseContrast:
@@ -144,6 +179,10 @@ class NoiseContrast:
         self._log_noise = np.zeros(len(model.table), np.float32)
         self._deal_lots()
 
+    def changed_rows(self) -> np.ndarray:
+        """Which rows of the table have been moved so far."""
+        return self._squares > 1
+
     def _deal_lots(self) -> None:
         """Share each group's lots of noise among its rivals: one each, the rest by their biases."""
         model, sizes = self._model, self._model.n_rivals[1:]
@@ -157,26 +196,30 @@ class NoiseContrast:
 
     def learn(self, histories: np.ndarray, words: np.ndarray, batch_size: int) -> None:
         """Take every example once, in random order. The last steps shrink, so the model settles."""
-        n_steps = math.ceil(len(words) / batch_size)
-        for step, batch in enumerate(np.array_split(self._random.permutation(len(words)), n_steps)):
-            rate = self._rate * min(1, (1 - step / n_steps) / _SETTLING_SHARE)
+        runs = self._random.permutation(np.arange(0, len(words), _RUN))
+        order, n_steps = runs[:, None] + np.arange(_RUN), math.ceil(len(words) / batch_size)
+        for step, batch in enumerate(np.array_split(order[order < len(words)], n_steps)):
+            rate = self._rate * min(1, (1 - step / n_steps) / _SETTLING_SHARE) ** 2
             self._step(_rows_at(histories, batch), words[batch], rate)
 
     def _step(self, histories: np.ndarray, words: np.ndarray, rate: float) -> None:
         model = self._model
         joined, predicted = model.predict(histories)
-        choosers, pages, chosen = model.choices(words)
+        first = model.first_rivals[1] + model.first_choices(words)
+        levels = (np.arange(len(words)), np.ones_like(words), first), *model.later_choices(words)
+        choosers, pages, chosen = map(np.concatenate, zip(*levels))
         candidates = np.vstack([chosen, self._noise(pages)])
         predicted, vectors = _rows_at(predicted, choosers), _rows_at(model.table, candidates)
         logits = np.einsum("cbd,bd->cb", vectors, predicted) - self._log_noise[candidates]
         errors = -0.5 - 0.5 * np.tanh(0.5 * logits)
         errors[0] += 1
 
-        back = _sum_rows(choosers, np.einsum("cb,cbd->bd", errors, vectors), len(words))
+        back, later = np.split(np.einsum("cb,cbd->bd", errors, vectors), [len(words)])
+        _add_rows(back, choosers[len(words) :], later)
         back[:, -1] = 0
+        self._update(candidates, np.einsum("cb,bd->cbd", errors, predicted, out=vectors), rate)
         self._update(histories, back @ model.mixer.T, rate)
-        self._update(1 + np.arange(len(model.mixer)), joined.T @ back, rate)
-        self._update(candidates, np.einsum("cb,bd->cbd", errors, predicted), rate)
+        self._move(1 + np.arange(len(model.mixer)), joined.T @ back, rate)
 
     def _noise(self, pages: np.ndarray) -> np.ndarray:
         """One row from each equal slice of the lots: the same expectation, with less variance."""
@@ -186,14 +229,16 @@ class NoiseContrast:
 
     def _update(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
         """Move rows of the table along the sums of their gradients."""
-        table, rows = self._model.table, rows.ravel().astype(np.intp)
+        rows, gradients = rows.ravel().astype(np.intp), gradients.reshape(rows.size, -1)
         # One use of each row wins its slot, which finds the distinct rows without a sort.
         uses = self._slots[rows] = np.arange(len(rows), dtype=np.int32)
-        distinct = rows[self._slots[rows] == uses]
-        self._slots[distinct] = uses[: len(distinct)]
-        gradient = _sum_rows(self._slots[rows].astype(np.intp), gradients, len(distinct))
+        winners = self._slots[rows]
+        won, lost = np.flatnonzero(winners == uses), np.flatnonzero(winners != uses)
+        _add_rows(gradients, winners[lost].astype(np.intp), _rows_at(gradients, lost))
+        self._move(rows[won], _rows_at(gradients, won), rate)
 
-        width = table.shape[1]
+    def _move(self, distinct: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        table, width = self._model.table, gradient.shape[1]
         squares = self._squares[distinct] + np.einsum("rd,rd->r", gradient, gradient) / width
         self._squares[distinct] = squares
         moved = np.einsum("r,rd->rd", rate / np.sqrt(squares), gradient)
@@ -207,11 +252,8 @@ def _rows_at(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return table.take(rows, axis=0, mode="clip")
 
 
-def _sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sum of each group's rows. As complex numbers, two columns go at once."""
-    rows = rows.reshape(len(groups), -1)
-    totals = np.zeros((n_groups, rows.shape[1]), np.float32)
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows into ``totals`` at these places. As complex numbers, two columns go at once."""
     kind = np.float32 if rows.shape[1] % 2 else np.complex64
     for total, column in zip(totals.view(kind).T, rows.view(kind).T):
-        np.add.at(total, groups, column)
-    return totals
+        np.add.at(total, places, column)

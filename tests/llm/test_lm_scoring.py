@@ -127,12 +127,21 @@ def test_layout_broadcast_size_and_lost_tasks_change_no_score(spark, small_dir,
     settings, train_shard = ScorerSettings(shard_tokens=2**15), lm_training._train_shard
     first = scored(2, settings)
     assert perplexity(first, "score") < 0.9 * perplexity(first, "base_score")
-    with monkeypatch.context() as patch:
-        patch.setattr(lm_training, "_train_shard", fails_once)
-        np.testing.assert_allclose(scored(32, replace(settings, max_words=500)), first, rtol=1e-6)
-
-    monkeypatch.setattr(lm_training, "_FAN_IN", 2)
-    np.testing.assert_allclose(scored(2, settings), first, rtol=1e-3)
+    monkeypatch.setattr(lm_training, "_train_shard", fails_once)
+    np.testing.assert_allclose(scored(32, replace(settings, max_words=500)), first, rtol=1e-6)
+
+
+@pytest.mark.parametrize("fan_in", [2, 128])
+def test_a_vector_gets_the_mean_change_of_the_shards_that_met_it(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(lm_training, "_FAN_IN", fan_in)
+    dice = np.random.default_rng(0)
+    votes = dice.integers(2, size=(7, 3, 4), dtype=np.int32)
+    changes = (dice.random((7, 3, 4, 2)) * votes[..., None]).astype(np.float16)
+    rows = [(*at, votes[at].tobytes(), changes[at].tobytes()) for at in np.ndindex(7, 3)]
+    merged = lm_training._averaged(table(spark, lm_training._CHANGES, rows), WordTree(2, 1, 2), 7)
+    found = np.frombuffer(b"".join(row[-1] for row in tuples(merged)), np.float16)
+    means = changes.sum(axis=0, dtype=float) / np.maximum(votes.sum(axis=0), 1)[..., None]
+    np.testing.assert_allclose(found, means.ravel(), atol=1e-3)
 
 
 def test_extra_columns_come_through_unless_a_result_has_their_name(odd_docs):
