@@ -9,27 +9,27 @@ findings, under a digest of the text, and the last pass joins them back and cuts
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridespan.llm.arrays import merge_ranges
+from ridespan.llm.arrays import expand_ranges, merge_ranges, run_starts
 from ridespan.llm.batches import annotate, share
-from ridespan.llm.documents import Carried, Keep, text_bytes, with_total_before
-from ridespan.llm.suffix_automaton import ROOT, SuffixAutomaton
-from ridespan.llm.words import NOT_ALPHANUMERIC, split_words, without_spans
+from ridespan.llm.documents import Carried, Keep, text_bytes, whole_text, with_total_before
+from ridespan.llm.suffix_automaton import SuffixAutomaton, build_automaton
+from ridespan.llm.words import NOT_ALPHANUMERIC, positions_in, split_words, without_spans
 from ridespan.operators.columns import union_by_name
-from ridespan.operators.joins import join_lookup, row_bytes, table_bytes
+from ridespan.operators.joins import join_lookup, row_bytes
 from ridespan.session import staged
 
-# An automaton takes about a hundred bytes of a task's memory per byte of item text.
-MAX_AUTOMATON_TEXT = 2 * 2**20
+# An automaton and its windows take about nine bytes of a task's memory per byte of item text.
+MAX_AUTOMATON_TEXT = 24 * 2**20
+# They grow with the number of words, so a word counts as at least this many bytes.
+_WORD_BYTES = 6
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
 
 _FOUND = {
     "n_words": "bigint",
@@ -43,54 +43,87 @@ _MERGED = ("longest_match", "item_ids", "spans")
 
 
 class _ItemIndex:
-    """The automaton of some items, with each window marked at the state that stands for it."""
+    """The automaton of some items, with each window marked at the state that stands for it.
+
+    A window is a run of an item's words that reaches a limit. Windows are numbered by state and
+    width, and each names the longest other window that is a suffix of it.
+    """
 
     def __init__(self, items: pa.Table, max_words: int, max_coverage: float) -> None:
-        words = split_words(items["text"], NOT_ALPHANUMERIC, lower=True)
-        self.vocabulary, symbols = words.distinct()
-        sequences = [part.tolist() for part in np.split(symbols, words.bounds[1:])[:-1]]
-        self._automaton = automaton = SuffixAutomaton(sequences)
-
-        windows = defaultdict(list)
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            width = min(max_words, math.ceil(max_coverage * len(sequence)))
-            for state, length in set(automaton.matches(sequence, width)):
-                if length == width:
-                    windows[state, width].append(item_id)
-        self._items = dict(windows)
-
-        # Per state, the windows that are suffixes of its longest run: at most one of each width.
-        self._windows = [()] * len(automaton.depth)
-        for window in self._items:
-            self._windows[window[0]] += (window,)
-        for state in np.argsort(automaton.depth).tolist():
-            if state != ROOT:
-                self._windows[state] += self._windows[automaton.link[state]]
-
-    def search(self, symbols: list[int]) -> tuple[int, np.ndarray, set[str]]:
-        """The longest match, the first and last word of each window found, and their items."""
-        longest, hits, found = 0, [], set()
-        windows = self._windows
-        for position, (state, length) in enumerate(self._automaton.matches(symbols)):
-            if length > longest:
-                longest = length
-            for window in windows[state]:
-                if window[1] <= length:
-                    hits.append((position - window[1] + 1, position))
-                    found.add(window)
-        item_ids = {item_id for window in found for item_id in self._items[window]}
-        return longest, np.array(hits, np.int64).reshape(-1, 2), item_ids
+        self.vocabulary, symbols, bounds = _numbered_words(items["text"])
+        self._automaton, prefixes = build_automaton(symbols, bounds)
+        self._item_ids = items["item_id"].combine_chunks()
+        limits = np.minimum(max_words, np.ceil(max_coverage * np.diff(bounds))).astype(np.int32)
+        states, widths, self._owners = _item_windows(self._automaton, prefixes, bounds, limits)
+        firsts = run_starts(states, widths)
+        self._owner_bounds = np.append(firsts, len(states)).astype(np.int32)
+        states, self._widths = states[firsts], widths[firsts]
+
+        widest = np.full(len(self._automaton.link), -1, np.int32)
+        np.maximum.at(widest, states, np.arange(len(states), dtype=np.int32))
+        self._longest = widest[self._automaton.first_marked(widest >= 0)]
+        self._shorter = self._longest[self._automaton.link[states]]
+        narrower = np.flatnonzero(states[1:] == states[:-1])
+        self._shorter[narrower + 1] = narrower
+
+    def search(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At each word, the length of the longest match and the longest window in it, or -1."""
+        states, lengths = self._automaton.matches(symbols, bounds)
+        windows = self._longest[states]
+        places = np.flatnonzero(windows >= 0)
+        while len(places := places[self._widths[windows[places]] > lengths[places]]):
+            windows[places] = self._shorter[windows[places]]
+            places = places[windows[places] >= 0]
+        return lengths, windows
+
+    def hits(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, set[str]]:
+        """From one text's windows, the first and the last word of each, and all their items."""
+        lasts = np.flatnonzero(windows >= 0)
+        found, item_ids = windows[lasts], set()
+        while len(found):
+            found = np.unique(found)
+            starts, stops = self._owner_bounds[found], self._owner_bounds[found + 1]
+            owners = np.unique(self._owners[expand_ranges(starts, stops - starts)])
+            item_ids.update(self._item_ids.take(owners).to_pylist())
+            found = self._shorter[found]
+            found = found[found >= 0]
+        return lasts - self._widths[windows[lasts]] + 1, lasts, item_ids
+
+
+def _numbered_words(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the number of every word among them, and the bounds of the texts."""
+    words = split_words(texts, NOT_ALPHANUMERIC, lower=True)
+    vocabulary, symbols = words.distinct()
+    return vocabulary, symbols.astype(np.int32), words.bounds
+
+
+def _item_windows(
+    automaton: SuffixAutomaton, prefixes: np.ndarray, bounds: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Three lines: the state, the width and the item of every window, sorted and distinct."""
+    parts = [np.empty((3, 0), np.int32)]
+    for width in np.unique(limits[limits > 0]):
+        items = np.flatnonzero(limits == width)
+        first_ends = bounds[items] + width - 1
+        n_windows = bounds[items + 1] - first_ends
+        states = automaton.shortened(prefixes[expand_ranges(first_ends, n_windows)], width)
+        lines = states, np.full_like(states, width), np.repeat(items, n_windows)
+        parts.append(np.array(lines, np.int32))
+    windows = np.hstack(parts)
+    windows = windows[:, np.lexsort(windows[::-1])]
+    return windows[:, run_starts(*windows)]
 
 
 def _item_groups(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
     """All items, in groups that exceed ``max_bytes`` by less than one item."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), text_bytes().alias("text"))
-    n_bytes = table_bytes(items)
+    size = F.greatest(row_bytes(items), F.regexp_count(whole_text(), F.lit(_WORD)) * _WORD_BYTES)
+    n_bytes = items.agg(F.sum(size)).first()[0] or 0
     if n_bytes <= max_bytes:
         yield items.toArrow()
         return
-    placed = staged(with_total_before(items, ["item_id", "text"], row_bytes(items), "offset"))
+    placed = staged(with_total_before(items, ["item_id", "text"], size, "offset"))
     for start in range(0, n_bytes, max_bytes):
         yield placed.where(F.col("offset").between(start, start + max_bytes - 1)).toArrow()
 
@@ -98,10 +131,12 @@ def _item_groups(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
 def _search_chunk(index: _ItemIndex, chunk: pa.RecordBatch) -> Iterator[tuple]:
     """The ``_FOUND`` values of each document, merged with those from earlier groups of items."""
     words = split_words(chunk["text"], NOT_ALPHANUMERIC, lower=True)
-    symbols = pc.index_in(words.strings, index.vocabulary).fill_null(-1).to_numpy()
+    distinct, positions = words.distinct()
+    symbols = positions_in(index.vocabulary, distinct)[positions]
+    lengths, windows = index.search(symbols, words.bounds)
     for row, first, stop in zip(chunk.to_pylist(), words.bounds, words.bounds[1:]):
-        longest, hits, item_ids = index.search(symbols[first:stop].tolist())
-        longest = max(longest, row["longest_match"] or 0)
+        firsts, lasts, item_ids = index.hits(windows[first:stop])
+        longest = int(lengths[first:stop].max(initial=row["longest_match"] or 0))
         item_ids = sorted(item_ids.union(row["item_ids"] or ()))
         if not item_ids:
             yield stop - first, 0, longest, [], [], row["text"]
@@ -110,8 +145,8 @@ def _search_chunk(index: _ItemIndex, chunk: pa.RecordBatch) -> Iterator[tuple]:
         word_ends = word_starts + words.lengths[first:stop]
         earlier = row["spans"] or ()
         starts, ends = merge_ranges(
-            np.array([*word_starts[hits[:, 0]], *(span["start"] for span in earlier)]),
-            np.array([*word_ends[hits[:, 1]], *(span["end"] for span in earlier)]),
+            np.array([*word_starts[firsts], *(span["start"] for span in earlier)]),
+            np.array([*word_ends[lasts], *(span["end"] for span in earlier)]),
         )
         n_hit = (np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts)).sum()
         clean_text = without_spans(row["text"], starts, ends)

@@ -1,72 +1,176 @@
-"""A generalised suffix automaton: it accepts every run of symbols found in any given sequence."""
+"""A generalised suffix automaton: it accepts every run of symbols found in any given sequence.
+
+Symbols are integers from 0, and sequence ``i`` is ``symbols[bounds[i]:bounds[i + 1]]``. States and
+moves lie in flat arrays, so that millions of them can be broadcast and held by every task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from bisect import bisect_left, insort
+
+import numpy as np
+
+from ridespan.llm.arrays import expand_ranges, find_sorted
 
+# No move leads to the root, so it also stands for a move that does not exist.
 ROOT = 0
+# A move is one integer, with its symbol above these bits and its target within them.
+_BITS = 32
+_TARGET = 2**_BITS - 1
+_NO_MOVE, _SEVERAL_MOVES = -1, -2
 
 
 class SuffixAutomaton:
     """A state stands for the runs that end at the same places.
 
     They are the suffixes of its longest run, of ``depth[state]`` symbols, that are longer than
-    those of ``link[state]``.
+    those of ``link[state]``. Its moves are ``moves[offsets[state]:offsets[state + 1]]``, sorted.
     """
 
-    def __init__(self, sequences: Iterable[Sequence[int]]) -> None:
-        self.moves: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.depth = [0]
-        for sequence in sequences:
-            state = ROOT
-            for symbol in sequence:
-                state = self._extend(state, symbol)
+    def __init__(
+        self, link: np.ndarray, depth: np.ndarray, offsets: np.ndarray, moves: np.ndarray
+    ) -> None:
+        self.link, self.depth = link, depth
+        self._offsets, self._moves = offsets, moves
+        # Where one symbol and where two lead from the root, which settles most words of a text.
+        symbols, states = np.divmod(moves[: offsets[1]], 2**_BITS)
+        self._after_one = np.full(symbols.max(initial=0) + 2, ROOT, np.int32)
+        self._after_one[symbols] = states
+        n_moves = offsets[states + 1] - offsets[states]
+        seconds = moves[expand_ranges(offsets[states], n_moves)]
+        self._pairs = np.repeat(symbols, n_moves) << _BITS | seconds >> _BITS
+        self._after_two = (seconds & _TARGET).astype(np.int32)
 
-    def matches(self, symbols: Iterable[int], limit: int = 0) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and length of the longest known run that ends there.
+    def matches(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At each symbol, the state and the length of the longest known run that ends there.
 
-        With a ``limit``, runs longer than that are not considered.
+        No run crosses a bound, and the symbol -1 matches nothing.
         """
-        moves, link, depth = self.moves, self.link, self.depth
-        state = length = 0
-        for symbol in symbols:
-            while state != ROOT and symbol not in moves[state]:
+        symbols = np.asarray(symbols, np.int64)
+        states = self._after_one[np.minimum(symbols, len(self._after_one) - 1)]
+        lengths = (states != ROOT).astype(np.int32)
+        follows = np.zeros(len(symbols) + 1, bool)
+        follows[1:-1] = lengths[:-1] & lengths[1:]
+        follows[bounds] = False
+        places = np.flatnonzero(follows)
+        pairs = find_sorted(self._pairs, symbols[places - 1] << _BITS | symbols[places])
+        places, pairs = places[pairs >= 0], pairs[pairs >= 0]
+        states[places], lengths[places] = self._after_two[pairs], 2
+        self._walk(*map(memoryview, (places[1:][np.diff(places) == 1], symbols, states, lengths)))
+        return states, lengths
+
+    def first_marked(self, marked: np.ndarray) -> np.ndarray:
+        """For each state, the first marked one along its links, itself included, or the root."""
+        nearest = np.where(marked, np.arange(len(marked), dtype=np.int32), self.link)
+        nearest[ROOT] = ROOT
+        while not np.array_equal(further := nearest[nearest], nearest):
+            nearest = further
+        return nearest
+
+    def shortened(self, states: np.ndarray, length: int) -> np.ndarray:
+        """The states of the last ``length`` symbols of runs in the given states."""
+        return self.first_marked(self.depth[self.link] < length)[states]
+
+    def _walk(
+        self, places: memoryview, symbols: memoryview, states: memoryview, lengths: memoryview
+    ) -> None:
+        """Step on from the match before each place, at which a known pair of symbols ends."""
+        offsets, moves = memoryview(self._offsets), memoryview(self._moves)
+        link, depth = memoryview(self.link), memoryview(self.depth)
+        for place in places:
+            state, length, symbol = states[place - 1], lengths[place - 1], symbols[place]
+            while True:
+                stop = offsets[state + 1]
+                at = bisect_left(moves, symbol << _BITS, offsets[state], stop)
+                if at < stop and moves[at] >> _BITS == symbol:
+                    break
                 state = link[state]
                 length = depth[state]
-            if symbol in moves[state]:
-                state, length = moves[state][symbol], length + 1
-            if 0 < limit < length:
-                length = limit
-                if depth[link[state]] >= limit:
-                    state = link[state]
-            yield state, length
-
-    def _add_state(self, depth: int, link: int, moves: dict[int, int]) -> int:
-        self.depth.append(depth)
-        self.link.append(link)
-        self.moves.append(moves)
-        return len(self.depth) - 1
-
-    def _extend(self, last: int, symbol: int) -> int:
-        if symbol in self.moves[last]:
+            states[place], lengths[place] = moves[at] & _TARGET, length + 1
+
+
+class _Builder:
+    """The on-line construction (Blumer et al., 1985).
+
+    Most states of natural text have a single move, so only the others get an array of their own.
+    """
+
+    def __init__(self) -> None:
+        self._link, self._depth = array("i", [-1]), array("i", [0])
+        self._only_move = array("q", [_NO_MOVE])
+        self._moves: dict[int, array] = {}
+
+    def extend(self, last: int, symbol: int) -> int:
+        """The state of a sequence after one more symbol, given its state so far."""
+        if self._follow(last, symbol) != ROOT:
             return self._exact_successor(last, symbol)
-        added = self._add_state(self.depth[last] + 1, ROOT, {})
-        while last >= 0 and symbol not in self.moves[last]:
-            self.moves[last][symbol] = added
-            last = self.link[last]
+        added = self._add_state(self._depth[last] + 1, ROOT, _NO_MOVE)
+        while last >= 0 and self._follow(last, symbol) == ROOT:
+            self._add_move(last, symbol << _BITS | added)
+            last = self._link[last]
         if last >= 0:
-            self.link[added] = self._exact_successor(last, symbol)
+            self._link[added] = self._exact_successor(last, symbol)
         return added
 
+    def finish(self) -> SuffixAutomaton:
+        """The automaton, with the moves of all states end to end. This uses the builder up."""
+        only_move = np.asarray(self._only_move)
+        n_moves = (only_move >= 0).astype(np.int32)
+        n_moves[list(self._moves)] = list(map(len, self._moves.values()))
+        moves = np.repeat(only_move, n_moves)
+        several = b"".join(self._moves.pop(state).tobytes() for state in sorted(self._moves))
+        moves[moves == _SEVERAL_MOVES] = np.frombuffer(several, np.int64)
+        offsets = np.concatenate([[0], np.cumsum(n_moves, dtype=np.int32)], dtype=np.int32)
+        return SuffixAutomaton(np.asarray(self._link), np.asarray(self._depth), offsets, moves)
+
+    def _add_state(self, depth: int, link: int, only_move: int) -> int:
+        self._depth.append(depth)
+        self._link.append(link)
+        self._only_move.append(only_move)
+        return len(self._depth) - 1
+
+    def _follow(self, state: int, symbol: int) -> int:
+        move = self._only_move[state]
+        if move == _SEVERAL_MOVES:
+            moves = self._moves[state]
+            move = moves[bisect_left(moves, symbol << _BITS, 0, len(moves) - 1)]
+        return move & _TARGET if move >> _BITS == symbol else ROOT
+
+    def _add_move(self, state: int, move: int) -> None:
+        earlier = self._only_move[state]
+        self._only_move[state] = move if earlier == _NO_MOVE else _SEVERAL_MOVES
+        if earlier == _SEVERAL_MOVES:
+            insort(self._moves[state], move)
+        elif earlier != _NO_MOVE:
+            self._moves[state] = array("q", sorted([earlier, move]))
+
+    def _redirect(self, state: int, symbol: int, target: int) -> None:
+        if moves := self._moves.get(state):
+            moves[bisect_left(moves, symbol << _BITS)] = symbol << _BITS | target
+        else:
+            self._only_move[state] = symbol << _BITS | target
+
     def _exact_successor(self, state: int, symbol: int) -> int:
         """The state whose longest run is that of ``state`` plus the symbol; split off if needed."""
-        target = self.moves[state][symbol]
-        if self.depth[target] == self.depth[state] + 1:
+        target, depth = self._follow(state, symbol), self._depth[state] + 1
+        if self._depth[target] == depth:
             return target
-        clone = self._add_state(self.depth[state] + 1, self.link[target], dict(self.moves[target]))
-        self.link[target] = clone
-        while state >= 0 and self.moves[state].get(symbol) == target:
-            self.moves[state][symbol] = clone
-            state = self.link[state]
+        clone = self._add_state(depth, self._link[target], self._only_move[target])
+        if target in self._moves:
+            self._moves[clone] = self._moves[target][:]
+        self._link[target] = clone
+        while state >= 0 and self._follow(state, symbol) == target:
+            self._redirect(state, symbol, clone)
+            state = self._link[state]
         return clone
+
+
+def build_automaton(symbols: np.ndarray, bounds: np.ndarray) -> tuple[SuffixAutomaton, np.ndarray]:
+    """The automaton of some sequences, and at each symbol the state of its sequence up to there."""
+    builder, states = _Builder(), array("i")
+    for start, stop in zip(bounds, bounds[1:]):
+        state = ROOT
+        for symbol in memoryview(symbols[start:stop]):
+            states.append(state := builder.extend(state, symbol))
+    return builder.finish(), np.asarray(states)

@@ -1,5 +1,8 @@
+import pickle
 import random
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 
 from ridespan.llm import decontamination, queries
 from ridespan.llm.decontamination import decontaminate
-from ridespan.llm.suffix_automaton import SuffixAutomaton
+from ridespan.llm.suffix_automaton import build_automaton
 from ridespan.operators import joins
 from ridespan.session import staged
 from tests.helpers import final_plan, table, tuples
@@ -18,13 +21,64 @@ DOCS, ITEMS = "doc_id bigint, text string", "item_id string, text string"
 SEQUENCE = st.text("abc", max_size=12)
 
 
+def numbered(sequences):
+    """The letters of several sequences as symbols, and the bounds between the sequences."""
+    symbols = np.array([ord(letter) for letter in "".join(sequences)], np.int64)
+    return symbols, np.cumsum([0, *map(len, sequences)])
+
+
+def index_of(items, max_words, max_coverage):
+    ids = pa.array([item_id for item_id, _ in items], pa.string())
+    texts = pa.array([text.encode() for _, text in items], pa.binary())
+    listed = pa.table({"item_id": ids, "text": texts})
+    return decontamination._ItemIndex(listed, max_words, max_coverage)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(SEQUENCE, max_size=4), st.lists(st.text("abcd", max_size=25), max_size=3))
+def test_the_automaton_tracks_the_longest_match_within_each_text(items, texts):
+    def longest(text, end):
+        known = (n for n in range(1, end + 1) if any(text[end - n : end] in item for item in items))
+        return max(known, default=0)
+
+    _, lengths = build_automaton(*numbered(items))[0].matches(*numbered(texts))
+    assert lengths.tolist() == [longest(text, at + 1) for text in texts for at in range(len(text))]
+
+
 @settings(deadline=None, database=None)
-@given(st.lists(SEQUENCE, max_size=4), st.text("abcd", max_size=25), st.integers(0, 4))
-def test_the_automaton_tracks_the_longest_match(items, text, limit):
-    found = [length for _, length in SuffixAutomaton(items).matches(text, limit)]
-    for end, length in enumerate(found, start=1):
-        known = [n for n in range(1, end + 1) if any(text[end - n : end] in item for item in items)]
-        assert length == min(max(known, default=0), limit or end)
+@given(st.lists(SEQUENCE, max_size=4), st.integers(1, 4))
+def test_a_shortened_prefix_has_the_state_of_its_last_symbols(items, limit):
+    automaton, prefixes = build_automaton(*numbered(items))
+    ends = [item[: at + 1][-limit:] for item in items for at in range(len(item))]
+    symbols, bounds = numbered(ends)
+    states, _ = automaton.matches(symbols, bounds)
+    assert automaton.shortened(prefixes, limit).tolist() == states[bounds[1:] - 1].tolist()
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.lists(st.text("ab", max_size=9), max_size=6),
+    st.text("abc", max_size=30),
+    st.integers(1, 6),
+    st.sampled_from([0.3, 0.6, 1.0]),
+)
+def test_windows_inside_other_windows_are_all_found(sequences, letters, max_words, max_coverage):
+    items = [(str(at), " ".join(sequence)) for at, sequence in enumerate(sequences)]
+    index = index_of(items, max_words, max_coverage)
+    numbers = {word.decode(): at for at, word in enumerate(index.vocabulary.to_pylist())}
+    symbols = np.array([numbers.get(letter, -1) for letter in letters], np.int64)
+    firsts, lasts, item_ids = index.hits(index.search(symbols, np.array([0, len(letters)]))[1])
+    _, hit, ids = overlap(" ".join(letters), items, max_words, max_coverage)
+    assert {at for first, last in zip(firsts, lasts) for at in range(first, last + 1)} == set(hit)
+    assert sorted(item_ids) == ids
+
+
+def test_the_index_takes_under_ten_bytes_per_byte_of_items():
+    dice, words = random.Random(2), [f"w{rank:04}" for rank in range(5000)]
+    weights = np.cumsum(1 / np.arange(1, len(words) + 1)).tolist()
+    texts = (" ".join(dice.choices(words, cum_weights=weights, k=60)) for _ in range(999))
+    items = [(str(at), text) for at, text in enumerate(texts)]
+    assert len(pickle.dumps(index_of(items, 10, 1.0))) < 10 * sum(len(text) for _, text in items)
 
 
 def test_overlap_matches_a_search_for_every_window(spark, corpus, rows):
@@ -70,6 +124,14 @@ def test_earlier_passes_store_no_text_and_lose_no_awkward_row(spark, odd_docs, m
     assert len(passes) > 1 and not any("text" in name for names in passes for name in names)
 
 
+def test_items_of_very_short_words_are_grouped_by_their_words(spark):
+    def n_groups(text):
+        items = table(spark, ITEMS, [("1", text), ("2", text)])
+        return len(list(decontamination._item_groups(items, 600)))
+
+    assert (n_groups("süßer " * 25), n_groups("a " * 100)) == (1, 2)
+
+
 def test_limits_must_allow_a_match(odd_docs):
     with pytest.raises(ValueError, match="max_coverage"):
         decontaminate(odd_docs, odd_docs, max_coverage=0)
