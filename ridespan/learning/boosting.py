@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import logging
 import math
+import pickle
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 import numpy as np
@@ -223,9 +224,16 @@ class _Fit:
             log.info("Iteration %d: validation RMSE %.4f", iteration, result.val_curve[-1])
 
 
+@cache
+def _pickled_once(function: Callable) -> Callable:
+    """The same function, but thousands of jobs need not each pickle all the code that it calls."""
+    pickled = cloudpickle.dumps(function)
+    return lambda *args, **kwargs: pickle.loads(pickled)(*args, **kwargs)
+
+
 def _run_pass(blocks: RDD, n_partitions: int, works: Sequence[tasks.Work]) -> list[tuple]:
     """Scan all rows once; return one decision per growing tree and the errors of each fit."""
-    sums = blocks.mapPartitions(partial(tasks.partial_sums, works=works))
+    sums = blocks.mapPartitions(partial(_pickled_once(tasks.partial_sums), works=works))
     decide = partial(tasks.decide, works=[work._replace(recent=(), growing={}) for work in works])
     n_nodes = [len(tree.leaves) for work in works for tree in work.growing.values()]
     n_cells = n_partitions * sum(n_nodes) * sum(works[0].widths)

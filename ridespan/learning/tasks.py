@@ -7,6 +7,7 @@ It holds no state between passes, so Spark can run it again anywhere.
 from __future__ import annotations
 
 import gc
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ _BLOCK_ROWS = 80_000
 _MANY_OBJECTS = 30_000
 # Picking out the other rows pays if a node holds this share of them all.
 _WORTH_SKIPPING = 1 / 3
+# Trees with up to so many levels together are summed jointly; their nodes must fit in a byte.
+_JOINT_LEVELS = 6
 
 
 class Work(NamedTuple):
@@ -116,26 +119,47 @@ def add_up(parts: Iterable[Sums]) -> list[Sums]:
     return list(totals.items())
 
 
+def _joint_histograms(
+    bins: np.ndarray, tallies: np.ndarray, trees: Sequence[Tree], widths: Sequence[int]
+) -> Iterator[np.ndarray]:
+    """The histograms of successive trees from one visit to the rows.
+
+    Rows are summed by their nodes in all the trees at once. Within such a joint node each tree's
+    output is constant, so it can be taken off the sums instead of off the rows.
+    """
+    nodes = np.zeros(len(tallies), np.uint8)
+    for tree in trees:
+        nodes = nodes * len(tree.leaves) + locate(bins, tree.levels)
+    cells = histogram(bins, tallies, nodes, math.prod(len(tree.leaves) for tree in trees), widths)
+    for tree in trees:
+        cells = cells.reshape(len(tree.leaves), -1, sum(widths))
+        yield cells.sum(axis=1)
+        cells = cells.sum(axis=0) - np.tensordot(tree.leaves, cells.imag, 1)
+
+
 def _histograms(bins: np.ndarray, residuals: np.ndarray, work: Work) -> Iterator[np.ndarray]:
     """The histogram of each growing tree, on the residuals that the trees before it leave.
 
     One tree's histogram and leaves tell what the next tree's nodes must add up to. So that tree's
-    largest node follows by subtraction, and only the rows outside it are visited.
+    largest node follows by subtraction, and only the rows outside it are visited. The youngest
+    trees have so few nodes that they share a single visit.
     """
-    whole = None
-    for levels, leaves, counts in work.growing.values():
+    trees, tallies, whole = list(work.growing.values()), residuals + 1j, None
+    while sum(len(tree.levels) for tree in trees) > _JOINT_LEVELS:
+        levels, leaves, counts = trees.pop(0)
         nodes, n_nodes = locate(bins, levels), len(leaves)
         if whole is None or counts.max() < _WORTH_SKIPPING * counts.sum():
-            cells = histogram(bins, residuals + 1j, nodes, n_nodes, work.widths)
+            cells = histogram(bins, tallies, nodes, n_nodes, work.widths)
         else:
             rows = np.flatnonzero(nodes != (largest := int(counts.argmax())))
-            others = bins.take(rows, axis=1, mode="clip"), residuals[rows] + 1j, nodes[rows]
+            others = (part.take(rows, axis=-1, mode="clip") for part in (bins, tallies, nodes))
             cells = histogram(*others, n_nodes, work.widths)
             cells[largest] = whole - cells.sum(axis=0)
         yield cells
-        if levels:
-            residuals = residuals - leaves.take(nodes, mode="clip")
-            whole = cells.sum(axis=0) - leaves @ cells.imag
+        tallies.real -= leaves.take(nodes, mode="clip")
+        whole = cells.sum(axis=0) - leaves @ cells.imag
+    if trees:
+        yield from _joint_histograms(bins, tallies, trees, work.widths)
 
 
 def _block_sums(block: Block, works: Sequence[Work]) -> Iterator[Sums]:

@@ -21,7 +21,7 @@ _TIE = 1e-9
 # Up to so many nodes, testing all rows against each split beats fetching each row's own value.
 _FEW_NODES = 32
 # A joint histogram of several features pays while it has this many rows per cell.
-_ROWS_PER_CELL = 4
+_ROWS_PER_CELL = 8
 
 Level = tuple[bytes, bytes]
 """The features and the borders of the nodes at one depth; a single one if all nodes share it."""
@@ -117,10 +117,10 @@ def histogram(
     return np.ascontiguousarray(np.concatenate(margins).T)
 
 
-def _first_of_the_best(gains: np.ndarray) -> np.ndarray:
-    """Gains that differ only by rounding count as tied, whatever order their sums ran in."""
-    best = gains.max(axis=-1, keepdims=True)
-    return (gains >= best - _TIE * np.abs(best)).argmax(axis=-1)
+def _first_of_the_best(scores: np.ndarray) -> np.ndarray:
+    """Scores that differ only by rounding count as tied, whatever order their sums ran in."""
+    best = scores.max(axis=-1, keepdims=True)
+    return (scores >= best - _TIE * np.abs(best)).argmax(axis=-1)
 
 
 def _shared_if_equal(numbers: np.ndarray) -> bytes:
@@ -140,15 +140,17 @@ def best_splits(
     def mean(tally: np.ndarray) -> np.ndarray:
         return tally.real / np.maximum(tally.imag + settings.l2_leaf_reg, 1)
 
-    gain = left.real * mean(left) + right.real * mean(right) - whole.real * mean(whole)
+    # The node's own score is left in: where no split gains, only rounding would remain to compare.
+    score = left.real * mean(left) + right.real * mean(right)
     # With no real minimum, an empty side does no harm and lets a level share its split.
     smallest = settings.min_data_in_leaf if settings.min_data_in_leaf > 1 else 0
     allowed = np.minimum(left.imag, right.imag) >= smallest
-    nodes = np.arange(len(gain))
+    nodes = np.arange(len(score))
     if settings.grow_policy == SYMMETRIC:
-        best = np.full(len(gain), _first_of_the_best((gain * allowed).sum(axis=0)))
+        of_level = np.where(allowed, score, whole.real * mean(whole)).sum(axis=0)
+        best = np.full(len(score), _first_of_the_best(of_level))
     else:
-        best = _first_of_the_best(np.where(allowed, gain, -np.inf))
+        best = _first_of_the_best(np.where(allowed, score, -np.inf))
 
     splits = allowed[nodes, best]
     features = feature_of[best]
