@@ -33,9 +33,12 @@ def _count_up(first: str, last: str, step: int) -> Column:
     return F.expr(f"explode(sequence({first}, least({last}, _last), {step}L))")
 
 
-def _row_hash(names: Sequence[str], seed: int) -> Column:
+def _row_hash(df: DataFrame, seed: int, ignore: Sequence[str] = ()) -> Column:
+    types = {quoted(name): kind for name, kind in sorted(df.dtypes) if name not in ignore}
+    # Spark refuses to hash a map, but takes its text.
+    values = (f"to_json({name})" if "map<" in kind else name for name, kind in types.items())
     # The hash skips nulls, so the null flags keep (1, null) apart from (null, 1).
-    hashed = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, sorted(names)))
+    hashed = ", ".join(f"{value}, {value} IS NULL" for value in values)
     return F.expr(f"xxhash64({seed}, {hashed})")
 
 
@@ -52,7 +55,7 @@ def _count_copies(df: DataFrame, seed: int, ignore: Sequence[str] = ()) -> DataF
     groups = df.groupBy(*names).agg(F.count("*").alias("_n"))
     return groups.select(
         *names,
-        _row_hash(contents, seed).alias("_hash"),
+        _row_hash(df, seed, ignore).alias("_hash"),
         (end - F.col("_n")).alias("_first"),
         (end - 1).alias("_last"),
     )
@@ -76,12 +79,13 @@ def _draw_per_copy(groups: DataFrame) -> DataFrame:
     )
 
 
-def _part_crowds(
+def part_crowds(
     drawn: DataFrame, draws: DataFrame, max_sharing: int, seed: int, ignore: Sequence[str] = ()
 ) -> DataFrame:
     """Where too many rows share a draw, give each the hash of its contents and its copy number.
 
-    Only the ``draws`` are counted, and only the rows of such crowds are regrouped.
+    Only the ``draws`` are counted, and only the rows of such crowds are regrouped. If there are
+    none, ``drawn`` itself is returned.
     """
     sizes = draws.groupBy(DRAW).agg(F.count("*").alias("_size"))
     crowds = checkpointed(sizes.where(F.col("_size") > max_sharing))
@@ -114,13 +118,13 @@ def with_draws(
     """
     drawn = df.withColumn(DRAW, identity_draw(identity, seed))
     draws = drawn if stored_draws is None else stored_draws
-    return _part_crowds(drawn, draws, MAX_SHARING_ROWS, seed, ignore)
+    return part_crowds(drawn, draws, MAX_SHARING_ROWS, seed, ignore)
 
 
 def with_own_draws(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a draw that no two rows share, not even copies."""
-    drawn = df.withColumn(DRAW, _row_hash(df.columns, seed))
-    return _part_crowds(drawn, drawn, 1, seed)
+    drawn = df.withColumn(DRAW, _row_hash(df, seed))
+    return part_crowds(drawn, drawn, 1, seed)
 
 
 def _check_share(share: float) -> None:
