@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ridespan.llm.documents import Carried, Keep, whole_text, with_total_before
 from ridespan.operators.joins import join_lookup
 from ridespan.operators.literals import literal_table
+from ridespan.operators.split import DRAW, part_crowds
 from ridespan.session import staged
 
 Weights = Sequence[float] | Mapping[str | None, float]
@@ -27,6 +28,26 @@ _SOURCE = ["source_name"]
 _ADDED = ["size", "source_size", "target", "inclusion", "copies", "taken"]
 
 
+def _measured(carried: Carried, typical_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their source, size, preference and own draw, and a stored copy without texts.
+
+    Measuring the texts again is cheaper than storing a copy of them.
+    """
+    measures = {
+        "source_name": F.col("source").cast("string"),
+        "size": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
+        DRAW: F.xxhash64(F.lit(seed), "doc_id", "text"),
+    }
+    rows = carried.docs.withColumns(measures).select(*carried.columns, *measures)
+    size = F.col("size")
+    # The identity tells groups of repeated rows apart even if neither id nor text is carried.
+    rows = rows.withColumns({"preference": size / (size + typical_words), "identity": F.col(DRAW)})
+    units = staged(rows.drop("text"))
+    rows = units if units.columns == rows.columns else rows
+    parted = part_crowds(rows, units, 1, seed)
+    return (rows, units) if parted is rows else (parted, staged(parted.drop("text")))
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         records = ({"source_name": name, "weight": float(value)} for name, value in weights.items())
@@ -56,7 +77,8 @@ def _ranked(rows: DataFrame, plan: DataFrame) -> DataFrame:
     Preferences tilt the probabilities around the source's fraction and leave the expected words
     unchanged. The rank is the ratio of odds ``q``, mapped to ``q / (1 + q)``.
     """
-    fraction, draw, inclusion = F.col("fraction"), F.col("draw"), F.col("inclusion")
+    fraction, inclusion = F.col("fraction"), F.col("inclusion")
+    draw = (F.shiftrightunsigned(DRAW, 12) + 0.5) / 2**52
     tilt = (F.col("preference") - F.col("mean_preference")) * F.least(fraction, 1 - fraction)
     against = draw * (1 - inclusion)
     return (
@@ -108,25 +130,14 @@ def plan_mix(
     half a document, and the result depends on neither row order nor partitioning.
 
     A null source is a source of its own and sorts last. A null or empty text has size 0 and is
-    drawn like any other. Rows equal in id and text tie, and are drawn together as one document.
+    drawn like any other. Rows equal in id and text are numbered, and each has a draw of its own.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_repeats < 1 or typical_words < 1:
         raise ValueError("Weights and share must not be negative, and the limits must be positive")
     carried = Carried(docs, keep)
     size = F.col("size")
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
-    measures = {
-        "source_name": F.col("source").cast("string"),
-        "size": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
-        "draw": (random_bits + 0.5) / 2**52,
-    }
-    rows = carried.docs.withColumns(measures).select(*carried.columns, *measures)
-    rows = rows.withColumn("preference", size / (size + typical_words))
-    # Measuring the texts again is cheaper than storing a copy of them.
-    units = staged(rows.drop("text"))
-    rows = units if units.columns == rows.columns else rows
-
+    rows, units = _measured(carried, typical_words, seed)
     sources = units.groupBy(*_SOURCE).agg(
         F.sum(size).alias("source_size"),
         (F.sum(size * F.col("preference")) / F.greatest(F.sum(size), F.lit(1))).alias("mean"),

@@ -26,7 +26,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, corpus, row
     sizes, largest, taken = Counter(), Counter(), Counter()
     for (_, text, _, source), n_rows in Counter(rows).items():
         sizes[source] += n_rows * len(words_of(text))
-        largest[source] = max(largest[source], n_rows * len(words_of(text)))
+        largest[source] = max(largest[source], len(words_of(text)))
     by_code_point = sorted(sizes, key=lambda source: (source is None, source))
     targets = mix_targets(sizes, dict(zip(by_code_point, cycle([5, 2, 1]))))
 
@@ -76,6 +76,21 @@ def test_only_the_seed_changes_a_mix(docs, monkeypatch):
     assert ids(docs.repartition(3)) == first
 
 
+def test_a_source_of_identical_rows_meets_its_target(spark):
+    docs = spark.range(0, 2000, numPartitions=2).selectExpr(
+        "if(id < 1000, 0, id) AS doc_id",
+        "'one two three four' AS text",
+        "if(id < 1000, 'a', 'b') AS source",
+        "map('any', 1) AS identity",
+    )
+    plan = plan_mix(docs, [5, 2], keep=["source"]).toPandas()
+    assert len(plan) == 2000
+    assert plan.groupby("source").taken.sum().to_dict() == {"a": 5716, "b": 2284}
+    mixed = mix_sources(docs.repartition(3), [5, 2])
+    assert mixed.columns == docs.columns
+    assert tuples(mixed.groupBy("source").count()) == [("a", 1429), ("b", 571)]
+
+
 def test_negative_weights_are_refused(docs):
     with pytest.raises(ValueError, match="must not be negative"):
         plan_mix(docs, [1, -1])
