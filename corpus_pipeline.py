@@ -59,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop or repeat documents until each source, null included, has its share of the words.
 
     The copies of a document keep its id. A null or empty text has no words and is drawn like any
-    other, a long one is taken whole or not at all, and rows equal in id and text go together.
+    other, a long one is taken whole or not at all, and repeated rows are drawn one by one.
     """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
