@@ -1,6 +1,6 @@
 """Interpolated modified Kneser-Ney trigram models, one per language (Chen and Goodman, 1998).
 
-Spark counts every word and trigram of every document. Context totals, continuation counts and
+Spark counts every word and trigram of the given texts. Context totals, continuation counts and
 discounts all come from those full counts. The model scores the texts it was counted from, so
 n-grams under one fixed count give their probability to the shorter context; else any text would
 vouch for itself. Nothing else is left out, at any size of corpus or number of languages.

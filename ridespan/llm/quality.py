@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from ridespan.llm.batches import annotate, share
 from ridespan.llm.documents import Carried, Keep, text_bytes
 from ridespan.llm.kneser_ney import MAX_LANGUAGES, NgramSettings
 from ridespan.llm.words import Words, split_words
+from ridespan.operators.joins import join_lookup
 from ridespan.session import staged
 
 MIN_WORDS = 50
@@ -26,6 +28,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _VERDICT = ["base_failed", "kept", "perplexity", "lower_band", "upper_band"]
+_SAME_TEXT = ["language", "digest"]
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _STEPS_PER_NAT = 1000
 _SLOTS = 2**20
@@ -82,28 +85,38 @@ def _number_languages(docs: DataFrame, min_documents: int) -> tuple[Column, int]
     return F.coalesce(position, F.lit(0)), len(names) + 1
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """The ``ids`` of each language's different texts. Copies are found by their digests alone."""
+    texts = rows.groupBy(*_SAME_TEXT).agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
+    marked = join_lookup(rows, texts.where("n > 1").drop("n"), _SAME_TEXT)
+    return marked.where(F.col("row") == F.coalesce("first_row", "row")).select("ids")
+
+
 def _measure(docs: DataFrame, n_languages: int, ngrams: NgramSettings, keep: Keep) -> DataFrame:
-    """A stored table of the columns to ``keep``, the counts and the ``perplexity``."""
+    """A stored table of the columns to ``keep``, the counts, ``digest`` and ``perplexity``."""
     texts = docs.select("language", text_bytes().alias("text"))
     vocabulary, other_words = kneser_ney.count_vocabulary(texts, n_languages, ngrams)
     shared = share(docs.sparkSession, vocabulary)
 
     def describe(chunk: pa.RecordBatch) -> list:
-        words = split_words(chunk["text"])
+        contents, words = chunk["text"].to_pylist(), split_words(chunk["text"])
         ids = shared.value.encode(words, chunk["language"].to_numpy())
-        return [*_counts(chunk["text"].to_pylist(), words), *ids]
+        return [*_counts(contents, words), list(map(xxhash.xxh3_128_digest, contents)), *ids]
 
-    schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), word_ids.id_schema("bigint")])
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    schema = f"{counts}, digest binary, {word_ids.id_schema('bigint')}"
     encoded = annotate(docs, schema, describe, keep, language=F.col("language"))
     with word_ids.staged_ids(encoded, other_words) as rows:
-        model, other_entries = kneser_ney.count_ngram_model(rows, vocabulary.languages, ngrams)
+        counted = _without_copies(rows)
+        model, other_entries = kneser_ney.count_ngram_model(counted, vocabulary.languages, ngrams)
         return staged(kneser_ney.with_perplexity(rows, model, other_entries))
 
 
 def _bands(scored: DataFrame, fence: float, min_ratio: float) -> DataFrame:
-    """Tukey's fences of log-perplexity per language, from a histogram of all its documents."""
+    """Tukey's fences of log-perplexity per language, from a histogram of its different texts."""
     step = F.round(F.log("perplexity") * _STEPS_PER_NAT) / _STEPS_PER_NAT
-    histogram = scored.groupBy("language", step.alias("step")).count()
+    texts = scored.groupBy(*_SAME_TEXT).agg(F.min(step).alias("step"))
+    histogram = texts.groupBy("language", "step").count()
     quartiles = F.percentile("step", [0.25, 0.75], F.col("count"))
     low, high = quartiles[0], quartiles[1]
     margin = F.greatest(fence * (high - low), F.lit(math.log(min_ratio)))
@@ -132,9 +145,10 @@ def judge_quality(
 
     A null or empty text has counts of 0 and fails. Rows with a null ``lang``, or one with under
     ``min_documents`` rows, share one model; over 511 other languages are refused. Bands are null
-    where all of a language's documents fail. Texts of any length are read whole. Repeated rows
-    count repeatedly, so a text with many copies looks like boilerplate and loses them all; drop
-    near duplicates first to keep one.
+    where all of a language's documents fail. Texts of any length are read whole. Repeated rows and
+    other exact copies share one verdict. All of them count towards the vocabulary, but only one
+    towards the n-grams and bands, so being copied does not turn a text into boilerplate. A passage
+    that fills many different texts does; drop near duplicates first to keep one of those.
     """
     carried = Carried(docs, keep)
     language, n_languages = _number_languages(carried.docs, min_documents)

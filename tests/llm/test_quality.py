@@ -12,6 +12,7 @@ from ridespan.llm import kneser_ney, packets, quality, queries
 from ridespan.llm.kneser_ney import NgramSettings
 from ridespan.llm.quality import judge_quality
 from ridespan.llm.words import split_words
+from ridespan.operators import joins
 from tests.helpers import recorded_plans, table, tuples
 from tests.llm.brute_force import ordered, quality_counts, windows
 from tests.llm.samples import CLASHING, SCHEMA, prose
@@ -22,7 +23,8 @@ def plain_perplexities(texts, min_count):
     uses = Counter(word for text in texts for word in text.split())
     known = {word for word in uses if uses[word] >= min_count and word.strip(string.punctuation)}
     padded = [["^", "^", *(w if w in known else "?" for w in t.split()), "$"] for t in texts]
-    counts = {3: Counter(gram for tokens in padded for gram in windows(tokens, 3))}
+    different = dict(zip(texts, padded)).values()
+    counts = {3: Counter(gram for tokens in different for gram in windows(tokens, 3))}
     for order in (2, 1):
         counts[order] = Counter(gram[1:] for gram in counts[order + 1])
 
@@ -53,6 +55,11 @@ def plain_perplexities(texts, min_count):
     return [math.exp(np.mean(list(map(surprise, windows(tokens, 3))))) for tokens in padded]
 
 
+def footers(n_words, lang="en"):
+    """Pages that hold the same boilerplate and differ only in their number."""
+    return [f"{prose('footer', n_words, lang)} {page}" for page in range(12)]
+
+
 def judged_groups(spark, groups, **settings):
     """The verdicts on lists of texts, each list a language, in the order given."""
     labelled = [(text or None, f"l{at}") for at, group in enumerate(groups) for text in group]
@@ -83,7 +90,7 @@ def test_each_language_gets_the_textbook_model(spark, monkeypatch, min_count, fa
 def test_default_verdicts_follow_from_textbook_perplexities_and_fences(spark):
     word_list = " | ".join(prose("list", 60).split())
     texts = [prose(i, 100 + i) for i in range(80)]
-    texts += [word_list, *[prose("footer", 90)] * 12, "stub"]
+    texts += [word_list, *footers(90), "stub"]
     logs = np.log(plain_perplexities(texts, 10))
     passes = ~np.array([quality_counts(text)[-1] for text in texts])
     low, high = np.quantile(logs[passes], [0.25, 0.75])
@@ -97,6 +104,21 @@ def test_default_verdicts_follow_from_textbook_perplexities_and_fences(spark):
     assert judged.kept.tolist() == (passes & inside).tolist() == [True] * 80 + [False] * 14
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_copies_neither_condemn_a_text_nor_narrow_the_bands(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    texts = [prose(i, 100 + i) for i in range(80)]
+    texts += [texts[0]] * 200
+    logs = np.log(plain_perplexities(texts, 10))
+    low, high = np.quantile(logs[:80], [0.25, 0.75])
+
+    judged = judged_groups(spark, [texts])
+    np.testing.assert_allclose(np.log(judged.perplexity), logs, atol=1e-5)
+    np.testing.assert_allclose(np.log(judged.lower_band), low - math.log(2), atol=3e-3)
+    np.testing.assert_allclose(np.log(judged.upper_band), high + math.log(2), atol=3e-3)
+    assert judged.kept.all()
+
+
 def test_a_word_keeps_its_own_probability_among_many_words_and_languages(spark):
     group = [" ".join(f"w{i}" for i in range(2**18 + 10)), prose(1, 300), prose(2, 300)]
     found = judged_groups(spark, [group, *[["other"]] * 19], min_count=1).perplexity
@@ -155,8 +177,8 @@ def test_noise_and_boilerplate_fall_outside_the_bands_and_prose_stays(spark):
     dice = random.Random(3)
     clean = [(prose(i, 120, lang), lang) for i in range(60) for lang in ("en", "de")]
     noise = (" ".join("".join(dice.choices("qxzjkv", k=7)) for _ in range(90)), "en")
-    mislabelled, boilerplate = (prose("lost", 120, "de"), "en"), (prose("footer", 120, "de"), "de")
-    texts = [noise, mislabelled, *[boilerplate] * 12, *clean]
+    mislabelled = (prose("lost", 120, "de"), "en")
+    texts = [noise, mislabelled, *((text, "de") for text in footers(120, "de")), *clean]
     docs = table(spark, SCHEMA, [(i, text, lang, "s") for i, (text, lang) in enumerate(texts)])
     judged = judge_quality(docs.coalesce(2)).toPandas().set_index("doc_id").sort_index()
     assert (judged.perplexity > judged.upper_band)[:2].all()
