@@ -68,22 +68,39 @@ class NgramSettings:
     max_ngrams: int = 2**22
 
 
+def _ranges_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """In which of so many equal ranges, a power of two, each hash lies."""
+    return (hashes >> 65 - n_ranges.bit_length()) + n_ranges // 2
+
+
 class HashArray(NamedTuple):
     """Numbers filed under sorted 64-bit hashes."""
 
     hashes: np.ndarray
     values: np.ndarray
-    """One more than there are hashes; the last is NaN, the answer for an absent one."""
+    bounds: np.ndarray
+    """Where each range begins. Hashes spread evenly, so few ranges hold more than one."""
 
     @classmethod
     def of(cls, hashes: pa.Array, values: pa.Array) -> HashArray:
         hashes, values = hashes.to_numpy(), values.to_numpy()
-        order = np.argsort(hashes)
-        return cls(hashes[order], np.append(values[order], np.nan).astype(np.float32))
+        order, n_ranges = np.argsort(hashes), 2 ** max(len(hashes).bit_length(), 1)
+        sizes = np.bincount(_ranges_of(hashes, n_ranges), minlength=n_ranges)
+        bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        return cls(hashes[order], values[order].astype(np.float32), bounds)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
-        distinct, positions = np.unique(hashes, return_inverse=True)
-        return self.values[find_sorted(self.hashes, distinct)][positions]
+        """The number under each hash, or NaN for an absent one."""
+        if not len(self.hashes):
+            return np.full(len(hashes), np.nan, np.float32)
+        at = self.bounds[_ranges_of(hashes, len(self.bounds) - 1)].astype(np.intp)
+        sought = np.minimum(hashes, self.hashes[-1])
+        behind = np.flatnonzero(self.hashes.take(at, mode="clip") < sought)
+        while len(behind):
+            at[behind] = further = at[behind] + 1
+            behind = behind.compress(self.hashes[further] < sought[behind])
+        is_found = self.hashes.take(at, mode="clip") == hashes
+        return np.where(is_found, self.values.take(at, mode="clip"), np.float32("nan"))
 
 
 class KeyFilter(NamedTuple):
@@ -152,10 +169,16 @@ def _gram_keys(context_keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return scramble(scramble(scramble(context_keys + ids + 1))).view(np.int64)
 
 
+def _contexts_by_order(contexts: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """For trigrams of the languages with these numbers, the context keys from the shortest on."""
+    for order, own in enumerate((numbers, contexts % 2**_WORD_BITS, contexts), start=1):
+        yield _context_keys(own, order)
+
+
 def _entry_keys(contexts: np.ndarray, ids: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
     """For trigrams of the languages with these numbers, the backoff and share keys by order."""
-    for order, own in enumerate((numbers, contexts % 2**_WORD_BITS, contexts), start=1):
-        yield (context_keys := _context_keys(own, order))
+    for context_keys in _contexts_by_order(contexts, numbers):
+        yield context_keys
         yield _gram_keys(context_keys, ids)
 
 
@@ -215,10 +238,13 @@ class NgramModel(NamedTuple):
     ) -> np.ndarray:
         """The probability of each word, given the two before it. No word is a ``START``."""
         numbers = self.languages.of(ids)
-        values = [self._look_up(keys, joined) for keys in _entry_keys(contexts, ids, numbers)]
         result = (1 / (np.diff(self.languages.starts) - 1))[numbers]
-        for backoffs, shares in zip(values[::2], values[1::2]):
-            result = np.fmax(shares, 0) + np.fmin(backoffs, 1) * result
+        for context_keys in _contexts_by_order(contexts, numbers):
+            backoffs = self._look_up(context_keys, joined)
+            # Only a stored context can have stored n-grams.
+            known = np.flatnonzero(~np.isnan(backoffs))
+            shares = self._look_up(_gram_keys(context_keys[known], ids[known]), joined)
+            result[known] = np.fmax(shares, 0) + np.fmin(backoffs[known], 1) * result[known]
         return result
 
     def perplexities(self, texts: word_ids.Blobs, joined: HashArray | None = None) -> np.ndarray:

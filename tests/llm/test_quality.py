@@ -154,6 +154,15 @@ def test_a_model_keeps_its_size_bounds_and_stays_normalised(spark):
     np.testing.assert_allclose(sums, 1, rtol=1e-5)
 
 
+@pytest.mark.parametrize("n_stored", [0, 1, 2, 5000])
+def test_a_hash_array_answers_like_a_dictionary(n_stored):
+    drawn = np.random.default_rng(0).integers(-(2**63), 2**63, 9000)
+    hashes = np.append([0, -(2**63), 2**63 - 1, -1, 1, 2, 3], drawn)
+    stored = kneser_ney.HashArray.of(pa.array(hashes[:n_stored]), pa.array(np.arange(n_stored)))
+    expected = [at if at < n_stored else math.nan for at in range(len(hashes))]
+    np.testing.assert_array_equal(stored.get(hashes), expected)
+
+
 def test_the_filter_passes_every_stored_key_and_few_others(spark):
     stored = spark.range(5000).selectExpr("xxhash64(id) AS key")
     known = kneser_ney.KeyFilter.of(stored)
