@@ -2,23 +2,25 @@
 
 A report has one row per ``topic``, ``item`` and ``statistic``, with its ``stat_value``. It scans
 the file twice, side by side and with no Python: once for each column beside the passenger count,
-and once to count labels and passenger groups.
+and once to count labels and passenger groups. The label is ranked while the wide scan still runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridespan.functions.numbers import strictly_between
 from ridespan.operators.columns import melt, numeric_columns, union_by_name
 from ridespan.operators.profile import QUARTILES, anchor_profile, mean_by_group, moments_of_counts
 from ridespan.operators.quantiles import DURATIONS, quantiles_of_counts
 from ridespan.preparation import (
     DURATION,
     DURATION_SEC,
-    trim_counts,
+    MIN_DURATION,
+    TRIM_QUANTILE,
     with_duration,
     with_duration_sec,
     with_features,
@@ -70,39 +72,50 @@ def _groups(derived: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _scan(trips: DataFrame, derived: DataFrame, label: str) -> tuple[list[DataFrame], DataFrame]:
-    """The topics that both reports have, and the label's value counts."""
-    of_columns, (amounts, counts) = in_parallel(
-        trips.sparkSession,
-        lambda: checkpointed(_column_topics(derived, trips.columns)),
-        lambda: _groups(derived, label),
-    )
-    return [of_columns, amounts], counts
+def _report(
+    trips: DataFrame,
+    derived: DataFrame,
+    label: str,
+    label_topics: Callable[[DataFrame], list[DataFrame]],
+) -> DataFrame:
+    """The topics that both reports have, and those that follow from the label's value counts."""
+
+    def of_columns() -> DataFrame:
+        return checkpointed(_column_topics(derived, trips.columns))
+
+    def of_groups() -> DataFrame:
+        amounts, counts = _groups(derived, label)
+        return checkpointed(union_by_name([amounts, *label_topics(counts)]))
+
+    return union_by_name(in_parallel(trips.sparkSession, of_columns, of_groups))
 
 
-def _quantiles(name: str, counts: DataFrame, label: str, wanted: Mapping[str, float]) -> DataFrame:
-    table = quantiles_of_counts(counts, wanted, grid=DURATIONS)
-    return _topic(name, table, F.lit(label), list(wanted))
+def _seconds_topics(counts: DataFrame) -> list[DataFrame]:
+    quantiles = quantiles_of_counts(counts, SECONDS_QUANTILES, grid=DURATIONS)
+    return [_topic("label", quantiles, F.lit(DURATION_SEC), list(SECONDS_QUANTILES))]
+
+
+def _minutes_topics(counts: DataFrame) -> list[DataFrame]:
+    wanted = {**MINUTES_QUANTILES, "limit": TRIM_QUANTILE}
+    quantiles = checkpointed(quantiles_of_counts(counts, wanted, grid=DURATIONS))
+    kept = counts.where(strictly_between(F.col("value"), MIN_DURATION, quantiles.first().limit))
+    of_kept = quantiles_of_counts(kept, TRIMMED_QUANTILES, grid=DURATIONS)
+    item, spread = F.lit(DURATION), ["mean", "std", "min", "max"]
+    return [
+        _topic("label", moments_of_counts(counts), item, ["count", *spread]),
+        _topic("label", quantiles, item, list(MINUTES_QUANTILES)),
+        _topic("trimmed", moments_of_counts(kept), item, spread),
+        _topic("trimmed", of_kept, item, list(TRIMMED_QUANTILES)),
+    ]
 
 
 def profile_seconds(spark: SparkSession, file: str) -> DataFrame:
     """Missing values, what goes with passenger count, amounts per group and label quantiles."""
     trips = read_trips(spark, file)
-    topics, counts = _scan(trips, with_duration_sec(trips), DURATION_SEC)
-    return union_by_name([*topics, _quantiles("label", counts, DURATION_SEC, SECONDS_QUANTILES)])
+    return _report(trips, with_duration_sec(trips), DURATION_SEC, _seconds_topics)
 
 
 def profile_minutes(spark: SparkSession, file: str) -> DataFrame:
     """The same with the calendar features, and the label in minutes before and after trimming."""
     trips = read_trips(spark, file)
-    topics, counts = _scan(trips, with_features(with_duration(trips)), DURATION)
-    kept, spread = trim_counts(counts), ["mean", "std", "min", "max"]
-    return union_by_name(
-        [
-            *topics,
-            _topic("label", moments_of_counts(counts), F.lit(DURATION), ["count", *spread]),
-            _quantiles("label", counts, DURATION, MINUTES_QUANTILES),
-            _topic("trimmed", moments_of_counts(kept), F.lit(DURATION), spread),
-            _quantiles("trimmed", kept, DURATION, TRIMMED_QUANTILES),
-        ]
-    )
+    return _report(trips, with_features(with_duration(trips)), DURATION, _minutes_topics)
