@@ -122,7 +122,8 @@ def _fetched(probes: DataFrame, table: DataFrame, n_salts: Column) -> DataFrame:
     )
     copies = cells.selectExpr(*_CELL, "filed", "explode(sequence(0L, copies - 1)) AS salt")
     spread = probes.withColumn("salt", F.pmod(F.xxhash64("simhash"), n_salts))
-    return spread.join(copies, [*_CELL, "salt"])
+    # Spark sizes the lookups by the fingerprints they came from, and would broadcast them all.
+    return spread.join(copies.hint("merge"), [*_CELL, "salt"])
 
 
 def _verified(fetched: DataFrame, max_distance: int) -> DataFrame:

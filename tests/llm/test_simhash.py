@@ -8,7 +8,7 @@ from ridespan.llm import components as star_steps
 from ridespan.llm import queries, simhash
 from ridespan.llm.simhash import drop_near_duplicates, near_links
 from ridespan.operators import joins
-from ridespan.session import shared_folder
+from ridespan.session import shared_folder, staged
 from tests.helpers import table, tuples
 from tests.llm.brute_force import components, fingerprint, ordered
 from tests.llm.samples import prose
@@ -62,6 +62,14 @@ def test_a_crowd_is_spread_over_copies_of_the_small_cell_beside_it(spark, monkey
     assert sum(loads) == 401 and max(loads) < 100
 
 
+def test_neither_lookups_nor_cells_are_broadcast(spark, capsys):
+    links = near_links(staged(spark.range(2000).selectExpr("xxhash64(id) AS simhash")))
+    assert links.collect() == []
+    links.explain()
+    joined = [line for line in capsys.readouterr().out.splitlines() if "Join [mask" in line]
+    assert joined and not any("Broadcast" in line for line in joined if "salt" in line)
+
+
 def test_star_steps_alone_join_long_chains_and_store_only_their_result(spark, monkeypatch):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
