@@ -24,7 +24,7 @@ from ridespan.llm.batches import annotate
 from ridespan.llm.components import connected_components
 from ridespan.llm.documents import Carried, Keep
 from ridespan.operators.columns import union_by_name
-from ridespan.operators.joins import join_lookup, table_bytes
+from ridespan.operators.joins import join_lookup, join_salted, table_bytes
 from ridespan.session import parallelism, staged
 
 HASH_SEED = 42
@@ -188,8 +188,9 @@ def near_duplicate_classes(
     members = prints.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
     members = staged(members.withColumn("class_key", F.coalesce("root", "simhash")).drop("root"))
     names = members.groupBy("class_key").agg(F.min("first_id").alias("component_id"))
-    classes = join_lookup(members, names, ["class_key"]).drop("first_id")
-    return carried.result(join_lookup(rows, classes, ["simhash"]), classes.columns)
+    # Both lookups have a row for nearly every document, so neither goes through the driver.
+    classes = join_salted(members, names, ["class_key"]).drop("first_id")
+    return carried.result(join_salted(rows, classes, ["simhash"]), classes.columns)
 
 
 def drop_near_duplicates(

@@ -58,7 +58,8 @@ def join_salted(
 
     spread = salted(rows, F.spark_partition_id() % salts)
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+    # Going by their compressed files, Spark could take either side for small enough to broadcast.
+    return join_null_safe(spread, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(

@@ -70,6 +70,13 @@ def test_neither_lookups_nor_cells_are_broadcast(spark, capsys):
     assert joined and not any("Broadcast" in line for line in joined if "salt" in line)
 
 
+def test_classes_reach_their_documents_without_a_broadcast(spark, tiny_dir, capsys):
+    queries.near_duplicates(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    for key in ("simhash", "class_key"):
+        assert any(key in line for line in plan.splitlines() if "SortMergeJoin" in line)
+
+
 def test_star_steps_alone_join_long_chains_and_store_only_their_result(spark, monkeypatch):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
