@@ -136,23 +136,35 @@ def _hand_out(
 def _train_shard(
     shared: Broadcast, settings: ScorerSettings, shard: pa.Table, joined: pa.Table | None
 ) -> pa.Table:
-    """The change of each page after one pass over a shard, with a vote for each changed vector."""
+    """After one pass over a shard, each page's votes for changed vectors, and their changes.
+
+    A larger vocabulary spreads a shard over more pages, but leaves more of each page unchanged.
+    """
     ids, bounds = from_blobs(shard.sort_by(DRAW)["ids"])
     (model, stored), number = shared.value.opened(ids, joined), shard["shard"][0].as_py()
     seed = [settings.seed, number]
     trainer = NoiseContrast(model, settings.n_noise, settings.learning_rate, seed)
     trainer.learn(*model.examples(ids, bounds), settings.batch_tokens)
 
-    votes, change = trainer.changed_rows().astype(ID), np.zeros_like(stored)
-    for rows in np.array_split(np.flatnonzero(votes), len(votes) // _SUBTRACTED_ROWS + 1):
-        change[rows] = model.table.take(rows, axis=0) - stored.take(rows, axis=0)
-    blobs = {"votes": as_blobs(votes, model.bounds), "change": as_blobs(change, model.bounds)}
+    votes = trainer.changed_rows()
+    voted = np.flatnonzero(votes)
+    change = np.empty((len(voted), model.tree.width), _NUMBER)
+    for start in range(0, len(voted), _SUBTRACTED_ROWS):
+        own = slice(start, start + _SUBTRACTED_ROWS)
+        change[own] = model.table.take(voted[own], axis=0) - stored.take(voted[own], axis=0)
+    blobs = {
+        "votes": as_blobs(votes.astype(ID), model.bounds),
+        "change": as_blobs(change, np.searchsorted(voted, model.bounds)),
+    }
     sender = pa.repeat(number // settings.periods, len(model.pages))
     return pa.table({"sender": sender, "key": model.pages, **blobs})
 
 
 def _averaged(changes: DataFrame, tree: WordTree, n_senders: int) -> DataFrame:
-    """Each vector's mean change. Shards that never met it have no vote, or they would drown it."""
+    """Each vector's mean change. Shards that never met it have no vote, or they would drown it.
+
+    Senders may leave out the changes of all vectors that have no vote.
+    """
 
     def average(group: pa.Table) -> pa.Table:
         group = group.sort_by("sender")
@@ -161,8 +173,9 @@ def _averaged(changes: DataFrame, tree: WordTree, n_senders: int) -> DataFrame:
         merged, voted = np.append(0, np.cumsum(np.diff(bounds)[examples])), np.flatnonzero(votes)
         rows, votes = expand_ranges(merged[owners], np.diff(bounds))[voted], votes[voted]
         totals = np.bincount(rows, votes, merged[-1])
-        columns = from_blobs(group["change"], _row_type(tree))[0].take(voted, axis=0).T
-        sums = np.stack([np.bincount(rows, column * votes, merged[-1]) for column in columns])
+        sent, weights = from_blobs(group["change"], _row_type(tree))[0], votes.astype(float)
+        columns = (sent if len(sent) == len(voted) else sent.take(voted, axis=0)).T
+        sums = np.stack([np.bincount(rows, column * weights, merged[-1]) for column in columns])
         means = (sums / np.maximum(totals, 1)).T.astype(_NUMBER)
         blobs = {"votes": as_blobs(totals.astype(ID), merged), "change": as_blobs(means, merged)}
         return pa.table({"sender": pa.repeat(group["lot"][0], len(pages)), "key": pages, **blobs})
@@ -175,13 +188,18 @@ def _averaged(changes: DataFrame, tree: WordTree, n_senders: int) -> DataFrame:
     return changes
 
 
-def _moved(vectors: pa.Array, changes: pa.Array) -> pa.Array:
-    def moved(page: bytes, change: bytes | None) -> bytes:
-        if change is None:
+def _moved(vectors: pa.Array, votes: pa.Array, changes: pa.Array) -> pa.Array:
+    def moved(page: bytes, votes: bytes | None, change: bytes | None) -> bytes:
+        if not change:
             return page
-        return (np.frombuffer(page, _NUMBER) + np.frombuffer(change, _NUMBER)).tobytes()
+        voted = np.frombuffer(votes, ID) > 0
+        rows = np.frombuffer(page, _NUMBER).reshape(len(voted), -1).copy()
+        sent = voted if len(change) < len(page) else slice(None)
+        rows[sent] += np.frombuffer(change, _NUMBER).reshape(-1, rows.shape[1])
+        return rows.tobytes()
 
-    return pa.array(map(moved, vectors.to_pylist(), changes.to_pylist()), pa.binary())
+    columns = (column.to_pylist() for column in (vectors, votes, changes))
+    return pa.array(map(moved, *columns), pa.binary())
 
 
 @contextmanager
@@ -203,7 +221,7 @@ def trained_model(
             due = shards.where(F.col("shard") % settings.periods == period)
             changes = per_shard(due, partial(_train_shard, shared, settings), _CHANGES, overflow)
             both = pages.join(_averaged(changes, tree, n_senders), "key", "left")
-            vectors = F.arrow_udf(_moved, "binary")("vectors", "change").alias("vectors")
+            vectors = F.arrow_udf(_moved, "binary")("vectors", "votes", "change").alias("vectors")
             pages = tables.enter_context(staged_briefly(both.select("key", vectors)))
             shared.destroy()
         yield _hand_out(pages, tree, settings.max_words)

@@ -57,7 +57,9 @@ class WordTree(NamedTuple):
 
     def pages_for(self, words: np.ndarray) -> np.ndarray:
         """The pages on the paths to these words, in order."""
-        levels = [np.unique(np.append(words // GROUP_WORDS, 0))]
+        is_used = np.zeros(words.max(initial=0) // GROUP_WORDS + 1, bool)
+        is_used[0] = is_used[words // GROUP_WORDS] = True
+        levels = [np.flatnonzero(is_used)]
         while levels[-1][-1] != TOP_PAGE:
             levels.append(np.unique((levels[-1] - 1) // GROUP_BRANCHES))
         return np.unique(np.concatenate(levels))
@@ -84,19 +86,22 @@ class LogBilinear:
         self._n_words, n_branches = tree.members(pages)
         self.first_rivals = self.bounds[:-1] + self._n_words
         self.n_rivals = self._n_words + n_branches
-        self._page_of = owners_of(self.bounds).astype(np.int32)
+        self._page_of = np.repeat(np.arange(len(pages), dtype=np.int32), np.diff(self.bounds))
         parents, branches = np.divmod(pages - 1, GROUP_BRANCHES)
         self._parents = np.searchsorted(pages, parents)
         self._branch_rows = (self.first_rivals + self._n_words)[self._parents] + branches
         self.first_group = self.table[self.first_rivals[1] : self.bounds[2]]
         while (pages > GROUP_BRANCHES).any():
             pages = np.where(pages > GROUP_BRANCHES, (pages - 1) // GROUP_BRANCHES, pages)
-        self._first_branches = GROUP_WORDS + pages - 1
+        first_branches = (GROUP_WORDS + pages - 1).astype(np.uint8)
+        self._first_choices = np.repeat(first_branches, np.diff(self.bounds))
+        self._first_choices[self.bounds[1] : self.first_rivals[1]] = np.arange(self._n_words[1])
 
     def examples(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the word ids of the texts ``bounds[i]:bounds[i + 1]``, their histories and rows."""
-        starts = self.bounds[np.searchsorted(self.pages, ids // GROUP_WORDS)]
-        columns = [(starts + ids % GROUP_WORDS).astype(np.int32)]
+        shifts = np.zeros(self.pages[-1] + 1, np.int32)
+        shifts[self.pages[1:]] = self.bounds[1:-1] - self.pages[1:] * GROUP_WORDS
+        columns = [(ids + _rows_at(shifts, ids // GROUP_WORDS)).astype(np.int32, copy=False)]
         for _ in range(self.tree.context):
             columns.append(np.roll(columns[-1], 1))
             columns[-1][bounds[:-1]] = 0
@@ -111,14 +116,14 @@ class LogBilinear:
 
     def first_choices(self, words: np.ndarray) -> np.ndarray:
         """For each word, which of the ``first_group`` leads to it."""
-        pages = self._page_of[words]
-        return np.where(pages == 1, words - self.bounds[1], self._first_branches[pages])
+        return _rows_at(self._first_choices, words).astype(np.intp)
 
     def later_choices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The other choices, from the last upwards: for which words, in which page, which row."""
         choosers = np.flatnonzero(words >= self.bounds[2])
-        pages = self._page_of[words[choosers]]
-        chosen = words[choosers] + self._n_words[pages]
+        words = words[choosers]
+        pages = _rows_at(self._page_of, words).astype(np.intp)
+        chosen = words + self._n_words[pages]
         while len(choosers):
             yield choosers, pages, chosen
             below = np.flatnonzero(self._parents[pages] > 1)
@@ -158,11 +163,12 @@ class LogBilinear:
 
 def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log-probability of one column in each row of scores, which are overwritten."""
-    own = np.arange(len(scores)), chosen
-    if max(scores.max(), -scores[own].min()) > _SAFE_EXPONENT:
+    own = np.arange(0, scores.size, scores.shape[1]) + chosen
+    if max(scores.max(), -scores.take(own).min()) > _SAFE_EXPONENT:
         scores -= scores.max(axis=1, keepdims=True)
     weights = np.exp(scores, out=scores)
-    return np.log(weights[own] / (weights @ np.ones(scores.shape[1], np.float32)).astype(float))
+    totals = weights @ np.ones(scores.shape[1], np.float32)
+    return np.log(weights.take(own) / totals.astype(float))
 
 
 class NoiseContrast:
@@ -177,6 +183,7 @@ class NoiseContrast:
         self._squares = np.ones(len(model.table), np.float32)
         self._slots = np.zeros(len(model.table), np.int32)
         self._log_noise = np.zeros(len(model.table), np.float32)
+        self._lot_of_draw = np.arange(n_noise * _NOISE_LOTS) // n_noise
         self._deal_lots()
 
     def changed_rows(self) -> np.ndarray:
@@ -224,8 +231,9 @@ class NoiseContrast:
     def _noise(self, pages: np.ndarray) -> np.ndarray:
         """One row from each equal slice of the lots: the same expectation, with less variance."""
         draws = self._random.integers(_NOISE_LOTS, size=(self._n_noise, len(pages)))
-        lots = (draws + np.arange(self._n_noise)[:, None] * _NOISE_LOTS) // self._n_noise
-        return self._model.first_rivals[pages] + self._lots[(pages - 1) * _NOISE_LOTS + lots]
+        draws += np.arange(self._n_noise)[:, None] * _NOISE_LOTS
+        lots = _rows_at(self._lot_of_draw, draws) + (pages - 1) * _NOISE_LOTS
+        return self._model.first_rivals[pages] + _rows_at(self._lots, lots)
 
     def _update(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
         """Move rows of the table along the sums of their gradients."""

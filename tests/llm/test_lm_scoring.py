@@ -5,6 +5,7 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ridespan.llm.documents import is_held_out
 from ridespan.llm.lm_scoring import score_documents
 from ridespan.llm.lm_training import ScorerSettings
 from ridespan.llm.log_bilinear import LogBilinear, NoiseContrast, WordTree
+from ridespan.operators.split import DRAW
 from tests.helpers import table, tuples
 from tests.llm.brute_force import held_out, lowered, ordered, words_of
 from tests.llm.samples import CLASHING
@@ -144,6 +146,26 @@ def test_a_vector_gets_the_mean_change_of_the_shards_that_met_it(spark, monkeypa
     np.testing.assert_allclose(found, means.ravel(), atol=1e-3)
 
 
+def test_a_shard_sends_only_the_vectors_that_it_changed(spark):
+    tree, dice = WordTree(6400, context=3, width=16), np.random.default_rng(1)
+    bounds = tree.bounds(np.arange(-1, 200))
+    vectors = dice.normal(0, 0.1, (bounds[-1], 16)).astype(np.float16)
+    shared = spark.sparkContext.broadcast(lm_training.PagedModel(tree, bounds, vectors))
+    ids = np.arange(0, 6400, 32, dtype=np.int32)
+    shard = pa.table({"ids": [ids.tobytes()], DRAW: [0], "shard": [0]})
+    sent = lm_training._train_shard(shared, ScorerSettings(), shard, None)
+    voted = np.frombuffer(b"".join(sent["votes"].to_pylist()), np.int32) > 0
+    changes = np.frombuffer(b"".join(sent["change"].to_pylist()), np.float16).reshape(-1, 16)
+    assert len(changes) == voted.sum() < len(vectors) / 10
+
+    pages = pa.array([page.tobytes() for page in np.split(vectors, bounds[1:-1])])
+    vectors[voted] += changes
+    averaged = lm_training._averaged(spark.createDataFrame(sent), tree, 2).orderBy("key").toArrow()
+    for received in (sent, averaged):
+        moved = lm_training._moved(pages, received["votes"], received["change"])
+        assert b"".join(moved.to_pylist()) == vectors.tobytes()
+
+
 def test_extra_columns_come_through_unless_a_result_has_their_name(odd_docs):
     extra = [name for name in CLASHING if name != "score"]
     for row in score_documents(odd_docs.where("n_chars < 999"), F.col("row") == "extra").collect():
