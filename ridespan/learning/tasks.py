@@ -15,7 +15,16 @@ import numpy as np
 import pyarrow as pa
 
 from ridespan.learning.settings import Settings
-from ridespan.learning.trees import Tree, best_splits, histogram, locate, predict, to_bins
+from ridespan.learning.trees import (
+    SplitBits,
+    Tree,
+    best_splits,
+    histogram,
+    locate,
+    predict,
+    split_bits,
+    to_bins,
+)
 
 Batches = Iterator[pa.RecordBatch]
 Block = tuple[bool, np.ndarray, np.ndarray]
@@ -27,7 +36,7 @@ PACKED_BLOCKS = "is_val boolean, bins binary, residuals binary"
 # In place of a tree number, this marks the squared and absolute errors of both splits.
 ERRORS = -1
 
-_BLOCK_ROWS = 80_000
+_BLOCK_ROWS = 200_000
 _MANY_OBJECTS = 30_000
 # Picking out the other rows pays if a node holds this share of them all.
 _WORTH_SKIPPING = 1 / 3
@@ -100,15 +109,16 @@ def enlarged(blocks: Iterable[Block]) -> Iterator[Block]:
     yield from map(joined, list(waiting))
 
 
-def _residuals(block: Block, work: Work) -> np.ndarray:
+def _residuals(block: Block, work: Work, above: SplitBits) -> np.ndarray:
     _, bins, stored = block
-    return stored[work.line] - predict(bins, work.recent)
+    return stored[work.line] - predict(bins, work.recent, above)
 
 
 def catch_up(block: Block, works: Sequence[Work]) -> Block:
     """The block with the current residuals, one line for each fit."""
     _spare_imports_from_collection()
-    return *block[:2], np.stack([_residuals(block, work) for work in works])
+    above = split_bits(block[1])
+    return *block[:2], np.stack([_residuals(block, work, above) for work in works])
 
 
 def add_up(parts: Iterable[Sums]) -> list[Sums]:
@@ -120,7 +130,11 @@ def add_up(parts: Iterable[Sums]) -> list[Sums]:
 
 
 def _joint_histograms(
-    bins: np.ndarray, tallies: np.ndarray, trees: Sequence[Tree], widths: Sequence[int]
+    bins: np.ndarray,
+    tallies: np.ndarray,
+    trees: Sequence[Tree],
+    widths: Sequence[int],
+    above: SplitBits | None,
 ) -> Iterator[np.ndarray]:
     """The histograms of successive trees from one visit to the rows.
 
@@ -129,7 +143,7 @@ def _joint_histograms(
     """
     nodes = np.zeros(len(tallies), np.uint8)
     for tree in trees:
-        nodes = nodes * len(tree.leaves) + locate(bins, tree.levels)
+        nodes = nodes * len(tree.leaves) + locate(bins, tree.levels, above)
     cells = histogram(bins, tallies, nodes, math.prod(len(tree.leaves) for tree in trees), widths)
     for tree in trees:
         cells = cells.reshape(len(tree.leaves), -1, sum(widths))
@@ -137,7 +151,9 @@ def _joint_histograms(
         cells = cells.sum(axis=0) - np.tensordot(tree.leaves, cells.imag, 1)
 
 
-def _histograms(bins: np.ndarray, residuals: np.ndarray, work: Work) -> Iterator[np.ndarray]:
+def _histograms(
+    bins: np.ndarray, residuals: np.ndarray, work: Work, above: SplitBits | None = None
+) -> Iterator[np.ndarray]:
     """The histogram of each growing tree, on the residuals that the trees before it leave.
 
     One tree's histogram and leaves tell what the next tree's nodes must add up to. So that tree's
@@ -147,7 +163,7 @@ def _histograms(bins: np.ndarray, residuals: np.ndarray, work: Work) -> Iterator
     trees, tallies, whole = list(work.growing.values()), residuals + 1j, None
     while sum(len(tree.levels) for tree in trees) > _JOINT_LEVELS:
         levels, leaves, counts = trees.pop(0)
-        nodes, n_nodes = locate(bins, levels), len(leaves)
+        nodes, n_nodes = locate(bins, levels, above), len(leaves)
         if whole is None or counts.max() < _WORTH_SKIPPING * counts.sum():
             cells = histogram(bins, tallies, nodes, n_nodes, work.widths)
         else:
@@ -159,18 +175,19 @@ def _histograms(bins: np.ndarray, residuals: np.ndarray, work: Work) -> Iterator
         tallies.real -= leaves.take(nodes, mode="clip")
         whole = cells.sum(axis=0) - leaves @ cells.imag
     if trees:
-        yield from _joint_histograms(bins, tallies, trees, work.widths)
+        yield from _joint_histograms(bins, tallies, trees, work.widths, above)
 
 
 def _block_sums(block: Block, works: Sequence[Work]) -> Iterator[Sums]:
     is_val, bins, _ = block
+    above = split_bits(bins)
     for fit, work in enumerate(works):
-        residuals = _residuals(block, work)
+        residuals = _residuals(block, work, above)
         errors = np.zeros((2, 2))
         errors[int(is_val)] = residuals @ residuals, np.abs(residuals).sum()
         yield (fit, ERRORS), errors
         if not is_val:
-            for number, cells in zip(work.growing, _histograms(bins, residuals, work)):
+            for number, cells in zip(work.growing, _histograms(bins, residuals, work, above)):
                 yield (fit, number), cells
 
 

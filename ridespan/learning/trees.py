@@ -7,8 +7,9 @@ Bin 0 stands for a missing value, which thus ranks below all others.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import cycle
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +19,16 @@ from ridespan.learning.settings import SYMMETRIC, Settings
 # No bin lies above this border, so a node that has it sends all its rows left.
 _NO_SPLIT = 255
 _TIE = 1e-9
-# Up to so many nodes, testing all rows against each split beats fetching each row's own value.
-_FEW_NODES = 32
+# Down to this depth, a bit per row for every node beats fetching each row's own value.
+_BITWISE_LEVELS = 7
+_REMEMBERED_SPLITS = 1024
 # A joint histogram of several features pays while it has this many rows per cell.
 _ROWS_PER_CELL = 8
 
 Level = tuple[bytes, bytes]
 """The features and the borders of the nodes at one depth; a single one if all nodes share it."""
+SplitBits = Callable[[int, int], np.ndarray]
+"""For a feature and a border, the rows that lie above it, packed eight to a byte."""
 
 
 class Tree(NamedTuple):
@@ -52,31 +56,45 @@ def _per_row(per_node: bytes, nodes: np.ndarray) -> np.ndarray:
 
 
 def _goes_right(bins: np.ndarray, nodes: np.ndarray, features: bytes, borders: bytes) -> np.ndarray:
-    if 1 < len(features) <= _FEW_NODES:
-        right = np.zeros(len(nodes), bool)
-        for node, (line, border) in enumerate(zip(features, cycle(borders))):
-            if border != _NO_SPLIT:
-                right |= (nodes == node) & (bins[line] > border)
-        return right
     limits = _per_row(borders, nodes) if len(borders) > 1 else borders[0]
     if len(features) > 1:
         return bins[_per_row(features, nodes), np.arange(len(nodes))] > limits
     return bins[features[0]] > limits
 
 
-def locate(bins: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
+def split_bits(bins: np.ndarray) -> SplitBits:
+    """Test these rows against a split once, however many nodes and trees use it."""
+    return lru_cache(_REMEMBERED_SPLITS)(lambda line, border: np.packbits(bins[line] > border))
+
+
+def _packed_turns(above: SplitBits, levels: Sequence[Level]) -> Iterator[np.ndarray]:
+    """For each level from the root, the bits of the rows that go right."""
+    members, right = np.full((1, 1), 255, np.uint8), None
+    for features, borders in levels:
+        if right is not None:
+            members = np.hstack([members ^ right, right]).reshape(2 * len(right), right.shape[1])
+        right = np.array(list(islice(map(above, cycle(features), cycle(borders)), len(members))))
+        right &= members
+        yield np.bitwise_or.reduce(right)
+
+
+def locate(bins: np.ndarray, levels: Sequence[Level], above: SplitBits | None = None) -> np.ndarray:
     """The node that each row reaches below the given levels."""
     nodes = np.zeros(bins.shape[1], np.uint8 if len(levels) <= 8 else np.uint16)
+    if any(len(features) > 1 for features, _ in levels[:_BITWISE_LEVELS]):
+        for turns in _packed_turns(above or split_bits(bins), levels[:_BITWISE_LEVELS]):
+            nodes += nodes + np.unpackbits(turns, count=len(nodes))
+        levels = levels[_BITWISE_LEVELS:]
     for level in levels:
         nodes += nodes + _goes_right(bins, nodes, *level).view(np.uint8)
     return nodes
 
 
-def predict(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+def predict(bins: np.ndarray, trees: Sequence[Tree], above: SplitBits | None = None) -> np.ndarray:
     """The summed output of the trees for each row."""
-    total = np.zeros(bins.shape[1])
+    total, above = np.zeros(bins.shape[1]), above or split_bits(bins)
     for tree in trees:
-        total += tree.leaves.take(locate(bins, tree.levels), mode="clip")
+        total += tree.leaves.take(locate(bins, tree.levels, above), mode="clip")
     return total
 
 

@@ -98,7 +98,7 @@ class TargetEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``<feature>_enc`` for each feature, from all training rows."""
-        return self._look_up(df, ["encoding"], F.coalesce("_found.encoding", F.lit(self.prior)))
+        return self._look_up(df, F.col("encoding"), F.coalesce("_found", F.lit(self.prior)))
 
     def transform_out_of_fold(self, df: DataFrame) -> DataFrame:
         """Encode the training rows from the other folds only, so none sees its own label.
@@ -108,16 +108,21 @@ class TargetEncoder:
         if not self.fold_priors:
             raise ValueError("This encoder was fitted without folds")
         names = [f"encoding_{fold}" for fold in range(len(self.fold_priors))]
-        value = F.when(F.col(FOLD).isNull(), F.coalesce("_found.encoding", F.lit(self.prior)))
-        for fold, (name, prior) in enumerate(zip(names, self.fold_priors)):
-            value = value.when(F.col(FOLD) == fold, F.coalesce(f"_found.{name}", F.lit(prior)))
-        return self._look_up(df, ["encoding", *names], value)
+        fold = F.col(FOLD)
+        placed = df.withColumn(
+            "_place", F.when(fold.isNull(), len(names)).when(fold < len(names), fold).cast("int")
+        )
+        # A branch per fold and feature would make the scan's code too long for the JVM to compile.
+        priors = F.lit([*self.fold_priors, self.prior]).cast("array<double>")
+        value = F.get(F.coalesce("_found", priors), "_place")
+        return self._look_up(placed, F.array(*names, "encoding"), value).drop("_place")
 
-    def _look_up(self, df: DataFrame, columns: Sequence[str], value: Column) -> DataFrame:
+    def _look_up(self, df: DataFrame, found: Column, value: Column) -> DataFrame:
         entries = self.table.select(
             F.col("feature").alias("_feature"),
-            F.col("category").alias("_category"),
-            F.struct(*columns).alias("_found"),
+            # With neither side nullable, the join needs no null flag in its key.
+            category_text(F.col("category")).alias("_category"),
+            found.alias("_found"),
         )
         for feature, n_bytes in self.table_bytes.items():
             lookup = entries.where(F.col("_feature") == feature).drop("_feature")

@@ -4,8 +4,10 @@ import numpy as np
 
 from ridespan.operators import joins
 from ridespan.operators.encoding import TargetEncoder
+from ridespan.operators.split import fold_number
 from ridespan.plans import categories, sql
-from ridespan.preparation import MINUTES_CATEGORIES
+from ridespan.plans.data_folder import trip_file
+from ridespan.preparation import MINUTES_CATEGORIES, prepare
 from ridespan.session import session_settings
 from tests.helpers import (
     assert_same_rows,
@@ -49,6 +51,16 @@ def test_a_lookup_beyond_the_size_limit_is_salted_and_shuffled(spark, monkeypatc
     assert tuples(large) == tuples(small)
 
 
+def test_the_scan_that_encodes_out_of_fold_is_short_enough_to_compile(spark, tiny_dir, capsys):
+    trips = prepare(spark, trip_file(tiny_dir, "2024-01")).trips.withColumn("fold", fold_number(5))
+    encoder = TargetEncoder.fit(trips, MINUTES_CATEGORIES, "duration", n_folds=5)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        encoder.transform_out_of_fold(trips).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only ever interprets a method of more bytes.
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
 def test_out_of_fold_encodings_match_a_direct_count(spark, data_dir):
     result = categories.encode_out_of_fold(spark, data_dir).toArrow()
     fixed = [*MINUTES_CATEGORIES, "duration"]
