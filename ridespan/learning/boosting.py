@@ -11,6 +11,7 @@ the learning rate (Friedman, Annals of Statistics 2001). Its upper levels are ch
 trees just before it are still growing, on the residuals that they leave so far.
 
 In a pass, every partition sums its residuals by tree, node and bin. Only those sums leave a task.
+Executors add them up and choose the splits, so the driver receives nothing but the model itself.
 As in MLlib, the passes run on an RDD of blocks: planning a query for each would outlast its work.
 """
 
@@ -57,8 +58,8 @@ _MIN_TASK_ROWS, _MAX_TASK_ROWS = 24_000, 8_000_000
 _AMPLE_TASK_ROWS = 150_000
 # The most partial sums of one tree that a single task adds up.
 _FAN_IN = 512
-# Partial sums of up to this many cells in all are collected as they are, which saves a shuffle.
-_MAX_COLLECTED_CELLS = 2**21
+# Partial sums of so many cells are worth another task to add them up.
+_MERGED_CELLS = 2**20
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,12 @@ class BinnedRows:
     train_variance: float
     val_variance: float | None
 
+    @property
+    def n_tasks(self) -> int:
+        """The tasks that scan the rows. For a few rows, a second would not repay the shuffle."""
+        are_few = self.n_partitions <= 2 and self.n_train + self.n_val <= 2 * _AMPLE_TASK_ROWS
+        return 1 if are_few else self.n_partitions
+
 
 def _partitions_for(spark: SparkSession, n_rows: int, n_lanes: int = 1) -> int:
     """The tasks of a pass, if so many lanes of passes share the cluster."""
@@ -233,30 +240,36 @@ def _pickled_once(function: Callable) -> Callable:
     return lambda *args, **kwargs: pickle.loads(pickled)(*args, **kwargs)
 
 
-def _run_pass(blocks: RDD, n_partitions: int, works: Sequence[tasks.Work]) -> list[tuple]:
+def _run_pass(blocks: RDD, n_tasks: int, works: Sequence[tasks.Work]) -> list[tuple]:
     """Scan all rows once; return one decision per growing tree and the errors of each fit."""
-    sums = blocks.mapPartitions(partial(_pickled_once(tasks.partial_sums), works=works))
-    decide = partial(tasks.decide, works=[work._replace(recent=(), growing={}) for work in works])
-    n_nodes = [len(tree.leaves) for work in works for tree in work.growing.values()]
-    n_cells = n_partitions * sum(n_nodes) * sum(works[0].widths)
-    if n_partitions <= _FAN_IN and n_cells <= _MAX_COLLECTED_CELLS:
-        return list(map(decide, tasks.add_up(sums.collect())))
+    scan = partial(_pickled_once(tasks.partial_sums), works=works)
+    treeless = [work._replace(recent=(), growing={}) for work in works]
+    decide = partial(_pickled_once(tasks.decide), works=treeless)
+    if n_tasks == 1:
+        return blocks.coalesce(1).mapPartitions(scan).mapPartitions(decide).collect()
 
-    n_keys, n_salts = len(n_nodes) + len(works), math.ceil(n_partitions / _FAN_IN)
+    n_nodes = [len(tree.leaves) for work in works for tree in work.growing.values()]
+    n_keys, n_salts = len(n_nodes) + len(works), math.ceil(n_tasks / _FAN_IN)
+    n_cells = n_tasks * sum(n_nodes) * sum(works[0].widths)
 
     def salted(partition: int, parts: Iterable[tasks.Sums]) -> Iterable[tuple]:
         return (((*key, partition % n_salts), part) for key, part in parts)
 
+    sums = blocks.mapPartitions(scan)
     if n_salts > 1:
-        n_tasks = min(n_partitions, n_keys * n_salts)
-        sums = sums.mapPartitionsWithIndex(salted).reduceByKey(np.add, n_tasks)
+        n_lots = min(n_tasks, n_keys * n_salts)
+        sums = sums.mapPartitionsWithIndex(salted).reduceByKey(np.add, n_lots)
         sums = sums.map(lambda total: (total[0][:2], total[1]))
-    return sums.reduceByKey(np.add, min(n_partitions, n_keys)).map(decide).collect()
+    by_tree = sums.partitionBy(min(n_tasks, n_keys, n_cells // _MERGED_CELLS + 1), sum)
+    decisions = by_tree.mapPartitions(decide).collect()
+    # Left to the garbage collector, the files of hundreds of passes would pile up.
+    by_tree.cleanShuffleDependencies()
+    return decisions
 
 
-def _advance_together(blocks: RDD, n_partitions: int, fits: Sequence[_Fit]) -> None:
+def _advance_together(blocks: RDD, n_tasks: int, fits: Sequence[_Fit]) -> None:
     decisions = [{} for _ in fits]
-    for (position, tree), decision in _run_pass(blocks, n_partitions, [fit.work() for fit in fits]):
+    for (position, tree), decision in _run_pass(blocks, n_tasks, [fit.work() for fit in fits]):
         decisions[position][tree] = decision
     for fit, own_decisions in zip(fits, decisions):
         fit.advance(own_decisions)
@@ -272,7 +285,7 @@ def _run_together(
                 blocks.advance(partial(tasks.catch_up, works=[fit.work() for fit in fits]))
                 for line, fit in enumerate(fits):
                     fit.residuals_stored(line)
-            blocks.use(partial(_advance_together, n_partitions=rows.n_partitions, fits=fits))
+            blocks.use(partial(_advance_together, n_tasks=rows.n_tasks, fits=fits))
             for fit in fits:
                 if fit.finished:
                     report(fit)
@@ -293,7 +306,7 @@ def _lanes(rows: BinnedRows, n_fits: int) -> tuple[BinnedRows, int]:
         blocks = rows.blocks.coalesce(n_partitions).mapPartitions(tasks.enlarged)
         rows = replace(rows, blocks=blocks, n_partitions=n_partitions)
     # One lane more than fits keeps the cores busy while another's splits are being chosen.
-    return rows, min(most, rows.spark.sparkContext.defaultParallelism // rows.n_partitions + 1)
+    return rows, min(most, rows.spark.sparkContext.defaultParallelism // rows.n_tasks + 1)
 
 
 def boost(

@@ -197,9 +197,9 @@ def partial_sums(blocks: Iterable[Block], works: Sequence[Work]) -> list[Sums]:
     return add_up(part for block in blocks for part in _block_sums(block, works))
 
 
-def decide(total: Sums, works: Sequence[Work]) -> tuple:
-    """Turn a tree's whole histogram into its next level and node means. Errors pass through."""
-    (fit, tree), sums = total
-    if tree == ERRORS:
-        return total
-    return (fit, tree), best_splits(sums, works[fit].widths, works[fit].settings)
+def decide(parts: Iterable[Sums], works: Sequence[Work]) -> Iterator[tuple]:
+    """Turn all the sums of each tree into its next level and node means. Errors are only added."""
+    _spare_imports_from_collection()
+    for (fit, tree), sums in add_up(parts):
+        work = works[fit]
+        yield (fit, tree), sums if tree == ERRORS else best_splits(sums, work.widths, work.settings)
