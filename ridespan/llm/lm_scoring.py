@@ -39,8 +39,8 @@ END = b""
 
 _OTHER = 0
 _MAX_TOKEN_BYTES = 32
-# Each chunk goes through the whole lexicon once, so chunks are larger than usual.
-_CHUNK_BYTES = 2**22
+# Each chunk goes through the whole lexicon once, so a chunk has room for a whole batch.
+_CHUNK_BYTES = 2**23
 _COUNT_BUFFER_ROWS = 2**20
 _SCORED_TOKENS = 2**20
 _SUMS = "n_tokens bigint, n_known bigint, log_counts double, log_shares double"
@@ -110,15 +110,18 @@ def _encode_chunk(shared: Broadcast, other_mass: float, chunk: pa.RecordBatch) -
     ``log_shares`` sums what share of the symbol for other words each of those words has.
     """
     lexicon, tokens = shared.value, _Tokens.of(chunk["text"])
-    entries = positions_in(lexicon.tokens, tokens.distinct)[tokens.positions]
-    counts, ids, strays = lexicon.counts[entries], lexicon.ids[entries], np.flatnonzero(entries < 0)
+    entries = positions_in(lexicon.tokens, tokens.distinct)
+    counts, ids = lexicon.counts[entries], lexicon.ids[entries].astype(word_ids.ID)
     log_counts = np.log10(counts + SMOOTHING)
     log_shares = (ids == _OTHER) * (log_counts - math.log10(other_mass))
+    per_token = partial(np.take, indices=tokens.positions, mode="clip")
+    summands = map(per_token, (counts > 0, log_counts, log_shares))
+    strays = np.flatnonzero(per_token(entries < 0))
     stray_tokens = tokens.distinct.take(tokens.positions[strays])
     return [
         np.diff(tokens.bounds),
-        *(segment_sums(values, tokens.bounds) for values in (counts > 0, log_counts, log_shares)),
-        *word_ids.id_columns(ids, tokens.bounds, strays, stray_tokens),
+        *(segment_sums(values, tokens.bounds) for values in summands),
+        *word_ids.id_columns(per_token(ids), tokens.bounds, strays, stray_tokens),
     ]
 
 

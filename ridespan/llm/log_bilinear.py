@@ -26,6 +26,7 @@ TOP_PAGE = -1
 
 _INITIAL_SCALE = 0.1
 _CACHED_ROWS = 2**10
+_CACHE_LINE_BYTES = 64
 _SAFE_EXPONENT = 60
 _NOISE_LOTS = 256
 _SETTLING_SHARE = 1 / 3
@@ -81,7 +82,7 @@ class LogBilinear:
 
     def __init__(self, tree: WordTree, pages: np.ndarray, table: np.ndarray) -> None:
         self.tree, self.pages, self.bounds = tree, pages, tree.bounds(pages)
-        self.table = table.astype(np.float32)
+        self.table = _aligned(table)
         self.mixer = self.table[1 : self.bounds[1]]
         self._n_words, n_branches = tree.members(pages)
         self.first_rivals = self.bounds[:-1] + self._n_words
@@ -217,7 +218,7 @@ class NoiseContrast:
         choosers, pages, chosen = map(np.concatenate, zip(*levels))
         candidates = np.vstack([chosen, self._noise(pages)])
         predicted, vectors = _rows_at(predicted, choosers), _rows_at(model.table, candidates)
-        logits = np.einsum("cbd,bd->cb", vectors, predicted) - self._log_noise[candidates]
+        logits = np.einsum("cbd,bd->cb", vectors, predicted) - _rows_at(self._log_noise, candidates)
         errors = -0.5 - 0.5 * np.tanh(0.5 * logits)
         errors[0] += 1
 
@@ -240,7 +241,7 @@ class NoiseContrast:
         rows, gradients = rows.ravel().astype(np.intp), gradients.reshape(rows.size, -1)
         # One use of each row wins its slot, which finds the distinct rows without a sort.
         uses = self._slots[rows] = np.arange(len(rows), dtype=np.int32)
-        winners = self._slots[rows]
+        winners = _rows_at(self._slots, rows)
         won, lost = np.flatnonzero(winners == uses), np.flatnonzero(winners != uses)
         _add_rows(gradients, winners[lost].astype(np.intp), _rows_at(gradients, lost))
         self._move(rows[won], _rows_at(gradients, won), rate)
@@ -253,7 +254,16 @@ class NoiseContrast:
         moved += _rows_at(table, distinct)
         # Stored as single values, rows are written twice as fast.
         whole_row = f"V{table[0].nbytes}"
-        table.view(whole_row).ravel()[distinct] = moved.view(whole_row).ravel()
+        table.view(whole_row).put(distinct, moved.view(whole_row), mode="clip")
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A single-precision copy that starts at a cache line, or each row would straddle two."""
+    room = np.empty(table.size + _CACHE_LINE_BYTES, np.float32)
+    start = -room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize
+    copy = room[start : start + table.size].reshape(table.shape)
+    copy[:] = table
+    return copy
 
 
 def _rows_at(table: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ridespan.llm import lm_training, queries
+from ridespan.llm import lm_scoring, lm_training, queries
+from ridespan.llm.batches import BATCH_BYTES, chunks
 from ridespan.llm.documents import is_held_out
 from ridespan.llm.lm_scoring import score_documents
 from ridespan.llm.lm_training import ScorerSettings
@@ -166,6 +168,36 @@ def test_a_shard_sends_only_the_vectors_that_it_changed(spark):
         assert b"".join(moved.to_pylist()) == vectors.tobytes()
 
 
+def test_a_full_batch_goes_through_the_lexicon_once():
+    batch = pa.record_batch({"text": [b"word " * 400] * (BATCH_BYTES // 2000)})
+    assert [len(chunk) for chunk in chunks([batch], lm_scoring._CHUNK_BYTES)] == [len(batch)]
+
+
+def test_encoding_takes_one_logarithm_per_distinct_token(monkeypatch):
+    lexicon = lm_scoring._Lexicon(pa.array([b"a", b""]), np.array([9, 5, 0]), np.array([1, 2, 0]))
+    chunk = pa.record_batch({"text": [b"a A b " * 100, b""]})
+    sizes, log10 = [], np.log10
+    monkeypatch.setattr(np, "log10", lambda values: sizes.append(len(values)) or log10(values))
+    found = lm_scoring._encode_chunk(SimpleNamespace(value=lexicon), 10, chunk)
+    n_tokens, n_known, log_counts, log_shares, ids, strays = (own.tolist() for own in found)
+    assert sizes == [3]
+    assert (n_tokens, n_known) == ([301, 1], [201, 1])
+    assert log_counts == pytest.approx([200 * log10(9.1) - 100 + log10(5.1), log10(5.1)])
+    assert log_shares == pytest.approx([-200, 0])
+    assert [np.frombuffer(own, np.int32).tolist() for own in ids] == [[1, 1, 0] * 100 + [2], [2]]
+    assert strays == [[{"place": place, "key": b"b"} for place in range(2, 300, 3)], []]
+
+
+def test_the_vectors_of_a_model_start_at_a_cache_line():
+    pages, models = np.array([-1, 0]), []
+    for n_words in range(1, 33):
+        tree = WordTree(n_words, context=3, width=16)
+        vectors = np.random.default_rng(0).random((tree.bounds(pages)[-1], 16)).astype(np.float16)
+        models.append(LogBilinear(tree, pages, vectors))
+        np.testing.assert_array_equal(models[-1].table, vectors)
+    assert {model.table.ctypes.data % 64 for model in models} == {0}
+
+
 def test_extra_columns_come_through_unless_a_result_has_their_name(odd_docs):
     extra = [name for name in CLASHING if name != "score"]
     for row in score_documents(odd_docs.where("n_chars < 999"), F.col("row") == "extra").collect():
